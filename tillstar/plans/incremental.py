@@ -97,8 +97,7 @@ class OrderTotals(KeyedTable):
 
     def follow(self, orders: OrderTable, keys: dict[str, Column], amounts: dict[str, Column]) -> None:
         """Apply the merges of `orders` that are not yet in the totals. Only the totals they touch are written."""
-        applied = set(self.updates())
-        for name in (name for name in orders.updates() if name not in applied):
+        for name in self.behind(orders):
             signed = {column: amount * F.col("sign") for column, amount in amounts.items()}
             movements = orders.movements(name).select(*named(**keys, **signed))
             sums = self.group_with_stored(movements, **{column: total(column) for column in amounts})
@@ -175,8 +174,8 @@ class CustomerHistory:
         if self.sightings.exists():
             seen = seen.join(self._sightings_of(rows), ["customer_id", "sale_ts"], "left_anti")
         self.sightings.append(seen, name)
-        if name not in self.versions.loads():
-            self.versions.upsert(customer_versions(self._sightings_of(self.sightings.read_load(name))), name)
+        for load in self.versions.behind(self.sightings):
+            self.versions.upsert(customer_versions(self._sightings_of(self.sightings.read_load(load))), load)
 
     def _sightings_of(self, rows: DataFrame) -> DataFrame:
         return lookup(self.sightings.read(), rows.select("customer_id").distinct(), "customer_id", "left_semi")

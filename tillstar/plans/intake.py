@@ -19,7 +19,7 @@ from tillstar.operators.orders import (
     with_default_currency,
 )
 from tillstar.operators.relational import literal_table
-from tillstar.plans.star import RowsWritten, StarLoad
+from tillstar.plans.star import RowsWritten, StarLoad, new_run_id
 from tillstar.schemas import SALES, Sheet
 from tillstar.session import concurrently
 from tillstar.sinks.tables import AppendTable, KeyedTable
@@ -29,7 +29,7 @@ from tillstar.sources.workbooks import DecodedWorkbooks, Identify, by_path, inta
 
 log = logging.getLogger(__name__)
 
-REJECTED_UPLOADS = "_rejected_uploads"
+REJECTED_UPLOADS = "rejected_uploads"
 
 
 class Landing:
@@ -84,9 +84,9 @@ def load_workbooks(
     """Turn a folder of workbooks into the six tables under `target`, and return the rows written to each.
 
     The workbooks are read as one Sales and one Product sheet. Files that are unusable for either sheet contribute
-    nothing, and are listed with the reason in `<target>/_rejected_uploads`.
+    nothing, and are listed with the reason in `<target>/rejected_uploads`.
     """
-    load = StarLoad(spark, target, as_of, run_id) if run_id else StarLoad(spark, target, as_of)
+    load = StarLoad(spark, target, as_of, run_id or new_run_id())
     workbooks = DecodedWorkbooks(read_folder(spark, folder, identify))
     written = load.load_all(*workbooks.combined())
     if set_aside := load.table(REJECTED_UPLOADS).append(workbooks.rejects(), load.run_id):

@@ -49,6 +49,10 @@ TABLES = {
 RowsWritten = dict[str, int]
 
 
+def new_run_id() -> str:
+    return uuid.uuid4().hex
+
+
 @dataclass(frozen=True)
 class StarLoad:
     """One run of the load into the folder `target`. Every method returns the rows it wrote, by table.
@@ -61,7 +65,7 @@ class StarLoad:
     spark: SparkSession
     target: str
     as_of: date = REPORTING_DATE
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex)
+    run_id: str = field(default_factory=new_run_id)
     audit: Callable[[str, DataFrame], None] | None = None
 
     def table(self, name: str) -> AppendTable:

@@ -154,6 +154,11 @@ class KeyedTable(StoredTable):
         """The names given to `upsert` so far, oldest first."""
         return [name for name in self.loads() if not name.startswith(self.COMPACTED)]
 
+    def behind(self, source: StoredTable) -> list[str]:
+        """The loads of a table that this one is derived from, for which this one has no update of the same name yet."""
+        applied = self.loads()
+        return [name for name in source.loads() if name not in applied and not name.startswith(self.COMPACTED)]
+
     def upsert(self, rows: DataFrame, name: str | None = None) -> int | None:
         """Insert or replace one row per key. Returns their number, or None for a repeated name."""
         written = self._publish(rows.select(*self.schema.names).to(self.schema), name, self.keys)
