@@ -24,7 +24,11 @@ ADDRESSES = [
     None,
 ]
 TIMES = [
-    *(f"2023-{month:02d}-{day}" for month in range(1, 13) for day in ("01", "15 12:30:00", "29 00:00:00") if (month, day[:2]) != (2, "29")),
+    *(
+        f"2023-{month:02d}-{day}" for month in range(1, 13)
+        for day in ("01", "15 12:30:00", "29 00:00:00")
+        if (month, day[:2]) != (2, "29")
+    ),
     "2022-11-20 08:00:00",
     "2022-12-31 23:59:59",
     "2023-03-12 02:30:00",
@@ -60,7 +64,9 @@ def _sale(rng: random.Random, orders: int, times: list) -> dict:
 def _product(rng: random.Random) -> dict:
     design = rng.choice(list(DESIGNS))
     return {
-        "sku_code": rng.choice([f"{design}-{rng.choice('SML')}", f"{design}-{rng.randrange(9)}XL", rng.choice(SOLD), None]),
+        "sku_code": rng.choice(
+            [f"{design}-{rng.choice('SML')}", f"{design}-{rng.randrange(9)}XL", rng.choice(SOLD), None]
+        ),
         "design_no": design or rng.choice(["", None]),
         "category": rng.choice([DESIGNS[design], "", None]),
         "color": rng.choice([None if design == "Z9" else "Weiß", ""]),

@@ -50,7 +50,11 @@ def hdbscan(points: np.ndarray, min_size: int) -> list[int]:
         while True:
             longest = max(edge[0] for edge in edges)
             density = 1 / longest if longest else np.inf
-            large = [piece for piece in _pieces(alive, [edge for edge in edges if edge[0] < longest]) if len(piece[0]) >= min_size]
+            large = [
+                piece
+                for piece in _pieces(alive, [edge for edge in edges if edge[0] < longest])
+                if len(piece[0]) >= min_size
+            ]
             staying = len(large[0][0]) if len(large) == 1 else 0
             stability += (len(alive) - staying) * (density - (born or 0))
             if not staying:
@@ -88,7 +92,8 @@ def dense_chains(points: np.ndarray, radius: float, neighbours: int) -> list[int
 
 def adjusted_rand_index(left: list, right: list) -> float:
     both, in_left, in_right = (
-        sum(comb(size, 2) for size in Counter(labels).values()) for labels in (zip(left, right, strict=True), left, right)
+        sum(comb(size, 2) for size in Counter(labels).values())
+        for labels in (zip(left, right, strict=True), left, right)
     )
     by_chance = in_left * in_right / comb(len(left), 2)
     return (both - by_chance) / ((in_left + in_right) / 2 - by_chance)

@@ -22,7 +22,11 @@ PRODUCT_HEADERS = [column.header for column in PRODUCT.columns]
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """A landed table from partial rows: `row_id` counts up, times and amounts may be text, the rest is null."""
     records = [
-        {"row_id": number} | {key: PARSERS[key](str(value)) if key in PARSERS else value for key, value in row.items() if value is not None}
+        {"row_id": number} | {
+            key: PARSERS[key](str(value)) if key in PARSERS else value
+            for key, value in row.items()
+            if value is not None
+        }
         for number, row in enumerate(rows, 1)
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(SCHEMAS[name]))
@@ -70,22 +74,29 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = Fa
         return f'<c r="{address}" t="inlineStr"><is><t xml:space="preserve">{escape(value)}</t></is></c>'
 
     def row(number: int, values: Sequence) -> str:
-        cells = (cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(values) if value is not None)
+        cells = (
+            cell(f"{chr(ord('A') + place)}{number}", value) for place, value in enumerate(values) if value is not None
+        )
         return f'<row r="{number}">{"".join(cells)}</row>'
 
     main = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     kinds = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 
     def relationships(targets: Sequence[tuple[str, str]]) -> str:
-        links = (f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{path}"/>' for n, (kind, path) in enumerate(targets))
-        return f'<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">{"".join(links)}</Relationships>'
+        links = (
+            f'<Relationship Id="r{n}" Type="{kinds}/{kind}" Target="{path}"/>' for n, (kind, path) in enumerate(targets)
+        )
+        package = "http://schemas.openxmlformats.org/package/2006/relationships"
+        return f'<Relationships xmlns="{package}">{"".join(links)}</Relationships>'
 
     parts = {}
     for index, rows in enumerate(sheets.values()):
         body = "".join(row(number, values) for number, values in enumerate(rows, 1) if values)
         parts[f"xl/worksheets/part{index}.xml"] = f"<worksheet {main}><sheetData>{body}</sheetData></worksheet>"
     listed = "".join(f'<sheet name="{title}" sheetId="{n + 1}" r:id="r{n}"/>' for n, title in enumerate(sheets))
-    parts["xl/_rels/workbook.xml.rels"] = relationships([*(("worksheet", f"/{path}") for path in parts), ("sharedStrings", "strings.xml")])
+    parts["xl/_rels/workbook.xml.rels"] = relationships(
+        [*(("worksheet", f"/{path}") for path in parts), ("sharedStrings", "strings.xml")]
+    )
     parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>'
     parts["xl/strings.xml"] = f"<sst {main}>{''.join(f'<si><t>{escape(text)}</t></si>' for text in strings)}</sst>"
     parts["_rels/.rels"] = relationships([("officeDocument", "xl/workbook.xml")])

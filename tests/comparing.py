@@ -20,7 +20,9 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
 
 def _sorted_rows(table: pa.Table) -> list[tuple]:
     def key(row: tuple) -> tuple:
-        return repr([value for value, kind in zip(row, table.schema.types, strict=True) if kind != pa.float64()]), repr(row)
+        return repr(
+            [value for value, kind in zip(row, table.schema.types, strict=True) if kind != pa.float64()]
+        ), repr(row)
 
     return sorted(zip(*table.to_pydict().values(), strict=True), key=key)
 

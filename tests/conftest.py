@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from tillstar.operators.ordering import SLICE_ROWS_SETTING
 from tillstar.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
@@ -49,5 +50,5 @@ def configure(spark: SparkSession) -> Iterator[Callable[[dict[str, str]], None]]
 
 @pytest.fixture
 def many_partitions(configure: Callable) -> None:
-    """Keep small inputs spread over all shuffle partitions, as large ones would be."""
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    """Spread and slice small inputs as large ones would be."""
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", SLICE_ROWS_SETTING: "2"})

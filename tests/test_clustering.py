@@ -64,7 +64,9 @@ def test_index_agrees_with_all_pairs(positions):
     index = PointIndex(points.T)
     core = index.nearest(points.T, 4, np.full(len(points), np.inf))[1][:, 3]
     assert core == pytest.approx(brute_force.neighbour_distances(points, 3))
-    assert sorted(index.spanning_tree(core)[2]) == pytest.approx(sorted(edge[0] for edge in brute_force.spanning_tree(points, 3)))
+    assert sorted(index.spanning_tree(core)[2]) == pytest.approx(
+        sorted(edge[0] for edge in brute_force.spanning_tree(points, 3))
+    )
 
 
 def test_core_distances_are_exact_across_cells(features):
@@ -78,7 +80,9 @@ def test_hierarchy_is_a_minimum_spanning_tree(features):
     merges = rows_of(segments.cluster_hierarchy(features, sizing=MANY_PASSES))
     points = z_scores(features)
     assert [merge[0] for merge in merges] == list(range(1, len(points)))
-    assert [merge[3] for merge in merges] == pytest.approx(sorted(edge[0] for edge in brute_force.spanning_tree(points, 10)))
+    assert [merge[3] for merge in merges] == pytest.approx(
+        sorted(edge[0] for edge in brute_force.spanning_tree(points, 10))
+    )
 
     place = {customer: index for index, (customer,) in enumerate(rows_of(features.customers, "customer_id"))}
     core, part = brute_force.neighbour_distances(points, 10), np.arange(len(points))
@@ -101,7 +105,9 @@ def test_cut_links_chains_of_dense_customers(features):
     expected = brute_force.dense_chains(z_scores(features), CUT_RADIUS, 10)
     sizes = Counter(expected)
     assert len(sizes) > 2
-    assert [row[1:] for row in found] == [(None, None) if first is None else (found[first][0], sizes[first]) for first in expected]
+    assert [row[1:] for row in found] == [
+        (None, None) if first is None else (found[first][0], sizes[first]) for first in expected
+    ]
 
 
 @pytest.mark.parametrize("count", [0, 1, 10])
@@ -122,24 +128,38 @@ def test_outliers_are_told_from_members(spark):
     crowd = blobs(1, [(20, 10, 500), (300, 10, 500)], 60, 3)
     scored = segments.outlier_scores(standardize(as_metrics(spark, [*crowd, (20, 900, 9000), (300, 10, 50000)])))
     rows = rows_of(scored, "customer_id", "verdict", "nearest_cluster", "outlier_score")
-    assert [row[1:3] for row in rows] == [("member", 0)] * 60 + [("member", 1)] * 60 + [("reseller", 0), ("suspect_amount", 1)]
-    assert 0 <= min(row[3] for row in rows) and max(row[3] for row in rows[:120]) < 0.9 < min(row[3] for row in rows[120:])
+    assert [row[1:3] for row in rows] == [("member", 0)] * 60 + [("member", 1)] * 60 + [
+        ("reseller", 0), ("suspect_amount", 1)
+    ]
+    assert 0 <= min(row[3] for row in rows) and max(
+        row[3] for row in rows[:120]
+    ) < 0.9 < min(row[3] for row in rows[120:])
 
 
 def test_summaries_recover_planted_clusters(spark):
     measures = blobs(2, [(100, 100, 100), (400, 100, 300), (250, 400, 500)], 600, 15)
-    clustered = rows_of(summary_clusters(standardize(as_metrics(spark, measures))), "customer_id", "cluster", "summary_size")
-    assert brute_force.adjusted_rand_index([row[1] for row in clustered], [number // 600 for number in range(1800)]) > 0.98
+    clustered = rows_of(
+        summary_clusters(standardize(as_metrics(spark, measures))), "customer_id", "cluster", "summary_size"
+    )
+    assert brute_force.adjusted_rand_index(
+        [row[1] for row in clustered], [number // 600 for number in range(1800)]
+    ) > 0.98
     assert sum(1 / row[2] for row in clustered) < 1800 / 3
 
 
 def test_kmeans_beats_the_octants_and_assigns_the_nearest_centre(features):
     rows = rows_of(kmeans_segments(features))
-    points, labels, distances = np.array([row[1:4] for row in rows]), [row[4] for row in rows], np.array([row[5] for row in rows])
+    points, labels, distances = np.array(
+        [row[1:4] for row in rows]
+    ), [row[4] for row in rows], np.array([row[5] for row in rows])
     octant = (points > 0) @ (1, 2, 4)
-    assert (distances**2).sum() <= sum(points[octant == group].var(axis=0).sum() * size for group, size in Counter(octant).items())
+    assert (distances**2).sum() <= sum(
+        points[octant == group].var(axis=0).sum() * size for group, size in Counter(octant).items()
+    )
     assert list(dict.fromkeys(labels)) == list(range(max(labels) + 1)) and max(labels) < 8
-    assert len({(tuple(point), label) for point, label in zip(points, labels, strict=True)}) == len(np.unique(points, axis=0))
+    assert len(
+        {(tuple(point), label) for point, label in zip(points, labels, strict=True)}
+    ) == len(np.unique(points, axis=0))
 
 
 def test_new_customers_take_the_cluster_of_the_nearest_known_one(spark, tmp_path):
@@ -173,8 +193,14 @@ def test_monthly_metrics_know_only_the_past(spark):
 
 
 def test_months_are_clustered_independently(spark):
-    months = {1: blobs(7, [(0, 0, 0)], 6, 9), 2: blobs(8, [(0, 0, 0), (90, 90, 90)], 40, 9), 3: blobs(9, [(0, 0, 0)], 300, 30)}
-    rows = [(month, number, int(r), int(f), Decimal(int(m))) for month, points in months.items() for number, (r, f, m) in enumerate(points)]
+    months = {
+        1: blobs(7, [(0, 0, 0)], 6, 9), 2: blobs(8, [(0, 0, 0), (90, 90, 90)], 40, 9), 3: blobs(9, [(0, 0, 0)], 300, 30)
+    }
+    rows = [
+        (month, number, int(r), int(f), Decimal(int(m)))
+        for month, points in months.items()
+        for number, (r, f, m) in enumerate(points)
+    ]
     found = lineage.monthly_clusters(literal_table(spark, rows, f"month int, {METRICS}"), sizing=MANY_CELLS)
     expected = [
         (month, number, label)

@@ -20,7 +20,9 @@ def test_addresses_are_split_from_the_end(spark):
         "": ("", None, ""),
         "Town, North,": ("Town", "North", ""),
     }
-    found = rows_of(customers.split_address(sales(spark, "address", *zip(expected))), "address", "city", "state", "country")
+    found = rows_of(
+        customers.split_address(sales(spark, "address", *zip(expected))), "address", "city", "state", "country"
+    )
     assert {row[0]: row[1:] for row in found} == expected
 
 
@@ -49,9 +51,13 @@ def test_z_scores_use_the_population_deviation(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_equal_values_score_alike(spark):
     values = [1] * 9 + [2, 3, 3, 3, 4, 5, 6, 7, 8, 8, 9, 10, 11, 12]
-    metrics = literal_table(spark, [(number, value, value, Decimal(value)) for number, value in enumerate(values)], METRICS)
+    metrics = literal_table(
+        spark, [(number, value, value, Decimal(value)) for number, value in enumerate(values)], METRICS
+    )
     levels = [1 + 5 * values.index(value) // len(values) for value in values]
-    assert [row[1:4] for row in rows_of(rfm.quintile_scores(metrics))] == [(6 - level, level, level) for level in levels]
+    assert [
+        row[1:4] for row in rows_of(rfm.quintile_scores(metrics))
+    ] == [(6 - level, level, level) for level in levels]
 
 
 def test_every_score_triple_has_a_segment(spark):
@@ -81,7 +87,9 @@ def test_groups_are_named_by_strict_comparison_with_everyone(spark):
     corners = [(10 - (2 * r - 1), 10 + (2 * f - 1), Decimal("0.1") * (3 + (2 * m - 1))) for r, f, m in GROUP_SEGMENTS]
     rows = [(number, *measures) for number, measures in enumerate([*corners, (10, 10, Decimal("0.3"))])]
     profiles = rfm.group_profiles(literal_table(spark, rows, METRICS), "customer_id")
-    assert [name for _, name in rows_of(profiles, "customer_id", "segment_name")] == [*GROUP_SEGMENTS.values(), "Lost Customers"]
+    assert [
+        name for _, name in rows_of(profiles, "customer_id", "segment_name")
+    ] == [*GROUP_SEGMENTS.values(), "Lost Customers"]
 
 
 def test_accounts_are_linked_through_chains_of_street_addresses(spark):
@@ -96,4 +104,6 @@ def test_accounts_are_linked_through_chains_of_street_addresses(spark):
         (2, "Brook, North, Land"),
         (4, None),
     )
-    assert rows_of(customers.linked_accounts(rows)) == [(1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (9, 3, 3)]
+    assert rows_of(customers.linked_accounts(rows)) == [
+        (1, 1, 1), (2, 2, 1), (3, 3, 3), (4, 4, 1), (5, 3, 3), (9, 3, 3)
+    ]

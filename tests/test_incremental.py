@@ -20,7 +20,9 @@ def sheet(spark):
 @pytest.fixture
 def export(spark):
     rows = [("O3", "2024-01-03", 5, "home"), ("O2", "2023-10-20", 9, "away")]
-    delivered = frame(spark, "sales_updates", COLUMNS, *rows, sku="A", customer_id=1, amount=1, export_date="2024-01-08")
+    delivered = frame(
+        spark, "sales_updates", COLUMNS, *rows, sku="A", customer_id=1, amount=1, export_date="2024-01-08"
+    )
     return delivered.union(delivered)
 
 
@@ -76,7 +78,13 @@ def test_a_late_row_splits_the_version_it_falls_into(spark, sheet, export, tmp_p
 def test_blank_cells_erase_nothing_and_rows_without_a_code_are_set_aside(spark, tmp_path):
     listed = products(spark, "sku_code color stock", ("a", "Red", 5))
     changes = frame(
-        spark, "product_updates", "sku_code color stock", (" A", " ", 0), ("A", None, None), (" ", "Blue", 1), export_date="2024-01-08"
+        spark,
+        "product_updates",
+        "sku_code color stock",
+        (" A", " ", 0),
+        ("A", None, None),
+        (" ", "Blue", 1),
+        export_date="2024-01-08",
     )
     store = ProductStore(spark, str(tmp_path))
     for _ in range(2):
@@ -86,7 +94,9 @@ def test_blank_cells_erase_nothing_and_rows_without_a_code_are_set_aside(spark,
 
 
 def test_exports_are_appended_once_and_logged_across_runs(spark, export, tmp_path):
-    next_week = frame(spark, "sales_updates", "row_id currency", (8, ""), (9, "XTS"), order_id="O3", export_date="2024-01-15")
+    next_week = frame(
+        spark, "sales_updates", "row_id currency", (8, ""), (9, "XTS"), order_id="O3", export_date="2024-01-15"
+    )
     ExportLoad(spark, str(tmp_path)).append(export)
     load = ExportLoad(spark, str(tmp_path))
     load.append(export.union(next_week))

@@ -30,13 +30,23 @@ def test_movement_classes_at_their_limits(spark):
     listed = products(spark, "sku_code", *((str(moment),) for moment in MOVEMENT))
     orders = sales(spark, "sku sale_ts", *((moment, moment) for moment in MOVEMENT if moment))
     dashboard = rows_of(inventory.fsn_classes(listed, orders), "row_id", "days_since_last_sale", "fsn_status")
-    corrected = rows_of(inventory.fsn_classes(listed, orders, zero_is_fast=True), "row_id", "days_since_last_sale", "fsn_status")
+    corrected = rows_of(
+        inventory.fsn_classes(listed, orders, zero_is_fast=True), "row_id", "days_since_last_sale", "fsn_status"
+    )
     assert [(*row[1:], other[2]) for row, other in zip(dashboard, corrected, strict=True)] == list(MOVEMENT.values())
     assert corrected[0][1] is None
 
 
 def test_variability_classes_at_their_limits(spark):
-    series = {"a": [10, 10, 10], "b": [10, 20, 30], "c": [10, 0, 20], "d": [0, 0, 30], "e": [0, 0, 0], "f": [-4, -1, 2], "g": [-9, -8, -7]}
+    series = {
+        "a": [10, 10, 10],
+        "b": [10, 20, 30],
+        "c": [10, 0, 20],
+        "d": [0, 0, 30],
+        "e": [0, 0, 0],
+        "f": [-4, -1, 2],
+        "g": [-9, -8, -7],
+    }
     monthly = demand(spark, series)
     dashboard = rows_of(monthly.xyz_classes(), "sku", "std", "mean", "cv", "xyz")
     textbook = rows_of(monthly.xyz_classes(textbook_mean=True), "sku", "cv", "xyz")
@@ -54,7 +64,9 @@ def test_a_single_month_is_steady(spark):
 
 
 def test_an_incomplete_first_month_is_left_out_but_its_skus_stay(spark):
-    orders = sales(spark, "sku sale_ts qty", ("early", "2023-01-15", 5), ("late", "2023-03-10", 2), ("undated", None, 9))
+    orders = sales(
+        spark, "sku sale_ts qty", ("early", "2023-01-15", 5), ("late", "2023-03-10", 2), ("undated", None, 9)
+    )
     assert rows_of(MonthlyDemand.of_orders(orders).dense()) == [
         (sku, month, 2 if (sku, month) == ("late", "2023-03") else 0)
         for sku in ("early", "late", "undated")
@@ -82,8 +94,16 @@ def test_revenue_classes_go_by_the_share_of_earlier_ranks(spark):
 def test_a_sale_sees_the_last_count_on_or_before_its_day(spark):
     opening = products(spark, "stock", (None,), (0,), (8,), sku_code="a")
     counts = frame(
-        spark, "product_updates", "export_date stock", ("2024-01-08", 5), ("2024-01-15", 3), ("2024-01-15", -2), sku_code=" A"
+        spark,
+        "product_updates",
+        "export_date stock",
+        ("2024-01-08", 5),
+        ("2024-01-15", 3),
+        ("2024-01-15", -2),
+        sku_code=" A",
+    )
+    sold = frame(
+        spark, "sales_updates", "sale_ts", ("2024-01-07 23:00",), ("2024-01-08",), ("2024-01-15",), sku="a", qty=1
     )
-    sold = frame(spark, "sales_updates", "sale_ts", ("2024-01-07 23:00",), ("2024-01-08",), ("2024-01-15",), sku="a", qty=1)
     found = inventory.stockout_sales(sold.union(sold), opening, counts)
     assert rows_of(found, "row_id", "stock", "stock_date") == [(1, 0, None), (3, -2, date(2024, 1, 15))]

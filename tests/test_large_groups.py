@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.builders import rows_of, sales
 from tillstar.operators.baskets import bought_together
 from tillstar.operators.components import connected_components
-from tillstar.operators.ordering import SLICE, Ordering, numbered
+from tillstar.operators.ordering import SLICE, Ordered, numbered
 from tillstar.operators.relational import literal_table, lookup
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -20,19 +20,22 @@ pytestmark = pytest.mark.usefixtures("many_partitions")
 @pytest.fixture
 def skewed(spark):
     rng = random.Random(3)
-    rows = [(rng.choice(["hot", "hot", None, str(rng.randrange(40))]), step, rng.choice([None, 1, 5])) for step in range(600)]
+    rows = [
+        (rng.choice(["hot", "hot", None, str(rng.randrange(40))]), step, rng.choice([None, 1, 5]))
+        for step in range(600)
+    ]
     return literal_table(spark, rows, "key string, step int, value int")
 
 
 def test_sliced_windows_equal_plain_windows(skewed):
-    ordering = Ordering(["key"], ["step"])
-    sliced, amount = ordering.slice(skewed), F.coalesce("value", F.lit(0))
-    assert max(count for _, count in sliced.groupBy(SLICE).count().collect()) < 600 / 4
+    ordered, amount = Ordered.of(skewed, ["key"], ["step"]), F.coalesce("value", F.lit(0))
+    assert max(count for *_, count in ordered.rows.groupBy("key", SLICE).count().collect()) < 600 / 10
 
     # This empties whole slices in the middle of the hot key.
     keep = ~(F.col("key").eqNullSafe("hot") & F.col("step").between(100, 500))
-    found = ordering.with_next(ordering.with_previous(sliced.where(keep), "before", "value"), "after", "value")
-    found = ordering.running_sums(found, sum=amount)
+    found = ordered.where(keep).with_previous(
+        "before", "value"
+    ).with_next("after", "value").with_running_sums(sum=amount).rows
     window = Window.partitionBy("key").orderBy("step")
     expected = skewed.where(keep).select(
         "step",

@@ -58,7 +58,9 @@ def test_cancellation_model_keeps_up_with_the_customer_type(spark, data_dir):
         FROM orders JOIN statuses USING (status) WHERE status_type <> 'Pending' QUALIFY sale_ts >= '{CUTOFF}'""",
         data_dir,
     )
-    assert area_under_curve(rows.cancel_probability, rows.cancelled) >= area_under_curve(rows.share, rows.cancelled) - 0.01
+    assert area_under_curve(
+        rows.cancel_probability, rows.cancelled
+    ) >= area_under_curve(rows.share, rows.cancelled) - 0.01
 
 
 def test_cancellation_model_finds_a_design_that_is_often_returned(spark):
@@ -67,7 +69,9 @@ def test_cancellation_model_finds_a_design_that_is_often_returned(spark):
         for number in range(400)
     ]
     past = sales(spark, "order_id sku status", *rows, sale_ts="2023-01-01")
-    later = sales(spark, "order_id sku", ("risky", "D0"), ("safe", "D1"), ("unlisted", None), sale_ts=CUTOFF, status="Cancelled")
+    later = sales(
+        spark, "order_id sku", ("risky", "D0"), ("safe", "D1"), ("unlisted", None), sale_ts=CUTOFF, status="Cancelled"
+    )
     listed = products(spark, "sku_code design_no", *((f"D{number}",) * 2 for number in range(8)))
     risky, safe, unlisted = (row[2] for row in rows_of(cancellation_backtest(past.union(later), listed, CUTOFF)))
     assert 1 > risky > 0.5 > unlisted > safe > 0
@@ -100,15 +104,26 @@ def test_recommendations_beat_popularity(spark, sample_dir):
     hits = Counter()
     for customer in before.keys() & after.keys():
         popular = [design for design in ranking[: len(before[customer]) + 5] if design not in before[customer]][:5]
-        hits.update(model=not after[customer].isdisjoint(picked[customer]), popular=not after[customer].isdisjoint(popular))
+        hits.update(
+            model=not after[customer].isdisjoint(picked[customer]), popular=not after[customer].isdisjoint(popular)
+        )
     assert hits["model"] > hits["popular"]
 
 
 def test_recommendations_skip_owned_designs_until_none_are_left(spark):
     owned = {1: "ABCDEFGH", 2: "ABCDEFG", 3: "ABD", 4: "A"}
-    rows = sales(spark, "customer_id sku", *((customer, sku) for customer, skus in owned.items() for sku in skus), sale_ts="2023-01-01")
-    picks = rows_of(recommend_designs(rows, products(spark, "sku_code design_no", *((sku, sku) for sku in owned[1])), CUTOFF))
-    assert {customer: "".join(row[2] for row in picks if row[0] == customer) for customer in owned} == {1: "", 2: "H", 3: "CEFGH", 4: "BDCEF"}
+    rows = sales(
+        spark,
+        "customer_id sku",
+        *((customer, sku) for customer, skus in owned.items() for sku in skus),
+        sale_ts="2023-01-01",
+    )
+    picks = rows_of(
+        recommend_designs(rows, products(spark, "sku_code design_no", *((sku, sku) for sku in owned[1])), CUTOFF)
+    )
+    assert {
+        customer: "".join(row[2] for row in picks if row[0] == customer) for customer in owned
+    } == {1: "", 2: "H", 3: "CEFGH", 4: "BDCEF"}
 
 
 def test_later_rows_change_no_prediction(spark, sample_dir):
@@ -122,14 +137,27 @@ def test_later_rows_change_no_prediction(spark, sample_dir):
 
 
 def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
-    rows = sales(spark, "customer_id sale_ts qty", (1, "2023-09-30", 4), (2, "2023-08-01", -9), sku="A", status="Cancelled")
+    rows = sales(
+        spark, "customer_id sale_ts qty", (1, "2023-09-30", 4), (2, "2023-08-01", -9), sku="A", status="Cancelled"
+    )
     (_, _, recent), (_, _, idle) = rows_of(lapse_backtest(rows, CUTOFF))
     assert 0 < recent < idle < 1
     assert rows_of(forecasts.shared_model_backtest(rows, date(2023, 9, 1))) == [("A", -9, 4, 0.0)]
-    assert rows_of(cancellation_backtest(rows, products(spark, "sku_code"), date(2023, 1, 1)), "cancel_probability") == [(0.5,)] * 2
+    assert rows_of(
+        cancellation_backtest(rows, products(spark, "sku_code"), date(2023, 1, 1)), "cancel_probability"
+    ) == [(0.5,)] * 2
 
 
 def test_smoothing_and_croston_by_hand(spark):
-    rows = sales(spark, "sku sale_ts qty", ("A", "2023-09-09", 10), ("A", "2023-11-30", 20), ("B", "2023-12-31", 3), ("B", "2024-01-01", 9))
-    assert rows_of(forecasts.smoothing_forecast(rows, rates=[0.5])) == [("A", 4, 0.5, 481.25, 6.25), ("B", 1, 0.5, 0.0, 3.0)]
+    rows = sales(
+        spark,
+        "sku sale_ts qty",
+        ("A", "2023-09-09", 10),
+        ("A", "2023-11-30", 20),
+        ("B", "2023-12-31", 3),
+        ("B", "2024-01-01", 9),
+    )
+    assert rows_of(forecasts.smoothing_forecast(rows, rates=[0.5])) == [
+        ("A", 4, 0.5, 481.25, 6.25), ("B", 1, 0.5, 0.0, 3.0)
+    ]
     assert rows_of(forecasts.croston_forecast(rows)) == [("A", 2, 11.0, 2.0, 5.5)]

@@ -45,7 +45,13 @@ def test_ties_between_exports_go_to_the_earliest_source(spark):
     moment = "2024-01-01"
     sheet = sales(spark, "order_id row_id", ("A", 9), sale_ts=moment)
     exports = frame(
-        spark, "sales_updates", "order_id export_date", ("A", "2024-01-08"), ("B", "2024-01-15"), ("B", "2024-01-08"), sale_ts=moment
+        spark,
+        "sales_updates",
+        "order_id export_date",
+        ("A", "2024-01-08"),
+        ("B", "2024-01-15"),
+        ("B", "2024-01-08"),
+        sale_ts=moment,
     )
     latest = orders.latest_orders(union_all([sheet, exports]), "export_date")
     assert rows_of(latest) == [("A", None), ("B", date(2024, 1, 8))]
@@ -53,7 +59,13 @@ def test_ties_between_exports_go_to_the_earliest_source(spark):
 
 def test_dropped_rows_are_explained(spark):
     rows = sales(
-        spark, "sku sale_ts", ("X", "2023-01-01"), ("Y", "2023-01-01"), ("X", "2023-01-09"), ("Y", "2023-01-01"), order_id="A"
+        spark,
+        "sku sale_ts",
+        ("X", "2023-01-01"),
+        ("Y", "2023-01-01"),
+        ("X", "2023-01-09"),
+        ("Y", "2023-01-01"),
+        order_id="A",
     )
     assert rows_of(orders.dropped_rows(rows), "row_id", "kept_row_id", "reason") == [
         (1, 3, "superseded"),
@@ -71,8 +83,15 @@ def test_a_price_exactly_on_the_limit_is_no_outlier(spark):
 @pytest.mark.usefixtures("many_partitions")
 def test_spells_of_a_long_order_are_joined_across_partitions(spark):
     statuses = ["Pending"] * 15 + ["Shipped"] * 3 + ["Pending"] * 2 + ["Shipped"] * 4
-    rows = sales(spark, "sale_ts status", *((f"2023-05-01 {hour:02d}:00", status) for hour, status in enumerate(statuses)), order_id="A")
-    assert rows_of(orders.status_transitions(rows)) == [("Pending", "Shipped", 2, 8.5, 15.0), ("Shipped", "Pending", 1, 3.0, 3.0)]
+    rows = sales(
+        spark,
+        "sale_ts status",
+        *((f"2023-05-01 {hour:02d}:00", status) for hour, status in enumerate(statuses)),
+        order_id="A",
+    )
+    assert rows_of(orders.status_transitions(rows)) == [
+        ("Pending", "Shipped", 2, 8.5, 15.0), ("Shipped", "Pending", 1, 3.0, 3.0)
+    ]
 
 
 def test_calendar_arithmetic_ignores_the_session_zone(spark, configure):
@@ -80,5 +99,7 @@ def test_calendar_arithmetic_ignores_the_session_zone(spark, configure):
     # That zone's clocks skipped this hour.
     rows = sales(spark, "sale_ts", ("2023-03-12 02:30:00.750",))
     moment = whole_seconds("sale_ts")
-    found = rows.select(moment, seconds_between(moment, "sale_ts"), days_elapsed("sale_ts", date(2023, 3, 14)), month_key("sale_ts"))
+    found = rows.select(
+        moment, seconds_between(moment, "sale_ts"), days_elapsed("sale_ts", date(2023, 3, 14)), month_key("sale_ts")
+    )
     assert rows_of(found) == [(datetime(2023, 3, 12, 2, 30), Decimal("0.75"), 1, "2023-03")]

@@ -32,14 +32,18 @@ def test_attributes_come_from_one_complete_row(spark, given, expected):
 
 
 def test_white_space_counts_as_a_conflicting_value(spark):
-    rows = builders.products(spark, "design_no color", ("A1", "Red"), ("A1", " "), ("B1", "Red"), ("B1", None), ("B1", ""))
+    rows = builders.products(
+        spark, "design_no color", ("A1", "Red"), ("A1", " "), ("B1", "Red"), ("B1", None), ("B1", "")
+    )
     with pytest.raises(products.AttributeConflictError, match="1 design.*'A1'") as error:
         products.check_attributes(rows)
     assert rows_of(error.value.conflicts) == [("A1", "color", " ", 1, 2), ("A1", "color", "Red", 1, 2)]
 
 
 def test_sizes_not_written_in_the_sheet_become_free(spark, sold):
-    rows = builders.products(spark, "sku_code size", ("P", "M"), ("Q", " m"), ("R", "xxl"), ("A-RED-XS", "\t"), ("A-m", None))
+    rows = builders.products(
+        spark, "sku_code size", ("P", "M"), ("Q", " m"), ("R", "xxl"), ("A-RED-XS", "\t"), ("A-m", None)
+    )
     assert in_sheet_order(products.clean_products(rows, sold), "size") == ["M", "M", "FREE", "FREE", "M"]
 
 
@@ -74,7 +78,9 @@ def test_code_repair(spark, sold, given, whole_table, by_design):
 
 
 def test_an_empty_design_number_is_in_every_sku(spark):
-    matches = products.recovery_matches(sheet(spark, "design_no", (None,), ("AA",)), sales(spark, "sku", (None,), ("AAAA",)))
+    matches = products.recovery_matches(
+        sheet(spark, "design_no", (None,), ("AA",)), sales(spark, "sku", (None,), ("AAAA",))
+    )
     assert rows_of(matches, "design_no", "match_count", "recovered_sku") == [("", 2, None), ("AA", 1, "AAAA")]
 
 
@@ -88,7 +94,9 @@ def edit_distance(left: str, right: str) -> int:
 def test_typo_candidates_are_exactly_those_one_edit_away(spark):
     words = ["".join(letters) for length in range(1, 5) for letters in product("AB\U0001f4e6", repeat=length)]
     listed = words[::4]
-    found = catalogue.typo_matches(sales(spark, "sku", *zip(words), ("A" * 50_000,)), builders.products(spark, "sku_code", *zip(listed)))
+    found = catalogue.typo_matches(
+        sales(spark, "sku", *zip(words), ("A" * 50_000,)), builders.products(spark, "sku_code", *zip(listed))
+    )
     near = {word: [code for code in listed if edit_distance(word, code) == 1] for word in words if word not in listed}
     expected = [(word, 1, len(codes), min(codes, default=None)) for word, codes in (near | {"A" * 50_000: []}).items()]
     assert rows_of(found) == sorted(expected)

@@ -88,7 +88,9 @@ def test_warehouse_types_follow_names_before_types(spark):
         (2**31, -1, None, None, None, None, None, None, " x"),
     ]
     conformed = conform_types(literal_table(spark, rows, schema))
-    assert " ".join(kind for _, kind in conformed.dtypes) == "int bigint int tinyint double double tinyint timestamp_ntz string string"
+    assert " ".join(
+        kind for _, kind in conformed.dtypes
+    ) == "int bigint int tinyint double double tinyint timestamp_ntz string string"
     assert rows_of(conformed) == [
         (*[None] * 8, " x", "customer_id"),
         (1, 2**32 - 1, 2, 5, None, 1.5, 1, datetime(1969, 12, 31, 23, 59, 59), "", None),
@@ -110,7 +112,9 @@ def test_rows_survive_a_trip_through_the_warehouse(spark, configure):
         Warehouse.from_session(spark)
     configure({"spark.tillstar.warehouse.url": "jdbc:derby:memory:trip;create=true"})
     warehouse = Warehouse.from_session(spark)
-    rows = sales(spark, "sku sale_ts amount customer_id", ("ü " * 20_000, "2023-05-06 07:08:09.123", "-0.01", 9), (None,) * 4)
+    rows = sales(
+        spark, "sku sale_ts amount customer_id", ("ü " * 20_000, "2023-05-06 07:08:09.123", "-0.01", 9), (None,) * 4
+    )
     assert [warehouse.append(part, "sales") for part in (rows.limit(0), rows, rows)] == [0, 2, 2]
     assert rows_of(warehouse.read("sales", split_by="customer_id")) == rows_of(rows.union(rows))
 

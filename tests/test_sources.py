@@ -19,7 +19,9 @@ GOOD = workbook({"Product": [PRODUCT_HEADERS, ITEM], "Sales": [SALES_HEADERS, SA
 
 
 def uploads(spark, *contents):
-    return literal_table(spark, [(number, "shop.xlsx", content) for number, content in enumerate(contents)], SCHEMAS["workbooks"])
+    return literal_table(
+        spark, [(number, "shop.xlsx", content) for number, content in enumerate(contents)], SCHEMAS["workbooks"]
+    )
 
 
 @pytest.mark.parametrize(
@@ -34,11 +36,34 @@ def uploads(spark, *contents):
                 (61, datetime(1900, 3, 1)),
                 ("2023-02-28", datetime(2023, 2, 28)),
                 ("2023-02-28 07:08:09", datetime(2023, 2, 28, 7, 8, 9)),
-                *((misfit, None) for misfit in (60, -1, 1e300, "45292", "2023-02-30", "2023-2-3", "2023-02-28\n", "soon")),
+                *(
+                    (misfit, None)
+                    for misfit in (60, -1, 1e300, "45292", "2023-02-30", "2023-2-3", "2023-02-28\n", "soon")
+                ),
+            ],
+        ),
+        (
+            "qty",
+            [
+                (-3, -3),
+                ("4", 4),
+                (5.0, 5),
+                (RawCell("><v>1E+3</v>"), 1000),
+                (2.5, None),
+                (2**63, None),
+                (" 4", None),
+                ("1e3", None),
+            ],
+        ),
+        (
+            "amount",
+            [
+                (0.125, Decimal("0.13")),
+                ("-1.005", Decimal("-1.01")),
+                (1e16, None),
+                (RawCell('t="e"><v>#REF!</v>'), None),
             ],
         ),
-        ("qty", [(-3, -3), ("4", 4), (5.0, 5), (RawCell("><v>1E+3</v>"), 1000), (2.5, None), (2**63, None), (" 4", None), ("1e3", None)]),
-        ("amount", [(0.125, Decimal("0.13")), ("-1.005", Decimal("-1.01")), (1e16, None), (RawCell('t="e"><v>#REF!</v>'), None)]),
         (
             "sku",
             [
@@ -57,7 +82,9 @@ def test_cells_take_their_declared_type_or_become_null(spark, column, cases):
     place = SALES.names.index(column)
     rows = [[*SALE[:place], cell, *SALE[place + 1 :]] for cell, _ in cases]
     decoded = DecodedWorkbooks(uploads(spark, workbook({"Sales": [SALES_HEADERS, *rows]})))
-    assert [value for _, value in rows_of(decoded.rows(SALES), "sheet_row", column)] == [expected for _, expected in cases]
+    assert [
+        value for _, value in rows_of(decoded.rows(SALES), "sheet_row", column)
+    ] == [expected for _, expected in cases]
 
 
 def test_headers_match_in_any_order_and_rows_keep_their_number(spark):
@@ -103,13 +130,17 @@ def test_a_folder_is_landed_with_its_unusable_files_set_aside(spark, tmp_path):
     landing.ingest_sheet(read_folder(spark, str(folder)), SALES)
     typed = ("O1", datetime(2024, 1, 1), *SALE[2:])
     assert rows_of(landing.accepted.read(), "sheet_row", *SALES.names) == [(2, *typed), (3, *typed)]
-    assert rows_of(landing.quarantine.read(), "file_name", "reason") == [("b empty.xlsx", "unreadable"), ("c.xlsx", "unreadable")]
+    assert rows_of(landing.quarantine.read(), "file_name", "reason") == [
+        ("b empty.xlsx", "unreadable"), ("c.xlsx", "unreadable")
+    ]
 
 
 def test_the_intake_log_lists_every_sample_upload(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
     logged = workbook_intake_check(spark, data_dir)
-    assert rows_of(logged, "workbook_id", "file_name") == rows_of(Landed(spark, data_dir).table("workbooks").drop("content"))
+    assert rows_of(logged, "workbook_id", "file_name") == rows_of(
+        Landed(spark, data_dir).table("workbooks").drop("content")
+    )
 
 
 def test_csv_lines_get_the_first_problem_that_applies(spark):
@@ -129,16 +160,24 @@ def test_csv_lines_get_the_first_problem_that_applies(spark):
         ",,,,,,1.234,x,,": "bad_amount",
         ",,,,,,, 5,,": "bad_customer_id",
     }
-    lines = literal_table(spark, [(number, "till.csv", line) for number, line in enumerate([HEADER, "", *cases])], SCHEMAS["csv_lines"])
+    lines = literal_table(
+        spark, [(number, "till.csv", line) for number, line in enumerate([HEADER, "", *cases])], SCHEMAS["csv_lines"]
+    )
     parsed = rows_of(parse_lines(lines), "line_id", "problem", *SALES.names)
     assert [row[1] for row in parsed] == list(cases.values())
-    assert parsed.pop(1)[2:] == ("O1", datetime(2023, 1, 31, 23, 59, 59), None, None, 0, None, -1.5, 7, None, 'note " ,' * 20_000)
+    assert parsed.pop(1)[2:] == (
+        "O1", datetime(2023, 1, 31, 23, 59, 59), None, None, 0, None, -1.5, 7, None, 'note " ,' * 20_000
+    )
     assert {value for row in parsed for value in row[2:]} == {None}
 
 
 def test_good_sample_lines_agree_with_the_standard_csv_reader(spark, sample_dir):
     data_dir = sample_dir("sf0.01")
-    lines = {number: line for number, _, line in Landed(spark, data_dir).table("csv_lines").collect() if line not in ("", HEADER)}
+    lines = {
+        number: line
+        for number, _, line in Landed(spark, data_dir).table("csv_lines").collect()
+        if line not in ("", HEADER)
+    }
     landed = rows_of(csv_sales_ingest(spark, data_dir))
     assert [row[0] for row in landed] == sorted(lines)
     good = [row for row in landed if not row[1]]

@@ -54,12 +54,16 @@ def test_an_interrupted_run_resumes_and_a_new_run_appends(spark, sheets, tmp_pat
     assert load.load_all(*sheets) == {}
 
     assert rows_of(load.table("sales").read(), "`Ship No.`") == [("7",), ("7",)]
-    assert rows_of(load.table("stock_fns").read(), "sku", "`Supplier Ref.`", "fsn_status") == [("A1-S", "", "Fast-moving")]
+    assert rows_of(
+        load.table("stock_fns").read(), "sku", "`Supplier Ref.`", "fsn_status"
+    ) == [("A1-S", "", "Fast-moving")]
     assert rows_of(load.table("sku_analysis_xyz").read(), "sku", "2023-11", "2023-12") == [("A1-S", 3, 3)]
 
     assert StarLoad(spark, str(tmp_path)).load_all(*sheets) == ONE_RUN
-    assert dict(rows_of(load.control_totals(), "table_name", "row_count")) == {name: 2 * rows for name, rows in ONE_RUN.items()}
-    assert load.export(Warehouse.embedded(spark)) == ONE_RUN
+    assert dict(
+        rows_of(load.control_totals(), "table_name", "row_count")
+    ) == {name: 2 * rows for name, rows in ONE_RUN.items()}
+    assert [load.export(Warehouse.embedded(spark)) for _ in range(2)] == [ONE_RUN, {}]
 
 
 def test_a_failed_check_writes_nothing(spark, sheets, tmp_path):
@@ -97,4 +101,6 @@ def test_customers_carry_the_name_of_their_cluster(spark, sample_dir):
     names = dict(rows_of(rfm_cluster_profiles(spark, data_dir), "cluster", "segment_name"))
     clusters = dict(rows_of(rfm_density_clusters(spark, data_dir), "customer_id", "cluster"))
     assert len(set(names.values())) > 1
-    assert rows_of(stored) == [(*row, names.get(clusters.get(row[0]))) for row in rows_of(customer_dimension(spark, data_dir))]
+    assert rows_of(stored) == [
+        (*row, names.get(clusters.get(row[0]))) for row in rows_of(customer_dimension(spark, data_dir))
+    ]

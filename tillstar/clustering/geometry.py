@@ -7,7 +7,7 @@ import numpy as np
 
 from tillstar.operators.components import DisjointSets
 
-LEAF_POINTS = 24
+LEAF_POINTS = 14
 CLOSE_LEAVES = 4
 QUERY_BATCH = 2048
 
@@ -88,8 +88,9 @@ class PointIndex:
         for level in range(depth):
             slots = slots.reshape(2**level, -1)
             blocks = points.take(point_of_slot[slots], axis=1)
-            widest = blocks[np.ptp(blocks, axis=2).argmax(axis=0), np.arange(2**level)]
-            slots = np.take_along_axis(slots, widest.argsort(axis=1, kind="stable"), axis=1)
+            # Counts and days tie a lot. Breaking ties on the second widest axis keeps the halves apart.
+            two_widest = blocks[np.ptp(blocks, axis=2).argsort(axis=0)[-2:], np.arange(2**level)]
+            slots = np.take_along_axis(slots, np.lexsort(two_widest), axis=1)
         slots = slots.reshape(leaves, -1)
 
         self.points = points
@@ -154,6 +155,8 @@ class PointIndex:
         sole_group = np.where(np.ptp(leaf_group, axis=1) == 0, leaf_group[:, 0], -1)
         node_group = tree.fold(sole_group, lambda left, right: np.where(left == right, left, -1))
         shortest = np.full(len(group), np.inf)
+        # The largest group need not search: the others find their way to it.
+        shortest[np.bincount(group).argmax()] = 0
         exits = np.full((len(group), 2), -1)
 
         def offer(starts: np.ndarray, ends: np.ndarray) -> None:
@@ -170,7 +173,9 @@ class PointIndex:
             offer(starts, self.members[leaves, length.argmin(axis=1)])
 
         def may_improve(starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            at_least = np.maximum(tree.gap(points.take(starts, axis=1), nodes), np.maximum(floor[starts], node_floor[nodes]))
+            at_least = np.maximum(
+                tree.gap(points.take(starts, axis=1), nodes), np.maximum(floor[starts], node_floor[nodes])
+            )
             hopeful = (at_least < shortest[group[starts]]) & (node_group[nodes] != group[starts])
             offer(starts[hopeful], self.members[node_leaf[nodes[hopeful]], 0])
             return hopeful

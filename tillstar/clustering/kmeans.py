@@ -45,8 +45,9 @@ def _groups(customers: DataFrame, group: Column) -> list[dict]:
 
 
 def _nearest(centres: Sequence[Centre]) -> Column:
-    def candidate(centre: Column, index: Column) -> Column:
-        gaps = [F.col(name) - centre[axis] for axis, name in enumerate(Z_SCORES)]
-        return F.struct(*named(squared_distance=sum(gap * gap for gap in gaps), centre=index))
-
-    return F.array_min(F.transform(F.lit(list(centres)).cast("array<array<double>>"), candidate))
+    """The `squared_distance` to the nearest centre and the index of that `centre`, as plain arithmetic."""
+    candidates = []
+    for index, centre in enumerate(centres):
+        squares = " + ".join(f"pow({name} - ({value!r}D), 2)" for name, value in zip(Z_SCORES, centre, strict=True))
+        candidates.append(F.expr(f"struct({squares} AS squared_distance, {index} AS centre)"))
+    return F.array_min(F.array(*candidates).cast("array<struct<squared_distance: double, centre: int>>"))

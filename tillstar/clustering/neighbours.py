@@ -100,7 +100,9 @@ def _answer_at_home(cells: Cells, queries: pa.Table, residents: pa.Table, count:
     query, cell = cells.tree.leaves_within(coordinates(queries, cells.axes), np.square(distances[:, -1]))
     away = np.flatnonzero(cell != queries["cell"][0].as_py())
     away = away[query[away].argsort()]
-    visits = pa.ListArray.from_arrays(query[away].searchsorted(np.arange(len(queries) + 1)), cell[away].astype(np.int32))
+    visits = pa.ListArray.from_arrays(
+        query[away].searchsorted(np.arange(len(queries) + 1)), cell[away].astype(np.int32)
+    )
     answer = {"nearest_id": nearest, "distances": _as_lists(distances), "visits": visits}
     return pa.table(dict(zip(queries.column_names, queries.columns, strict=True)) | answer)
 

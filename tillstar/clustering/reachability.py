@@ -29,7 +29,7 @@ CLEARLY = 1 - 1e-12
 
 @dataclass(frozen=True)
 class Atlas:
-    """The tight box around each cell's points, and its densest point as a landmark that any cell may use as a witness."""
+    """The tight box around each cell's points, and its densest point as a landmark: a witness for any cell."""
 
     tree: BoxTree
     landmarks: np.ndarray
@@ -69,7 +69,9 @@ def reachability_links(cells: Cells, points: DataFrame, max_distance: float = ma
         links = _tree_links(PointIndex(coordinates(border, cells.axes)), border, border["home"])
         return links.filter(links["cell_a"].to_numpy() != links["cell_b"].to_numpy())
 
-    found = materialize(cells.grouped(points).applyInArrow(link_cell, f"{LINKS}, {points.schema.toNullable().toDDL()}, partner int"))
+    found = materialize(
+        cells.grouped(points).applyInArrow(link_cell, f"{LINKS}, {points.schema.toNullable().toDDL()}, partner int")
+    )
     links = found.where(F.col("partner").isNull()).drop(*columns, "partner")
     if cells.count > 1:
         borders = found.where(F.col("partner").isNotNull()).select(*columns, "partner")

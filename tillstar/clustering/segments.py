@@ -32,7 +32,9 @@ class Density:
     points: DataFrame
 
     @classmethod
-    def of(cls, rows: DataFrame, axes: Sequence[str], key: str, count: int, neighbours: int, sizing: Sizing) -> "Density":
+    def of(
+        cls, rows: DataFrame, axes: Sequence[str], key: str, count: int, neighbours: int, sizing: Sizing
+    ) -> "Density":
         cells = Cells.fit(rows, axes, count, sizing)
         return cls(cells, materialize(core_distances(cells, distinct_points(rows, axes, key), neighbours)))
 
@@ -60,12 +62,16 @@ def _clustered(features: Features, min_size: int, sizing: Sizing) -> DataFrame:
     return lookup(features.customers, labels, Z_SCORES)
 
 
-def density_clusters(features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING) -> DataFrame:
-    """The customers with their HDBSCAN `cluster`. `min_size` is also the number of neighbours that sets a core distance."""
+def density_clusters(
+    features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
+) -> DataFrame:
+    """The customers with their HDBSCAN `cluster`. A core distance reaches to the `min_size`-th neighbour."""
     return number_clusters(materialize(_clustered(features, min_size, sizing)))
 
 
-def customer_segments(features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING) -> DataFrame:
+def customer_segments(
+    features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
+) -> DataFrame:
     """Each customer's `segment_name`, which is that of their density cluster. Noise is named like any cluster."""
     customers = materialize(_clustered(features, min_size, sizing).drop(*Z_SCORES))
     return lookup(customers, group_profiles(customers, "cluster"), "cluster").select("customer_id", "segment_name")
@@ -84,7 +90,9 @@ def isolation(features: Features, neighbours: int = MIN_CLUSTER_SIZE, sizing: Si
     )
 
 
-def cluster_hierarchy(features: Features, neighbours: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING) -> DataFrame:
+def cluster_hierarchy(
+    features: Features, neighbours: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
+) -> DataFrame:
     """The merges that join all customers, shortest first: a minimum spanning tree under mutual reachability."""
     density = Density.of_customers(features, neighbours, sizing)
     between_points = spanning_tree(density.cells, reachability_links(density.cells, density.points))
@@ -120,7 +128,9 @@ def nearest_customers(known: DataFrame, count: int, others: DataFrame, sizing: S
         return others.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
     cells = Cells.fit(known, Z_SCORES, count, sizing)
     points, queries = (distinct_points(rows, Z_SCORES, "customer_id") for rows in (known, others))
-    nearest = nearest_points(cells, points, queries).select(*Z_SCORES, "distance", *named(nearest_customer_id="nearest_id"))
+    nearest = nearest_points(cells, points, queries).select(
+        *Z_SCORES, "distance", *named(nearest_customer_id="nearest_id")
+    )
     labels = known.select(*named(nearest_customer_id="customer_id"), "cluster")
     return lookup(others, lookup(nearest, labels, "nearest_customer_id"), Z_SCORES)
 
@@ -136,7 +146,9 @@ def outlier_scores(
     """
     density = Density.of_customers(features, min_size, sizing)
     points = density.labels(min_size).join(density.points.select(*Z_SCORES, "core"), list(Z_SCORES))
-    customers, measured = materialize_and_measure(lookup(features.customers, points, Z_SCORES), members=F.count("cluster"))
+    customers, measured = materialize_and_measure(
+        lookup(features.customers, points, Z_SCORES), members=F.count("cluster")
+    )
     customers = materialize(number_clusters(customers))
     members, noise = customers.where(F.col("cluster") != NOISE), customers.where(F.col("cluster") == NOISE)
 
@@ -145,9 +157,15 @@ def outlier_scores(
     placed = placed.unionByName(noise.withColumn("is_noise", F.lit(True)))
     usual = members.groupBy("cluster").agg(F.avg("core").alias("usual_core"))
     reach, remote = F.greatest("core", "distance"), F.col("distance") > far
-    score = first_match([(reach > F.col("usual_core"), 1 - F.col("usual_core") / reach), (reach <= F.col("usual_core"), 0.0)])
+    score = first_match(
+        [(reach > F.col("usual_core"), 1 - F.col("usual_core") / reach), (reach <= F.col("usual_core"), 0.0)]
+    )
     verdict = first_match(
-        [(~F.col("is_noise"), "member"), (remote & (F.col("z_frequency") > far), "reseller"), (remote, "suspect_amount")],
+        [
+            (~F.col("is_noise"), "member"),
+            (remote & (F.col("z_frequency") > far), "reseller"),
+            (remote, "suspect_amount"),
+        ],
         "noise",
     )
     return lookup(placed, usual, "cluster").select(

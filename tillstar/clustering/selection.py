@@ -49,7 +49,9 @@ def select_clusters(cells: Cells, points: DataFrame, links: DataFrame, min_size:
         return _merge_region(region, min_size)
 
     unmerged = named(size="weight", level=_level("core"), stability=F.lit(0.0), best=F.lit(0.0))
-    graph = union_all([points.select("cell", "id", *unmerged), in_cells(links.withColumn("distance", _level("distance")))])
+    graph = union_all(
+        [points.select("cell", "id", *unmerged), in_cells(links.withColumn("distance", _level("distance")))]
+    )
     reduced, measured = materialize_and_measure(
         cells.grouped(graph).applyInArrow(merge_region, REDUCED), links=F.count("a")
     )
@@ -100,7 +102,7 @@ def _merge_region(region: pa.Table, min_size: int) -> pa.Table:
 
 
 def _merges(links: pa.Table, ids: np.ndarray, on_border: list[bool]) -> Iterator[tuple[float, int, list[int]]]:
-    """(level, new root, previous roots) for each set of parts that equally long links join. Border points stay roots."""
+    """(level, new root, previous roots) for each set of parts that tied links join. Border points stay roots."""
     links = links.sort_by("distance")
     ends = (ids.searchsorted(links[end].to_numpy()).tolist() for end in ("a", "b"))
     sets = DisjointSets(len(ids))

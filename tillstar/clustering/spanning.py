@@ -77,4 +77,6 @@ def _settle(links: pa.Table) -> pa.Table:
     edge = {name: inside[name] for name in EDGE}
     joined = pa.table({"a": ids[kept], "b": ids[absorbed], **edge, "settled": ~on_border[absorbed]})
     leaving = leaving.filter(leaving["border"].to_numpy() == leaving["a"].to_numpy()).select(["a", "b", *EDGE])
-    return pa.concat_tables([joined.filter(kept != absorbed), leaving.append_column("settled", pa.repeat(False, len(leaving)))])
+    return pa.concat_tables(
+        [joined.filter(kept != absorbed), leaving.append_column("settled", pa.repeat(False, len(leaving)))]
+    )

@@ -1,4 +1,4 @@
-"""Quick density clustering of very many customers through grid summaries (after Breunig et al., "Data Bubbles", 2001)."""
+"""Quick density clustering through grid summaries (after Breunig et al., "Data Bubbles", 2001)."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,7 +24,7 @@ def summary_clusters(
     min_size: int = MIN_CLUSTER_SIZE,
     sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
-    """Cluster the occupied squares of a grid, weighted by their customers, and give every customer their square's label.
+    """Cluster the occupied squares of a grid, weighted by their customers, who all get their square's label.
 
     The grid is the finest that has about `max_summaries` squares at most and `compression` customers to a square at
     least. Structure finer than that is lost; in return only three scans grow with the number of customers.

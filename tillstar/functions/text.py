@@ -27,7 +27,7 @@ def without_white_space(text: ColumnLike) -> Column:
 
 def is_blank(text: ColumnLike) -> Column:
     """Null, empty or only white space."""
-    return strip(or_empty(text)) == ""
+    return F.ltrim(or_empty(text), F.lit(WHITE_SPACE)) == ""
 
 
 def normal_code(code: ColumnLike) -> Column:

@@ -30,7 +30,9 @@ def cancellation_backtest(orders: DataFrame, products: DataFrame, cutoff: date)
     own without any leaving the cluster. An order's own status, quantity, amount and currency are never used.
     """
     cancelled = has_status_type("status", "Cancelled")
-    settled = with_product(orders.where(cancelled | has_status_type("status", "Completed")), products, "category", "design_no")
+    settled = with_product(
+        orders.where(cancelled | has_status_type("status", "Completed")), products, "category", "design_no"
+    )
     settled = settled.select(
         "order_id",
         "customer_type",
@@ -41,11 +43,15 @@ def cancellation_backtest(orders: DataFrame, products: DataFrame, cutoff: date)
     settled, seen = materialize_and_measure(
         settled, cancelled=F.count_if(F.col("is_past") & F.col("cancelled")), orders=F.count_if("is_past")
     )
-    scored = settled.withColumn("score", F.log(F.lit((seen["cancelled"] + 1) / (seen["orders"] - seen["cancelled"] + 1))))
+    scored = settled.withColumn(
+        "score", F.log(F.lit((seen["cancelled"] + 1) / (seen["orders"] - seen["cancelled"] + 1)))
+    )
     scored = _with_effect(scored, "customer_type", TYPE_VARIANCE)
     for factor in RISK_FACTORS:
         scored = _with_effect(scored, factor)
-    return scored.where(~F.col("is_past")).select("order_id", "cancelled", logistic(F.col("score")).alias("cancel_probability"))
+    return scored.where(~F.col("is_past")).select(
+        "order_id", "cancelled", logistic(F.col("score")).alias("cancel_probability")
+    )
 
 
 def _with_effect(orders: DataFrame, factor: str, variance: float | None = None) -> DataFrame:
@@ -69,4 +75,6 @@ def _with_effect(orders: DataFrame, factor: str, variance: float | None = None)
             return orders
         variance = moments["excess"] / moments["scale"]
     effects = groups.select(factor, (surplus / (information + 1 / variance)).alias("effect"))
-    return lookup(orders, effects, factor).withColumn("score", F.col("score") + F.coalesce("effect", F.lit(0.0))).drop("effect")
+    return lookup(orders, effects, factor).withColumn(
+        "score", F.col("score") + F.coalesce("effect", F.lit(0.0))
+    ).drop("effect")

@@ -15,7 +15,7 @@ from tillstar.scratch import materialize_and_measure
 SMOOTHING_RATES = tuple(tenths / 10 for tenths in range(1, 10))
 
 # The shared model weighs a SKU's mean demand over these numbers of recent months.
-DEMAND_SPANS = (1, 3, 6, 12)
+DEMAND_SPANS = (1, 2, 3, 6)
 TRAINING_MONTHS = 12
 MIN_TRAINING_SKUS = 10
 
@@ -28,7 +28,9 @@ def _monthly_qty(orders: DataFrame, before: int) -> DataFrame:
 def demand_series(orders: DataFrame, end: int) -> DataFrame:
     """Each SKU's monthly quantities from its first order up to but excluding month number `end`, gaps as 0."""
     by_month = F.map_from_entries(F.collect_list(F.struct("month", "qty")))
-    series = F.transform(F.sequence("first", F.lit(end - 1)), lambda month: F.coalesce(F.try_element_at("by_month", month), F.lit(0)))
+    series = F.transform(
+        F.sequence("first", F.lit(end - 1)), lambda month: F.coalesce(F.try_element_at("by_month", month), F.lit(0))
+    )
     per_sku = _monthly_qty(orders, end).groupBy("sku").agg(*named(first=F.min("month"), by_month=by_month))
     return per_sku.select("sku", series.alias("series"))
 
@@ -40,13 +42,15 @@ def _rest(values: Column) -> Column:
 def smoothing_forecast(
     orders: DataFrame, as_of: date = REPORTING_DATE, rates: Sequence[float] = SMOOTHING_RATES, tolerance: float = 1e-6
 ) -> DataFrame:
-    """Simple exponential smoothing with, per SKU, the lowest rate whose squared errors are within `tolerance` of the best."""
+    """Exponential smoothing at each SKU's lowest rate whose squared errors are within `tolerance` of the best."""
     series = F.col("series")
 
     def fit(alpha: Column) -> Column:
         def observe(state: Column, value: Column) -> Column:
             error = value - state["forecast"]
-            return F.struct(*named(alpha=alpha, sse=state["sse"] + error * error, forecast=state["forecast"] + alpha * error))
+            return F.struct(
+                *named(alpha=alpha, sse=state["sse"] + error * error, forecast=state["forecast"] + alpha * error)
+            )
 
         start = F.struct(*named(alpha=alpha, sse=F.lit(0.0), forecast=series[0].cast("double")))
         return F.aggregate(_rest(series), start, observe)
@@ -70,12 +74,20 @@ def croston_forecast(orders: DataFrame, as_of: date = REPORTING_DATE, rate: floa
         return F.struct(*named(month=demand["month"], size=size, interval=interval))
 
     first, second = demands[0], demands[1]
-    start = named(month=first["month"], size=first["qty"].cast("double"), interval=(second["month"] - first["month"]).cast("double"))
+    start = named(
+        month=first["month"],
+        size=first["qty"].cast("double"),
+        interval=(second["month"] - first["month"]).cast("double"),
+    )
     return (
         _monthly_qty(orders, month_number_of(as_of))
         .where(F.col("qty") > 0)
         .groupBy("sku")
-        .agg(*named(demand_months=F.count("*").cast("int"), demands=F.sort_array(F.collect_list(F.struct("month", "qty")))))
+        .agg(
+            *named(
+                demand_months=F.count("*").cast("int"), demands=F.sort_array(F.collect_list(F.struct("month", "qty")))
+            )
+        )
         .where(F.col("demand_months") >= 2)
         .withColumn("final", F.aggregate(_rest(demands), F.struct(*start), observe))
         .select("sku", "demand_months", *named(demand_size="final.size", demand_interval="final.interval"))
@@ -91,27 +103,36 @@ def shared_model_backtest(orders: DataFrame, month: date) -> DataFrame:
     With too little history to learn from, the forecast is the previous month.
     """
     series, known = F.col("series"), F.size("series") - 1
+    # Examples are the months from this index of the series up to the last known one.
+    first_example = F.greatest(known - TRAINING_MONTHS, F.lit(1))
+    labels = F.slice(series, first_example + 1, known - first_example)
     skus, measured = materialize_and_measure(
         demand_series(orders, month_number_of(month) + 1).where(known >= 1),
-        varied=F.count_if(F.size(F.array_distinct(F.slice(series, 2, known - 1))) > 1),
+        varied=F.count_if(F.array_min(labels) < F.array_max(labels)),
     )
 
-    def with_features(rows: DataFrame, months: Column) -> DataFrame:
-        """Add what the first `months` values of the series show."""
-        def recent_mean(span: int) -> Column:
-            length = F.least(months, F.lit(span))
-            return F.aggregate(F.slice(series, months - length + 1, length), F.lit(0.0), lambda a, b: a + b) / length
-
-        return rows.withColumns({f"mean_{span}": recent_mean(span) for span in DEMAND_SPANS})
-
-    features = [f"mean_{span}" for span in DEMAND_SPANS]
-    forecast = F.col(features[0])
+    forecast = series[known - 1]
     if measured["varied"] >= MIN_TRAINING_SKUS:
-        examples = skus.where(known >= 2).withColumn("months", F.explode(F.sequence(F.greatest(known - TRAINING_MONTHS, F.lit(1)), known - 1)))
-        examples = with_features(examples, F.col("months")).withColumns(
-            {"label": series[F.col("months")].cast("double"), "weight": 1 / (1 + F.greatest(*map(F.abs, features)))}
+        features = _recent_means(F.col("index"))
+        examples = (
+            skus.where(first_example < known)
+            .withColumn("index", F.explode(F.sequence(first_example, known - 1)))
+            .withColumns(features | {"label": series[F.col("index")].cast("double")})
+            .withColumn("weight", 1 / (1 + F.greatest(*map(F.abs, features))))
         )
-        forecast = fit_linear_score(examples, features, weightCol="weight", fitIntercept=False)
-    return with_features(skus, known).select(
-        "sku", *named(previous_qty=series[known - 1], actual_qty=series[known], forecast_qty=F.greatest(forecast, F.lit(0.0)))
-    )
+        expected = fit_linear_score(examples, list(features), weightCol="weight", fitIntercept=False)
+        # The median of a Poisson count with that mean, which is the forecast with the least absolute error.
+        forecast = F.floor(expected + 1 / 3)
+    outcome = named(previous_qty=series[known - 1], actual_qty=series[known])
+    forecast = F.greatest(forecast, F.lit(0)).cast("double").alias("forecast_qty")
+    return skus.withColumns(_recent_means(known)).select("sku", *outcome, forecast)
+
+
+def _recent_means(months: Column) -> dict[str, Column]:
+    """The mean of each recent span within the first `months` values of the series."""
+    means = {}
+    for span in DEMAND_SPANS:
+        length = F.least(months, F.lit(span))
+        values = F.slice("series", months - length + 1, length)
+        means[f"mean_{span}"] = F.aggregate(values, F.lit(0.0), lambda subtotal, qty: subtotal + qty) / length
+    return means

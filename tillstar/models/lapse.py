@@ -23,13 +23,19 @@ def lapse_backtest(sales: DataFrame, cutoff: date, horizon_days: int = 90) -> Da
     """
     horizon = timedelta(horizon_days)
     examples, outcomes = materialize_and_measure(
-        _customers_at(sales, cutoff - horizon, horizon), lapsed=F.count_if("lapsed"), stayed=F.count_if(~F.col("lapsed"))
+        _customers_at(sales, cutoff - horizon, horizon),
+        lapsed=F.count_if("lapsed"),
+        stayed=F.count_if(~F.col("lapsed")),
     )
     if min(outcomes.values()) >= MIN_EXAMPLES_PER_OUTCOME:
-        score = fit_linear_score(examples.withColumn("label", F.col("lapsed").cast("double")), FEATURES, family="binomial")
+        score = fit_linear_score(
+            examples.withColumn("label", F.col("lapsed").cast("double")), FEATURES, family="binomial"
+        )
     else:
         score = F.col("log_idle_days") - F.log1p(F.lit(horizon_days))
-    return _customers_at(sales, cutoff, horizon).select("customer_id", "lapsed", logistic(score).alias("lapse_probability"))
+    return _customers_at(sales, cutoff, horizon).select(
+        "customer_id", "lapsed", logistic(score).alias("lapse_probability")
+    )
 
 
 def _customers_at(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:

@@ -11,7 +11,7 @@ from tillstar.functions.totals import total
 from tillstar.operators.catalogue import with_product
 from tillstar.operators.components import both_ends
 from tillstar.operators.customers import with_customer
-from tillstar.operators.ordering import Ordering, numbered
+from tillstar.operators.ordering import Ordered, numbered
 from tillstar.operators.relational import lookup, overall, union_all
 from tillstar.scratch import materialize
 
@@ -43,13 +43,14 @@ def recommend_designs(sales: DataFrame, products: DataFrame, cutoff: date, picks
     Any design that is no companion scores by popularity alone, so the exact best ones are found among the companions
     and the most popular designs not yet bought. No customer is scored against the whole catalogue.
     """
-    history = Ordering(["customer_id"], ["sale_ts", "row_id"])
-    bought = history.slice(first_purchases(sales.where(F.col("sale_ts") < midnight(cutoff)), products))
+    purchases = first_purchases(sales.where(F.col("sale_ts") < midnight(cutoff)), products)
+    history = Ordered.of(purchases, ["customer_id"], ["sale_ts", "row_id"])
+    bought = history.rows
     designs = _by_popularity(bought)
     owned = lookup(bought, bought.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
     owned = lookup(owned, designs.select("design_no", "rank"), "design_no")
 
-    companions = lookup(owned, _companions(history, bought, designs), "design_no", "inner")
+    companions = lookup(owned, _companions(history, designs), "design_no", "inner")
     companions = companions.select("customer_id", "owned", F.inline("companions"))
     candidates = [
         owned.select("customer_id", "rank", F.lit(True).alias("is_owned")),
@@ -78,14 +79,16 @@ def _by_popularity(bought: DataFrame) -> DataFrame:
     return materialize(ranked.withColumn("share", F.col("buyers") / overall(bought, F.count("*"))))
 
 
-def _companions(history: Ordering, bought: DataFrame, designs: DataFrame) -> DataFrame:
+def _companions(history: Ordered, designs: DataFrame) -> DataFrame:
     """Each design's `companions` as (rank, confidence).
 
     A purchase has two neighbours in time, so a design's confidences add up to less than 2, and the minimum confidence
     bounds the length of its list.
     """
-    steps = history.with_previous(bought, "a", "design_no").select("a", F.col("design_no").alias("b")).dropna()
-    pairs = both_ends(steps).groupBy(F.col("id").alias("design_no"), "other").count().where(F.col("count") >= MIN_SUPPORT)
+    steps = history.with_previous("a", "design_no").rows.select("a", F.col("design_no").alias("b")).dropna()
+    pairs = both_ends(steps).groupBy(
+        F.col("id").alias("design_no"), "other"
+    ).count().where(F.col("count") >= MIN_SUPPORT)
     pairs = lookup(pairs, designs.select("design_no", "buyers"), "design_no")
     pairs = lookup(pairs, designs.select(F.col("design_no").alias("other"), "rank", "share"), "other")
     return (
@@ -97,7 +100,7 @@ def _companions(history: Ordering, bought: DataFrame, designs: DataFrame) -> Dat
 
 
 def _popular_ranks(owned: DataFrame, picks: int) -> DataFrame:
-    """Ranks that include each customer's `picks` best unowned ones: those just after the top, or just after an owned one."""
+    """The ranks just after the top and just after owned ones, which include a customer's best unowned ranks."""
     starts = owned.where(F.col("rank") < F.col("owned") + picks).select("customer_id", "rank")
     starts = starts.union(owned.select("customer_id").distinct().withColumn("rank", F.lit(0)))
     return starts.withColumn("rank", F.explode(F.sequence(F.col("rank") + 1, F.col("rank") + picks)))

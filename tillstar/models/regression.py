@@ -21,5 +21,8 @@ def fit_linear_score(examples: DataFrame, features: Sequence[str], **settings) -
     """The linear predictor of a generalised linear model of the column `label`; `settings` are its parameters."""
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(regParam=RIDGE, **settings).fit(vectors)
-    terms = (F.col(name) * round(float(weight), COEFFICIENT_DIGITS) for name, weight in zip(features, model.coefficients, strict=True))
+    terms = (
+        F.col(name) * round(float(weight), COEFFICIENT_DIGITS)
+        for name, weight in zip(features, model.coefficients, strict=True)
+    )
     return sum(terms, F.lit(round(model.intercept, COEFFICIENT_DIGITS)))

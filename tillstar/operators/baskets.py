@@ -18,7 +18,9 @@ def bought_together(sales: DataFrame, piece_skus: int = PIECE_SKUS) -> DataFrame
     its largest basket before candidates are formed, and that basket is checked by a lookup afterwards. A huge order
     thereby shrinks to the SKUs it shares with even larger ones, and the largest order forms no pairs at all.
     """
-    items = materialize(sales.where((F.col("order_id") != "") & (F.col("sku") != "")).select("order_id", "sku").distinct())
+    items = materialize(
+        sales.where((F.col("order_id") != "") & (F.col("sku") != "")).select("order_id", "sku").distinct()
+    )
     baskets, measured = materialize_and_measure(
         items.groupBy("order_id").agg(F.count("*").alias("size")), baskets=F.count("*")
     )

@@ -54,7 +54,7 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     links = lookup(batch_labels.withColumnRenamed("label", "a"), labels.withColumnRenamed("label", "b"), "id")
     links, remaining = _distinct_links(links)
 
-    passes = [labels]
+    passes, needs_passes = [labels], remaining > task_links
     while remaining > task_links:
         passes.append(materialize(_lowest_neighbours(links, seed=len(passes))))
         links, remaining = _distinct_links(relabelled(links, passes[-1]))
@@ -65,6 +65,9 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     for earlier in reversed(passes):
         joined = lookup(earlier, labels.toDF("label", "later"), "label")
         labels = joined.select("id", F.coalesce("later", "label").alias("label"))
+    if not needs_passes:
+        return labels.withColumnRenamed("label", "component")
+    # Unlike the other steps, the random passes do not name a group by its lowest id.
     labels = materialize(labels)
     return lookup(labels, labels.groupBy("label").agg(F.min("id").alias("component")), "label").drop("label")
 
@@ -97,7 +100,7 @@ def _label(links: pa.Table) -> pa.Table:
     ids, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
     sets = DisjointSets(len(ids))
     for a, b in ends.reshape(2, -1).T.tolist():
-        sets.join(a, b)
+        sets.join(*sorted((sets.find(a), sets.find(b))))
     return pa.table({"id": ids, "label": ids[sets.roots()]})
 
 

@@ -10,7 +10,7 @@ from tillstar.functions.dates import REPORTING_DATE, month_key, month_number, mo
 from tillstar.functions.text import address_city, address_part, is_blank, or_empty, without_white_space
 from tillstar.functions.totals import MONEY, total_money
 from tillstar.operators.components import connected_components
-from tillstar.operators.ordering import Ordering
+from tillstar.operators.ordering import Ordered
 from tillstar.operators.orders import CUSTOMER_DETAILS, precedence
 from tillstar.operators.relational import fill_blanks, first_rows, lookup
 
@@ -33,7 +33,9 @@ def customer_dimension(sales: DataFrame) -> DataFrame:
 
 def customer_places(sales: DataFrame) -> DataFrame:
     """Each customer's first `country`, `state` and `town`; '' where the address lacks one."""
-    places = {name: or_empty(address_part("address", place)) for place, name in enumerate(("country", "state", "town"), 1)}
+    places = {
+        name: or_empty(address_part("address", place)) for place, name in enumerate(("country", "state", "town"), 1)
+    }
     return first_rows(with_customer(sales), "customer_id", "address").select("customer_id", *named(**places))
 
 
@@ -51,12 +53,15 @@ def customer_sightings(sales: DataFrame) -> DataFrame:
 
 def customer_versions(sightings: DataFrame) -> DataFrame:
     """Numbered, gapless periods during which a customer's type and address stayed the same."""
-    timeline = Ordering(["customer_id"], ["sale_ts"])
     details = F.struct(*CUSTOMER_DETAILS)
-    sightings = timeline.slice(sightings.select("customer_id", "sale_ts", *CUSTOMER_DETAILS))
-    changes = timeline.with_previous(sightings, "before", details).where(~details.eqNullSafe(F.col("before")))
-    versions = timeline.running_sums(timeline.with_next(changes, "valid_to", "sale_ts"), version=F.lit(1))
-    return versions.select(
+    versions = (
+        Ordered.of(sightings, ["customer_id"], ["sale_ts"])
+        .with_previous("before", details)
+        .where(~details.eqNullSafe(F.col("before")))
+        .with_next("valid_to", "sale_ts")
+        .with_running_sums(version=F.lit(1))
+    )
+    return versions.rows.select(
         "customer_id", F.col("version").cast("int"), *CUSTOMER_DETAILS, F.col("sale_ts").alias("valid_from"), "valid_to"
     )
 
@@ -68,7 +73,7 @@ def linked_accounts(sales: DataFrame, min_commas: int = 3) -> DataFrame:
     linked to its lowest user only, which connects the same accounts as linking all pairs.
     """
     used = with_customer(sales).select("customer_id", "address").distinct()
-    street_level = used.where(F.regexp_count("address", F.lit(",")) >= min_commas)
+    street_level = used.where(F.substring_index("address", ",", min_commas) != F.col("address"))
     street_level = street_level.withColumn("address", F.lower(without_white_space("address")))
     lowest_users = street_level.groupBy("address").agg(F.min("customer_id").alias("b"))
     links = lookup(street_level, lowest_users, "address").select(F.col("customer_id").alias("a"), "b")

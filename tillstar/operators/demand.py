@@ -139,7 +139,10 @@ def yearly_pivot(orders: DataFrame) -> DataFrame:
 
 def restated_demand(before: DataFrame, after: DataFrame) -> DataFrame:
     """The SKU and month totals whose `qty` differs between two states of the demand table."""
-    sides = [side.select("sku", "month", F.col("qty").alias(name)) for name, side in (("qty_before", before), ("qty_after", after))]
+    sides = [
+        side.select("sku", "month", F.col("qty").alias(name))
+        for name, side in (("qty_before", before), ("qty_after", after))
+    ]
     return (
         union_all(sides)
         .where(F.col("month").isNotNull())

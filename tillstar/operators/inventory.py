@@ -11,7 +11,7 @@ from tillstar.functions.dates import REPORTING_DATE, days_elapsed, midnight, mon
 from tillstar.functions.rules import first_match, movement_class
 from tillstar.functions.totals import total, total_money
 from tillstar.operators.catalogue import catalogue, with_normal_sku
-from tillstar.operators.ordering import Ordering
+from tillstar.operators.ordering import Ordered
 from tillstar.operators.orders import distinct_deliveries
 from tillstar.operators.relational import lookup, union_all
 
@@ -60,7 +60,9 @@ def catalogue_movement(sales: DataFrame, products: DataFrame, as_of: date = REPO
     )
 
 
-def movement_history(sales: DataFrame, products: DataFrame, as_of: date = REPORTING_DATE, months: int = 12) -> DataFrame:
+def movement_history(
+    sales: DataFrame, products: DataFrame, as_of: date = REPORTING_DATE, months: int = 12
+) -> DataFrame:
     """Each catalogue code's movement class at the start of the reporting month and of the `months` before it."""
     last = month_number_of(as_of)
     first = last - months
@@ -105,12 +107,11 @@ def fsn_xyz_matrix(fsn: DataFrame, xyz: DataFrame) -> DataFrame:
 
 def abc_classes(orders: DataFrame) -> DataFrame:
     """The SKUs with positive revenue, ranked, with their cumulative share of it and their class."""
-    ranking = Ordering([], ["descending_amount", "sku"])
     revenue = orders.groupBy("sku").agg(total_money("amount").alias("amount")).where(F.col("amount") > 0)
-    revenue = ranking.slice(revenue.withColumn("descending_amount", -F.col("amount")))
+    ranking = Ordered.of(revenue.withColumn("descending_amount", -F.col("amount")), [], ["descending_amount", "sku"])
     so_far, everything = F.col("revenue"), F.col("revenue_total")
     classes = [(so_far - F.col("amount") < everything * F.lit(share), name) for name, share in ABC_SHARES.items()]
-    return ranking.running_sums(revenue, revenue_rank=F.lit(1), revenue="amount").select(
+    return ranking.with_running_sums(revenue_rank=F.lit(1), revenue="amount").rows.select(
         "sku",
         "amount",
         "revenue_rank",
@@ -122,7 +123,9 @@ def abc_classes(orders: DataFrame) -> DataFrame:
 def stock_cover(orders: DataFrame, products: DataFrame, as_of: date = REPORTING_DATE, days: int = 90) -> DataFrame:
     """How long each catalogue code's stock lasts at the rate of the last `days`, and whether it is dead stock."""
     sold = f"qty_{days}d"
-    recent = orders.where((F.col("sale_ts") >= midnight(as_of - timedelta(days))) & (F.col("sale_ts") < midnight(as_of)))
+    recent = orders.where(
+        (F.col("sale_ts") >= midnight(as_of - timedelta(days))) & (F.col("sale_ts") < midnight(as_of))
+    )
     demand = with_normal_sku(recent, "sku").groupBy("sku").agg(F.sum("qty").alias(sold))
     stock, selling = F.col("stock"), F.col(sold) > 0
     cover = F.greatest(stock, F.lit(0)).cast("double") * days / F.col(sold)

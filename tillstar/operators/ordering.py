@@ -1,75 +1,111 @@
-"""Running sums, ranks and neighbouring rows without giving a whole group to one task.
+"""Running sums, ranks and neighbouring rows without giving a large group to one task.
 
-A plain window sorts each group, or the whole table, in a single task. Here the rows are cut into slices of equal size
-along (keys, order), windows run inside the slices, and only what crosses from one slice into the next is exchanged.
-That is at most two rows per shuffle partition, which is why it may be broadcast.
+A plain window sorts each group, or the whole table, in a single task. Here the groups that are too large for that are
+cut into slices of equal size, windows run inside the slices, and only what crosses from one slice into the next is
+exchanged. That is a few rows per shuffle partition, which is why it may be broadcast.
 """
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnLike, as_column, named
-from tillstar.operators.relational import lookup
-from tillstar.scratch import materialize
+from tillstar.operators.relational import lookup, union_all
+from tillstar.scratch import materialize, materialize_and_measure
+
+# A group with up to this many rows is never sliced.
+SLICE_ROWS_SETTING = "spark.tillstar.minSliceRows"
+DEFAULT_SLICE_ROWS = 20_000
+
+SLICES_PER_PARTITION = 4
+SAMPLE_PER_SLICE = 100
 
 SLICE = "_slice"
+WHOLE_TABLE = "_whole_table"
 FIRST_ROW, LAST_ROW = 0, 1
 
 
 @dataclass(frozen=True)
-class Ordering:
-    """Groups of rows with equal `keys`, ascending by `order`, which must be unique within a group.
-
-    Call `slice` once. The other methods take its result, also after filters and further columns.
-    """
+class Ordered:
+    """`rows` in groups of equal `keys`, ascending by `order`, which must be unique within a group."""
 
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[str]
 
-    def slice(self, rows: DataFrame) -> DataFrame:
-        return materialize(rows.repartitionByRange(*self.keys, *self.order).withColumn(SLICE, F.spark_partition_id()))
+    @classmethod
+    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "Ordered":
+        """Store the rows and slice their large groups. A sample finds those; it affects the balance, not the result."""
+        if not keys:
+            rows, keys = rows.withColumn(WHOLE_TABLE, F.lit(True)), [WHOLE_TABLE]
+        rows, measured = materialize_and_measure(rows, rows=F.count("*"))
+        slice_rows = _slice_rows(rows.sparkSession, measured["rows"])
+        if measured["rows"] <= slice_rows:
+            return cls(rows, keys, order)
+
+        fraction = min(1.0, SAMPLE_PER_SLICE / slice_rows)
+        sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
+        large = sizes.where(F.col("_rows") > slice_rows).toArrow()
+        if not len(large):
+            return cls(rows, keys, order)
+
+        large_keys = F.broadcast(rows.sparkSession.createDataFrame(large, sizes.schema))
+        slices = math.ceil(sum(large["_rows"].to_pylist()) / slice_rows)
+        sliced = lookup(rows, large_keys, keys, "left_semi").repartitionByRange(slices, *keys, *order)
+        sliced = materialize(sliced.withColumn(SLICE, F.spark_partition_id()))
+        return cls(union_all([sliced, lookup(rows, large_keys, keys, "left_anti")]), keys, order)
+
+    def where(self, condition: Column) -> "Ordered":
+        return replace(self, rows=self.rows.where(condition))
+
+    def with_column(self, name: str, value: Column) -> "Ordered":
+        return replace(self, rows=self.rows.withColumn(name, value))
+
+    def with_previous(self, name: str, value: ColumnLike) -> "Ordered":
+        """Add the value of the group's previous row."""
+        return self._with_neighbour(name, as_column(value), F.lag, FIRST_ROW)
+
+    def with_next(self, name: str, value: ColumnLike) -> "Ordered":
+        """Add the value of the group's next row."""
+        return self._with_neighbour(name, as_column(value), F.lead, LAST_ROW)
 
-    def running_sums(self, rows: DataFrame, **amounts: ColumnLike) -> DataFrame:
+    def with_running_sums(self, **amounts: ColumnLike) -> "Ordered":
         """Add `<name>`, the group's sum up to and including the row, and `<name>_total`, the whole group's sum."""
-        group = Window.partitionBy(*self.keys)
-        earlier_slices = group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-        piece = Window.partitionBy(*self.keys, SLICE)
-        so_far = piece.orderBy(*self.order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        whole_piece = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-
-        carried, sums = {}, {}
-        for name, amount in amounts.items():
-            carried[f"_{name}_before"] = F.sum(name).over(earlier_slices)
-            carried[f"_{name}_total"] = F.sum(name).over(group)
-            sums[name] = F.sum(amount).over(so_far) + F.coalesce(f"_{name}_before", F.lit(0))
-            sums[f"{name}_total"] = F.coalesce(f"_{name}_total", F.sum(amount).over(whole_piece))
-
-        split_groups = (
-            rows.groupBy(*self.keys, SLICE)
-            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
-            .select(*self.keys, SLICE, *named(**carried, _slices=F.count("*").over(group)))
-            .where(F.col("_slices") > 1)
-            .drop("_slices")
+        so_far = self._window().rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {name: F.sum(amount).over(so_far) for name, amount in amounts.items()}
+        sums |= {f"{name}_total": F.sum(amount).over(whole) for name, amount in amounts.items()}
+        if not self._is_sliced():
+            return replace(self, rows=self.rows.withColumns(sums))
+
+        all_slices = Window.partitionBy(*self.keys)
+        earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+        carried = {}
+        for name in amounts:
+            carried |= {
+                f"_{name}_before": F.sum(name).over(earlier_slices), f"_{name}_all": F.sum(name).over(all_slices)
+            }
+            sums[name] += F.coalesce(f"_{name}_before", F.lit(0))
+            sums[f"{name}_total"] = F.coalesce(f"_{name}_all", sums[f"{name}_total"])
+        subtotals = [F.sum(amount).alias(name) for name, amount in amounts.items()]
+        carry = self._sliced_rows().groupBy(*self.keys, SLICE).agg(*subtotals).select(
+            *self.keys, SLICE, *named(**carried)
         )
-        return lookup(rows, F.broadcast(split_groups), [*self.keys, SLICE]).withColumns(sums).drop(*carried)
-
-    def with_previous(self, rows: DataFrame, name: str, value: ColumnLike) -> DataFrame:
-        """Add the value of the group's previous row."""
-        return self._with_neighbour(rows, name, as_column(value), F.lag, FIRST_ROW)
+        return replace(self, rows=self._with_carry(carry).withColumns(sums).drop(*carried))
 
-    def with_next(self, rows: DataFrame, name: str, value: ColumnLike) -> DataFrame:
-        """Add the value of the group's next row."""
-        return self._with_neighbour(rows, name, as_column(value), F.lead, LAST_ROW)
+    def _with_neighbour(self, name: str, value: Column, shift: Callable, open_end: int) -> "Ordered":
+        if not self._is_sliced():
+            return self.with_column(name, shift(value).over(self._window()))
 
-    def _with_neighbour(self, rows: DataFrame, name: str, value: Column, shift: Callable, open_end: int) -> DataFrame:
         # The value is boxed so that a neighbour holding null differs from having no neighbour.
         boxed = F.struct(value.alias("value"))
         entry = F.struct(*self.keys, *self.order, boxed.alias("_boxed"))
-        carried = (
-            rows.groupBy(SLICE)
+        carry = (
+            self._sliced_rows()
+            .groupBy(SLICE)
             .agg(F.array(F.min(entry), F.max(entry)).alias("_ends"))
             .select(SLICE, F.posexplode("_ends").alias("_end", "_entry"))
             .select(SLICE, "_end", "_entry.*")
@@ -77,31 +113,42 @@ class Ordering:
             .where(F.col("_end") == open_end)
             .select(*self.keys, SLICE, "_carried")
         )
-        in_slice = shift(boxed).over(Window.partitionBy(*self.keys, SLICE).orderBy(*self.order))
-        joined = lookup(rows, F.broadcast(carried), [*self.keys, SLICE])
-        return joined.withColumn(name, F.coalesce(in_slice, "_carried")["value"]).drop("_carried")
+        neighbour = F.coalesce(shift(boxed).over(self._window()), "_carried")["value"]
+        return replace(self, rows=self._with_carry(carry).withColumn(name, neighbour).drop("_carried"))
+
+    def _is_sliced(self) -> bool:
+        return SLICE in self.rows.columns
+
+    def _sliced_rows(self) -> DataFrame:
+        return self.rows.where(F.col(SLICE).isNotNull())
+
+    def _window(self) -> WindowSpec:
+        return Window.partitionBy(*self.keys, *([SLICE] if self._is_sliced() else [])).orderBy(*self.order)
+
+    def _with_carry(self, carry: DataFrame) -> DataFrame:
+        return lookup(self.rows, F.broadcast(carry), [*self.keys, SLICE])
+
+
+def _slice_rows(spark: SparkSession, rows: int) -> float:
+    """The size of a slice. It grows with the table, so that the number of slices follows the number of partitions."""
+    most_slices = SLICES_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(int(spark.conf.get(SLICE_ROWS_SETTING, str(DEFAULT_SLICE_ROWS))), rows / most_slices)
 
 
 def numbered(rows: DataFrame, name: str, order: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """Number the rows of each group, or of the whole table, from 1."""
-    ordering = Ordering(keys, order)
-    return ordering.running_sums(ordering.slice(rows), **{name: F.lit(1)}).select(*rows.columns, name)
+    return Ordered.of(rows, keys, order).with_running_sums(**{name: F.lit(1)}).rows.select(*rows.columns, name)
 
 
-def value_positions(rows: DataFrame, keys: Sequence[str], value: str, **extras: Column) -> DataFrame:
+def value_positions(rows: DataFrame, keys: Sequence[str], *value: str) -> DataFrame:
     """Each group's distinct values with their place in ascending order, from which exact quantiles are read.
 
-    A value fills the positions `first_position` to `last_position` among the group's `group_rows` rows.
-    `extras` are further aggregates over the rows that share the value.
+    A value, which may span several columns, fills the positions `first_position` to `last_position` among the group's
+    `group_rows` rows.
     """
-    ordering = Ordering(keys, [value])
-    counts = rows.groupBy(*keys, value).agg(*named(copies=F.count("*"), **extras))
-    return ordering.running_sums(ordering.slice(counts), seen="copies").select(
-        *keys,
-        value,
-        *extras,
-        *named(first_position=F.col("seen") - F.col("copies") + 1, last_position="seen", group_rows="seen_total"),
-    )
+    counts = Ordered.of(rows.groupBy(*keys, *value).count(), keys, value).with_running_sums(seen="count").rows
+    places = named(first_position=F.col("seen") - F.col("count") + 1, last_position="seen", group_rows="seen_total")
+    return counts.select(*keys, *value, *places)
 
 
 def holds_position(position: Column) -> Column:

@@ -10,7 +10,7 @@ from tillstar.functions.dates import seconds_between
 from tillstar.functions.rules import STATUS_TYPES, first_match
 from tillstar.functions.text import is_blank, or_empty
 from tillstar.functions.totals import cents, exact, total, total_money
-from tillstar.operators.ordering import Ordering, holds_position, value_positions
+from tillstar.operators.ordering import Ordered, holds_position, value_positions
 from tillstar.operators.relational import fill_blanks, literal_table, lookup, overall
 
 # Kept in the customer dimension instead of the sales table.
@@ -133,9 +133,9 @@ def unit_price_outliers(sales: DataFrame, factor: int = 5, min_rows: int = 5) ->
     priced = sales.where((F.col("qty") > 0) & (F.col("amount") > 0) & (F.col("sku") != "")).select(
         "row_id", "sku", "qty", "amount", (cents("amount").cast("double") / F.col("qty") / 100).alias("unit_price")
     )
-    prices = value_positions(priced, ["sku"], "unit_price", sample=F.min(F.struct("qty", "amount")))
+    prices = value_positions(priced, ["sku"], "unit_price", "qty", "amount")
     usual = prices.where((F.col("group_rows") >= min_rows) & holds_position(F.ceil(F.col("group_rows") / 2)))
-    usual = usual.select("sku", F.col("unit_price").alias("usual_price"), F.col("sample").alias("usual"))
+    usual = usual.select("sku", *named(usual_price="unit_price", usual=F.struct("qty", "amount")))
     # Cross-multiplied, so that a price of exactly `factor` times the usual one is never flagged by a rounding error.
     own, typical = cents("amount") * exact("usual.qty"), cents("usual.amount") * exact("qty")
     direction = first_match([(own > typical * factor, "high"), (own * factor < typical, "low")])
@@ -148,17 +148,19 @@ def unit_price_outliers(sales: DataFrame, factor: int = 5, min_rows: int = 5) ->
 
 def status_transitions(sales: DataFrame) -> DataFrame:
     """How often orders move from one status to another, with the median and longest time spent in the first."""
-    timeline = Ordering(["order_id"], ["sale_ts"])
-    states = timeline.slice(
+    states = (
         sales.where(F.col("sale_ts").isNotNull() & (F.col("order_id") != ""))
         .groupBy("order_id", "sale_ts")
         .agg(F.min_by(or_empty("status"), "row_id").alias("status"))
     )
-    spells = timeline.with_previous(states, "before", "status").where(~F.col("status").eqNullSafe(F.col("before")))
-    steps = (
-        timeline.with_previous(spells, "start", "sale_ts")
-        .where(F.col("before").isNotNull())
-        .select(*named(from_status="before", to_status="status", seconds=seconds_between("start", "sale_ts")))
+    spells = (
+        Ordered.of(states, ["order_id"], ["sale_ts"])
+        .with_previous("before", "status")
+        .where(~F.col("status").eqNullSafe(F.col("before")))
+        .with_previous("start", "sale_ts")
+    )
+    steps = spells.rows.where(F.col("before").isNotNull()).select(
+        *named(from_status="before", to_status="status", seconds=seconds_between("start", "sale_ts"))
     )
 
     hours = F.col("seconds").cast("double") / 3600

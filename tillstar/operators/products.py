@@ -27,8 +27,12 @@ FREE_SIZE = "FREE"
 class AttributeConflictError(ValueError):
     """Some designs disagree with themselves on an attribute. `conflicts` lists all of them."""
 
-    def __init__(self, conflicts: DataFrame, designs: int, example: str):
-        super().__init__(f"{designs} design(s) have conflicting attributes, such as {example!r}")
+    EXAMPLES = 10
+
+    def __init__(self, conflicts: DataFrame, designs: int):
+        first = conflicts.orderBy("design_no", "attribute", "value").take(self.EXAMPLES)
+        examples = ", ".join(f"{row.design_no!r} with {row.attribute} {row.value!r}" for row in first)
+        super().__init__(f"{designs} design(s) have conflicting attributes, such as {examples}")
         self.conflicts = conflicts
 
 
@@ -55,9 +59,8 @@ def check_attributes(products: DataFrame, attributes: Sequence[str] = DESIGN_ATT
     """Raise `AttributeConflictError` unless every design has at most one non-empty value of each attribute."""
     products = fill_blanks(products.select("design_no", *attributes))
     disputed = products.groupBy("design_no").agg(_has_conflict(attributes).alias("has_conflict")).where("has_conflict")
-    designs, example = disputed.agg(F.count("*"), F.min("design_no")).first()
-    if designs:
-        raise AttributeConflictError(attribute_conflicts(products, attributes), designs, example)
+    if designs := disputed.count():
+        raise AttributeConflictError(attribute_conflicts(products, attributes), designs)
 
 
 def _has_conflict(attributes: Sequence[str]) -> Column:
@@ -95,7 +98,9 @@ def size_from_sku(products: DataFrame) -> DataFrame:
 
 def impute_attributes(products: DataFrame, attributes: Sequence[str] = DESIGN_ATTRIBUTES) -> DataFrame:
     """Fill blank attributes from the design's donor. Adds `has_conflict`; such designs are not filled."""
-    designs = products.groupBy("design_no").agg(*named(_donor=_donor(attributes), has_conflict=_has_conflict(attributes)))
+    designs = products.groupBy("design_no").agg(
+        *named(_donor=_donor(attributes), has_conflict=_has_conflict(attributes))
+    )
     filled = {
         name: F.coalesce(F.when(is_blank(name) & ~F.col("has_conflict"), F.col("_donor")[name]), name)
         for name in attributes
@@ -224,7 +229,11 @@ def sku_defects(products: DataFrame) -> DataFrame:
     codes = products.groupBy("sku_code").agg(F.count("*").alias("copies")).withColumn("normal", normal_code("sku_code"))
     forms = codes.groupBy("normal").agg(F.sum("copies").alias("sharing_rows"))
     defect = first_match(
-        [(F.col("sku_code") == "", "empty"), (F.col("copies") > 1, "duplicate"), (F.col("sharing_rows") > 1, "collision")]
+        [
+            (F.col("sku_code") == "", "empty"),
+            (F.col("copies") > 1, "duplicate"),
+            (F.col("sharing_rows") > 1, "collision"),
+        ]
     )
     defective = lookup(codes, forms, "normal").withColumn("defect", defect).where(F.col("defect").isNotNull())
     return lookup(products, defective, "sku_code", "inner").select(

@@ -10,7 +10,7 @@ from tillstar.operators.relational import literal_table, stacked
 
 
 def column_profile(rows: DataFrame) -> DataFrame:
-    """One row per column with its nulls and exact distinct values, and for text its blanks, padding and longest value."""
+    """Per column its nulls and exact distinct values, and for text its blanks, padding and longest value."""
     cells = rows.select(stacked("column_name", "value", {name: quoted(name).cast("string") for name in rows.columns}))
     # A weightless null per column keeps the columns of an empty table in the profile.
     placeholders = literal_table(

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from tillstar.operators.customers import with_customer
 from tillstar.operators.ordering import holds_position, value_positions
 from tillstar.operators.relational import overall, stacked
 from tillstar.scratch import materialize, materialize_and_measure
+from tillstar.session import concurrently
 
 MEASURES = ("recency", "frequency", "monetary")
 Z_SCORES = ("z_recency", "z_frequency", "z_monetary")
@@ -134,9 +136,10 @@ def segment_migration(sales: DataFrame, earlier: date, later: date = REPORTING_D
         known = sales.where(F.col("sale_ts") < midnight(as_of))
         return rule_segments(rfm_metrics(known, as_of)).select("customer_id", F.col("segment").alias(name))
 
+    sides = partial(segments, earlier, "from_segment"), partial(segments, later, "to_segment")
+    before, after = concurrently(sales.sparkSession, *sides)
     return (
-        segments(later, "to_segment")
-        .join(segments(earlier, "from_segment"), "customer_id", "left")
+        after.join(before, "customer_id", "left")
         .fillna({"from_segment": "Not yet a customer"})
         .groupBy("from_segment", "to_segment")
         .agg(F.count("*").alias("customer_count"))

@@ -15,7 +15,9 @@ from tillstar.operators.relational import stacked
 from tillstar.operators.rfm import MEASURES
 
 
-def rfm_cut_points(metrics: DataFrame, percentiles: Sequence[int] = (20, 40, 60, 80), accuracy: int = 10_000) -> DataFrame:
+def rfm_cut_points(
+    metrics: DataFrame, percentiles: Sequence[int] = (20, 40, 60, 80), accuracy: int = 10_000
+) -> DataFrame:
     """Percentiles of each measure, off by at most one `accuracy`-th of the customers."""
     cuts = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], accuracy)
     return (

@@ -20,7 +20,7 @@ def new_customer_metrics(sales: DataFrame, exports: DataFrame, as_of: date) -> D
 
 
 class ClusterModel:
-    """The known customers' z-scores and labels. The fitted scale is a constant column, so both are replaced together."""
+    """The known customers' z-scores and labels. The scale is a constant column, so both are replaced together."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.table = SnapshotTable(spark, path)
@@ -32,7 +32,7 @@ class ClusterModel:
         self.table.replace(density_clusters(features).select("customer_id", *Z_SCORES, "cluster", *fitted))
 
     def assign(self, metrics: DataFrame) -> DataFrame:
-        """Add each customer's `distance` to the nearest known one, `nearest_customer_id`, and that customer's `cluster`."""
+        """Add the `distance` to the nearest known customer, their `nearest_customer_id` and their `cluster`."""
         known = self.table.read()
         fitted = known.select("scale", "customers").first()
         scale, count = (fitted.scale.asDict(), fitted.customers) if fitted else (dict.fromkeys(scale_aggregates()), 0)

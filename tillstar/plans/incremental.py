@@ -111,7 +111,10 @@ class DemandStore:
     def __init__(self, spark: SparkSession, target: str):
         self.orders = OrderTable(spark, f"{target}/orders")
         self.demand = OrderTotals(
-            spark, f"{target}/demand", "sku string, month string", "order_count bigint, qty bigint, first_day_orders bigint"
+            spark,
+            f"{target}/demand",
+            "sku string, month string",
+            "order_count bigint, qty bigint, first_day_orders bigint",
         )
         self.xyz = SnapshotTable(spark, f"{target}/sku_analysis_xyz")
 
@@ -120,7 +123,7 @@ class DemandStore:
         self.demand.follow(self.orders, demand_keys(), demand_amounts())
 
     def refresh_xyz(self) -> None:
-        """Replace the variability table, whose month columns change, from the stored demand and without reading orders."""
+        """Replace the variability table, whose month columns change, from the stored demand alone."""
         demand = MonthlyDemand.of_totals(self.demand.read().where(F.col("order_count") > 0))
         self.xyz.replace(demand.xyz_classes(with_months=True), self.demand.updates()[-1])
 
@@ -143,7 +146,9 @@ class ProductStore:
         rows = with_export_date(rows)
         known = {column: ~is_blank(column) for column in self.ATTRIBUTES} | {"stock": F.col("stock").isNotNull()}
         latest = {column: F.max_by(column, F.when(is_known, F.col("row_id"))) for column, is_known in known.items()}
-        changes = self.products.group_with_stored(with_normal_sku(rows, "sku_code"), **latest, last_export=F.max("export_date"))
+        changes = self.products.group_with_stored(
+            with_normal_sku(rows, "sku_code"), **latest, last_export=F.max("export_date")
+        )
         merged = {column: F.coalesce(column, F.col("stored")[column]) for column in (*known, "last_export")}
         merged["is_new"] = F.coalesce("stored.is_new", F.col("last_export").isNotNull())
         concurrently(
@@ -195,9 +200,11 @@ class RfmStore:
         )
 
     def merge(self, rows: DataFrame, name: str) -> None:
-        """Add one sheet or export. Every row adds its amount, but an order that was seen before is not counted again."""
+        """Add one sheet or export. Every row adds its amount, but an order seen before is not counted again."""
         is_export = "export_date" in rows.columns
-        rows = with_customer(rows).select("row_id", "customer_id", or_empty("order_id").alias("order_id"), "sale_ts", "amount")
+        rows = with_customer(rows).select(
+            "row_id", "customer_id", or_empty("order_id").alias("order_id"), "sale_ts", "amount"
+        )
         orders = new_orders = rows.select("customer_id", "order_id").distinct()
         if self.counted.exists():
             earlier = self.counted.read().where(F.col("batch") != name)
@@ -210,7 +217,10 @@ class RfmStore:
             frequency=F.count("order_id"),
             monetary=total("amount"),
         )
-        updated = {column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0)) for column in ("frequency", "monetary")}
+        updated = {
+            column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0))
+            for column in ("frequency", "monetary")
+        }
         updated["last_sale_ts"] = F.greatest("last_sale_ts", "stored.last_sale_ts")
         updated["is_new"] = F.coalesce("stored.is_new", F.lit(is_export))
         concurrently(

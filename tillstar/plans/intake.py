@@ -20,7 +20,7 @@ from tillstar.operators.orders import (
 )
 from tillstar.operators.relational import literal_table
 from tillstar.plans.star import RowsWritten, StarLoad, new_run_id
-from tillstar.schemas import SALES, Sheet
+from tillstar.schemas import PRODUCT, SALES, Sheet
 from tillstar.session import concurrently
 from tillstar.sinks.tables import AppendTable, KeyedTable
 from tillstar.sinks.types import conform_types, rejected_column
@@ -80,14 +80,16 @@ def load_workbooks(
     as_of: date = REPORTING_DATE,
     run_id: str | None = None,
     identify: Identify = by_path,
+    sheets: tuple[Sheet, Sheet] = (SALES, PRODUCT),
 ) -> RowsWritten:
     """Turn a folder of workbooks into the six tables under `target`, and return the rows written to each.
 
     The workbooks are read as one Sales and one Product sheet. Files that are unusable for either sheet contribute
-    nothing, and are listed with the reason in `<target>/rejected_uploads`.
+    nothing, and are listed with the reason in `<target>/rejected_uploads`. To carry further columns into the tables,
+    pass `sheets` that are `extended` by them.
     """
     load = StarLoad(spark, target, as_of, run_id or new_run_id())
-    workbooks = DecodedWorkbooks(read_folder(spark, folder, identify))
+    workbooks = DecodedWorkbooks(read_folder(spark, folder, identify), sheets)
     written = load.load_all(*workbooks.combined())
     if set_aside := load.table(REJECTED_UPLOADS).append(workbooks.rejects(), load.run_id):
         log.warning("set aside %d unusable workbooks", set_aside)
@@ -95,7 +97,7 @@ def load_workbooks(
 
 
 class ExportLoad:
-    """A `sales` table to which every weekly export is appended as a run of its own, and the `load_log` of those runs."""
+    """A `sales` table to which each weekly export is appended as a run of its own, and the runs' `load_log`."""
 
     LOG_VALUES = (
         "rows_read bigint, currency_count bigint, rows_filled bigint, rows_written bigint, "
@@ -107,14 +109,16 @@ class ExportLoad:
         self.load_log = KeyedTable(spark, f"{target}/load_log", "export_date date", self.LOG_VALUES)
 
     def append(self, exports: DataFrame) -> None:
-        """Fill currencies and keep each order's latest row within each export, in date order. Known exports are skipped."""
+        """Fill currencies and keep each order's latest row within each new export, in date order."""
         deliveries = distinct_deliveries(exports.select("row_id", "export_date", "currency"))
         runs = sorted(currency_usage(deliveries, "export_date").collect())
         for run in runs:
             if run.currency_count > 1:
                 log.warning("the export of %s uses %d currencies", run.export_date, run.currency_count)
             rows = exports.where(F.col("export_date") == run.export_date).drop(*CUSTOMER_DETAILS)
-            self.sales.append(with_default_currency(latest_orders(rows), run.only_currency), run.export_date.isoformat())
+            self.sales.append(
+                with_default_currency(latest_orders(rows), run.only_currency), run.export_date.isoformat()
+            )
         if runs:
             self._log(runs)
 
@@ -127,5 +131,7 @@ class ExportLoad:
         entries = []
         for run in runs:
             day, filled = run.export_date, run.blank_rows if run.only_currency else 0
-            entries.append((day, run.rows_read, run.currency_count, filled, stored[day].rows, stored[day].amount, table_rows[day]))
+            entries.append(
+                (day, run.rows_read, run.currency_count, filled, stored[day].rows, stored[day].amount, table_rows[day])
+            )
         self.load_log.upsert(literal_table(self.sales.spark, entries, self.load_log.definition))

@@ -130,8 +130,10 @@ class StarLoad:
         return union_all(self._control_totals(name) for name in TABLES)
 
     def export(self, warehouse: Warehouse) -> RowsWritten:
-        """Append this run's rows, with the warehouse's column types, to its tables of the same names."""
-        return {name: warehouse.append(conform_or_fail(self.table(name).read_load(self.run_id)), name) for name in TABLES}
+        """Append this run's rows, with the warehouse's types, to those of its tables that do not have them yet."""
+        conformed = {name: conform_or_fail(self.table(name).read_load(self.run_id)) for name in TABLES}
+        written = {name: warehouse.append(rows, name, self.run_id) for name, rows in conformed.items()}
+        return {name: rows for name, rows in written.items() if rows is not None}
 
     def _load_checked_products(self, products: DataFrame, sales: DataFrame) -> RowsWritten:
         return self._store("products", lambda: clean_products(products, sales))
@@ -153,5 +155,10 @@ class StarLoad:
         sums = [total(quoted(column)) for column in rows.columns if control and re.fullmatch(control, column)]
         control_total = F.aggregate(F.array(*sums).cast("array<bigint>"), F.lit(0).cast("bigint"), lambda a, b: a + b)
         return rows.agg(
-            *named(table_name=F.lit(name), row_count=F.count("*"), key_count=F.count_distinct(key), control_total=control_total)
+            *named(
+                table_name=F.lit(name),
+                row_count=F.count("*"),
+                key_count=F.count_distinct(key),
+                control_total=control_total,
+            )
         )

@@ -95,7 +95,9 @@ def _profile_sql(table: str, column: str) -> str:
 
 
 SHEET_COLUMN_PROFILE_SQL = " UNION ALL ".join(
-    _profile_sql(table, column) for table, sheet in (("sales_raw", SALES), ("product_raw", PRODUCT)) for column in sheet.names
+    _profile_sql(table, column)
+    for table, sheet in (("sales_raw", SALES), ("product_raw", PRODUCT))
+    for column in sheet.names
 )
 
 
@@ -167,7 +169,8 @@ counted AS (
     FROM products
 )
 SELECT row_id, sku_code, design_no,
-       CASE WHEN sku_code = '' THEN 'empty' WHEN copies > 1 THEN 'duplicate' ELSE 'collision' END AS defect, sharing_rows
+       CASE WHEN sku_code = '' THEN 'empty' WHEN copies > 1 THEN 'duplicate' ELSE 'collision' END AS defect,
+       sharing_rows
 FROM counted WHERE sku_code = '' OR sharing_rows > 1"""
 
 
@@ -180,7 +183,10 @@ _MATCHES = """
 matches AS (
     SELECT design_no, empty_rows, first_row_id, count(sku) AS match_count,
            CASE WHEN count(sku) = 1 THEN min(sku) END AS recovered_sku
-    FROM (SELECT design_no, count(*) AS empty_rows, min(row_id) AS first_row_id FROM products WHERE sku_code = '' GROUP BY 1)
+    FROM (
+        SELECT design_no, count(*) AS empty_rows, min(row_id) AS first_row_id FROM products
+        WHERE sku_code = '' GROUP BY design_no
+    )
     LEFT JOIN (SELECT DISTINCT sku FROM sales) ON contains(sku, design_no)
     GROUP BY ALL
 )"""
@@ -207,7 +213,8 @@ def impute_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
 _FILLED = f"""{_SIZED}, {_DESIGNS},
 filled AS (
     SELECT p.* REPLACE (
-        if({sql.strip("p.category")} = '' AND NOT has_conflict, coalesce(d.category, p.category), p.category) AS category,
+        if({sql.strip("p.category")} = '' AND NOT has_conflict, coalesce(d.category, p.category), p.category)
+            AS category,
         if({sql.strip("p.color")} = '' AND NOT has_conflict, coalesce(d.color, p.color), p.color) AS color
     ), has_conflict
     FROM sized p JOIN designs USING (design_no) LEFT JOIN donors d USING (design_no)
@@ -293,7 +300,8 @@ sold AS (
     SELECT sku, count(*) AS row_count, {sql.units()} AS qty, {sql.money()} AS amount, max(sale_ts) AS last_sale_ts
     FROM sales WHERE sku NOT IN (SELECT code FROM catalogue) GROUP BY sku
 )
-SELECT sku, CASE WHEN {sql.code("sku")} = '' THEN 'blank' WHEN code IS NULL THEN 'unknown' ELSE 'spelling' END AS reason,
+SELECT sku,
+       CASE WHEN {sql.code("sku")} = '' THEN 'blank' WHEN code IS NULL THEN 'unknown' ELSE 'spelling' END AS reason,
        row_count, qty, amount, last_sale_ts
 FROM sold LEFT JOIN catalogue ON code = {sql.code("sku")}"""
 
@@ -308,7 +316,8 @@ SKU_TYPO_MATCHES_SQL = f"""{sql.WITH},
 typed AS (SELECT {sql.code("sku")} AS sku, count(*) AS row_count FROM sales GROUP BY 1),
 strangers AS (FROM typed WHERE sku <> '' AND sku NOT IN (SELECT code FROM catalogue)),
 near AS MATERIALIZED (
-    SELECT sku, code FROM strangers JOIN catalogue ON abs(length(sku) - length(code)) <= 1 AND levenshtein(sku, code) <= 4
+    SELECT sku, code FROM strangers
+    JOIN catalogue ON abs(length(sku) - length(code)) <= 1 AND levenshtein(sku, code) <= 4
 ),
 candidates AS (
     FROM near WHERE list_bool_or([

@@ -16,7 +16,9 @@ HALF_YEAR_BEFORE = date(2023, 7, 1)
 
 def split_address(spark: SparkSession, data_dir: str) -> DataFrame:
     """The country, state and city of every sales row's address."""
-    return customers.split_address(fill_blanks(Landed(spark, data_dir).sales)).select("row_id", "country", "state", "city")
+    return customers.split_address(
+        fill_blanks(Landed(spark, data_dir).sales)
+    ).select("row_id", "country", "state", "city")
 
 
 SPLIT_ADDRESS_SQL = f"{sql.WITH} SELECT row_id, {sql.ADDRESS_PARTS} FROM sales"
@@ -48,11 +50,14 @@ _DATED = f"dated AS (FROM ({metrics_sql()}) WHERE recency IS NOT NULL)"
 
 def rfm_standardized(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three measures as z-scores: the feature table for clustering."""
-    return rfm.standardize(rfm.dated_metrics(Landed(spark, data_dir).sales)).customers.select("customer_id", *rfm.Z_SCORES)
+    return rfm.standardize(
+        rfm.dated_metrics(Landed(spark, data_dir).sales)
+    ).customers.select("customer_id", *rfm.Z_SCORES)
 
 
 _Z_SCORES = ", ".join(
-    f"if(min({name}) OVER () < max({name}) OVER (), ({name} - avg({name}) OVER ()) / stddev_pop({name}) OVER (), 0) AS z_{name}"
+    f"if(min({name}) OVER () < max({name}) OVER (), ({name} - avg({name}) OVER ()) / stddev_pop({name}) OVER (), 0)"
+    f" AS z_{name}"
     for name in rfm.MEASURES
 )
 STANDARDIZED = f"{_DATED}, standardized AS (SELECT customer_id, {_Z_SCORES} FROM dated)"
@@ -146,7 +151,9 @@ cells AS (
            count(DISTINCT customer_id) AS active_customers, {sql.money()} AS amount
     FROM placed GROUP BY ALL
 ),
-sizes AS (SELECT {sql.month("first_ts")} AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY 1)
+sizes AS (
+    SELECT {sql.month("first_ts")} AS cohort_month, count(DISTINCT customer_id) AS cohort_size FROM placed GROUP BY 1
+)
 SELECT cohort_month, months_since, cohort_size, active_customers, active_customers / cohort_size AS retention, amount,
        sum(amount) OVER (PARTITION BY cohort_month ORDER BY months_since) AS cumulative_amount
 FROM cells JOIN sizes USING (cohort_month)"""
@@ -158,7 +165,9 @@ def repeat_purchase_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 REPEAT_PURCHASE_GAPS_SQL = f"""{sql.WITH},
-visits AS (SELECT DISTINCT customer_id, sale_ts::DATE AS day FROM orders WHERE customer_id IS NOT NULL AND day IS NOT NULL),
+visits AS (
+    SELECT DISTINCT customer_id, sale_ts::DATE AS day FROM orders WHERE customer_id IS NOT NULL AND day IS NOT NULL
+),
 gaps AS (SELECT *, day - lag(day) OVER (PARTITION BY customer_id ORDER BY day) AS gap FROM visits)
 SELECT customer_id, count(*) AS purchase_days, median(gap) AS median_gap, max(gap)::INT AS max_gap,
        {sql.AS_OF}::DATE - max(day) > 2 * median(gap) AS overdue

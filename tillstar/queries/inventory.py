@@ -108,7 +108,8 @@ def _series_sql(orders: str = "orders", start: str = "min(sale_ts)::DATE") -> st
             FROM {orders}
         )) AS month FROM (SELECT DISTINCT sku FROM {orders})
     )
-    LEFT JOIN (SELECT sku, {sql.month()} AS month, {sql.units()} AS qty FROM {orders} GROUP BY ALL) USING (sku, month)"""
+    LEFT JOIN (SELECT sku, {sql.month()} AS month, {sql.units()} AS qty FROM {orders} GROUP BY ALL)
+    USING (sku, month)"""
 
 
 MONTHLY_DEMAND_SQL = f"{sql.WITH} {_series_sql()}"

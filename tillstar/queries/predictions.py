@@ -29,7 +29,8 @@ monthly AS (
 )"""
 DEMAND_SMOOTHING_FORECAST_SQL = f"""{sql.WITH}, {_MONTHLY},
 smoothed(sku, alpha, month, n_months, sse, forecast) AS (
-    SELECT sku, unnest(range(1, 10)) / 10, min(month), 1, 0::DOUBLE, arg_min(qty, month)::DOUBLE FROM monthly GROUP BY sku
+    SELECT sku, unnest(range(1, 10)) / 10, min(month), 1, 0::DOUBLE, arg_min(qty, month)::DOUBLE
+    FROM monthly GROUP BY sku
     UNION ALL
     SELECT s.sku, alpha, s.month + 1, n_months + 1, sse + (coalesce(qty, 0) - forecast) * (coalesce(qty, 0) - forecast),
            forecast + alpha * (coalesce(qty, 0) - forecast)

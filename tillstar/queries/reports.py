@@ -103,7 +103,8 @@ cells AS (
     SELECT {sql.month()} AS month, category, design_no, {sql.units()} AS qty, {sql.money()} AS amount
     FROM product_orders WHERE sale_ts IS NOT NULL AND design_no <> '' GROUP BY ALL
 )
-SELECT month, category, (row_number() OVER (PARTITION BY month, category ORDER BY amount DESC, design_no))::INT AS sales_rank,
+SELECT month, category,
+       (row_number() OVER (PARTITION BY month, category ORDER BY amount DESC, design_no))::INT AS sales_rank,
        design_no, qty, amount
 FROM cells QUALIFY sales_rank <= 10"""
 
@@ -160,7 +161,8 @@ steps AS (
            (epoch_us(lead(sale_ts) OVER timeline) - epoch_us(sale_ts)) / 3600e6 AS duration
     FROM spells WINDOW timeline AS (PARTITION BY order_id ORDER BY sale_ts)
 )
-SELECT from_status, to_status, count(*) AS transition_count, median(duration) AS median_hours, max(duration) AS max_hours
+SELECT from_status, to_status, count(*) AS transition_count, median(duration) AS median_hours,
+       max(duration) AS max_hours
 FROM steps WHERE to_status IS NOT NULL GROUP BY ALL"""
 
 

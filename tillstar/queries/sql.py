@@ -63,7 +63,9 @@ all_products AS (FROM products UNION ALL BY NAME SELECT {_PRODUCT_COLUMNS} FROM
 orders AS (FROM sales QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sale_ts DESC NULLS LAST, row_id) = 1),
 all_orders AS (
     FROM all_sales
-    QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY sale_ts DESC NULLS LAST, export_date NULLS FIRST, row_id) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY order_id ORDER BY sale_ts DESC NULLS LAST, export_date NULLS FIRST, row_id
+    ) = 1
 ),
 catalogue AS (
     SELECT {code("sku_code")} AS code, design_no, category, color, size, stock FROM products

@@ -22,7 +22,7 @@ USING (order_id)"""
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily totals from the at-least-once feed of exports, with resent lines counted once and late ones on their day."""
+    """Daily totals from the at-least-once feed, with resent lines counted once and late ones on their own day."""
     return DailySales(spark, new_folder(spark, "daily-sales")).catch_up(Landed(spark, data_dir).stream("sales_updates"))
 
 

@@ -29,6 +29,10 @@ class Sheet:
     def names(self) -> list[str]:
         return [column.name for column in self.columns]
 
+    def extended(self, *columns: SheetColumn) -> "Sheet":
+        """This sheet with further columns to read."""
+        return Sheet(self.title, (*self.columns, *columns))
+
     def schema(self, *leading: T.StructField) -> T.StructType:
         return T.StructType([*leading, *(T.StructField(column.name, column.type) for column in self.columns)])
 

@@ -28,7 +28,7 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def concurrently(spark: SparkSession, *actions: Callable) -> list:
-    """Submit independent actions at once, so that one's tail does not idle the cluster. All end before any error is raised."""
+    """Submit independent actions at once to keep the cluster busy. All of them end before any error is raised."""
     with ThreadPoolExecutor(len(actions)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

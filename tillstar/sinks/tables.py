@@ -37,6 +37,13 @@ def sort_key(schema: T.StructType) -> str:
     return next((field.name for field in schema if isinstance(field.dataType, T.NumericType)), schema.names[0])
 
 
+def load_name(name: str | None) -> str:
+    """The given name, which must be safe inside a path, or a new one."""
+    if name and not LOAD_NAME.fullmatch(name):
+        raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-', unlike {name!r}")
+    return name or uuid.uuid4().hex
+
+
 class StoredTable:
     """What the three kinds of table share: listing, reading and publishing loads."""
 
@@ -71,10 +78,7 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         audit: Audit | None = None,
     ) -> int | None:
-        name = name or uuid.uuid4().hex
-        if not LOAD_NAME.fullmatch(name):
-            raise ValueError(f"a load name holds only letters, digits, '_', '.' and '-', unlike {name!r}")
-        published = self.loads()
+        name, published = load_name(name), self.loads()
         if name in published:
             log.info("%s already holds load %s", self.path, name)
             return None
@@ -181,7 +185,9 @@ class KeyedTable(StoredTable):
         """
         wanted = rows.select(*self.keys).distinct()
         versions = lookup(self._versions(), wanted, self.keys, "left_semi")
-        return union_all([rows, versions]).groupBy(*self.keys).agg(*named(**aggregates, stored=F.max_by("stored", "_load")))
+        return union_all([rows, versions]).groupBy(*self.keys).agg(
+            *named(**aggregates, stored=F.max_by("stored", "_load"))
+        )
 
     def _schema(self, folder: str) -> T.StructType:
         return self.schema

@@ -6,15 +6,21 @@ from collections.abc import Mapping
 from contextlib import closing
 from dataclasses import dataclass, field
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.operators.relational import literal_table
 from tillstar.scratch import materialize_and_measure
+from tillstar.sinks.tables import load_name, sort_key
 
 log = logging.getLogger(__name__)
 
 SETTINGS_PREFIX = "spark.tillstar.warehouse."
 DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "preferTimestampNTZ": "true"}
+
+# The warehouse table that records which named loads have been appended.
+LEDGER = "tillstar_loads"
 STAGING_ATTEMPTS = 3
 
 
@@ -24,7 +30,10 @@ class WarehouseError(RuntimeError):
 
 @dataclass(frozen=True)
 class Warehouse:
-    """A database reached with Spark's JDBC options: `url`, `user`, `password`, `createTableOptions` and so on."""
+    """A database reached with Spark's JDBC options: `url`, `user`, `password` and so on.
+
+    In `createTableOptions`, `{sort_key}` stands for a table's first numeric column, or else its first column.
+    """
 
     spark: SparkSession
     options: Mapping[str, str] = field(repr=False)
@@ -38,72 +47,85 @@ class Warehouse:
         """The warehouse that the session's `spark.tillstar.warehouse.<JDBC option>` settings name."""
         if not cls.is_configured(spark):
             raise WarehouseError(f"set {SETTINGS_PREFIX}url to the JDBC address of the warehouse")
-        settings = spark.conf.getAll.items()
-        options = {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings if key.startswith(SETTINGS_PREFIX)}
-        return cls(spark, options)
+        settings = {key: value for key, value in spark.conf.getAll.items() if key.startswith(SETTINGS_PREFIX)}
+        return cls(spark, {key.removeprefix(SETTINGS_PREFIX): value for key, value in settings.items()})
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Warehouse":
         """A Derby database in the memory of this process. Only the tasks of a local session can reach it."""
         return cls(spark, {"url": "jdbc:derby:memory:tillstar;create=true"})
 
-    def append(self, rows: DataFrame, table: str) -> int:
-        """Add the rows, creating the table if it is absent, and return their number.
+    def append(self, rows: DataFrame, table: str, name: str | None = None) -> int | None:
+        """Add the rows, creating the table if it is absent. Returns their number, or None for a repeated name.
 
         Tasks insert into a staging table. A task that is lost between its commit and its report runs again and doubles
-        its rows, so the staged count is checked, and only then does one statement copy everything into the table.
+        its rows, so the staged count is checked, and only then does one transaction copy everything into the table.
         """
+        record = []
+        if name:
+            entry = f"{table}/{load_name(name)}"
+            if self._is_recorded(entry):
+                return None
+            record.append(f"INSERT INTO {LEDGER} VALUES ('{entry}')")
+
         rows, sent = materialize_and_measure(rows, rows=F.count("*"))
+        columns = ", ".join(map(self._dialect().quoteIdentifier, rows.columns))
         self._write(rows.limit(0), table)
         for _ in range(STAGING_ATTEMPTS):
             staging = f"{table}_staging_{uuid.uuid4().hex[:12]}"
             self._write(rows.limit(0), staging, mode="errorifexists")
             try:
                 self._write(rows, staging)
-                if (count := self._count(staging)) == sent["rows"]:
-                    self._execute(f"INSERT INTO {table} ({{columns}}) SELECT {{columns}} FROM {staging}", rows.columns)
-                    log.info("wrote %d rows to warehouse table %s", count, table)
-                    return count
+                if self._query(f"SELECT COUNT(*) AS row_count FROM {staging}")[0] == sent["rows"]:
+                    self._execute(f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}", *record)
+                    log.info("wrote %d rows to warehouse table %s", sent["rows"], table)
+                    return sent["rows"]
             finally:
                 self._execute(f"DROP TABLE {staging}")
         raise WarehouseError(f"the rows staged for {table} never matched the number sent")
 
     def read(self, table: str, split_by: str | None = None) -> DataFrame:
-        """The table, fetched in parallel ranges of a numeric or time column if one is given."""
-        reader = self.spark.read.format("jdbc").options(**self._options(), dbtable=table)
+        """The table, fetched in parallel ranges of a numeric column if one is given."""
+        reader = self.spark.read.format("jdbc").options(**self._options(dbtable=table))
         if split_by:
-            with closing(self._connect()) as connection:
-                column = _quote(connection, split_by)
-            low, high = self._query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}").first()
+            column = self._dialect().quoteIdentifier(split_by)
+            low, high = self._query(f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table}")
             if low is not None:
                 reader = reader.options(partitionColumn=split_by, lowerBound=str(low), upperBound=str(high))
         return reader.load()
 
-    def _options(self) -> dict[str, str]:
-        return DEFAULT_OPTIONS | dict(self.options)
+    def _is_recorded(self, entry: str) -> bool:
+        self._write(literal_table(self.spark, [], "entry string"), LEDGER)
+        # Compared as bytes, and so by Spark, because some databases cannot compare long text.
+        return not self.read(LEDGER).where(F.encode("entry", "UTF-8") == entry.encode()).isEmpty()
 
-    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
-        rows.write.format("jdbc").options(**self._options(), dbtable=table).mode(mode).save()
+    def _options(self, **further: str) -> dict[str, str]:
+        return DEFAULT_OPTIONS | dict(self.options) | further
 
-    def _query(self, sql: str) -> DataFrame:
-        return self.spark.read.format("jdbc").options(**self._options(), query=sql).load()
+    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
+        key = self._dialect().quoteIdentifier(sort_key(rows.schema))
+        layout = self.options.get("createTableOptions", "").replace("{sort_key}", key)
+        rows.write.format("jdbc").options(**self._options(dbtable=table, createTableOptions=layout)).mode(mode).save()
 
-    def _count(self, table: str) -> int:
-        return self._query(f"SELECT COUNT(*) AS row_count FROM {table}").first()[0]
+    def _query(self, statement: str) -> tuple:
+        return self.spark.read.format("jdbc").options(**self._options(query=statement)).load().first()
 
-    def _execute(self, statement: str, columns: list[str] | None = None) -> None:
-        with closing(self._connect()) as connection:
-            names = ", ".join(_quote(connection, name) for name in columns or [])
-            connection.createStatement().executeUpdate(statement.format(columns=names))
+    def _dialect(self) -> JavaObject:
+        return self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.options["url"])
 
-    def _connect(self):
-        """A connection made the way Spark makes its own, so that the same classes and credentials are found."""
+    def _execute(self, *statements: str) -> None:
+        """Run statements as one transaction, if the database has those, over a connection made the way Spark's are."""
         jvm = self.spark._jvm
-        settings = jvm.PythonUtils.toScalaMap(self._options() | {"dbtable": "unused"})
+        settings = jvm.PythonUtils.toScalaMap(self._options(dbtable=LEDGER))
         options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        return jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(options.url()).createConnectionFactory(options).apply(-1)
-
-
-def _quote(connection, name: str) -> str:
-    mark = connection.getMetaData().getIdentifierQuoteString()
-    return mark + name.replace(mark, mark * 2) + mark
+        with closing(self._dialect().createConnectionFactory(options).apply(-1)) as connection:
+            has_transactions = connection.getMetaData().supportsTransactions()
+            connection.setAutoCommit(not has_transactions)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                if has_transactions:
+                    connection.commit()
+            finally:
+                if has_transactions:
+                    connection.rollback()

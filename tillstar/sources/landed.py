@@ -34,7 +34,9 @@ class Landed:
         """A table as a stream of its files, including those added later."""
         # A stream cannot be pointed at a single file, but a pattern matches a file and a folder alike.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch).parquet(pattern)
+        return self.spark.readStream.schema(SCHEMAS[name]).option(
+            "maxFilesPerTrigger", files_per_batch
+        ).parquet(pattern)
 
     @property
     def sales(self) -> DataFrame:

@@ -45,7 +45,9 @@ def read_folder(spark: SparkSession, folder: str, identify: Identify = by_path)
     return _as_uploads(files, identify).unionByName(empty_uploads(spark, folder, identify))
 
 
-def watch_folder(spark: SparkSession, folder: str, identify: Identify = by_path, files_per_batch: int = 10_000) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, folder: str, identify: Identify = by_path, files_per_batch: int = 10_000
+) -> DataFrame:
     """The files of a folder as a stream of uploads. Files without a single byte are left to `empty_uploads`."""
     files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     # Copied files can keep an old modification time, and must not be taken for ones already seen.
@@ -55,7 +57,9 @@ def watch_folder(spark: SparkSession, folder: str, identify: Identify = by_path,
 def empty_uploads(spark: SparkSession, folder: str, identify: Identify = by_path) -> DataFrame:
     """The files of length zero, which Spark lists but leaves out of every scan."""
     files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)
-    listed = literal_table(spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string")
+    listed = literal_table(
+        spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string"
+    )
     return _as_uploads(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")), identify)
 
 
@@ -86,10 +90,12 @@ class DecodedWorkbooks:
         return cells.select("workbook_id", "sheet_row", *values)
 
     def verdicts(self) -> DataFrame:
-        """Per upload its `digest`, its `verdict` ('ok' or a problem) and, if it is ok, the number of rows of each sheet."""
+        """Per upload its `digest`, its `verdict` ('ok' or a problem) and, if it is ok, each sheet's row count."""
         verdict = first_match(((F.bool_or(F.col("problem") == problem), problem) for problem in PROBLEMS), "ok")
         counts = {
-            f"{sheet.title.lower()}_rows": F.when(verdict == "ok", F.max(F.when(F.col("sheet") == sheet.title, F.col("row_count"))))
+            f"{sheet.title.lower()}_rows": F.when(
+                verdict == "ok", F.max(F.when(F.col("sheet") == sheet.title, F.col("row_count")))
+            )
             for sheet in self.sheets
         }
         summaries = self.records.where(F.col("sheet_row").isNull())
@@ -97,13 +103,18 @@ class DecodedWorkbooks:
 
     def rejects(self) -> DataFrame:
         """The unusable uploads, each with its `reason`."""
-        return self.verdicts().where("verdict != 'ok'").select("workbook_id", "file_name", F.col("verdict").alias("reason"))
+        return self.verdicts().where("verdict != 'ok'").select(
+            "workbook_id", "file_name", F.col("verdict").alias("reason")
+        )
 
     def combined(self) -> list[DataFrame]:
         """Each sheet as one landed table over the wholly usable uploads, with a `row_id` in file and row order."""
         usable = numbered(self.verdicts().where("verdict = 'ok'").select("workbook_id"), "file_number", ["workbook_id"])
         row_id = ((F.col("file_number") - 1) * MAX_SHEET_ROWS + F.col("sheet_row")).alias("row_id")
-        return [lookup(self.rows(sheet), usable, "workbook_id", "inner").select(row_id, *sheet.names) for sheet in self.sheets]
+        return [
+            lookup(self.rows(sheet), usable, "workbook_id", "inner").select(row_id, *sheet.names)
+            for sheet in self.sheets
+        ]
 
 
 def intake_verdicts(uploads: DataFrame) -> DataFrame:

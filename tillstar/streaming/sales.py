@@ -35,7 +35,11 @@ class LatestOrders(AggregateJob):
         return (
             fill_blanks(stream)
             .groupBy("order_id")
-            .agg(*named(latest=F.max_by(state, precedence(stream)), first_sale_ts=F.min("sale_ts"), rows_seen=F.count("*")))
+            .agg(
+                *named(
+                    latest=F.max_by(state, precedence(stream)), first_sale_ts=F.min("sale_ts"), rows_seen=F.count("*")
+                )
+            )
             .select("order_id", "latest.*", "first_sale_ts", "rows_seen")
         )
 
@@ -51,7 +55,9 @@ class DailySales(AggregateJob):
         content = F.to_json(F.array(*(F.col(name).cast("string") for name in SALES.names)))
         return (
             fill_blanks(stream.where(F.col("sale_ts").isNotNull()))
-            .select(*named(line=F.unhex(F.sha2(content, 256)), sale_date=F.to_date("sale_ts")), "currency", "qty", "amount")
+            .select(
+                *named(line=F.unhex(F.sha2(content, 256)), sale_date=F.to_date("sale_ts")), "currency", "qty", "amount"
+            )
             .dropDuplicates(["line"])
             .groupBy("sale_date", "currency")
             .agg(*named(line_count=F.count("*"), qty=total("qty"), amount=total_money("amount")))
@@ -115,12 +121,16 @@ class SkuMovement(StreamJob):
     def __init__(self, spark: SparkSession, target: str, as_of: date):
         super().__init__(spark, target)
         self.as_of = as_of
-        self.table = KeyedTable(spark, f"{target}/last_sales", "sku string", "last_sale_ts timestamp_ntz, start_status string")
+        self.table = KeyedTable(
+            spark, f"{target}/last_sales", "sku string", "last_sale_ts timestamp_ntz, start_status string"
+        )
 
     def start_from(self, sales: DataFrame, products: DataFrame, start: date = REPORTING_DATE) -> None:
         """Store the catalogue with its sales history and its classes on the `start` date, unless that is done."""
         history = catalogue(products).join(last_sales(sales), "sku", "left")
-        self.table.upsert(history.withColumn("start_status", movement_class(days_elapsed("last_sale_ts", start))), SHEET)
+        self.table.upsert(
+            history.withColumn("start_status", movement_class(days_elapsed("last_sale_ts", start))), SHEET
+        )
 
     def store(self, batch: DataFrame, name: str) -> None:
         sold = self.table.group_with_stored(last_sales(batch), last_sale_ts=F.max("last_sale_ts"))
@@ -148,14 +158,20 @@ class OrderFulfilment(StreamJob):
         self.deadline_days = deadline_days
         self.completions = AppendTable(spark, f"{target}/completions")
         self.outcomes = KeyedTable(
-            spark, f"{target}/outcomes", "order_id string", "pending_ts timestamp_ntz, completed_ts timestamp_ntz, outcome string"
+            spark,
+            f"{target}/outcomes",
+            "order_id string",
+            "pending_ts timestamp_ntz, completed_ts timestamp_ntz, outcome string",
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
         times = {
-            f"{kind.lower()}_ts": F.when(has_status_type("status", kind), F.col("sale_ts")) for kind in ("Pending", "Completed")
+            f"{kind.lower()}_ts": F.when(has_status_type("status", kind), F.col("sale_ts"))
+            for kind in ("Pending", "Completed")
         }
-        return stream.where(F.col("order_id") != "").select("order_id", *named(**times)).dropna(how="all", subset=list(times))
+        return stream.where(F.col("order_id") != "").select("order_id", *named(**times)).dropna(
+            how="all", subset=list(times)
+        )
 
     def store(self, batch: DataFrame, name: str) -> None:
         self.completions.append(batch.select("order_id", "completed_ts").dropna().distinct(), name)
@@ -178,5 +194,9 @@ class OrderFulfilment(StreamJob):
 
     def _with_outcome(self, orders: DataFrame) -> DataFrame:
         deadline, completed = F.col("pending_ts") + F.make_dt_interval(F.lit(self.deadline_days)), F.col("completed_ts")
-        cases = [(completed <= deadline, "on_time"), (completed > deadline, "late"), (deadline < midnight(self.as_of), "unfulfilled")]
+        cases = [
+            (completed <= deadline, "on_time"),
+            (completed > deadline, "late"),
+            (deadline < midnight(self.as_of), "unfulfilled"),
+        ]
         return orders.withColumn("outcome", first_match(cases, "open"))

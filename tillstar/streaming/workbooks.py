@@ -20,7 +20,9 @@ class WorkbookIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.uploads, self.verdicts, self.sales = (AppendTable(spark, f"{target}/{name}") for name in ("uploads", "verdicts", "sales"))
+        self.uploads, self.verdicts, self.sales = (
+            AppendTable(spark, f"{target}/{name}") for name in ("uploads", "verdicts", "sales")
+        )
 
     def catch_up_with_folder(self, folder: str, identify: Identify = by_path) -> DataFrame:
         """`catch_up` with a watched folder, and also record its empty files, which Spark's file source skips."""
@@ -39,7 +41,9 @@ class WorkbookIntake(StreamJob):
         contents = self.uploads.read_load(name).groupBy("digest").agg(F.min("workbook_id").alias("workbook_id"))
         if self.verdicts.exists():
             contents = contents.join(self.verdicts.read(), "digest", "left_anti")
-        workbooks = DecodedWorkbooks(batch.join(contents, "workbook_id", "left_semi"), [SALES], keep=lambda rows: rows.persist())
+        workbooks = DecodedWorkbooks(
+            batch.join(contents, "workbook_id", "left_semi"), [SALES], keep=lambda rows: rows.persist()
+        )
         try:
             self.sales.append(workbooks.rows(SALES), name)
             self.verdicts.append(workbooks.verdicts(), name)
@@ -48,12 +52,19 @@ class WorkbookIntake(StreamJob):
 
     def result(self) -> DataFrame:
         """One row per distinct content: its first upload, how often it came, and the totals of its landed rows."""
-        uploads = self.uploads.read().groupBy("digest").agg(*named(first_upload=F.min("workbook_id"), upload_count=F.count("*")))
+        uploads = self.uploads.read().groupBy("digest").agg(
+            *named(first_upload=F.min("workbook_id"), upload_count=F.count("*"))
+        )
         totals = {"rows_landed": F.count("*"), "qty": total("qty"), "amount": total_money("amount")}
         return (
             self.verdicts.read()
             .join(self.sales.read().groupBy("workbook_id").agg(*named(**totals)), "workbook_id", "left")
             .fillna(0, list(totals))
             .join(uploads, "digest")
-            .select(F.col("first_upload").alias("workbook_id"), "upload_count", (F.col("verdict") == "ok").alias("usable"), *totals)
+            .select(
+                F.col("first_upload").alias("workbook_id"),
+                "upload_count",
+                (F.col("verdict") == "ok").alias("usable"),
+                *totals,
+            )
         )
