@@ -9,12 +9,14 @@ from tillstar.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
+JVM_OPTIONS = "-Xms2g -XX:+UseParallelGC -XX:ReservedCodeCacheSize=400m"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     settings = {
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={tmp_path_factory.mktemp('derby')}",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={tmp_path_factory.mktemp('derby')}",
         "spark.log.level": "ERROR",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.showConsoleProgress": "false",

@@ -41,6 +41,11 @@ def test_latest_row_wins_and_ties_go_to_the_first(spark):
     assert rows_of(orders.latest_orders(rows.repartition(4)), "order_id", "row_id") == [("", 5), ("A", 2)]
 
 
+def test_a_wider_key_keeps_every_line_of_an_order(spark):
+    rows = sales(spark, "sku sale_ts", ("X", "2023-01-01"), ("Y", "2023-01-01"), ("X", "2023-01-09"), order_id="A")
+    assert rows_of(orders.latest_orders(rows, "row_id", keys=["order_id", "sku"])) == [("A", "X", 3), ("A", "Y", 2)]
+
+
 def test_ties_between_exports_go_to_the_earliest_source(spark):
     moment = "2024-01-01"
     sheet = sales(spark, "order_id row_id", ("A", 9), sale_ts=moment)

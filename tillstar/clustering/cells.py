@@ -15,7 +15,7 @@ from tillstar.operators.components import TASK_LINKS
 
 # The cell boundaries are sent to every task, so their number is capped; beyond it cells grow instead.
 MAX_CELLS = 65_536
-MIN_CELL_POINTS = 250
+MIN_CELL_POINTS = 1000
 SAMPLE_PER_CELL = 64
 
 
@@ -39,6 +39,10 @@ def coordinates(table: pa.Table, axes: Sequence[str]) -> np.ndarray:
     return np.array([table[axis].to_numpy() for axis in axes])
 
 
+def with_columns(table: pa.Table, **columns: np.ndarray | pa.Array) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns, strict=True)) | columns)
+
+
 def stack_tables(*tables: pa.Table) -> pa.Table:
     """Rows of different kinds as one task result; each kind leaves the others' columns null."""
     return pa.concat_tables(tables, promote_options="default")

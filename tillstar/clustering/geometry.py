@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 
@@ -10,6 +11,16 @@ from tillstar.operators.components import DisjointSets
 LEAF_POINTS = 14
 CLOSE_LEAVES = 4
 QUERY_BATCH = 2048
+# A group of points is large if it has this many times the median size.
+LARGE_GROUP = 8
+
+
+class Links(NamedTuple):
+    """Links between points given by their index."""
+
+    a: np.ndarray
+    b: np.ndarray
+    distance: np.ndarray
 
 
 def squared_distance(points: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -136,27 +147,33 @@ class PointIndex:
             distances[batch[query[pair]], rank] = found[pair, slot]
         return indexes, np.sqrt(distances)
 
-    def spanning_tree(self, core: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """A minimum spanning tree under mutual reachability, as (ends, other ends, lengths), by Borůvka's method."""
-        sets = DisjointSets(len(core))
-        links = []
-        while len(links) < len(core) - 1:
+    def spanning_tree(self, core: np.ndarray, part: np.ndarray | None = None) -> Links:
+        """A minimum spanning tree under mutual reachability, by Borůvka's method.
+
+        Points with the same `part` label count as connected already.
+        """
+        sets, links, missing = DisjointSets(len(core)), [], len(core) - 1
+        if part is not None:
+            _, first, place = np.unique(part, return_index=True, return_inverse=True)
+            sets.parent, missing = first[place].tolist(), len(first) - 1
+        while len(links) < missing:
             links += [link for link in self._shortest_exits(sets.roots(), np.square(core)) if sets.join(*link)]
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         apart = np.sqrt(squared_distance(self.points.take(a, axis=1), self.points.take(b, axis=1)))
-        return a, b, np.maximum(apart, np.maximum(core[a], core[b]))
+        return Links(a, b, np.maximum(apart, np.maximum(core[a], core[b])))
 
     def _shortest_exits(self, group: np.ndarray, floor: np.ndarray) -> list[list[int]]:
-        """Each group's shortest link to another group. No link of a point is shorter than its squared `floor`."""
+        """The shortest links out of at least half the groups. `floor` holds the squared core distances."""
         tree, points = self.tree, self.points
         leaf_group, leaf_floor = group[self.members], floor[self.members]
         node_floor = tree.fold(leaf_floor.min(axis=1), np.minimum)
         node_leaf = tree.fold(np.arange(len(self.members)), np.minimum)
         sole_group = np.where(np.ptp(leaf_group, axis=1) == 0, leaf_group[:, 0], -1)
         node_group = tree.fold(sole_group, lambda left, right: np.where(left == right, left, -1))
-        shortest = np.full(len(group), np.inf)
-        # The largest group need not search: the others find their way to it.
-        shortest[np.bincount(group).argmax()] = 0
+        # Large groups have the dearest searches. They sit out while small ones can still find their way to them.
+        sizes = np.bincount(group)
+        shortest = np.where(sizes > LARGE_GROUP * np.median(sizes[sizes > 0]), 0, np.inf)
+        shortest[sizes.argmax()] = 0
         exits = np.full((len(group), 2), -1)
 
         def offer(starts: np.ndarray, ends: np.ndarray) -> None:
@@ -173,9 +190,8 @@ class PointIndex:
             offer(starts, self.members[leaves, length.argmin(axis=1)])
 
         def may_improve(starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            at_least = np.maximum(
-                tree.gap(points.take(starts, axis=1), nodes), np.maximum(floor[starts], node_floor[nodes])
-            )
+            gap = tree.gap(points.take(starts, axis=1), nodes)
+            at_least = np.maximum(gap, np.maximum(floor[starts], node_floor[nodes]))
             hopeful = (at_least < shortest[group[starts]]) & (node_group[nodes] != group[starts])
             offer(starts[hopeful], self.members[node_leaf[nodes[hopeful]], 0])
             return hopeful

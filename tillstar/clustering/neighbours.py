@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.clustering.cells import Cells, coordinates
+from tillstar.clustering.cells import Cells, coordinates, with_columns
 from tillstar.clustering.geometry import PointIndex
 from tillstar.functions import named
 from tillstar.operators.relational import union_all
@@ -100,11 +100,9 @@ def _answer_at_home(cells: Cells, queries: pa.Table, residents: pa.Table, count:
     query, cell = cells.tree.leaves_within(coordinates(queries, cells.axes), np.square(distances[:, -1]))
     away = np.flatnonzero(cell != queries["cell"][0].as_py())
     away = away[query[away].argsort()]
-    visits = pa.ListArray.from_arrays(
-        query[away].searchsorted(np.arange(len(queries) + 1)), cell[away].astype(np.int32)
-    )
-    answer = {"nearest_id": nearest, "distances": _as_lists(distances), "visits": visits}
-    return pa.table(dict(zip(queries.column_names, queries.columns, strict=True)) | answer)
+    offsets = query[away].searchsorted(np.arange(len(queries) + 1))
+    visits = pa.ListArray.from_arrays(offsets, cell[away].astype(np.int32))
+    return with_columns(queries, nearest_id=nearest, distances=_as_lists(distances), visits=visits)
 
 
 def _search(

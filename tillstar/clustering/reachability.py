@@ -1,51 +1,25 @@
 """A sparse graph that connects points exactly as the graph of all pairs does under mutual reachability.
 
 The mutual reachability of two points is the largest of their distance and their two core distances. Inside a cell, its
-spanning tree is all that is needed. A link from a point into another cell is redundant when some third point, a
-witness, offers a detour of two shorter links to anywhere in that cell's box. Only points without a witness, mostly
-those on the facing border, are sent to meet their counterparts from the other cell. No distance or number of partners
-is assumed: a lone outlier finds no witness and is linked however far away it lies.
+spanning tree is all that is needed. The points that are exposed to another cell (see `borders`) are sent to meet their
+counterparts from there, and the spanning tree of each such meeting supplies the links between the two.
 """
 
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.clustering.cells import Cells, coordinates, stack_tables
-from tillstar.clustering.geometry import BoxTree, PointIndex, batches, squared_distance, squared_gap
+from tillstar.clustering.borders import Atlas, Lookout
+from tillstar.clustering.cells import Cells, coordinates, stack_tables, with_columns
+from tillstar.clustering.geometry import Links, PointIndex
+from tillstar.operators.components import DisjointSets
 from tillstar.scratch import materialize
 
 LINKS = "a bigint, b bigint, distance double, cell_a int, cell_b int"
-LANDMARK_WITNESSES = 3
-
-# A detour must be shorter by more than a rounding error.
-CLEARLY = 1 - 1e-12
-
-
-@dataclass(frozen=True)
-class Atlas:
-    """The tight box around each cell's points, and its densest point as a landmark: a witness for any cell."""
-
-    tree: BoxTree
-    landmarks: np.ndarray
-    landmark_core: np.ndarray
-
-    @classmethod
-    def of(cls, cells: Cells, points: DataFrame) -> "Atlas":
-        axes = cells.axes
-        summaries = points.groupBy("cell").agg(
-            F.array(*map(F.min, axes)), F.array(*map(F.max, axes)), F.min(F.array("core", *axes))
-        )
-        low, high = np.full((len(axes), cells.count), np.inf), np.full((len(axes), cells.count), -np.inf)
-        densest = np.full((1 + len(axes), cells.count), np.inf)
-        for cell, *summary in summaries.collect():
-            low[:, cell], high[:, cell], densest[:, cell] = summary
-        return cls(BoxTree(cells.tree.child, low, high), densest[1:], densest[0])
 
 
 def reachability_links(cells: Cells, points: DataFrame, max_distance: float = math.inf) -> DataFrame:
@@ -59,88 +33,45 @@ def reachability_links(cells: Cells, points: DataFrame, max_distance: float = ma
 
     def link_cell(residents: pa.Table) -> pa.Table:
         index, core = PointIndex(coordinates(residents, cells.axes)), residents["core"].to_numpy()
-        borders = (
-            residents.select(columns).take(exposed).append_column("partner", pa.repeat(np.int32(partner), len(exposed)))
-            for partner, exposed in _exposed_points(index, core, residents["cell"][0].as_py(), atlas, max_distance)
-        )
-        return stack_tables(_tree_links(index, residents, residents["cell"]), _no_border(residents, columns), *borders)
+        tree = index.spanning_tree(core)
+        exposures = sorted(Lookout(index, core, atlas, max_distance).exposures(residents["cell"][0].as_py()))
+        borders = _borders(residents.select(columns), tree, exposures)
+        return stack_tables(_link_rows(tree, residents["id"], residents["cell"]), *borders)
 
     def link_border(border: pa.Table) -> pa.Table:
-        links = _tree_links(PointIndex(coordinates(border, cells.axes)), border, border["home"])
+        index = PointIndex(coordinates(border, cells.axes))
+        tree = index.spanning_tree(border["core"].to_numpy(), border["part"].to_numpy())
+        links = _link_rows(tree, border["id"], border["home"])
         return links.filter(links["cell_a"].to_numpy() != links["cell_b"].to_numpy())
 
-    found = materialize(
-        cells.grouped(points).applyInArrow(link_cell, f"{LINKS}, {points.schema.toNullable().toDDL()}, partner int")
-    )
-    links = found.where(F.col("partner").isNull()).drop(*columns, "partner")
+    schema = f"{LINKS}, {points.schema.toNullable().toDDL()}, partner int, part bigint"
+    found = materialize(cells.grouped(points).applyInArrow(link_cell, schema))
+    links = found.where(F.col("partner").isNull()).drop(*columns, "partner", "part")
     if cells.count > 1:
-        borders = found.where(F.col("partner").isNotNull()).select(*columns, "partner")
+        borders = found.where(F.col("partner").isNotNull()).select(*columns, "partner", "part")
         pair = {"home": F.col("cell"), "cell": F.least("cell", "partner"), "partner": F.greatest("cell", "partner")}
         links = links.union(cells.grouped(borders.withColumns(pair), "partner").applyInArrow(link_border, LINKS))
     return links.where(F.col("distance") <= max_distance)
 
 
-def _tree_links(index: PointIndex, points: pa.Table, cell: pa.ChunkedArray) -> pa.Table:
-    a, b, distance = index.spanning_tree(points["core"].to_numpy())
-    ids = points["id"]
+def _link_rows(links: Links, ids: pa.ChunkedArray, cell: pa.ChunkedArray) -> pa.Table:
+    a, b, distance = links
     return pa.table(
         {"a": ids.take(a), "b": ids.take(b), "distance": distance, "cell_a": cell.take(a), "cell_b": cell.take(b)}
     )
 
 
-def _no_border(residents: pa.Table, columns: list[str]) -> pa.Table:
-    return residents.select(columns).slice(0, 0).append_column("partner", pa.array([], pa.int32()))
-
-
-def _exposed_points(
-    index: PointIndex, core: np.ndarray, home: int, atlas: Atlas, max_distance: float
-) -> Iterator[tuple[int, np.ndarray]]:
-    """For each other cell, the points that have no witness towards it. A witness towards a box covers all inside it."""
-    tree = atlas.tree
-    holds_home = tree.fold(np.arange(len(atlas.landmark_core)) == home, np.logical_or)
-    pending = [(0, np.arange(len(core)))]
-    while pending:
-        node, exposed = pending.pop()
-        if not holds_home[node]:
-            exposed = _without_witness(index, core, exposed, atlas, node, max_distance)
-        first = int(tree.child[node])
-        if len(exposed) and first >= 0:
-            pending += [(first, exposed), (first + 1, exposed)]
-        elif len(exposed) and ~first != home:
-            yield ~first, exposed
-
-
-def _without_witness(
-    index: PointIndex, core: np.ndarray, candidates: np.ndarray, atlas: Atlas, node: int, max_distance: float
-) -> np.ndarray:
-    low, high = atlas.tree.low[:, node, None], atlas.tree.high[:, node, None]
-    gap = np.sqrt(squared_gap(index.points.take(candidates, axis=1), low, high))
-    candidates = candidates[(gap <= max_distance) & np.isfinite(gap)]
-    if not len(candidates):
-        return candidates
-
-    def unshielded(own: np.ndarray, witnesses: np.ndarray, witness_core: np.ndarray) -> np.ndarray:
-        points = index.points.take(own, axis=1)
-        gap, points = squared_gap(points, low, high)[:, None], points[..., None]
-        # If the witness is nearer than the point even to this corner of the box, it is nearer to all of the box.
-        corner = np.where(points > witnesses, high[..., None], low[..., None])
-        nearer = squared_distance(witnesses, corner) < squared_distance(points, corner) * CLEARLY
-        in_reach = squared_distance(points, witnesses) < gap * CLEARLY
-        dense_enough = witness_core <= np.maximum(core[own, None], np.sqrt(gap))
-        return own[~(nearer & in_reach & dense_enough).any(axis=1)]
-
-    centre = index.points.take(candidates, axis=1).mean(axis=1, keepdims=True)
-    facing = centre.clip(low, high)
-    front = squared_distance(index.points, facing).argmin()
-    candidates = unshielded(candidates, index.points[:, front, None, None], core[front])
-    for landmark in squared_distance(atlas.landmarks, (centre + facing) / 2).argsort()[:LANDMARK_WITNESSES]:
-        candidates = unshielded(candidates, atlas.landmarks[:, landmark, None, None], atlas.landmark_core[landmark])
-    if atlas.tree.child[node] >= 0:
-        return candidates
-
-    # Before it is sent to a cell, each point tries the residents that lie between itself and that cell.
-    remaining = [candidates[:0]]
-    for own in batches(candidates):
-        leaves = index.tree.home_leaves(index.points.take(own, axis=1).clip(low, high))
-        remaining.append(unshielded(own, index.blocks.take(leaves, axis=1), core[index.members[leaves]]))
-    return np.concatenate(remaining)
+def _borders(residents: pa.Table, tree: Links, exposures: Sequence[tuple]) -> Iterator[pa.Table]:
+    """The rows to send to each `partner`, given the exposures from shortest to longest.
+
+    Points that are joined at home by links shorter than any to the partner share a `part`, which spares the meeting
+    from joining them again.
+    """
+    ids, sets = residents["id"].to_numpy(), DisjointSets(len(residents))
+    unused = sorted(zip(tree.distance.tolist(), tree.a.tolist(), tree.b.tolist(), strict=True), reverse=True)
+    # The empty first entry gives the result its columns even if the cell has no partner.
+    for shortest, partner, exposed in [(-math.inf, 0, tree.a[:0]), *exposures]:
+        while unused and unused[-1][0] <= shortest:
+            sets.join(*unused.pop()[1:])
+        partners = np.full(len(exposed), partner, dtype=np.int32)
+        yield with_columns(residents.take(exposed), partner=partners, part=ids[sets.roots()[exposed]])

@@ -16,7 +16,7 @@ from tillstar.functions import named
 from tillstar.functions.rules import first_match
 from tillstar.operators.components import connected_components
 from tillstar.operators.ordering import numbered
-from tillstar.operators.relational import lookup
+from tillstar.operators.relational import lookup, union_all
 from tillstar.operators.rfm import MEASURES, Z_SCORES, Features, group_profiles
 from tillstar.scratch import materialize, materialize_and_measure
 
@@ -43,10 +43,10 @@ class Density:
         return cls.of(features.customers, Z_SCORES, "customer_id", features.count, neighbours, sizing)
 
     def labels(self, min_size: int, max_distance: float = math.inf) -> DataFrame:
-        """Each position with its `cluster`, which is an arbitrary id or null for noise."""
+        """Each position with its `core` distance and `cluster`, which is an arbitrary id or null for noise."""
         links = reachability_links(self.cells, self.points, max_distance)
         clusters = select_clusters(self.cells, self.points, links, min_size)
-        return self.points.join(clusters, "id").select(*self.cells.axes, "cluster")
+        return self.points.join(clusters, "id").select(*self.cells.axes, "core", "cluster")
 
 
 def number_clusters(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -59,21 +59,21 @@ def number_clusters(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 def _clustered(features: Features, min_size: int, sizing: Sizing) -> DataFrame:
     labels = Density.of_customers(features, min_size, sizing).labels(min_size)
-    return lookup(features.customers, labels, Z_SCORES)
+    return materialize(lookup(features.customers, labels, Z_SCORES))
 
 
 def density_clusters(
     features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
 ) -> DataFrame:
-    """The customers with their HDBSCAN `cluster`. A core distance reaches to the `min_size`-th neighbour."""
-    return number_clusters(materialize(_clustered(features, min_size, sizing)))
+    """The customers with their HDBSCAN `cluster`, and their `core` distance to the `min_size`-th neighbour."""
+    return number_clusters(_clustered(features, min_size, sizing))
 
 
 def customer_segments(
     features: Features, min_size: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
 ) -> DataFrame:
     """Each customer's `segment_name`, which is that of their density cluster. Noise is named like any cluster."""
-    customers = materialize(_clustered(features, min_size, sizing).drop(*Z_SCORES))
+    customers = _clustered(features, min_size, sizing)
     return lookup(customers, group_profiles(customers, "cluster"), "cluster").select("customer_id", "segment_name")
 
 
@@ -101,7 +101,7 @@ def cluster_hierarchy(
         .where((F.col("customer_id") != F.col("id")) & (F.col("core") < math.inf))
         .select("core", "id", "customer_id")
     )
-    merges = materialize(between_points.union(between_copies).toDF("distance", "customer_a", "customer_b"))
+    merges = between_points.union(between_copies).toDF("distance", "customer_a", "customer_b")
     return numbered(merges, "merge_no", merges.columns).select("merge_no", "customer_a", "customer_b", "distance")
 
 
@@ -128,11 +128,9 @@ def nearest_customers(known: DataFrame, count: int, others: DataFrame, sizing: S
         return others.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
     cells = Cells.fit(known, Z_SCORES, count, sizing)
     points, queries = (distinct_points(rows, Z_SCORES, "customer_id") for rows in (known, others))
-    nearest = nearest_points(cells, points, queries).select(
-        *Z_SCORES, "distance", *named(nearest_customer_id="nearest_id")
-    )
-    labels = known.select(*named(nearest_customer_id="customer_id"), "cluster")
-    return lookup(others, lookup(nearest, labels, "nearest_customer_id"), Z_SCORES)
+    nearest = nearest_points(cells, points, queries).select(*Z_SCORES, "distance", "nearest_id")
+    nearest = lookup(nearest, known.select(F.col("customer_id").alias("nearest_id"), "cluster"), "nearest_id")
+    return lookup(others, nearest, Z_SCORES).withColumnRenamed("nearest_id", "nearest_customer_id")
 
 
 def outlier_scores(
@@ -144,22 +142,15 @@ def outlier_scores(
     the larger of their core distance and their distance to the cluster. Noise more than `far` standard deviations from
     every cluster is a 'reseller' if its number of orders is that far above average, and otherwise a 'suspect_amount'.
     """
-    density = Density.of_customers(features, min_size, sizing)
-    points = density.labels(min_size).join(density.points.select(*Z_SCORES, "core"), list(Z_SCORES))
-    customers, measured = materialize_and_measure(
-        lookup(features.customers, points, Z_SCORES), members=F.count("cluster")
-    )
-    customers = materialize(number_clusters(customers))
-    members, noise = customers.where(F.col("cluster") != NOISE), customers.where(F.col("cluster") == NOISE)
+    customers = density_clusters(features, min_size, sizing).withColumn("is_noise", F.col("cluster") == NOISE)
+    customers, measured = materialize_and_measure(customers, members=F.count_if(~F.col("is_noise")))
+    members, noise = customers.where("not is_noise"), customers.where("is_noise").drop("cluster")
+    noise = nearest_customers(members, measured["members"], noise, sizing)
+    placed = union_all([members.withColumn("distance", F.lit(0.0)), noise])
 
-    noise = nearest_customers(members, measured["members"], noise.drop("cluster"), sizing).drop("nearest_customer_id")
-    placed = members.withColumns({"distance": F.lit(0.0), "is_noise": F.lit(False)})
-    placed = placed.unionByName(noise.withColumn("is_noise", F.lit(True)))
     usual = members.groupBy("cluster").agg(F.avg("core").alias("usual_core"))
-    reach, remote = F.greatest("core", "distance"), F.col("distance") > far
-    score = first_match(
-        [(reach > F.col("usual_core"), 1 - F.col("usual_core") / reach), (reach <= F.col("usual_core"), 0.0)]
-    )
+    reach, usual_core, remote = F.greatest("core", "distance"), F.col("usual_core"), F.col("distance") > far
+    score = first_match([(reach > usual_core, 1 - usual_core / reach), (reach <= usual_core, 0.0)])
     verdict = first_match(
         [
             (~F.col("is_noise"), "member"),

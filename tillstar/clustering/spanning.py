@@ -44,11 +44,11 @@ def spanning_tree(cells: Cells, links: DataFrame) -> DataFrame:
     edges, links = [sorted_out.where("settled")], sorted_out.where("not settled")
 
     while measured["open"] > cells.sizing.task_links:
-        edges.append(materialize(shortest_links(links, *EDGE)))
-        groups = connected_components(edges[-1].select(*named(a="id", b="other")), cells.sizing.task_links)
+        shortest = materialize(shortest_links(links, *EDGE))
+        edges.append(shortest.select(*EDGE).distinct())
+        groups = connected_components(shortest.select(*named(a="id", b="other")), cells.sizing.task_links)
         contracted = relabelled(links, materialize(groups)).groupBy("a", "b").agg(F.min(F.struct(*EDGE)).alias("edge"))
         links, measured = materialize_and_measure(contracted.select("a", "b", "edge.*"), open=F.count("*"))
-        edges[-1] = edges[-1].select(*EDGE).distinct()
 
     rest = links.withColumn("border", F.lit(None).cast("bigint"))
     edges.append(rest.groupBy(F.lit(True)).applyInArrow(_settle, SORTED_LINKS))

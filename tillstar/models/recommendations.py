@@ -48,7 +48,7 @@ def recommend_designs(sales: DataFrame, products: DataFrame, cutoff: date, picks
     bought = history.rows
     designs = _by_popularity(bought)
     owned = lookup(bought, bought.groupBy("customer_id").agg(F.count("*").alias("owned")), "customer_id")
-    owned = lookup(owned, designs.select("design_no", "rank"), "design_no")
+    owned = materialize(lookup(owned, designs, "design_no").select("customer_id", "design_no", "rank", "owned"))
 
     companions = lookup(owned, _companions(history, designs), "design_no", "inner")
     companions = companions.select("customer_id", "owned", F.inline("companions"))

@@ -18,17 +18,16 @@ def bought_together(sales: DataFrame, piece_skus: int = PIECE_SKUS) -> DataFrame
     its largest basket before candidates are formed, and that basket is checked by a lookup afterwards. A huge order
     thereby shrinks to the SKUs it shares with even larger ones, and the largest order forms no pairs at all.
     """
-    items = materialize(
-        sales.where((F.col("order_id") != "") & (F.col("sku") != "")).select("order_id", "sku").distinct()
+    lines = sales.where((F.col("order_id") != "") & (F.col("sku") != ""))
+    items = lines.select("order_id", "sku").distinct()
+    baskets = items.groupBy("order_id").agg(*named(size=F.count("*"), first_sku=F.min("sku")))
+    items, measured = materialize_and_measure(
+        lookup(items, baskets, "order_id"), baskets=F.count_if(F.col("sku") == F.col("first_sku"))
     )
-    baskets, measured = materialize_and_measure(
-        items.groupBy("order_id").agg(F.count("*").alias("size")), baskets=F.count("*")
-    )
-    shared = lookup(items, baskets.where(F.col("size") > 1), "order_id")
     skus = materialize(
-        shared.groupBy("sku").agg(*named(orders=F.count("*"), largest=F.max(F.struct("size", "order_id"))["order_id"]))
+        items.groupBy("sku").agg(*named(orders=F.count("*"), largest=F.max(F.struct("size", "order_id"))["order_id"]))
     )
-    shared = shared.where(F.col("size").isNotNull()).select("order_id", "sku")
+    shared = items.where(F.col("size") > 1).select("order_id", "sku")
     rest = lookup(shared, skus, "sku").where(F.col("order_id") != F.col("largest")).select("order_id", "sku")
 
     pairs = _count_pairs(rest, piece_skus)

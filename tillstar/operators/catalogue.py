@@ -8,6 +8,7 @@ from tillstar.functions.rules import first_match
 from tillstar.functions.text import normal_code, or_empty
 from tillstar.functions.totals import total, total_money
 from tillstar.operators.relational import fill_blanks, first_rows, lookup, overall
+from tillstar.scratch import materialize
 
 
 def with_normal_sku(rows: DataFrame, code: str) -> DataFrame:
@@ -48,13 +49,13 @@ def typo_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
     otherwise. The catalogue is counted per key before the join, so no pair of codes is ever formed.
     """
     listed = catalogue(products)
-    unknown = (
+    unknown = materialize(
         with_normal_sku(sales.groupBy("sku").count(), "sku")
         .groupBy("sku")
         .agg(F.sum("count").alias("row_count"))
         .join(listed, "sku", "left_anti")
     )
-    listed_keys = _edit_keys(listed, shortened="missing", whole="extra")
+    listed_keys = _edit_keys(_of_similar_length(listed, unknown), shortened="missing", whole="extra")
     typed_keys = _edit_keys(_of_similar_length(unknown, listed), shortened="extra", whole="missing")
     candidates = (
         lookup(listed_keys, typed_keys.select("edit", "rest").distinct(), ["edit", "rest"], "left_semi")

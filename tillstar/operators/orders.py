@@ -69,16 +69,15 @@ def precedence(rows: DataFrame, struct: str | None = None) -> Column:
     return F.struct(*named(**ranks, arrival=F.bitwise_not(column("row_id"))))
 
 
-def latest_orders(sales: DataFrame, *columns: str) -> DataFrame:
+def latest_orders(sales: DataFrame, *columns: str, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """The current row of each order, with null text as ''. Rows without an order number form one order.
 
-    Naming `columns` keeps all others out of the scan and the shuffle. Each task reduces its own rows first, so a
-    huge order costs no more than many small ones.
+    Naming `columns` keeps all others out of the scan and the shuffle. Adding "sku" to the `keys` keeps every line of
+    an order. Each task reduces its own rows first, so a huge order costs no more than many small ones.
     """
-    kept = [name for name in columns or sales.columns if name != "order_id"]
+    kept = [name for name in columns or sales.columns if name not in keys]
     latest = F.max_by(F.struct(*map(quoted, kept)), precedence(sales))
-    orders = sales.groupBy(or_empty("order_id").alias("order_id")).agg(latest.alias("_latest"))
-    orders = fill_blanks(orders.select("order_id", "_latest.*"))
+    orders = fill_blanks(sales).groupBy(*keys).agg(latest.alias("_latest")).select(*keys, "_latest.*")
     return orders if columns else orders.select(*map(quoted, sales.columns))
 
 

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from tillstar.functions import ColumnLike, quoted
-from tillstar.functions.text import or_empty
+from tillstar.functions import ColumnLike
 
 
 def fill_blanks(rows: DataFrame) -> DataFrame:
     """Replace null text with ''. Missing numbers and times stay null."""
-    return rows.withColumns({name: or_empty(quoted(name)) for name, kind in rows.dtypes if kind == "string"})
+    return rows.fillna("")
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stored tables that weekly exports bring up to date, at a cost that follows the export and not the table.
+"""Stored tables that weekly exports bring up to date. A merge writes only the rows that it changes.
 
 Every `merge` takes a name for its batch of rows. Merging a name again changes nothing, and a merge that was
 interrupted is completed by running it again.

@@ -21,6 +21,7 @@ from tillstar.operators.orders import (
 from tillstar.operators.relational import literal_table
 from tillstar.plans.star import RowsWritten, StarLoad, new_run_id
 from tillstar.schemas import PRODUCT, SALES, Sheet
+from tillstar.scratch import materialize
 from tillstar.session import concurrently
 from tillstar.sinks.tables import AppendTable, KeyedTable
 from tillstar.sinks.types import conform_types, rejected_column
@@ -90,7 +91,7 @@ def load_workbooks(
     """
     load = StarLoad(spark, target, as_of, run_id or new_run_id())
     workbooks = DecodedWorkbooks(read_folder(spark, folder, identify), sheets)
-    written = load.load_all(*workbooks.combined())
+    written = load.load_all(*map(materialize, workbooks.combined()))
     if set_aside := load.table(REJECTED_UPLOADS).append(workbooks.rejects(), load.run_id):
         log.warning("set aside %d unusable workbooks", set_aside)
     return written

@@ -131,7 +131,7 @@ LEFT JOIN cells y ON y.category = c.category AND y.start = c.start - INTERVAL 1
 
 def rolling_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily sales with a trailing week of revenue and the customers active in the trailing 30 and 90 days."""
-    return reports.rolling_sales(dated_orders(Landed(spark, data_dir).sales, "customer_id", "amount"))
+    return reports.rolling_sales(dated_orders(Landed(spark, data_dir).sales, *TOTALLED))
 
 
 ROLLING_DAILY_SALES_SQL = f"""{sql.WITH},

@@ -10,6 +10,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Merges and clustering passes repeat the same plans, whose compiled code should still be cached by then.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     # Streams keep one entry per order ever seen, which outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (

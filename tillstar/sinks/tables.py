@@ -130,6 +130,10 @@ class SnapshotTable(StoredTable):
     """A table whose newest load is its whole content."""
 
     def replace(self, rows: DataFrame, name: str | None = None, partition_by: Sequence[str] = ()) -> int | None:
+        """Make these the table's rows, in a folder per value of `partition_by`. Returns their number."""
+        if partition_by:
+            # Gives each folder few, well-sized files, and still shares a large one among tasks.
+            rows = rows.hint("rebalance", *partition_by)
         return self._publish(rows, name, [sort_key(rows.schema)], partition_by)
 
     def read(self) -> DataFrame:

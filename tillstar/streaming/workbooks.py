@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.functions.totals import total, total_money
 from tillstar.schemas import SALES
+from tillstar.scratch import materialize
 from tillstar.sinks.tables import AppendTable
 from tillstar.sources.workbooks import DecodedWorkbooks, Identify, by_path, empty_uploads, watch_folder, with_digest
 from tillstar.streaming.job import StreamJob
@@ -20,30 +21,31 @@ class WorkbookIntake(StreamJob):
 
     def __init__(self, spark: SparkSession, target: str):
         super().__init__(spark, target)
-        self.uploads, self.verdicts, self.sales = (
-            AppendTable(spark, f"{target}/{name}") for name in ("uploads", "verdicts", "sales")
-        )
+        self.uploads = AppendTable(spark, f"{target}/uploads")
+        self.verdicts = AppendTable(spark, f"{target}/verdicts")
+        self.sales = AppendTable(spark, f"{target}/sales")
 
     def catch_up_with_folder(self, folder: str, identify: Identify = by_path) -> DataFrame:
         """`catch_up` with a watched folder, and also record its empty files, which Spark's file source skips."""
-        self.writer(watch_folder(self.spark, folder, identify)).trigger(availableNow=True).start().awaitTermination()
         empty = empty_uploads(self.spark, folder, identify)
         if self.uploads.exists():
             empty = empty.join(self.uploads.read(), "workbook_id", "left_anti")
-        self.store(empty, f"empty-files-{len(self.verdicts.loads())}")
-        return self.result()
+        empty = materialize(with_digest(empty))
+        self._land(empty, empty, name=None)
+        self.uploads.append(empty.drop("content"))
+        return self.catch_up(watch_folder(self.spark, folder, identify))
 
     def store(self, batch: DataFrame, name: str) -> None:
-        """The verdicts are written last: until then a replay of the batch still sees its contents as new."""
-        if name in self.verdicts.loads():
-            return
         self.uploads.append(with_digest(batch).drop("content"), name)
-        contents = self.uploads.read_load(name).groupBy("digest").agg(F.min("workbook_id").alias("workbook_id"))
+        self._land(batch, self.uploads.read_load(name), name)
+
+    def _land(self, files: DataFrame, digests: DataFrame, name: str | None) -> None:
+        """Decode one file per new digest. Verdicts are written last, so until then a replay sees the same as new."""
+        contents = digests.groupBy("digest").agg(F.min("workbook_id").alias("workbook_id"))
         if self.verdicts.exists():
             contents = contents.join(self.verdicts.read(), "digest", "left_anti")
-        workbooks = DecodedWorkbooks(
-            batch.join(contents, "workbook_id", "left_semi"), [SALES], keep=lambda rows: rows.persist()
-        )
+        new_files = files.join(contents, "workbook_id", "left_semi")
+        workbooks = DecodedWorkbooks(new_files, [SALES], keep=lambda records: records.persist())
         try:
             self.sales.append(workbooks.rows(SALES), name)
             self.verdicts.append(workbooks.verdicts(), name)
