@@ -75,6 +75,5 @@ def _with_effect(orders: DataFrame, factor: str, variance: float | None = None)
             return orders
         variance = moments["excess"] / moments["scale"]
     effects = groups.select(factor, (surplus / (information + 1 / variance)).alias("effect"))
-    return lookup(orders, effects, factor).withColumn(
-        "score", F.col("score") + F.coalesce("effect", F.lit(0.0))
-    ).drop("effect")
+    score = F.col("score") + F.coalesce("effect", F.lit(0.0))
+    return lookup(orders, effects, factor).withColumn("score", score).drop("effect")

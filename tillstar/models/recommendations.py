@@ -86,10 +86,8 @@ def _companions(history: Ordered, designs: DataFrame) -> DataFrame:
     bounds the length of its list.
     """
     steps = history.with_previous("a", "design_no").rows.select("a", F.col("design_no").alias("b")).dropna()
-    pairs = both_ends(steps).groupBy(
-        F.col("id").alias("design_no"), "other"
-    ).count().where(F.col("count") >= MIN_SUPPORT)
-    pairs = lookup(pairs, designs.select("design_no", "buyers"), "design_no")
+    pairs = both_ends(steps).groupBy(F.col("id").alias("design_no"), "other").count()
+    pairs = lookup(pairs.where(F.col("count") >= MIN_SUPPORT), designs.select("design_no", "buyers"), "design_no")
     pairs = lookup(pairs, designs.select(F.col("design_no").alias("other"), "rank", "share"), "other")
     return (
         pairs.withColumn("confidence", F.col("count") / (F.col("buyers") + PRIOR_BUYERS) - 2 * F.col("share"))

@@ -65,9 +65,9 @@ class MonthlyDemand:
         """
         count = len(self.months)
         qty = F.when(self._in_series(), F.col("qty"))
-        moments = self._per_sku(
-            by_month=self._by_month(), total_qty=total(qty), squares=total(exact(qty) * exact(qty))
-        ).withColumn("spread", F.col("squares") * count - exact("total_qty") * exact("total_qty"))
+        # n (n - 1) times the sample variance, as a whole number.
+        spread = total(exact(qty) * exact(qty)) * count - exact(total(qty)) * exact(total(qty))
+        moments = self._per_sku(by_month=self._by_month(), total_qty=total(qty), spread=spread)
         std = F.sqrt(F.try_divide(F.col("spread").cast("double"), F.lit(count * (count - 1))))
         statistics = _textbook_statistics(count) if textbook_mean else _dashboard_statistics(count)
         months = [_quantity(F.lit(month)).alias(month) for month in self.months] if with_months else []

@@ -4,7 +4,7 @@ Every `merge` takes a name for its batch of rows. Merging a name again changes n
 interrupted is completed by running it again.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import Protocol
 
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.functions.rules import first_match
-from tillstar.functions.text import is_blank, or_empty
+from tillstar.functions.text import is_blank
 from tillstar.functions.totals import MONEY, total
 from tillstar.operators.catalogue import with_normal_sku
 from tillstar.operators.customers import customer_sightings, customer_versions, with_customer
@@ -56,6 +56,11 @@ def with_export_date(rows: DataFrame) -> DataFrame:
     return rows if "export_date" in rows.columns else rows.withColumn("export_date", F.lit(None).cast("date"))
 
 
+def _plus_stored(columns: Iterable[str]) -> dict[str, Column]:
+    """The new sums after `group_with_stored`."""
+    return {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in columns}
+
+
 class OrderTable(KeyedTable):
     """The current row of every order. `change` says what exports did to it, and `replaced` holds the row before."""
 
@@ -101,8 +106,7 @@ class OrderTotals(KeyedTable):
             signed = {column: amount * F.col("sign") for column, amount in amounts.items()}
             movements = orders.movements(name).select(*named(**keys, **signed))
             sums = self.group_with_stored(movements, **{column: total(column) for column in amounts})
-            updated = {column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0)) for column in amounts}
-            self.upsert(sums.withColumns(updated), name)
+            self.upsert(sums.withColumns(_plus_stored(amounts)), name)
 
 
 class DemandStore:
@@ -202,9 +206,7 @@ class RfmStore:
     def merge(self, rows: DataFrame, name: str) -> None:
         """Add one sheet or export. Every row adds its amount, but an order seen before is not counted again."""
         is_export = "export_date" in rows.columns
-        rows = with_customer(rows).select(
-            "row_id", "customer_id", or_empty("order_id").alias("order_id"), "sale_ts", "amount"
-        )
+        rows = fill_blanks(with_customer(rows).select("row_id", "customer_id", "order_id", "sale_ts", "amount"))
         orders = new_orders = rows.select("customer_id", "order_id").distinct()
         if self.counted.exists():
             earlier = self.counted.read().where(F.col("batch") != name)
@@ -217,10 +219,7 @@ class RfmStore:
             frequency=F.count("order_id"),
             monetary=total("amount"),
         )
-        updated = {
-            column: F.col(column) + F.coalesce(F.col("stored")[column], F.lit(0))
-            for column in ("frequency", "monetary")
-        }
+        updated = _plus_stored(["frequency", "monetary"])
         updated["last_sale_ts"] = F.greatest("last_sale_ts", "stored.last_sale_ts")
         updated["is_new"] = F.coalesce("stored.is_new", F.lit(is_export))
         concurrently(

@@ -5,7 +5,7 @@ from datetime import date
 from functools import partial
 from itertools import accumulate
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
@@ -117,13 +117,12 @@ class ExportLoad:
             if run.currency_count > 1:
                 log.warning("the export of %s uses %d currencies", run.export_date, run.currency_count)
             rows = exports.where(F.col("export_date") == run.export_date).drop(*CUSTOMER_DETAILS)
-            self.sales.append(
-                with_default_currency(latest_orders(rows), run.only_currency), run.export_date.isoformat()
-            )
+            orders = with_default_currency(latest_orders(rows), run.only_currency)
+            self.sales.append(orders, run.export_date.isoformat())
         if runs:
             self._log(runs)
 
-    def _log(self, runs: list) -> None:
+    def _log(self, runs: list[Row]) -> None:
         """Log the runs with figures measured on the stored table, so that a restart logs the earlier attempt's too."""
         measured = self.sales.read().groupBy("export_date").agg(*named(rows=F.count("*"), amount=total_money("amount")))
         stored = {row.export_date: row for row in measured.collect()}

@@ -175,29 +175,33 @@ class KeyedTable(StoredTable):
         return written
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first update."""
-        versions = self._versions()
-        if len(self._live_folders()) > 1:
-            versions = versions.groupBy(*self.keys).agg(F.max_by("stored", "_load").alias("stored"))
-        return versions.select(*self.keys, "stored.*")
+        """The current rows; none before the first update.
+
+        The oldest load is usually most of the table. It is only filtered by the keys of the later ones, which needs
+        no shuffle of it while those are few.
+        """
+        folders = self._live_folders()
+        current = self._versions(folders[:1])
+        if later := folders[1:]:
+            changed = self._versions(later).groupBy(*self.keys).agg(F.max_by("stored", "_load").alias("stored"))
+            current = union_all([lookup(current, changed.select(*self.keys), self.keys, "left_anti"), changed])
+        return current.select(*self.keys, "stored.*")
 
     def group_with_stored(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
         """Aggregate incoming rows by key, and add the key's current values as `stored`, which is null for a new key.
 
-        Only the stored rows of those keys are shuffled, in the same shuffle as the incoming ones. The aggregates see
-        them as rows of nulls.
+        The stored rows of those keys join the incoming ones in one aggregation, which sees them as rows of nulls.
         """
         wanted = rows.select(*self.keys).distinct()
-        versions = lookup(self._versions(), wanted, self.keys, "left_semi")
-        return union_all([rows, versions]).groupBy(*self.keys).agg(
-            *named(**aggregates, stored=F.max_by("stored", "_load"))
-        )
+        versions = lookup(self._versions(self._live_folders()), wanted, self.keys, "left_semi")
+        newest = F.max_by("stored", "_load")
+        return union_all([rows, versions]).groupBy(*self.keys).agg(*named(**aggregates, stored=newest))
 
     def _schema(self, folder: str) -> T.StructType:
         return self.schema
 
-    def _versions(self) -> DataFrame:
-        if folders := self._live_folders():
+    def _versions(self, folders: Sequence[str]) -> DataFrame:
+        if folders:
             rows = self._read(folders)
             load = F.substring_index(F.substring_index("_metadata.file_path", "/load=", -1), "-", 1).cast("int")
         else:

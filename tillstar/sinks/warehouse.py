@@ -53,6 +53,8 @@ class Warehouse:
     @classmethod
     def embedded(cls, spark: SparkSession) -> "Warehouse":
         """A Derby database in the memory of this process. Only the tasks of a local session can reach it."""
+        # Derby would otherwise leave a log file in the working directory.
+        spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         return cls(spark, {"url": "jdbc:derby:memory:tillstar;create=true"})
 
     def append(self, rows: DataFrame, table: str, name: str | None = None) -> int | None:

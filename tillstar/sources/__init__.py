@@ -1 +1,4 @@
 """Readers for landed Parquet tables, xlsx workbooks and CSV exports."""
+
+# Streams skip files over a week older than the newest they have seen, which would lose copies that kept their date.
+ANY_FILE_AGE = "36500d"

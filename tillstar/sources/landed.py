@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from tillstar.schemas import EXPORT_DATE, PRODUCT, ROW_ID, SALES
+from tillstar.sources import ANY_FILE_AGE
 
 SCHEMAS: dict[str, T.StructType | str] = {
     "sales_raw": SALES.schema(ROW_ID),
@@ -34,9 +35,8 @@ class Landed:
         """A table as a stream of its files, including those added later."""
         # A stream cannot be pointed at a single file, but a pattern matches a file and a folder alike.
         pattern = f"{self.data_dir}/{{{name}.parquet}}"
-        return self.spark.readStream.schema(SCHEMAS[name]).option(
-            "maxFilesPerTrigger", files_per_batch
-        ).parquet(pattern)
+        reader = self.spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+        return reader.option("maxFileAge", ANY_FILE_AGE).parquet(pattern)
 
     @property
     def sales(self) -> DataFrame:

@@ -19,6 +19,7 @@ from tillstar.operators.ordering import numbered
 from tillstar.operators.relational import literal_table, lookup
 from tillstar.schemas import PRODUCT, SALES, Sheet
 from tillstar.scratch import materialize
+from tillstar.sources import ANY_FILE_AGE
 from tillstar.sources.xlsx import READ_ERRORS, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -50,17 +51,15 @@ def watch_folder(
 ) -> DataFrame:
     """The files of a folder as a stream of uploads. Files without a single byte are left to `empty_uploads`."""
     files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    # Copied files can keep an old modification time, and must not be taken for ones already seen.
-    return _as_uploads(files.option("maxFileAge", "36500d").load(folder), identify)
+    return _as_uploads(files.option("maxFileAge", ANY_FILE_AGE).load(folder), identify)
 
 
 def empty_uploads(spark: SparkSession, folder: str, identify: Identify = by_path) -> DataFrame:
     """The files of length zero, which Spark lists but leaves out of every scan."""
     files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)
-    listed = literal_table(
-        spark, [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()], "path string"
-    )
-    return _as_uploads(listed.join(files, "path", "left_anti").withColumn("content", F.lit(b"")), identify)
+    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
+    listed = _as_uploads(literal_table(spark, paths, "path string").withColumn("content", F.lit(b"")), identify)
+    return listed.join(_as_uploads(files, identify), "file_name", "left_anti")
 
 
 def _as_uploads(files: DataFrame, identify: Identify) -> DataFrame:
@@ -92,20 +91,17 @@ class DecodedWorkbooks:
     def verdicts(self) -> DataFrame:
         """Per upload its `digest`, its `verdict` ('ok' or a problem) and, if it is ok, each sheet's row count."""
         verdict = first_match(((F.bool_or(F.col("problem") == problem), problem) for problem in PROBLEMS), "ok")
-        counts = {
-            f"{sheet.title.lower()}_rows": F.when(
-                verdict == "ok", F.max(F.when(F.col("sheet") == sheet.title, F.col("row_count")))
-            )
-            for sheet in self.sheets
-        }
+        counts = {}
+        for sheet in self.sheets:
+            count = F.max(F.when(F.col("sheet") == sheet.title, F.col("row_count")))
+            counts[f"{sheet.title.lower()}_rows"] = F.when(verdict == "ok", count)
         summaries = self.records.where(F.col("sheet_row").isNull())
         return summaries.groupBy("workbook_id", "file_name", "digest").agg(*named(verdict=verdict, **counts))
 
     def rejects(self) -> DataFrame:
         """The unusable uploads, each with its `reason`."""
-        return self.verdicts().where("verdict != 'ok'").select(
-            "workbook_id", "file_name", F.col("verdict").alias("reason")
-        )
+        unusable = self.verdicts().where("verdict != 'ok'")
+        return unusable.select("workbook_id", "file_name", F.col("verdict").alias("reason"))
 
     def combined(self) -> list[DataFrame]:
         """Each sheet as one landed table over the wholly usable uploads, with a `row_id` in file and row order."""

@@ -1,13 +1,29 @@
 """What all streaming jobs share."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillstar.sinks.tables import KeyedTable
 
 
+def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:
+    """Pass on a row the first time its keys are seen. The keys must determine the other columns.
+
+    Unlike in a batch, Spark sends every copy of a key to the task that holds its state. Each batch of input is
+    therefore thinned to its distinct rows first, so that a flood of copies does not fall on one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct, stream.schema).dropDuplicates(list(keys))
+
+
 class StreamJob(ABC):
     """A stream that updates tables under `target`, where it also keeps its checkpoint.
 

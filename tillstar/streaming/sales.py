@@ -18,7 +18,7 @@ from tillstar.operators.relational import fill_blanks, lookup, union_all
 from tillstar.plans.incremental import SHEET, OrderTable, OrderTotals
 from tillstar.schemas import SALES
 from tillstar.sinks.tables import AppendTable, KeyedTable
-from tillstar.streaming.job import AggregateJob, StreamJob
+from tillstar.streaming.job import AggregateJob, StreamJob, first_arrivals
 
 
 class LatestOrders(AggregateJob):
@@ -53,13 +53,11 @@ class DailySales(AggregateJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         # Lines are remembered by a digest, which keeps the state small however long their addresses are.
         content = F.to_json(F.array(*(F.col(name).cast("string") for name in SALES.names)))
+        digest = F.unhex(F.sha2(content, 256)).alias("line")
+        lines = fill_blanks(stream.where(F.col("sale_ts").isNotNull()))
         return (
-            fill_blanks(stream.where(F.col("sale_ts").isNotNull()))
-            .select(
-                *named(line=F.unhex(F.sha2(content, 256)), sale_date=F.to_date("sale_ts")), "currency", "qty", "amount"
-            )
-            .dropDuplicates(["line"])
-            .groupBy("sale_date", "currency")
+            first_arrivals(lines.select(digest, "sale_ts", "currency", "qty", "amount"), "line")
+            .groupBy(F.to_date("sale_ts").alias("sale_date"), "currency")
             .agg(*named(line_count=F.count("*"), qty=total("qty"), amount=total_money("amount")))
         )
 
@@ -73,7 +71,7 @@ class CustomerRfm(AggregateJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         lines = fill_blanks(with_customer(stream))
         # Streams cannot count distinct values, but they can pass on each order the first time it is seen.
-        new_orders = lines.select("customer_id", "order_id").dropDuplicates()
+        new_orders = first_arrivals(lines.select("customer_id", "order_id"), "customer_id", "order_id")
         return (
             union_all([lines.drop("order_id"), new_orders])
             .groupBy("customer_id")
@@ -169,9 +167,8 @@ class OrderFulfilment(StreamJob):
             f"{kind.lower()}_ts": F.when(has_status_type("status", kind), F.col("sale_ts"))
             for kind in ("Pending", "Completed")
         }
-        return stream.where(F.col("order_id") != "").select("order_id", *named(**times)).dropna(
-            how="all", subset=list(times)
-        )
+        events = stream.where(F.col("order_id") != "").select("order_id", *named(**times))
+        return events.dropna(how="all", subset=list(times))
 
     def store(self, batch: DataFrame, name: str) -> None:
         self.completions.append(batch.select("order_id", "completed_ts").dropna().distinct(), name)
