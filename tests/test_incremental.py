@@ -52,7 +52,7 @@ def test_demand_restates_only_affected_months_and_gains_new_ones(spark, sheet, e
     assert rows_of(store.xyz.read(), "sku", "2023-10", "2023-11", "2023-12", "2024-01") == [("A", 1, 2, 0, 5)]
 
 
-@pytest.mark.parametrize("stopped_at", ["customers", "counted"])
+@pytest.mark.parametrize("stopped_at", ["orders", "customers"])
 def test_customer_state_counts_an_interrupted_export_once(spark, sheet, export, tmp_path, monkeypatch, stopped_at):
     store, export = RfmStore(spark, str(tmp_path)), export.replace("O3", "O4")
     store.merge(sheet, SHEET)

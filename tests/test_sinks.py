@@ -11,7 +11,8 @@ from tests.builders import rows_of, sales
 from tillstar.operators.relational import literal_table
 from tillstar.plans.intake import Landing
 from tillstar.schemas import SchemaError
-from tillstar.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from tillstar.sinks.keyed import KeyedTable
+from tillstar.sinks.tables import AppendTable, SnapshotTable
 from tillstar.sinks.types import conform_or_fail, conform_types
 from tillstar.sinks.warehouse import Warehouse, WarehouseError
 
@@ -78,6 +79,23 @@ def test_the_newest_row_of_a_key_counts_before_and_after_compaction(spark, tmp_p
     assert len(table.loads()) == len(table.updates()) + 1 == 5
 
 
+def test_a_large_keyed_table_is_bucketed_and_then_never_shuffled(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": "64"})
+    table = KeyedTable(spark, str(tmp_path / "it's 100%"), "key bigint", "value bigint", bucket_bytes=500)
+    key = F.nullif("id", F.lit(0)).alias("key")
+    table.upsert(spark.range(1000).select(key, F.lit(1).alias("value")))
+    for count in (10, 5):
+        added = table.group_with_stored(spark.range(-1, count).select(key))
+        table.upsert(added.withColumn("value", F.coalesce("stored.value", F.lit(0)) + 1))
+    assert rows_of(table.read()) == [(None, 3), (-1, 2), *((n, 1 + (n < 10) + (n < 5)) for n in range(1, 1000))]
+
+    for rows in (table.read(), added):
+        rows.explain()
+        # Spark gives up a bucketed scan whenever it would have to shuffle the result anyway.
+        assert "Bucketed: true" in capsys.readouterr().out
+    assert not spark.catalog.listTables()
+
+
 def test_warehouse_types_follow_names_before_types(spark):
     schema = (
         "qty bigint, customer_id bigint, frequency bigint, r_score int, ratio double, amount decimal(9,2), "

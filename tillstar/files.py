@@ -23,6 +23,10 @@ class SharedPath:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
 
+    def size(self) -> int:
+        """The bytes in this file or below this folder."""
+        return self._system.getContentSummary(self._path).getLength()
+
     def read_text(self) -> str:
         with closing(self._system.open(self._path)) as stream:
             return bytes(stream.readAllBytes()).decode()

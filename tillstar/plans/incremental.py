@@ -19,9 +19,10 @@ from tillstar.operators.catalogue import with_normal_sku
 from tillstar.operators.customers import customer_sightings, customer_versions, with_customer
 from tillstar.operators.demand import MonthlyDemand, demand_amounts, demand_keys
 from tillstar.operators.orders import distinct_deliveries, precedence
-from tillstar.operators.relational import fill_blanks, lookup, union_all
+from tillstar.operators.relational import fill_blanks, lookup
 from tillstar.session import concurrently
-from tillstar.sinks.tables import AppendTable, KeyedTable, SnapshotTable
+from tillstar.sinks.keyed import KeyedTable
+from tillstar.sinks.tables import AppendTable, SnapshotTable
 
 # The batch name of the starting sheet.
 SHEET = "sheet"
@@ -191,39 +192,32 @@ class CustomerHistory:
 
 
 class RfmStore:
-    """Each customer's last sale, number of orders and spend, and the orders that have been counted so far."""
+    """Each customer's last sale, number of orders and spend, kept from what every merge adds to their `orders`."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.spark = spark
-        self.counted = AppendTable(spark, f"{target}/counted_orders")
-        self.customers = KeyedTable(
-            spark,
-            f"{target}/customers",
-            "customer_id bigint",
-            f"last_sale_ts timestamp_ntz, frequency bigint, monetary {MONEY}, is_new boolean",
-        )
+        measures = f"last_sale_ts timestamp_ntz, frequency bigint, monetary {MONEY}, is_new boolean"
+        self.orders = KeyedTable(spark, f"{target}/orders", "customer_id bigint, order_id string", measures)
+        self.customers = KeyedTable(spark, f"{target}/customers", "customer_id bigint", measures)
 
     def merge(self, rows: DataFrame, name: str) -> None:
         """Add one sheet or export. Every row adds its amount, but an order seen before is not counted again."""
         is_export = "export_date" in rows.columns
         rows = fill_blanks(with_customer(rows).select("row_id", "customer_id", "order_id", "sale_ts", "amount"))
-        orders = new_orders = rows.select("customer_id", "order_id").distinct()
-        if self.counted.exists():
-            earlier = self.counted.read().where(F.col("batch") != name)
-            new_orders = orders.join(earlier.join(orders, orders.columns, "left_semi"), orders.columns, "left_anti")
-
-        lines = distinct_deliveries(rows) if is_export else rows
-        changes = self.customers.group_with_stored(
-            union_all([lines.drop("order_id"), new_orders]),
-            last_sale_ts=F.max("sale_ts"),
-            frequency=F.count("order_id"),
-            monetary=total("amount"),
+        orders = self.orders.group_with_stored(
+            distinct_deliveries(rows) if is_export else rows, last_sale_ts=F.max("sale_ts"), monetary=total("amount")
         )
-        updated = _plus_stored(["frequency", "monetary"])
-        updated["last_sale_ts"] = F.greatest("last_sale_ts", "stored.last_sale_ts")
-        updated["is_new"] = F.coalesce("stored.is_new", F.lit(is_export))
-        concurrently(
-            self.spark,
-            partial(self.customers.upsert, changes.withColumns(updated), name),
-            partial(self.counted.append, orders.withColumn("batch", F.lit(name)), name),
+        first_seen = F.col("stored").isNull().cast("int")
+        self.orders.upsert(orders.withColumns({"frequency": first_seen, "is_new": F.lit(is_export)}), name)
+        for load in self.customers.behind(self.orders):
+            self._add_to_customers(load)
+
+    def _add_to_customers(self, load: str) -> None:
+        sums = {name: total(name) for name in ("frequency", "monetary")}
+        added = self.customers.group_with_stored(
+            self.orders.read_load(load), **sums, last_sale_ts=F.max("last_sale_ts"), is_new=F.max("is_new")
         )
+        updated = _plus_stored(sums) | {
+            "last_sale_ts": F.greatest("last_sale_ts", "stored.last_sale_ts"),
+            "is_new": F.coalesce("stored.is_new", "is_new"),
+        }
+        self.customers.upsert(added.withColumns(updated), load)

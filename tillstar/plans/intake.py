@@ -23,7 +23,8 @@ from tillstar.plans.star import RowsWritten, StarLoad, new_run_id
 from tillstar.schemas import PRODUCT, SALES, Sheet
 from tillstar.scratch import materialize
 from tillstar.session import concurrently
-from tillstar.sinks.tables import AppendTable, KeyedTable
+from tillstar.sinks.keyed import KeyedTable
+from tillstar.sinks.tables import AppendTable
 from tillstar.sinks.types import conform_types, rejected_column
 from tillstar.sources.csv_sales import parse_lines
 from tillstar.sources.workbooks import DecodedWorkbooks, Identify, by_path, intake_verdicts, read_folder

@@ -12,15 +12,15 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.files import SharedPath
-from tillstar.functions import named, quoted
-from tillstar.operators.relational import literal_table, lookup, union_all
+from tillstar.functions import quoted
 from tillstar.schemas import SchemaError
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ def load_name(name: str | None) -> str:
 
 
 class StoredTable:
-    """What the three kinds of table share: listing, reading and publishing loads."""
+    """What all kinds of table share: listing, reading and publishing loads."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -78,25 +78,31 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         audit: Audit | None = None,
     ) -> int | None:
-        name, published = load_name(name), self.loads()
-        if name in published:
+        name = load_name(name)
+        if name in self.loads():
             log.info("%s already holds load %s", self.path, name)
             return None
 
-        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
         written = Observation()
-        ordered = rows.observe(written, F.count("*").alias("rows"))
-        ordered = ordered.sortWithinPartitions(*partition_by, *map(quoted, sort_by))
-        ordered.write.partitionBy(*partition_by).parquet(staging)
-        SharedPath(self.spark, f"{staging}/{SCHEMA_FILE}").write_text(rows.schema.json())
-        if audit:
-            audit(self._read([staging]))
-        folder = f"{self.path}/load={len(published) + 1:08d}-{name}"
-        SharedPath(self.spark, staging).rename(SharedPath(self.spark, folder))
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        with self._staged(name) as staging:
+            ordered = counted.sortWithinPartitions(*partition_by, *map(quoted, sort_by))
+            ordered.write.partitionBy(*partition_by).parquet(staging)
+            SharedPath(self.spark, f"{staging}/{SCHEMA_FILE}").write_text(rows.schema.json())
+            if audit:
+                audit(self._read([staging]))
         count = written.get["rows"]
-        log.info("wrote %d rows to %s", count, folder)
+        log.info("wrote %d rows to %s as load %s", count, self.path, name)
         return count
 
+    @contextmanager
+    def _staged(self, name: str) -> Iterator[str]:
+        """A hidden folder to write to, which becomes the load of this name unless an error is raised."""
+        staging = f"{self.path}/_staging/{uuid.uuid4().hex}"
+        yield staging
+        folder = f"{self.path}/load={len(self.loads()) + 1:08d}-{name}"
+        SharedPath(self.spark, staging).rename(SharedPath(self.spark, folder))
+
 
 class AppendTable(StoredTable):
     """A table made of the rows of all its loads. A load may bring new columns."""
@@ -139,76 +145,3 @@ class SnapshotTable(StoredTable):
     def read(self) -> DataFrame:
         folders = list(self.loads().values())[-1:]
         return self._read(folders).select(*map(quoted, self._schema(folders[0]).names))
-
-
-class KeyedTable(StoredTable):
-    """A table with one row per key. A load holds only the rows that changed, and the newest row of a key counts.
-
-    An update writes as much as it changes, however large the table. After `compact_after` of them the current rows are
-    written out whole, and reads start from there. `keys` and `values` are column definitions such as "sku string".
-    """
-
-    COMPACTED = "compacted-"
-
-    def __init__(self, spark: SparkSession, path: str, keys: str, values: str, compact_after: int = 32):
-        super().__init__(spark, path)
-        self.keys = T.DataType.fromDDL(keys).names
-        self.values = T.DataType.fromDDL(values).names
-        self.definition = f"{keys}, {values}"
-        self.schema = T.DataType.fromDDL(self.definition)
-        self.compact_after = compact_after
-
-    def updates(self) -> list[str]:
-        """The names given to `upsert` so far, oldest first."""
-        return [name for name in self.loads() if not name.startswith(self.COMPACTED)]
-
-    def behind(self, source: StoredTable) -> list[str]:
-        """The loads of a table that this one is derived from, for which this one has no update of the same name yet."""
-        applied = self.loads()
-        return [name for name in source.loads() if name not in applied and not name.startswith(self.COMPACTED)]
-
-    def upsert(self, rows: DataFrame, name: str | None = None) -> int | None:
-        """Insert or replace one row per key. Returns their number, or None for a repeated name."""
-        written = self._publish(rows.select(*self.schema.names).to(self.schema), name, self.keys)
-        if len(self._live_folders()) > self.compact_after:
-            self._publish(self.read(), self.COMPACTED + uuid.uuid4().hex, self.keys)
-        return written
-
-    def read(self) -> DataFrame:
-        """The current rows; none before the first update.
-
-        The oldest load is usually most of the table. It is only filtered by the keys of the later ones, which needs
-        no shuffle of it while those are few.
-        """
-        folders = self._live_folders()
-        current = self._versions(folders[:1])
-        if later := folders[1:]:
-            changed = self._versions(later).groupBy(*self.keys).agg(F.max_by("stored", "_load").alias("stored"))
-            current = union_all([lookup(current, changed.select(*self.keys), self.keys, "left_anti"), changed])
-        return current.select(*self.keys, "stored.*")
-
-    def group_with_stored(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
-        """Aggregate incoming rows by key, and add the key's current values as `stored`, which is null for a new key.
-
-        The stored rows of those keys join the incoming ones in one aggregation, which sees them as rows of nulls.
-        """
-        wanted = rows.select(*self.keys).distinct()
-        versions = lookup(self._versions(self._live_folders()), wanted, self.keys, "left_semi")
-        newest = F.max_by("stored", "_load")
-        return union_all([rows, versions]).groupBy(*self.keys).agg(*named(**aggregates, stored=newest))
-
-    def _schema(self, folder: str) -> T.StructType:
-        return self.schema
-
-    def _versions(self, folders: Sequence[str]) -> DataFrame:
-        if folders:
-            rows = self._read(folders)
-            load = F.substring_index(F.substring_index("_metadata.file_path", "/load=", -1), "-", 1).cast("int")
-        else:
-            rows, load = literal_table(self.spark, [], self.definition), F.lit(0)
-        return rows.select(*self.keys, *named(stored=F.struct(*self.values), _load=load))
-
-    def _live_folders(self) -> list[str]:
-        loads = self.loads()
-        start = max((index for index, name in enumerate(loads) if name.startswith(self.COMPACTED)), default=0)
-        return list(loads.values())[start:]

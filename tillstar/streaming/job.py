@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillstar.sinks.tables import KeyedTable
+from tillstar.sinks.keyed import KeyedTable
 
 
 def first_arrivals(stream: DataFrame, *keys: str) -> DataFrame:

@@ -17,7 +17,8 @@ from tillstar.operators.orders import CUSTOMER_DETAILS, precedence
 from tillstar.operators.relational import fill_blanks, lookup, union_all
 from tillstar.plans.incremental import SHEET, OrderTable, OrderTotals
 from tillstar.schemas import SALES
-from tillstar.sinks.tables import AppendTable, KeyedTable
+from tillstar.sinks.keyed import KeyedTable
+from tillstar.sinks.tables import AppendTable
 from tillstar.streaming.job import AggregateJob, StreamJob, first_arrivals
 
 
