@@ -60,7 +60,7 @@ class RawCell(str):
     """A cell's attributes and content as XML, such as `t="e"><v>#REF!</v>`."""
 
 
-def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = False) -> bytes:
+def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = False, from_1904: bool = False) -> bytes:
     """An xlsx file. None leaves out a cell, and an empty sequence a row."""
     strings: dict[str, int] = {}
 
@@ -97,7 +97,8 @@ def workbook(sheets: Mapping[str, Sequence[Sequence]], shared_strings: bool = Fa
     parts["xl/_rels/workbook.xml.rels"] = relationships(
         [*(("worksheet", f"/{path}") for path in parts), ("sharedStrings", "strings.xml")]
     )
-    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}"><sheets>{listed}</sheets></workbook>'
+    settings = f'<workbookPr date1904="{int(from_1904)}"/>'
+    parts["xl/workbook.xml"] = f'<workbook {main} xmlns:r="{kinds}">{settings}<sheets>{listed}</sheets></workbook>'
     parts["xl/strings.xml"] = f"<sst {main}>{''.join(f'<si><t>{escape(text)}</t></si>' for text in strings)}</sst>"
     parts["_rels/.rels"] = relationships([("officeDocument", "xl/workbook.xml")])
 

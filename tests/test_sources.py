@@ -87,6 +87,18 @@ def test_cells_take_their_declared_type_or_become_null(spark, column, cases):
     ] == [expected for _, expected in cases]
 
 
+def test_serials_counted_from_1904_give_the_same_dates(spark):
+    content = workbook({"Sales": [SALES_HEADERS, ["O1", 43830], ["O2", "2024-01-01"], ["O3"]]}, from_1904=True)
+    found = rows_of(DecodedWorkbooks(uploads(spark, content)).rows(SALES), "sale_ts")
+    assert found == [(None,), (datetime(2024, 1, 1),), (datetime(2024, 1, 1),)]
+
+
+def test_no_damaged_byte_stops_the_job(spark):
+    # The damaged files are made up for the test.
+    damaged = [GOOD[:place] + bytes([value]) + GOOD[place + 1 :] for place in range(len(GOOD)) for value in (12, 255)]
+    assert intake_verdicts(uploads(spark, *damaged)).count() == len(damaged)
+
+
 def test_headers_match_in_any_order_and_rows_keep_their_number(spark):
     headers = ["Size", "Remark", "Color", "Category", "Size", "Design No.", "SKU Code"]
     sheet = [headers, ["S", None, "Red", "Top", "ignored", "A1", "A1-S"], [], [""], [None, "only a remark"]]

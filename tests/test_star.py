@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tests.builders import PRODUCT_HEADERS, SALES_HEADERS, products, rows_of, sales, workbook
 from tillstar.__main__ import main
 from tillstar.operators.products import AttributeConflictError
+from tillstar.plans.mart import build_sales_mart
 from tillstar.plans.star import TABLES, StarLoad
 from tillstar.queries.clusters import rfm_cluster_profiles, rfm_density_clusters
 from tillstar.queries.customers import customer_dimension
@@ -75,6 +76,13 @@ def test_a_failed_check_writes_nothing(spark, sheets, tmp_path):
     assert not any(tmp_path.iterdir())
 
 
+def test_a_rerun_replaces_the_sales_mart(spark, sheets, tmp_path):
+    sold, listed = sheets
+    assert rows_of(build_sales_mart(sold, listed, str(tmp_path)).read(), "design_no") == [("A1",), ("A1",)]
+    mart = build_sales_mart(sold, products(spark, "color", ("Red",), ("Blue",)), str(tmp_path))
+    assert rows_of(mart.read(), "order_id", "month", "design_no") == [("O1", "2023-11", None), ("O2", "2023-12", None)]
+
+
 def test_the_command_line_loads_a_folder_of_workbooks(spark, tmp_path, capsys):
     def shop(order_id, address, **sheets):
         sale = [order_id, "2023-06-01", "Pending", "A1-S", 1, "XTS", 5, 1, "Retail", address]

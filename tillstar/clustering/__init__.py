@@ -8,5 +8,5 @@
     segments      what the business asks of all this
 
 `summaries` runs the chain on a compressed grid, `lineage` on every month at once, and `kmeans` is the simpler
-alternative. `geometry` holds the array helpers that tasks use on their own cell.
+alternative. `geometry` and `borders` hold the array helpers that tasks use on their own cell.
 """

@@ -13,6 +13,8 @@ CLOSE_LEAVES = 4
 QUERY_BATCH = 2048
 # A group of points is large if it has this many times the median size.
 LARGE_GROUP = 8
+# Stands for the group of a box that holds several.
+MIXED = -1
 
 
 class Links(NamedTuple):
@@ -33,8 +35,8 @@ def squared_gap(points: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.nda
     return squared_distance(points, np.minimum(np.maximum(points, low), high))
 
 
-def batches(indexes: np.ndarray) -> Iterator[np.ndarray]:
-    return (indexes[start : start + QUERY_BATCH] for start in range(0, len(indexes), QUERY_BATCH))
+def batches(indexes: np.ndarray, size: int = QUERY_BATCH) -> Iterator[np.ndarray]:
+    return (indexes[start : start + size] for start in range(0, len(indexes), size))
 
 
 class BoxTree:
@@ -59,6 +61,10 @@ class BoxTree:
     def gap(self, points: np.ndarray, nodes: np.ndarray) -> np.ndarray:
         return squared_gap(points, self.low.take(nodes, axis=1), self.high.take(nodes, axis=1))
 
+    def gap_between(self, nodes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        facing = self.low.take(others, axis=1).clip(self.low.take(nodes, axis=1), self.high.take(nodes, axis=1))
+        return self.gap(facing, others)
+
     def home_leaves(self, points: np.ndarray) -> np.ndarray:
         """The leaf that each point reaches by always entering the nearer child."""
         nodes = np.zeros(points.shape[1], dtype=np.int64)
@@ -110,6 +116,7 @@ class PointIndex:
         self.blocks = points.take(self.members, axis=1)
         child = np.concatenate([2 * np.arange(leaves - 1) + 1, ~np.arange(leaves)])
         self.tree = BoxTree(child, self.blocks.min(axis=2), self.blocks.max(axis=2))
+        self.first_leaf = self.tree.fold(np.arange(leaves), np.minimum)
 
     def to_members(self, points: np.ndarray, leaves: np.ndarray) -> np.ndarray:
         """The squared distance from each point to every member of its given leaf."""
@@ -157,49 +164,62 @@ class PointIndex:
             _, first, place = np.unique(part, return_index=True, return_inverse=True)
             sets.parent, missing = first[place].tolist(), len(first) - 1
         while len(links) < missing:
-            links += [link for link in self._shortest_exits(sets.roots(), np.square(core)) if sets.join(*link)]
+            links += [link for link in _Exits(self, sets.roots(), core).find() if sets.join(*link)]
         a, b = np.array(links, dtype=np.int64).reshape(-1, 2).T
         apart = np.sqrt(squared_distance(self.points.take(a, axis=1), self.points.take(b, axis=1)))
         return Links(a, b, np.maximum(apart, np.maximum(core[a], core[b])))
 
-    def _shortest_exits(self, group: np.ndarray, floor: np.ndarray) -> list[list[int]]:
-        """The shortest links out of at least half the groups. `floor` holds the squared core distances."""
-        tree, points = self.tree, self.points
-        leaf_group, leaf_floor = group[self.members], floor[self.members]
-        node_floor = tree.fold(leaf_floor.min(axis=1), np.minimum)
-        node_leaf = tree.fold(np.arange(len(self.members)), np.minimum)
-        sole_group = np.where(np.ptp(leaf_group, axis=1) == 0, leaf_group[:, 0], -1)
-        node_group = tree.fold(sole_group, lambda left, right: np.where(left == right, left, -1))
+
+class _Exits:
+    """One step of Borůvka's method: the shortest links out of at least half the groups. Lengths are squared."""
+
+    def __init__(self, index: PointIndex, group: np.ndarray, core: np.ndarray):
+        self.index, self.group, self.floor = index, group, np.square(core)
+        self.leaf_group, self.leaf_floor = group[index.members], self.floor[index.members]
+        self.sole_group = np.where(np.ptp(self.leaf_group, axis=1) == 0, self.leaf_group[:, 0], MIXED)
+        self.node_group = index.tree.fold(self.sole_group, lambda left, right: np.where(left == right, left, MIXED))
+        self.node_floor = index.tree.fold(self.leaf_floor.min(axis=1), np.minimum)
         # Large groups have the dearest searches. They sit out while small ones can still find their way to them.
         sizes = np.bincount(group)
-        shortest = np.where(sizes > LARGE_GROUP * np.median(sizes[sizes > 0]), 0, np.inf)
-        shortest[sizes.argmax()] = 0
-        exits = np.full((len(group), 2), -1)
-
-        def offer(starts: np.ndarray, ends: np.ndarray) -> None:
-            length = squared_distance(points.take(starts, axis=1), points.take(ends, axis=1))
-            length = np.maximum(length, np.maximum(floor[starts], floor[ends]))
-            better = np.flatnonzero((length < shortest[group[starts]]) & (group[starts] != group[ends]))
-            np.minimum.at(shortest, group[starts[better]], length[better])
-            best = better[length[better] == shortest[group[starts[better]]]]
-            exits[group[starts[best]]] = np.column_stack([starts[best], ends[best]])
-
-        def offer_leaves(starts: np.ndarray, leaves: np.ndarray) -> None:
-            length = np.maximum(self.to_members(points.take(starts, axis=1), leaves), leaf_floor[leaves])
-            length[leaf_group[leaves] == group[starts, None]] = np.inf
-            offer(starts, self.members[leaves, length.argmin(axis=1)])
-
-        def may_improve(starts: np.ndarray, nodes: np.ndarray) -> np.ndarray:
-            gap = tree.gap(points.take(starts, axis=1), nodes)
-            at_least = np.maximum(gap, np.maximum(floor[starts], node_floor[nodes]))
-            hopeful = (at_least < shortest[group[starts]]) & (node_group[nodes] != group[starts])
-            offer(starts[hopeful], self.members[node_leaf[nodes[hopeful]], 0])
-            return hopeful
+        self.shortest = np.where(sizes > LARGE_GROUP * np.median(sizes[sizes > 0]), 0, np.inf)
+        self.shortest[sizes.argmax()] = 0
+        self.links = np.full((len(sizes), 2), -1)
 
+    def find(self) -> list[list[int]]:
         # Links inside the leaves are cheap to find, and bound the search of the whole tree.
-        width = self.members.shape[1]
-        for slots in batches(np.flatnonzero((sole_group < 0).repeat(width))):
-            offer_leaves(self.members.flat[slots], slots // width)
-        for starts in batches(self.members[~self.spare & (leaf_floor < shortest[leaf_group])]):
-            offer_leaves(*tree.search(starts, may_improve))
-        return exits[exits[:, 0] >= 0].tolist()
+        mixed = np.flatnonzero(self.sole_group == MIXED)
+        self._offer_leaves(mixed, mixed)
+        for leaves in batches(np.arange(len(self.sole_group)), QUERY_BATCH // 4):
+            self._offer_leaves(*self.index.tree.search(leaves, self._may_improve))
+        return self.links[self.links[:, 0] >= 0].tolist()
+
+    def _may_improve(self, leaves: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        """Whether a node may hold a shorter exit for a member of a leaf. Each pair also offers one link."""
+        tree, members = self.index.tree, self.index.members
+        own = leaves + len(members) - 1
+        at_least = np.maximum(tree.gap_between(own, nodes), np.maximum(self.node_floor[own], self.node_floor[nodes]))
+        is_foreign = (self.node_group[nodes] != self.node_group[own]) | (self.node_group[own] == MIXED)
+        hopeful = is_foreign & (at_least < self.shortest[self.leaf_group[leaves].T].max(axis=0))
+        self._offer(members[leaves[hopeful], 0], members[self.index.first_leaf[nodes[hopeful]], 0])
+        return hopeful & (nodes != own)
+
+    def _offer_leaves(self, own: np.ndarray, others: np.ndarray) -> None:
+        """Offer the best link from each member of the own leaves into the corresponding other leaf."""
+        index = self.index
+        for pairs in batches(np.arange(len(own))):
+            starts, leaves = index.members[own[pairs]].ravel(), others[pairs].repeat(index.members.shape[1])
+            gap = index.tree.gap(index.points.take(starts, axis=1), leaves + len(index.members) - 1)
+            hopeful = np.maximum(gap, self.floor[starts]) < self.shortest[self.group[starts]]
+            starts, leaves = starts[hopeful], leaves[hopeful]
+            length = np.maximum(index.to_members(index.points.take(starts, axis=1), leaves), self.leaf_floor[leaves])
+            length[self.leaf_group[leaves] == self.group[starts, None]] = np.inf
+            self._offer(starts, index.members[leaves, length.argmin(axis=1)])
+
+    def _offer(self, starts: np.ndarray, ends: np.ndarray) -> None:
+        points, group = self.index.points, self.group[starts]
+        length = squared_distance(points.take(starts, axis=1), points.take(ends, axis=1))
+        length = np.maximum(length, np.maximum(self.floor[starts], self.floor[ends]))
+        better = np.flatnonzero((length < self.shortest[group]) & (group != self.group[ends]))
+        np.minimum.at(self.shortest, group[better], length[better])
+        best = better[length[better] == self.shortest[group[better]]]
+        self.links[group[best]] = np.column_stack([starts[best], ends[best]])

@@ -4,6 +4,7 @@ A design is a product family and a SKU one variant of it. The single steps expec
 They tell an empty value, which is exactly '', from a blank one, which may also be white space.
 """
 
+import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
@@ -17,6 +18,8 @@ from tillstar.functions.text import is_blank, normal_code, or_empty
 from tillstar.operators.relational import fill_blanks, lookup, overall, stacked
 from tillstar.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 # The attributes that all variants of a design share.
 DESIGN_ATTRIBUTES = ("color", "category")
 
@@ -216,6 +219,16 @@ def clean_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     return normalize_products(repaired, valid_sizes=products).drop("has_conflict", "repair")
 
 
+def usable_products(products: DataFrame, sales: DataFrame) -> DataFrame:
+    """`clean_products` for reports that can do without them: an attribute conflict gives a warning and no rows."""
+    try:
+        check_attributes(products)
+    except AttributeConflictError as conflict:
+        log.warning("there are no usable products: %s", conflict)
+        return products.limit(0)
+    return clean_products(products, sales)
+
+
 def clean_products_by_design(
     products: DataFrame, sales: DataFrame, valid_sizes: Sequence[str] = STANDARD_SIZES
 ) -> DataFrame:

@@ -1,30 +1,16 @@
 """Stock: how fast and how steadily each item sells, and how long it will last."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.operators import inventory
 from tillstar.operators.demand import MonthlyDemand, yearly_pivot
 from tillstar.operators.orders import dated_orders, latest_orders
-from tillstar.operators.products import AttributeConflictError, check_attributes, clean_products
+from tillstar.operators.products import usable_products
 from tillstar.queries import sql
 from tillstar.queries.cleaning import CLEANED_PRODUCTS
 from tillstar.scratch import materialize
 from tillstar.sources.landed import Landed
 
-log = logging.getLogger(__name__)
-
-
-def usable_products(landed: Landed) -> DataFrame:
-    """The cleaned products; none, with a warning, if a design's attributes conflict."""
-    try:
-        check_attributes(landed.products)
-    except AttributeConflictError as conflict:
-        log.warning("there are no usable products: %s", conflict)
-        return landed.products.limit(0)
-    return clean_products(landed.products, landed.sales)
-
 
 def sold_orders(landed: Landed) -> DataFrame:
     """What, when and how much each order bought."""
@@ -47,7 +33,8 @@ SKU_RECENCY_SQL = f"{sql.WITH}, {_RECENCY} SELECT * FROM recency"
 def fsn_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cleaned product as fast-, slow- or non-moving."""
     landed = Landed(spark, data_dir)
-    return inventory.fsn_classes(usable_products(landed), latest_orders(landed.sales, "sku", "sale_ts"))
+    products = usable_products(landed.products, landed.sales)
+    return inventory.fsn_classes(products, latest_orders(landed.sales, "sku", "sale_ts"))
 
 
 FSN = f"""{CLEANED_PRODUCTS}, {_RECENCY},
@@ -162,7 +149,7 @@ def fsn_xyz_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Movement crossed with variability, to show where the stock sits."""
     landed = Landed(spark, data_dir)
     orders = materialize(sold_orders(landed))
-    fsn = inventory.fsn_classes(usable_products(landed), orders)
+    fsn = inventory.fsn_classes(usable_products(landed.products, landed.sales), orders)
     return inventory.fsn_xyz_matrix(fsn, MonthlyDemand.of_orders(orders).xyz_classes())
 
 

@@ -20,7 +20,7 @@ from tillstar.operators.relational import literal_table, lookup
 from tillstar.schemas import PRODUCT, SALES, Sheet
 from tillstar.scratch import materialize
 from tillstar.sources import ANY_FILE_AGE
-from tillstar.sources.xlsx import READ_ERRORS, Workbook
+from tillstar.sources.xlsx import NO_CELL, READ_ERRORS, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 DECODED = "sheet string, problem string, row_count bigint, sheet_row int, texts array<string>, numbers array<boolean>"
@@ -164,8 +164,10 @@ def _read_sheet(workbook: Workbook, sheet: Sheet) -> tuple[str | None, list[dict
     if any(column.required and column.header not in headers for column in sheet.columns):
         return MISSING_COLUMN, []
     places = [headers.get(column.header) for column in sheet.columns]
+    is_date = [isinstance(column.type, T.TimestampNTZType) for column in sheet.columns]
     records = []
     for number, cells in rows.items():
-        texts, numbers = zip(*(cells.get(place, (None, False)) for place in places), strict=True)
+        wanted = zip((cells.get(place, NO_CELL) for place in places), is_date, strict=True)
+        texts, numbers = zip(*(workbook.as_date(cell) if dated else cell for cell, dated in wanted), strict=True)
         records.append({"sheet_row": number, "texts": texts, "numbers": numbers})
     return None, records

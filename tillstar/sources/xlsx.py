@@ -10,20 +10,40 @@ from typing import NamedTuple
 from xml.etree import ElementTree
 
 # What a damaged archive, a missing part or malformed XML raises while it is being read.
-READ_ERRORS = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, EOFError, LookupError, RuntimeError, ValueError)
+READ_ERRORS = (
+    zipfile.BadZipFile,
+    zlib.error,
+    ElementTree.ParseError,
+    EOFError,
+    LookupError,
+    OverflowError,
+    RuntimeError,
+    ValueError,
+)
+COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
+
+# The 1900-system serial of the day from which some workbooks count instead.
+SERIAL_OF_1904 = 1462
 
 # How the format spells characters that XML cannot hold.
 ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
 
 
 class Cell(NamedTuple):
-    text: str
+    text: str | None
     is_number: bool
 
 
+NO_CELL = Cell(None, False)
+
+
 class Workbook:
+    """An opened file. Opening or reading a damaged one raises one of `READ_ERRORS`."""
+
     def __init__(self, content: bytes):
         self._archive = zipfile.ZipFile(io.BytesIO(content))
+        if any(part.compress_type not in COMPRESSIONS for part in self._archive.infolist()):
+            raise zipfile.BadZipFile("a part is packed in a way that the format does not allow")
         if damaged := self._archive.testzip():
             raise zipfile.BadZipFile(f"damaged part {damaged}")
         main = dict(self._related("").values())["officeDocument"]
@@ -34,10 +54,15 @@ class Workbook:
         }
         shared = dict(parts.values()).get("sharedStrings")
         self._strings = [_string(item) for item in self._elements(shared, "si")] if shared else []
+        self._counts_from_1904 = any(tag.get("date1904") in ("1", "true") for tag in self._elements(main, "workbookPr"))
 
     def has_sheet(self, title: str) -> bool:
         return title in self._sheets
 
+    def as_date(self, cell: Cell) -> Cell:
+        """A cell of a date column, with a serial moved to the 1900 system."""
+        return Cell(str(float(cell.text) + SERIAL_OF_1904), True) if cell.is_number and self._counts_from_1904 else cell
+
     def rows(self, title: str) -> Iterator[tuple[int, dict[int, Cell]]]:
         """Each row's number and its cells by column number, without the empty and error cells."""
         number = 0
