@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import brute_force
 from tests.builders import rows_of, sales
@@ -15,7 +16,7 @@ from tillstar.clustering.geometry import PointIndex
 from tillstar.clustering.kmeans import kmeans_segments
 from tillstar.clustering.summaries import summary_clusters
 from tillstar.functions.dates import month_number_of
-from tillstar.operators.relational import literal_table
+from tillstar.operators.relational import literal_table, union_all
 from tillstar.operators.rfm import Z_SCORES, Features, dated_metrics, standardize
 from tillstar.plans.cluster_model import ClusterModel
 from tillstar.queries.clusters import CUT_RADIUS
@@ -201,7 +202,7 @@ def test_months_are_clustered_independently(spark):
         for month, points in months.items()
         for number, (r, f, m) in enumerate(points)
     ]
-    found = lineage.monthly_clusters(literal_table(spark, rows, f"month int, {METRICS}"), sizing=MANY_CELLS)
+    found = lineage.monthly_clusters(literal_table(spark, rows, f"month int, {METRICS}"), step=0, sizing=MANY_CELLS)
     expected = [
         (month, number, label)
         for month, points in months.items()
@@ -211,6 +212,20 @@ def test_months_are_clustered_independently(spark):
     assert rows_of(found) == expected
 
 
+def test_a_crowd_that_drifts_apart_is_seen_to_split(spark):
+    november, far = month_number_of(date(2023, 11, 1)), (500, 500, 500)
+    months = [blobs(1, [far, (0, 0, 0), (0, 0, 0)], 80, 9), blobs(2, [far, (0, 0, 0), (0, 400, 0)], 80, 9)]
+    metrics = union_all(
+        as_metrics(spark, points).withColumn("month", F.lit(month)) for month, points in enumerate(months, november)
+    )
+    events = lineage.cluster_lineage(lineage.monthly_clusters(metrics)).where("month_end = '2023-12-31'")
+    assert rows_of(events, "event", "from_cluster", "to_cluster", "shared_customers") == [
+        ("persist", 0, 0, 80),
+        ("split", 1, 1, 80),
+        ("split", 1, 2, 80),
+    ]
+
+
 def test_lineage_names_every_kind_of_event(spark):
     november = month_number_of(date(2023, 11, 1))
     before = {0: range(10), 1: range(10, 30), 2: range(30, 40), 3: range(40, 50), 4: range(50, 60)}

@@ -2,7 +2,6 @@
 
 import math
 from collections.abc import Sequence
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,29 +23,11 @@ MIN_CLUSTER_SIZE = 10
 NOISE = -1
 
 
-@dataclass(frozen=True)
-class Density:
-    """The distinct positions of some rows, spread over cells, each with its core distance."""
-
-    cells: Cells
-    points: DataFrame
-
-    @classmethod
-    def of(
-        cls, rows: DataFrame, axes: Sequence[str], key: str, count: int, neighbours: int, sizing: Sizing
-    ) -> "Density":
-        cells = Cells.fit(rows, axes, count, sizing)
-        return cls(cells, materialize(core_distances(cells, distinct_points(rows, axes, key), neighbours)))
-
-    @classmethod
-    def of_customers(cls, features: Features, neighbours: int, sizing: Sizing) -> "Density":
-        return cls.of(features.customers, Z_SCORES, "customer_id", features.count, neighbours, sizing)
-
-    def labels(self, min_size: int, max_distance: float = math.inf) -> DataFrame:
-        """Each position with its `core` distance and `cluster`, which is an arbitrary id or null for noise."""
-        links = reachability_links(self.cells, self.points, max_distance)
-        clusters = select_clusters(self.cells, self.points, links, min_size)
-        return self.points.join(clusters, "id").select(*self.cells.axes, "core", "cluster")
+def _cells_and_points(features: Features, neighbours: int, sizing: Sizing) -> tuple[Cells, DataFrame]:
+    """The customers' distinct positions, spread over cells, each with its core distance."""
+    cells = Cells.fit(features.customers, Z_SCORES, features.count, sizing)
+    points = distinct_points(features.customers, Z_SCORES, "customer_id")
+    return cells, materialize(core_distances(cells, points, neighbours))
 
 
 def number_clusters(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -58,7 +39,10 @@ def number_clusters(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame
 
 
 def _clustered(features: Features, min_size: int, sizing: Sizing) -> DataFrame:
-    labels = Density.of_customers(features, min_size, sizing).labels(min_size)
+    """The customers with their `core` distance and `cluster`, which is an arbitrary id or null for noise."""
+    cells, points = _cells_and_points(features, min_size, sizing)
+    clusters = select_clusters(cells, points, reachability_links(cells, points), min_size)
+    labels = points.join(clusters, "id").select(*Z_SCORES, "core", "cluster")
     return materialize(lookup(features.customers, labels, Z_SCORES))
 
 
@@ -83,8 +67,7 @@ def _finite(distance: str) -> Column:
 
 def isolation(features: Features, neighbours: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING) -> DataFrame:
     """Each customer's exact distance to the nearest and to the `neighbours`-th nearest other; null if there is none."""
-    cells = Cells.fit(features.customers, Z_SCORES, features.count, sizing)
-    points = core_distances(cells, distinct_points(features.customers, Z_SCORES, "customer_id"), neighbours)
+    _, points = _cells_and_points(features, neighbours, sizing)
     return lookup(features.customers, points, Z_SCORES).select(
         "customer_id", *named(nearest_distance=_finite("nearest_distance"), core_distance=_finite("core"))
     )
@@ -94,10 +77,10 @@ def cluster_hierarchy(
     features: Features, neighbours: int = MIN_CLUSTER_SIZE, sizing: Sizing = DEFAULT_SIZING
 ) -> DataFrame:
     """The merges that join all customers, shortest first: a minimum spanning tree under mutual reachability."""
-    density = Density.of_customers(features, neighbours, sizing)
-    between_points = spanning_tree(density.cells, reachability_links(density.cells, density.points))
+    cells, points = _cells_and_points(features, neighbours, sizing)
+    between_points = spanning_tree(cells, reachability_links(cells, points))
     between_copies = (
-        lookup(features.customers, density.points.where("weight > 1"), Z_SCORES, "inner")
+        lookup(features.customers, points.where("weight > 1"), Z_SCORES, "inner")
         .where((F.col("customer_id") != F.col("id")) & (F.col("core") < math.inf))
         .select("core", "id", "customer_id")
     )
@@ -113,9 +96,9 @@ def density_cut(
     `cluster_id` is a cluster's lowest customer; it and `cluster_size` are null for everyone else.
     """
     radius += 1 / LEVEL_RESOLUTION
-    density = Density.of_customers(features, neighbours, sizing)
-    chains = connected_components(reachability_links(density.cells, density.points, radius), sizing.task_links)
-    dense = density.points.where(F.col("core") <= radius).join(chains, "id", "left")
+    cells, points = _cells_and_points(features, neighbours, sizing)
+    chains = connected_components(reachability_links(cells, points, radius), sizing.task_links)
+    dense = points.where(F.col("core") <= radius).join(chains, "id", "left")
     dense = dense.select(*Z_SCORES, "weight", F.coalesce("component", "id").alias("cluster_id"))
     dense = lookup(dense, dense.groupBy("cluster_id").agg(F.sum("weight").alias("cluster_size")), "cluster_id")
     return lookup(features.customers, dense, Z_SCORES).select("customer_id", "cluster_id", "cluster_size")

@@ -1,5 +1,8 @@
 """Quick density clustering through grid summaries (after Breunig et al., "Data Bubbles", 2001)."""
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,29 +34,40 @@ def summary_clusters(
     `summary_size` is the number of customers that shared the square.
     """
     step = _grid_step(features.customers, min(max_summaries, features.count / compression))
-    axes = [f"grid_{name}" for name in MEASURES]
-    customers = features.customers.withColumns(dict(zip(axes, _snapped(F.lit(step)), strict=True)))
-    squares, measured = materialize_and_measure(
-        customers.groupBy(*axes).agg(*named(id=F.min("customer_id"), weight=F.count("*"))), count=F.count("*")
-    )
+    customers = features.customers.withColumns(snapped(F.lit(step)))
+    squares = number_clusters(cluster_squares(customers, Z_SCORES, step, min_size, sizing)).drop("customer_id")
+    return lookup(customers, squares, Z_SCORES).select("customer_id", *MEASURES, "cluster", "summary_size")
+
+
+def snapped(step: Column) -> dict[str, Column]:
+    """The z-scores moved to the corner of their grid square."""
+    return {name: F.floor(F.col(name) / step) * step for name in Z_SCORES}
+
+
+def cluster_squares(
+    customers: DataFrame,
+    axes: Sequence[str],
+    step: float,
+    min_size: int,
+    sizing: Sizing,
+    max_distance: float = math.inf,
+) -> DataFrame:
+    """The squares of `snapped` customers, each with its lowest `customer_id`, `summary_size` and `cluster`."""
+    squares = customers.groupBy(*axes).agg(*named(customer_id=F.min("customer_id"), weight=F.count("*")))
+    squares = squares.withColumn("id", F.monotonically_increasing_id())
+    squares, measured = materialize_and_measure(squares, count=F.count("*"))
 
     cells = Cells.fit(squares, axes, measured["count"], sizing)
     # Customers in one square are not really copies, so no square may look denser than its link to the next one.
     points = materialize(core_distances(cells, squares, min_size).withColumn("core", F.greatest("core", F.lit(step))))
-    labels = select_clusters(cells, points, reachability_links(cells, points), min_size)
-    labels = materialize(squares.join(labels, "id").withColumnsRenamed({"id": "customer_id", "weight": "summary_size"}))
-    labels = number_clusters(labels).drop("customer_id")
-    return lookup(customers, labels, axes).select("customer_id", *MEASURES, "cluster", "summary_size")
-
-
-def _snapped(step: Column) -> list[Column]:
-    return [F.floor(F.col(name) / step) * step for name in Z_SCORES]
+    labels = select_clusters(cells, points, reachability_links(cells, points, max_distance), min_size)
+    return materialize(squares.join(labels, "id").drop("id").withColumnRenamed("weight", "summary_size"))
 
 
 def _grid_step(customers: DataFrame, budget: float) -> float:
     occupied = (
         customers.withColumn("step", F.explode(F.lit(list(GRID_STEPS))))
         .groupBy("step")
-        .agg(F.approx_count_distinct(F.xxhash64(*_snapped(F.col("step")))))
+        .agg(F.approx_count_distinct(F.xxhash64(*snapped(F.col("step")).values())))
     )
     return min((step for step, squares in occupied.collect() if squares <= budget), default=GRID_STEPS[-1])
