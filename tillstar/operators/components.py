@@ -65,10 +65,11 @@ def connected_components(links: DataFrame, task_links: int = TASK_LINKS) -> Data
     for earlier in reversed(passes):
         joined = lookup(earlier, labels.toDF("label", "later"), "label")
         labels = joined.select("id", F.coalesce("later", "label").alias("label"))
+    if passes:
+        labels = materialize(labels)
     if not needs_passes:
         return labels.withColumnRenamed("label", "component")
     # Unlike the other steps, the random passes do not name a group by its lowest id.
-    labels = materialize(labels)
     return lookup(labels, labels.groupBy("label").agg(F.min("id").alias("component")), "label").drop("label")
 
 

@@ -13,6 +13,7 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.ordering import Ordered
 from tillstar.operators.orders import CUSTOMER_DETAILS, precedence
 from tillstar.operators.relational import fill_blanks, first_rows, lookup
+from tillstar.scratch import materialize
 
 
 def with_customer(sales: DataFrame) -> DataFrame:
@@ -72,23 +73,20 @@ def linked_accounts(sales: DataFrame, min_commas: int = 3) -> DataFrame:
     An address with fewer than `min_commas` commas names no street, so it links nobody. Each user of an address is
     linked to its lowest user only, which connects the same accounts as linking all pairs.
     """
+    names_street = F.substring_index("address", ",", min_commas) != F.col("address")
     used = with_customer(sales).select("customer_id", "address").distinct()
-    street_level = used.where(F.substring_index("address", ",", min_commas) != F.col("address"))
-    street_level = street_level.withColumn("address", F.lower(without_white_space("address")))
-    lowest_users = street_level.groupBy("address").agg(F.min("customer_id").alias("b"))
-    links = lookup(street_level, lowest_users, "address").select(F.col("customer_id").alias("a"), "b")
+    used = materialize(used.withColumn("address", F.when(names_street, F.lower(without_white_space("address")))))
+    lowest_users = used.dropna().groupBy("address").agg(F.min("customer_id").alias("b"))
+    links = lookup(used.dropna(), lowest_users, "address").withColumnRenamed("customer_id", "a")
 
     members = connected_components(links).toDF("customer_id", "group_id")
     members = lookup(members, members.groupBy("group_id").agg(F.count("*").alias("group_size")), "group_id")
     return (
-        with_customer(sales)
-        .select("customer_id")
+        used.select("customer_id")
         .distinct()
         .join(members, "customer_id", "left")
-        .select(
-            "customer_id",
-            *named(group_id=F.coalesce("group_id", "customer_id"), group_size=F.coalesce("group_size", F.lit(1))),
-        )
+        .withColumn("group_id", F.coalesce("group_id", "customer_id"))
+        .fillna({"group_size": 1})
     )
 
 

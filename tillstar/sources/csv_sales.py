@@ -39,11 +39,12 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     line, problem = F.col("line"), F.col("problem")
     record = if_matches(line, f"(?:{FIELD},){{{len(SALES.columns) - 1}}}{FIELD}")
     fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    text = {name: F.col("fields")[place] for place, name in enumerate(SALES.names)}
+    text = {name: F.col(f"{name}_text") for name in SALES.names}
     problems = [(text[name].isNotNull() & F.col(name).isNull(), reason) for name, reason in FIELD_PROBLEMS.items()]
     return (
         lines.where((line != "") & (line != HEADER))
-        .withColumn("fields", F.transform(fields, _unquoted))
+        .withColumn("fields", fields)
+        .withColumns({f"{name}_text": _unquoted(F.col("fields")[place]) for place, name in enumerate(SALES.names)})
         .withColumns({column.name: _typed(text[column.name], column.type) for column in SALES.columns})
         .withColumn("problem", first_match([(F.col("fields").isNull(), "malformed"), *problems]))
         .select(*lines.columns, problem, *(F.when(problem.isNull(), F.col(name)).alias(name) for name in SALES.names))
