@@ -47,6 +47,14 @@ def test_matching_and_filling_need_no_nested_loop_and_no_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas", plan_of(query))
 
 
+def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
+    # A stand-in for a local session.
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    session = SimpleNamespace(conf={}, sparkContext=context)
+    assert shared_folder(session) == shared_folder(session) == chosen[1]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     # A stand-in for a session on a cluster.
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
