@@ -36,6 +36,9 @@ class SharedPath:
         with closing(self._system.create(self._path, False)) as stream:
             stream.write(text.encode())
 
+    def make_folder(self) -> None:
+        self._system.mkdirs(self._path)
+
     def rename(self, target: "SharedPath") -> None:
         """Give this file or folder a name that is not in use."""
         if self._system.exists(target._path) or not self._system.rename(self._path, target._path):

@@ -48,12 +48,12 @@ class Ordered:
 
         fraction = min(1.0, SAMPLE_PER_SLICE / slice_rows)
         sizes = rows.sample(fraction, seed=0).groupBy(*keys).agg((F.count("*") / fraction).alias("_rows"))
-        large = sizes.where(F.col("_rows") > slice_rows).toArrow()
-        if not len(large):
+        large, measured = materialize_and_measure(sizes.where(F.col("_rows") > slice_rows), rows=F.sum("_rows"))
+        if not measured["rows"]:
             return cls(rows, keys, order)
 
-        large_keys = F.broadcast(rows.sparkSession.createDataFrame(large, sizes.schema))
-        slices = math.ceil(sum(large["_rows"].to_pylist()) / slice_rows)
+        # Every large group fills a slice, so there are no more of them than slices.
+        large_keys, slices = F.broadcast(large), math.ceil(measured["rows"] / slice_rows)
         sliced = lookup(rows, large_keys, keys, "left_semi").repartitionByRange(slices, *keys, *order)
         sliced = materialize(sliced.withColumn(SLICE, F.spark_partition_id()))
         return cls(union_all([sliced, lookup(rows, large_keys, keys, "left_anti")]), keys, order)

@@ -32,6 +32,14 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """The full address of a new, empty folder in the shared folder, which is removed when the application ends."""
+    folder = SharedPath(spark, new_folder(spark, purpose))
+    folder.make_folder()
+    folder.remove_at_exit()
+    return folder.uri()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once into a Parquet table that lasts until the application ends, and read that instead.
 
