@@ -20,6 +20,14 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values
 
 
+def row_hashes(columns: np.ndarray) -> np.ndarray:
+    """A hash of each row of a table of whole numbers that is given column by column."""
+    hashes = np.zeros(columns.shape[1], np.uint64)
+    for column in columns:
+        hashes = mix(hashes + GOLDEN + column.astype(np.uint64))
+    return hashes
+
+
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each list starts, followed by where the last one ends."""
     offsets = np.zeros(len(lengths) + 1, np.int64)
@@ -59,6 +67,15 @@ def balanced_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
         start = stop
 
 
+def unite(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Merge the group of each `a` with that of its `b`. `roots` names every item's group by its lowest item."""
+    while (is_apart := roots[a] != roots[b]).any():
+        a, b = roots[a[is_apart]], roots[b[is_apart]]
+        np.minimum.at(roots, np.maximum(a, b), np.minimum(a, b))
+        while not np.array_equal(roots, higher := roots[roots]):
+            roots[:] = higher
+
+
 def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
 

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import ColumnLike
+from tillstar.functions import ColumnLike, as_column
 from tillstar.llm.texts import WORD_PATTERN
 from tillstar.operators.relational import lookup
 
@@ -26,6 +26,14 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str, also_on: Sequence[st
     return lookup(keyed(docs, *also_on, F.struct("*").alias("row")), facts, [*KEY, *also_on], how)
 
 
+def restored(rows: DataFrame, /, **changed: ColumnLike) -> DataFrame:
+    """The columns that travelled in `row`, with the `changed` ones replaced or added."""
+    row = F.col("row")
+    for name, value in changed.items():
+        row = row.withField(name, as_column(value))
+    return rows.select(row.alias("row")).select("row.*")
+
+
 def key_order() -> list[Column]:
     """Fields that order documents by id, with null last."""
     return [F.isnull("doc_id").alias("unnamed"), *map(F.col, KEY)]

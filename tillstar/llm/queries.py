@@ -9,8 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.contamination import Decontaminator
+from tillstar.llm.kneser_ney import KneserNey
 from tillstar.llm.language import LanguageIdentifier
+from tillstar.llm.mixing import Mix, cycling_weights
+from tillstar.llm.near_duplicates import NearDuplicates
 from tillstar.llm.quality import COUNTS, QualityRules
+from tillstar.llm.repeats import RepeatedText
 from tillstar.llm.token_counts import count_tokens
 from tillstar.sources.landed import Landed
 
@@ -31,6 +35,11 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
 
 
+def training_mix(docs: DataFrame) -> Mix:
+    """Sources weigh 3, 1, 2 in turn and share one and a half times the corpus, none being read more than twice."""
+    return Mix.of(docs, cycling_weights(docs, (3, 1, 2)), budget=1.5, max_epochs=2)
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted language of every document. A third of them is held out of training."""
     docs = documents(spark, data_dir).select("doc_id", "text", "lang", in_fold(1, 3).alias("held_out"))
@@ -48,6 +57,37 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return Decontaminator(benchmark(spark, data_dir)).verdicts(documents(spark, data_dir))
 
 
+def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the lines and passages that occurred earlier, and what was cut from it."""
+    cutter, words = RepeatedText(), F.col("removed.words")
+    return cutter.report(documents(spark, data_dir)).withColumns(
+        {
+            "removed_words": F.aggregate(words, F.lit(0).cast("long"), lambda total, span: total + span),
+            "repeats_passage": F.exists(words, lambda span: span >= cutter.run_words),
+        }
+    )
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words the training mix takes of every document, beside its source's target."""
+    return training_mix(documents(spark, data_dir)).usage()
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of copies that are at least 75% alike in five-word shingles, and whether it is kept."""
+    return NearDuplicates().groups(documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability under a trigram model of the corpus. A seventh is held out of training."""
+    docs = documents(spark, data_dir).select("doc_id", "text", in_fold(2, 7).alias("held_out"))
+    model = KneserNey.fit(docs.where("not held_out"))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    return model.score(docs).select(
+        "doc_id", "held_out", "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's length under the byte-level tokenizer in $TOKENIZER_DIR, and whether it exceeds the context."""
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)

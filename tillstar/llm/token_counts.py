@@ -20,8 +20,8 @@ from tillstar.llm.arrays import list_sums
 from tillstar.llm.texts import byte_batches, utf8
 
 MAX_TOKENIZER_BYTES = 1 << 27
-# The white space of Unicode beyond ASCII, and the last two UTF-8 bytes of each.
-WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)
+# The white space of Unicode beyond ASCII and SentencePiece's sign for a space, and the last two UTF-8 bytes of each.
+WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x2581, 0x3000)
 WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in WIDE_SPACES]
 
 # A tokenizer whose tokens span words counts this differently in pieces, and is then given whole texts.
