@@ -14,11 +14,13 @@ from tillstar.clustering import lineage, segments
 from tillstar.clustering.cells import Sizing
 from tillstar.clustering.geometry import PointIndex
 from tillstar.clustering.kmeans import kmeans_segments
+from tillstar.clustering.outliers import outlier_scores
 from tillstar.clustering.summaries import summary_clusters
 from tillstar.functions.dates import month_number_of
 from tillstar.operators.relational import literal_table, union_all
 from tillstar.operators.rfm import Z_SCORES, Features, dated_metrics, standardize
 from tillstar.plans.cluster_model import ClusterModel
+from tillstar.queries import clusters
 from tillstar.queries.clusters import CUT_RADIUS
 from tillstar.sources.landed import Landed
 
@@ -125,9 +127,32 @@ def test_a_single_heap_of_customers_is_never_a_cluster(spark):
     assert [merge[3] for merge in rows_of(segments.cluster_hierarchy(features))] == [0.0] * 29
 
 
+def scores_of(spark, measures):
+    return outlier_scores(standardize(as_metrics(spark, measures)), literal_table(spark, [], "customer_id bigint"))
+
+
+def test_a_dormant_customer_is_mere_noise_and_a_clique_of_resellers_is_flagged(spark):
+    crowd, clique = blobs(1, [(20, 10, 500), (100, 10, 500)], 100, 2), blobs(2, [(5, 400, 20_000)], 15, 2)
+    verdicts = by_customer(scores_of(spark, [*crowd, *clique, (700, 10, 500)]), "verdict")
+    assert verdicts == ["member"] * 200 + ["reseller"] * 15 + ["noise"]
+    assert scores_of(spark, []).isEmpty()
+
+
+def test_amounts_a_hundred_times_too_large_are_found_in_the_sample(spark, sample_dir, tmp_path):
+    # The errors are planted by the test.
+    rows, is_planted = Landed(spark, sample_dir("sf0.01")).sales, F.expr("row_id % 400 = 0 AND amount > 0 AND qty > 0")
+    amount = F.when(is_planted, F.col("amount") * 100).otherwise(F.col("amount")).cast("decimal(18,2)")
+    rows.withColumn("amount", amount).write.parquet(f"{tmp_path}/sales_raw.parquet")
+    verdicts = dict(rows_of(clusters.rfm_outlier_scores(spark, str(tmp_path)), "customer_id", "verdict"))
+    planted = {customer for (customer,) in rows_of(rows.where(is_planted), "customer_id")} & verdicts.keys()
+    suspects = {customer for customer, verdict in verdicts.items() if verdict == "suspect_amount"}
+    assert len(planted & suspects) >= 0.9 * len(planted) > 25
+    assert len(suspects - planted) < 0.01 * len(verdicts)
+
+
 def test_outliers_are_told_from_members(spark):
     crowd = blobs(1, [(20, 10, 500), (300, 10, 500)], 60, 3)
-    scored = segments.outlier_scores(standardize(as_metrics(spark, [*crowd, (20, 900, 9000), (300, 10, 50000)])))
+    scored = scores_of(spark, [*crowd, (20, 900, 9000), (300, 10, 50000)])
     rows = rows_of(scored, "customer_id", "verdict", "nearest_cluster", "outlier_score")
     assert [row[1:3] for row in rows] == [("member", 0)] * 60 + [("member", 1)] * 60 + [
         ("reseller", 0), ("suspect_amount", 1)
@@ -140,7 +165,7 @@ def test_outliers_are_told_from_members(spark):
 def test_summaries_recover_planted_clusters(spark):
     measures = blobs(2, [(100, 100, 100), (400, 100, 300), (250, 400, 500)], 600, 15)
     clustered = rows_of(
-        summary_clusters(standardize(as_metrics(spark, measures))), "customer_id", "cluster", "summary_size"
+        summary_clusters(standardize(as_metrics(spark, measures)), 1 / 8), "customer_id", "cluster", "summary_size"
     )
     assert brute_force.adjusted_rand_index(
         [row[1] for row in clustered], [number // 600 for number in range(1800)]
@@ -148,6 +173,23 @@ def test_summaries_recover_planted_clusters(spark):
     assert sum(1 / row[2] for row in clustered) < 1800 / 3
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_summaries_give_nearly_the_exact_clusters_at_any_size(spark, sample_dir, scale):
+    quick, exact = (
+        by_customer(query(spark, sample_dir(scale)), "cluster")
+        for query in (clusters.approx_density_clusters, clusters.rfm_density_clusters)
+    )
+    assert brute_force.adjusted_rand_index(quick, exact) >= 0.9
+
+
+def test_the_last_month_of_the_lineage_has_the_exact_clusters(spark, sample_dir):
+    rows = Landed(spark, sample_dir("sf0.01")).sales.where("sale_ts < '2024-01-01'")
+    monthly = lineage.monthly_clusters(lineage.monthly_metrics(rows))
+    december = monthly.where(F.col("month") == month_number_of(date(2023, 12, 1)))
+    exact = segments.density_clusters(standardize(dated_metrics(rows))).where("cluster >= 0")
+    assert rows_of(december, "customer_id", "cluster") == rows_of(exact, "customer_id", "cluster")
+
+
 def test_kmeans_beats_the_octants_and_assigns_the_nearest_centre(features):
     rows = rows_of(kmeans_segments(features))
     points, labels, distances = np.array(
@@ -157,6 +199,8 @@ def test_kmeans_beats_the_octants_and_assigns_the_nearest_centre(features):
     assert (distances**2).sum() <= sum(
         points[octant == group].var(axis=0).sum() * size for group, size in Counter(octant).items()
     )
+    centres = np.array([points[np.equal(labels, label)].mean(axis=0) for label in range(max(labels) + 1)])
+    assert distances == pytest.approx(np.linalg.norm(points[:, None] - centres, axis=2).min(axis=1), abs=1e-8)
     assert list(dict.fromkeys(labels)) == list(range(max(labels) + 1)) and max(labels) < 8
     assert len(
         {(tuple(point), label) for point, label in zip(points, labels, strict=True)}
@@ -202,7 +246,7 @@ def test_months_are_clustered_independently(spark):
         for month, points in months.items()
         for number, (r, f, m) in enumerate(points)
     ]
-    found = lineage.monthly_clusters(literal_table(spark, rows, f"month int, {METRICS}"), step=0, sizing=MANY_CELLS)
+    found = lineage.monthly_clusters(literal_table(spark, rows, f"month int, {METRICS}"), sizing=MANY_CELLS)
     expected = [
         (month, number, label)
         for month, points in months.items()

@@ -6,6 +6,7 @@
     spanning      its minimum spanning tree
     selection     its condensed tree and the most stable clusters
     segments      what the business asks of all this
+    outliers      who stands apart from the clusters, and why
 
 `summaries` runs the chain on a compressed grid, `lineage` on every month at once, and `kmeans` is the simpler
 alternative. `geometry` and `borders` hold the array helpers that tasks use on their own cell.

@@ -11,36 +11,30 @@ from tillstar.operators.rfm import Z_SCORES, Features
 Centre = Sequence[float]
 
 
-def kmeans_segments(features: Features, max_passes: int = 30, tolerance: float = 5e-3) -> DataFrame:
+def kmeans_segments(features: Features) -> DataFrame:
     """Each customer's nearest of up to eight centres, numbered by lowest member, and the `distance` to it.
 
     Lloyd's method starts from the eight groups above and below average on each measure, instead of from random
-    centres. So the result does not depend on partitioning, and is at least as compact as those groups. It stops when
-    a pass gains less than `tolerance` of the squared distances.
+    centres. So the result does not depend on partitioning, and is at least as compact as those groups. It runs until
+    the centres no longer move.
     """
     customers = features.customers.select("customer_id", *Z_SCORES)
     groups = _groups(customers, F.array(*(F.col(name) > 0 for name in Z_SCORES)))
-    centres = []
-    for _ in range(max_passes):
-        centres, spread = [group["centre"] for group in groups], sum(group["spread"] for group in groups)
+    # Looking at all earlier centres also ends the loop if rounding should make two assignments alternate.
+    tried = []
+    while (centres := [group["centre"] for group in groups]) not in tried:
+        tried.append(centres)
         groups = _groups(customers, _nearest(centres)["centre"])
-        if spread - sum(group["spread"] for group in groups) <= tolerance * spread:
-            break
 
-    nearest = _nearest(centres)
+    nearest = _nearest(tried[-1])
     cluster = F.array_position(F.lit([group["group"] for group in groups]).cast("array<int>"), nearest["centre"]) - 1
     return customers.select("*", *named(cluster=cluster.cast("int"), distance=F.sqrt(nearest["squared_distance"])))
 
 
 def _groups(customers: DataFrame, group: Column) -> list[dict]:
-    """The centre of each of the eight groups at most and the squared distances from it, in order of lowest member."""
-    summaries = customers.groupBy(group.alias("group")).agg(
-        *named(
-            first_member=F.min("customer_id"),
-            centre=F.array(*(F.round(F.avg(name), 10) for name in Z_SCORES)),
-            spread=sum(map(F.var_pop, Z_SCORES)) * F.count("*"),
-        )
-    )
+    """The centre of each of the eight groups at most, in order of lowest member."""
+    centre = F.array(*(F.round(F.avg(name), 10) for name in Z_SCORES))
+    summaries = customers.groupBy(group.alias("group")).agg(*named(first_member=F.min("customer_id"), centre=centre))
     return sorted((row.asDict() for row in summaries.collect()), key=lambda row: row["first_member"])
 
 

@@ -12,12 +12,11 @@ from tillstar.clustering.reachability import reachability_links
 from tillstar.clustering.selection import LEVEL_RESOLUTION, select_clusters
 from tillstar.clustering.spanning import spanning_tree
 from tillstar.functions import named
-from tillstar.functions.rules import first_match
 from tillstar.operators.components import connected_components
 from tillstar.operators.ordering import numbered
-from tillstar.operators.relational import lookup, union_all
-from tillstar.operators.rfm import MEASURES, Z_SCORES, Features, group_profiles
-from tillstar.scratch import materialize, materialize_and_measure
+from tillstar.operators.relational import lookup
+from tillstar.operators.rfm import Z_SCORES, Features, group_profiles
+from tillstar.scratch import materialize
 
 MIN_CLUSTER_SIZE = 10
 NOISE = -1
@@ -114,36 +113,3 @@ def nearest_customers(known: DataFrame, count: int, others: DataFrame, sizing: S
     nearest = nearest_points(cells, points, queries).select(*Z_SCORES, "distance", "nearest_id")
     nearest = lookup(nearest, known.select(F.col("customer_id").alias("nearest_id"), "cluster"), "nearest_id")
     return lookup(others, nearest, Z_SCORES).withColumnRenamed("nearest_id", "nearest_customer_id")
-
-
-def outlier_scores(
-    features: Features, min_size: int = MIN_CLUSTER_SIZE, far: float = 1.0, sizing: Sizing = DEFAULT_SIZING
-) -> DataFrame:
-    """How unusual each customer is beside their own cluster or, for noise, that of the nearest clustered customer.
-
-    `outlier_score` is 1 - (the cluster's mean core distance) / (the customer's reach), and at least 0. The reach is
-    the larger of their core distance and their distance to the cluster. Noise more than `far` standard deviations from
-    every cluster is a 'reseller' if its number of orders is that far above average, and otherwise a 'suspect_amount'.
-    """
-    customers = density_clusters(features, min_size, sizing).withColumn("is_noise", F.col("cluster") == NOISE)
-    customers, measured = materialize_and_measure(customers, members=F.count_if(~F.col("is_noise")))
-    members, noise = customers.where("not is_noise"), customers.where("is_noise").drop("cluster")
-    noise = nearest_customers(members, measured["members"], noise, sizing)
-    placed = union_all([members.withColumn("distance", F.lit(0.0)), noise])
-
-    usual = members.groupBy("cluster").agg(F.avg("core").alias("usual_core"))
-    reach, usual_core, remote = F.greatest("core", "distance"), F.col("usual_core"), F.col("distance") > far
-    score = first_match([(reach > usual_core, 1 - usual_core / reach), (reach <= usual_core, 0.0)])
-    verdict = first_match(
-        [
-            (~F.col("is_noise"), "member"),
-            (remote & (F.col("z_frequency") > far), "reseller"),
-            (remote, "suspect_amount"),
-        ],
-        "noise",
-    )
-    return lookup(placed, usual, "cluster").select(
-        "customer_id",
-        *MEASURES,
-        *named(nearest_cluster="cluster", cluster_distance="distance", outlier_score=score, verdict=verdict),
-    )

@@ -1,9 +1,6 @@
 """Quick density clustering through grid summaries (after Breunig et al., "Data Bubbles", 2001)."""
 
-import math
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.clustering.cells import DEFAULT_SIZING, Cells, Sizing
@@ -16,58 +13,34 @@ from tillstar.operators.relational import lookup
 from tillstar.operators.rfm import MEASURES, Z_SCORES, Features
 from tillstar.scratch import materialize, materialize_and_measure
 
-# The grid widths to choose from, in standard deviations.
-GRID_STEPS = tuple(2.0**power for power in range(-10, 1))
+# The width of a grid square, in standard deviations.
+RESOLUTION = 1 / 64
 
 
 def summary_clusters(
     features: Features,
-    max_summaries: int = 200_000,
-    compression: int = 4,
+    resolution: float = RESOLUTION,
     min_size: int = MIN_CLUSTER_SIZE,
     sizing: Sizing = DEFAULT_SIZING,
 ) -> DataFrame:
-    """Cluster the occupied squares of a grid, weighted by their customers, who all get their square's label.
+    """Cluster one summary per occupied grid square; its customers, `summary_size` of them, all get its label.
 
-    The grid is the finest that has about `max_summaries` squares at most and `compression` customers to a square at
-    least. Structure finer than that is lost; in return only three scans grow with the number of customers.
-    `summary_size` is the number of customers that shared the square.
+    A summary is its customers' number, centroid and extent. Structure finer than `resolution` is lost; in return the
+    summaries stop multiplying once the occupied space is covered, however many customers there are.
     """
-    step = _grid_step(features.customers, min(max_summaries, features.count / compression))
-    customers = features.customers.withColumns(snapped(F.lit(step)))
-    squares = number_clusters(cluster_squares(customers, Z_SCORES, step, min_size, sizing)).drop("customer_id")
-    return lookup(customers, squares, Z_SCORES).select("customer_id", *MEASURES, "cluster", "summary_size")
-
-
-def snapped(step: Column) -> dict[str, Column]:
-    """The z-scores moved to the corner of their grid square."""
-    return {name: F.floor(F.col(name) / step) * step for name in Z_SCORES}
-
-
-def cluster_squares(
-    customers: DataFrame,
-    axes: Sequence[str],
-    step: float,
-    min_size: int,
-    sizing: Sizing,
-    max_distance: float = math.inf,
-) -> DataFrame:
-    """The squares of `snapped` customers, each with its lowest `customer_id`, `summary_size` and `cluster`."""
-    squares = customers.groupBy(*axes).agg(*named(customer_id=F.min("customer_id"), weight=F.count("*")))
-    squares = squares.withColumn("id", F.monotonically_increasing_id())
-    squares, measured = materialize_and_measure(squares, count=F.count("*"))
-
-    cells = Cells.fit(squares, axes, measured["count"], sizing)
-    # Customers in one square are not really copies, so no square may look denser than its link to the next one.
-    points = materialize(core_distances(cells, squares, min_size).withColumn("core", F.greatest("core", F.lit(step))))
-    labels = select_clusters(cells, points, reachability_links(cells, points, max_distance), min_size)
-    return materialize(squares.join(labels, "id").drop("id").withColumnRenamed("weight", "summary_size"))
-
-
-def _grid_step(customers: DataFrame, budget: float) -> float:
-    occupied = (
-        customers.withColumn("step", F.explode(F.lit(list(GRID_STEPS))))
-        .groupBy("step")
-        .agg(F.approx_count_distinct(F.xxhash64(*snapped(F.col("step")).values())))
-    )
-    return min((step for step, squares in occupied.collect() if squares <= budget), default=GRID_STEPS[-1])
+    square = F.struct(*(F.floor(F.col(name) / resolution).alias(name) for name in Z_SCORES))
+    customers = features.customers.withColumn("square", square)
+    # Rounding drops the last bits, which depend on the order of the terms.
+    centroid = {name: F.round(F.avg(name), 10) for name in Z_SCORES}
+    extent = F.round(F.sqrt(2 * sum(map(F.var_pop, Z_SCORES))), 8)
+    summary = named(id=F.min("customer_id"), weight=F.count("*"), extent=extent, **centroid)
+    summaries, measured = materialize_and_measure(customers.groupBy("square").agg(*summary), count=F.count("*"))
+
+    cells = Cells.fit(summaries, Z_SCORES, measured["count"], sizing)
+    points = core_distances(cells, summaries.drop("square"), min_size)
+    # A summary's customers are not copies. It must not look denser than its links, or a full grid would fall apart.
+    points = materialize(points.withColumn("core", F.greatest("core", resolution + F.col("extent") / 2)))
+    labels = select_clusters(cells, points, reachability_links(cells, points), min_size)
+    labelled = summaries.join(labels, "id").select("square", "cluster", *named(customer_id="id", summary_size="weight"))
+    labelled = number_clusters(materialize(labelled)).drop("customer_id")
+    return lookup(customers, labelled, "square").select("customer_id", *MEASURES, "cluster", "summary_size")
