@@ -49,6 +49,22 @@ def test_lapse_model_beats_recency_and_the_base_rate(spark, data_dir):
     assert np.mean((rows.lapse_probability - rows.lapsed) ** 2) < np.var(rows.lapsed)
 
 
+@pytest.mark.parametrize("start", ["2023-07-06", "2023-08-15"])
+def test_lapse_model_learns_from_a_history_shorter_than_its_horizon(spark, sample_dir, start):
+    recent = Landed(spark, sample_dir("sf0.1")).sales.where(F.col("sale_ts") >= start)
+    rows = lapse_backtest(recent, CUTOFF).toArrow().to_pandas()
+    assert np.mean((rows.lapse_probability - rows.lapsed) ** 2) <= 1.01 * np.var(rows.lapsed)
+
+
+def test_the_demand_model_learns_from_old_months_of_a_single_sku(spark):
+    def forecast(old_quantities):
+        old = [(f"2021-{month:02d}-01", qty) for month, qty in enumerate(old_quantities, 1)]
+        rows = sales(spark, "sale_ts qty", *old, ("2023-11-01", 1000), sku="A")
+        return forecasts.shared_model_backtest(rows, LAST_FULL_MONTH).first().forecast_qty
+
+    assert forecast([900, 0] * 6) < 500 < forecast([900] * 12)
+
+
 def test_cancellation_model_keeps_up_with_the_customer_type(spark, data_dir):
     rows = beside_baseline(
         predictions.order_cancellation_model(spark, data_dir),
@@ -89,8 +105,9 @@ def test_demand_model_beats_repeating_the_previous_month(spark, data_dir):
     assert (rows.forecast_qty - rows.actual_qty).abs().sum() < (rows.previous_qty - rows.actual_qty).abs().sum()
 
 
-def test_recommendations_beat_popularity(spark, sample_dir):
-    landed = Landed(spark, sample_dir("sf0.1"))
+@pytest.mark.parametrize(("scale", "share"), [("sf0.01", 0.8), ("sf0.1", 1.0)])
+def test_recommendations_keep_up_with_popularity(spark, sample_dir, scale, share):
+    landed = Landed(spark, sample_dir(scale))
     before, after, picked = defaultdict(set), defaultdict(set), defaultdict(set)
     for customer, design, moment, _ in first_purchases(landed.sales, landed.products).collect():
         (before if moment.date() < CUTOFF else after)[customer].add(design)
@@ -107,7 +124,7 @@ def test_recommendations_beat_popularity(spark, sample_dir):
         hits.update(
             model=not after[customer].isdisjoint(picked[customer]), popular=not after[customer].isdisjoint(popular)
         )
-    assert hits["model"] > hits["popular"]
+    assert hits["model"] > share * hits["popular"]
 
 
 def test_recommendations_skip_owned_designs_until_none_are_left(spark):
@@ -136,7 +153,7 @@ def test_later_rows_change_no_prediction(spark, sample_dir):
         assert rows_of(predict(past, cutoff), *columns) == rows_of(predict(table, cutoff), *columns)
 
 
-def test_models_fall_back_when_there_is_nothing_to_learn_from(spark):
+def test_models_follow_their_priors_when_there_is_nothing_to_learn_from(spark):
     rows = sales(
         spark, "customer_id sale_ts qty", (1, "2023-09-30", 4), (2, "2023-08-01", -9), sku="A", status="Cancelled"
     )

@@ -10,14 +10,13 @@ from tillstar.functions import named
 from tillstar.functions.dates import REPORTING_DATE, month_number, month_number_of
 from tillstar.functions.totals import total
 from tillstar.models.regression import fit_linear_score
-from tillstar.scratch import materialize_and_measure
+from tillstar.operators.relational import literal_table
+from tillstar.scratch import materialize
 
 SMOOTHING_RATES = tuple(tenths / 10 for tenths in range(1, 10))
 
 # The shared model weighs a SKU's mean demand over these numbers of recent months.
 DEMAND_SPANS = (1, 2, 3, 6)
-TRAINING_MONTHS = 12
-MIN_TRAINING_SKUS = 10
 
 
 def _monthly_qty(orders: DataFrame, before: int) -> DataFrame:
@@ -98,33 +97,27 @@ def croston_forecast(orders: DataFrame, as_of: date = REPORTING_DATE, rate: floa
 def shared_model_backtest(orders: DataFrame, month: date) -> DataFrame:
     """Forecast one month for every SKU sold before it, with one model for all SKUs, beside what really sold.
 
-    The model blends a SKU's mean demand over several recent spans. It is fitted on the preceding months, weighing
+    The model blends a SKU's mean demand over several recent spans. It is fitted on all preceding months, weighing
     errors by the inverse of the SKU's level as count noise suggests, so that a best seller does not decide it alone.
-    With too little history to learn from, the forecast is the previous month.
+    Its prior is that a month repeats the one before.
     """
     series, known = F.col("series"), F.size("series") - 1
-    # Examples are the months from this index of the series up to the last known one.
-    first_example = F.greatest(known - TRAINING_MONTHS, F.lit(1))
-    labels = F.slice(series, first_example + 1, known - first_example)
-    skus, measured = materialize_and_measure(
-        demand_series(orders, month_number_of(month) + 1).where(known >= 1),
-        varied=F.count_if(F.array_min(labels) < F.array_max(labels)),
+    skus = materialize(demand_series(orders, month_number_of(month) + 1).where(known >= 1))
+    features = _recent_means(F.col("index"))
+    examples = (
+        skus.where(known > 1)
+        .withColumn("index", F.explode(F.sequence(F.lit(1), known - 1)))
+        .withColumns(features | {"label": series[F.col("index")].cast("double")})
+        .withColumn("weight", 1 / (1 + F.greatest(*map(F.abs, features))))
     )
+    prior = [(*(span == own for span in DEMAND_SPANS), own == 1, True) for own in DEMAND_SPANS]
+    schema = ", ".join(f"{name} double" for name in (*features, "label", "weight"))
+    prior = literal_table(orders.sparkSession, [map(float, example) for example in prior], schema)
+    expected = fit_linear_score(examples, prior, list(features), fitIntercept=False)
 
-    forecast = series[known - 1]
-    if measured["varied"] >= MIN_TRAINING_SKUS:
-        features = _recent_means(F.col("index"))
-        examples = (
-            skus.where(first_example < known)
-            .withColumn("index", F.explode(F.sequence(first_example, known - 1)))
-            .withColumns(features | {"label": series[F.col("index")].cast("double")})
-            .withColumn("weight", 1 / (1 + F.greatest(*map(F.abs, features))))
-        )
-        expected = fit_linear_score(examples, list(features), weightCol="weight", fitIntercept=False)
-        # The median of a Poisson count with that mean, which is the forecast with the least absolute error.
-        forecast = F.floor(expected + 1 / 3)
     outcome = named(previous_qty=series[known - 1], actual_qty=series[known])
-    forecast = F.greatest(forecast, F.lit(0)).cast("double").alias("forecast_qty")
+    # The median of a Poisson count with that mean, which is the forecast with the least absolute error.
+    forecast = F.greatest(F.floor(expected + 1 / 3), F.lit(0)).cast("double").alias("forecast_qty")
     return skus.withColumns(_recent_means(known)).select("sku", *outcome, forecast)
 
 

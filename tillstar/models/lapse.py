@@ -1,50 +1,60 @@
 """Which customers will stop buying."""
 
+import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.functions.dates import midnight
 from tillstar.models.regression import fit_linear_score, logistic
 from tillstar.operators.customers import with_customer
-from tillstar.scratch import materialize_and_measure
+from tillstar.operators.relational import literal_table
+from tillstar.scratch import materialize, materialize_and_measure
 
-FEATURES = ("log_idle_days", "idle_horizons", "log_tenure", "log_active_days", "log_recent_days", "idle_share")
-MIN_EXAMPLES_PER_OUTCOME = 10
+# Imagined customers, as (days idle, days known, days with a row, those of them that are recent).
+PRIOR_CUSTOMERS = (
+    (0, 0, 1, 1),
+    (0, 30, 4, 4),
+    (5, 700, 40, 12),
+    (10, 10, 1, 1),
+    (20, 400, 2, 1),
+    (45, 90, 2, 2),
+    (90, 90, 1, 1),
+    (200, 600, 6, 0),
+    (700, 700, 1, 0),
+)
 
 
 def lapse_backtest(sales: DataFrame, cutoff: date, horizon_days: int = 90) -> DataFrame:
     """For each customer known at `cutoff`: the chance of no purchase in the next `horizon_days`, and whether it was so.
 
-    A logistic regression learns from the same question asked one horizon earlier, so nothing from the cutoff onwards
-    reaches a prediction. With too little history for that, the chance simply grows with the time since the last row.
+    A logistic regression learns from the same question asked earlier, so nothing from the cutoff onwards reaches a
+    prediction. It goes back one horizon, or as far as leaves half the customers to learn from. The odds of staying
+    away are taken to fall in proportion to the wait, which carries a shorter trial over to the full horizon.
     """
-    horizon = timedelta(horizon_days)
-    examples, outcomes = materialize_and_measure(
-        _customers_at(sales, cutoff - horizon, horizon),
-        lapsed=F.count_if("lapsed"),
-        stayed=F.count_if(~F.col("lapsed")),
-    )
-    if min(outcomes.values()) >= MIN_EXAMPLES_PER_OUTCOME:
-        score = fit_linear_score(
-            examples.withColumn("label", F.col("lapsed").cast("double")), FEATURES, family="binomial"
-        )
-    else:
-        score = F.col("log_idle_days") - F.log1p(F.lit(horizon_days))
-    return _customers_at(sales, cutoff, horizon).select(
-        "customer_id", "lapsed", logistic(score).alias("lapse_probability")
+    customers, measured = materialize_and_measure(
+        _customers_at(sales, cutoff, horizon_days, horizon_days),
+        trial_days=F.median(F.least(F.col("tenure"), F.lit(horizon_days))),
     )
+    trial_days = max(1, int(measured["trial_days"] or 0))
+    trial = materialize(_customers_at(sales, cutoff - timedelta(trial_days), trial_days, horizon_days))
 
+    features = _features(horizon_days)
+    examples = trial.withColumns(features | {"label": F.col("lapsed").cast("double"), "weight": F.lit(1.0)})
+    prior = _prior(sales.sparkSession, trial_days).withColumns(features)
+    score = fit_linear_score(examples, prior, list(features), family="binomial") - math.log(horizon_days / trial_days)
+    return customers.withColumns(features).select("customer_id", "lapsed", logistic(score).alias("lapse_probability"))
 
-def _customers_at(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFrame:
-    """The features that were known at the cutoff, and whether the customer then `lapsed`."""
-    age, idle, tenure = F.col("age"), F.col("idle"), F.col("tenure")
+
+def _customers_at(sales: DataFrame, cutoff: date, wait_days: int, horizon_days: int) -> DataFrame:
+    """What was known of each customer at the cutoff, and whether they then `lapsed` for `wait_days`."""
+    age = F.col("age")
     past_age = F.when(age >= 0, age)
     return (
         with_customer(sales)
-        .where(F.col("sale_ts") < midnight(cutoff + horizon))
+        .where(F.col("sale_ts") < midnight(cutoff + timedelta(wait_days)))
         .select("customer_id", (F.datediff(F.lit(cutoff), F.to_date("sale_ts")) - 1).alias("age"))
         .distinct()
         .groupBy("customer_id")
@@ -53,17 +63,28 @@ def _customers_at(sales: DataFrame, cutoff: date, horizon: timedelta) -> DataFra
                 lapsed=F.min(age) >= 0,
                 idle=F.min(past_age),
                 tenure=F.max(past_age),
-                log_active_days=F.log1p(F.count(past_age)),
-                log_recent_days=F.log1p(F.count_if(past_age < 2 * horizon.days)),
+                active_days=F.count(past_age),
+                recent_days=F.count_if(past_age < 2 * horizon_days),
             )
         )
-        .where(idle.isNotNull())
-        .withColumns(
-            {
-                "log_idle_days": F.log1p(idle),
-                "idle_horizons": F.sqrt(idle / horizon.days),
-                "log_tenure": F.log1p(tenure),
-                "idle_share": (idle + 1) / (tenure + 1),
-            }
-        )
+        .where(F.col("idle").isNotNull())
     )
+
+
+def _features(horizon_days: int) -> dict[str, Column]:
+    idle, tenure = F.col("idle"), F.col("tenure")
+    return {
+        "log_idle_days": F.log1p(idle),
+        "idle_horizons": F.sqrt(idle / horizon_days),
+        "log_tenure": F.log1p(tenure),
+        "log_active_days": F.log1p("active_days"),
+        "log_recent_days": F.log1p("recent_days"),
+        "idle_share": (idle + 1) / (tenure + 1),
+    }
+
+
+def _prior(spark: SparkSession, wait_days: int) -> DataFrame:
+    """Without evidence, a customer is as likely as not to stay away for a month more than they already have."""
+    rows = [(idle, *rest, (idle + 30) / (idle + 30 + wait_days), 1.0) for idle, *rest in PRIOR_CUSTOMERS]
+    schema = "idle int, tenure int, active_days long, recent_days long, label double, weight double"
+    return literal_table(spark, rows, schema)

@@ -17,10 +17,16 @@ def logistic(score: Column) -> Column:
     return 1 / (1 + F.exp(-score))
 
 
-def fit_linear_score(examples: DataFrame, features: Sequence[str], **settings) -> Column:
-    """The linear predictor of a generalised linear model of the column `label`; `settings` are its parameters."""
+def fit_linear_score(examples: DataFrame, prior: DataFrame, features: Sequence[str], **settings) -> Column:
+    """The linear predictor of a generalised linear model of `label` with `weight`; `settings` are its parameters.
+
+    `prior` holds a few imagined examples that say what to believe without evidence. Real examples soon outweigh them,
+    and with them the same fit is well defined for any number of rows, even none.
+    """
+    columns = [*features, "label", "weight"]
+    examples = examples.select(columns).union(prior.select(columns).coalesce(1))
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
-    model = GeneralizedLinearRegression(regParam=RIDGE, **settings).fit(vectors)
+    model = GeneralizedLinearRegression(regParam=RIDGE, weightCol="weight", **settings).fit(vectors)
     terms = (
         F.col(name) * round(float(weight), COEFFICIENT_DIGITS)
         for name, weight in zip(features, model.coefficients, strict=True)
