@@ -100,3 +100,10 @@ def test_typo_candidates_are_exactly_those_one_edit_away(spark):
     near = {word: [code for code in listed if edit_distance(word, code) == 1] for word in words if word not in listed}
     expected = [(word, 1, len(codes), min(codes, default=None)) for word, codes in (near | {"A" * 50_000: []}).items()]
     assert rows_of(found) == sorted(expected)
+
+
+def test_very_long_codes_match_across_every_kind_of_edit(spark):
+    code = "".join(f"{number:05d}" for number in range(10_000))
+    typed = [code[:30_000] + edit + code[30_001:] for edit in ("", "X", "X0", "XX")]
+    found = catalogue.typo_matches(sales(spark, "sku", *zip(typed)), builders.products(spark, "sku_code", (code,)))
+    assert {typed.index(row.sku): row.suggested_sku for row in found.collect()} == {0: code, 1: code, 2: code, 3: None}

@@ -1,15 +1,18 @@
 """Matching sold SKUs with the catalogue. Codes match once both are stripped and upper-cased; blanks match nothing."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.functions.rules import first_match
 from tillstar.functions.text import normal_code, or_empty
 from tillstar.functions.totals import total, total_money
-from tillstar.operators.relational import fill_blanks, first_rows, lookup, overall
+from tillstar.operators.relational import fill_blanks, first_rows, lookup
 from tillstar.scratch import materialize
 
+# The kinds of edit besides replacing the character at some position.
+MISSING, EXTRA = -1, -2
+
 
 def with_normal_sku(rows: DataFrame, code: str) -> DataFrame:
     """The rows with a usable `code`, whose normal form becomes `sku`."""
@@ -45,58 +48,47 @@ def unmatched_skus(sales: DataFrame, products: DataFrame) -> DataFrame:
 def typo_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
     """For each unknown sold SKU, the number of catalogue codes one edit away and the smallest of them.
 
-    Both sides are expanded into keys that two codes share exactly once if they are one edit apart, and never
-    otherwise. The catalogue is counted per key before the join, so no pair of codes is ever formed.
+    Both sides are expanded into 64-bit keys that two codes share exactly once if they are one edit apart, so the work
+    is linear in a code's length. Codes travel as ids until the pairs found are confirmed.
     """
-    listed = catalogue(products)
+    code_id = F.xxhash64("sku").alias("code")
+    listed = materialize(catalogue(products).select("sku", code_id))
     unknown = materialize(
         with_normal_sku(sales.groupBy("sku").count(), "sku")
-        .groupBy("sku")
+        .groupBy("sku", code_id)
         .agg(F.sum("count").alias("row_count"))
         .join(listed, "sku", "left_anti")
     )
-    listed_keys = _edit_keys(_of_similar_length(listed, unknown), shortened="missing", whole="extra")
-    typed_keys = _edit_keys(_of_similar_length(unknown, listed), shortened="extra", whole="missing")
-    candidates = (
-        lookup(listed_keys, typed_keys.select("edit", "rest").distinct(), ["edit", "rest"], "left_semi")
-        .groupBy("edit", "rest")
-        .agg(*named(codes=F.count("*"), smallest=F.min("sku")))
-    )
+    listed_keys = _edit_keys(listed, shortened=MISSING, whole=EXTRA).withColumnRenamed("code", "candidate")
+    pairs = _edit_keys(unknown, shortened=EXTRA, whole=MISSING).join(listed_keys, "key")
     found = (
-        lookup(typed_keys, candidates, ["edit", "rest"], "inner")
-        .groupBy("sku")
-        .agg(*named(candidate_count=F.sum("codes"), suggested_sku=F.min("smallest")))
+        lookup(lookup(pairs, unknown, "code"), listed.toDF("suggestion", "candidate"), "candidate")
+        .where(F.levenshtein("sku", "suggestion", 1) == 1)
+        .groupBy("code")
+        .agg(*named(candidate_count=F.count("*"), suggested_sku=F.min("suggestion")))
     )
-    return unknown.join(found, "sku", "left").fillna({"candidate_count": 0})
-
-
-def _of_similar_length(codes: DataFrame, others: DataFrame) -> DataFrame:
-    """The codes whose length is within one of some other code's; pasted notes and the like cannot match."""
-    length = F.length("sku")
-    return codes.where(F.arrays_overlap(F.sequence(length - 1, length + 1), overall(others, F.collect_set(length))))
+    return unknown.join(found, "code", "left").drop("code").fillna({"candidate_count": 0})
 
 
-def _edit_keys(codes: DataFrame, shortened: str, whole: str) -> DataFrame:
-    """Each code's (`edit`, `rest`) keys.
+def _edit_keys(codes: DataFrame, shortened: int, whole: int) -> DataFrame:
+    """(`code`, `key`), where a key stands for a kind of edit and what is left of the code after it.
 
     A replaced character leaves the same rest at the same position on both sides. With a missing or an extra
-    character, one side's shortened code is the other side's whole code.
+    character, one side's shortened code is the other side's whole code. A text's hash is the exclusive or of hashes of
+    its characters and their positions, so running totals give that of every rest without spelling it out.
     """
-    code, position = F.col("sku"), F.col("position")
-    rest = F.concat(F.substring(code, 1, position - 1), F.substr(code, position + 1))
+    position, char = F.col("pos"), F.col("col")
+    in_place, moved_up = F.xxhash64(position, char), F.xxhash64(position - 1, char)
+    so_far = Window.partitionBy("code").orderBy(position)
+    throughout = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = F.bit_xor(in_place).over(so_far).bitwiseXOR(in_place)
+    rest = before.bitwiseXOR(F.bit_xor(moved_up).over(throughout)).bitwiseXOR(F.bit_xor(moved_up).over(so_far))
     # Dropping any one of several equal neighbours leaves the same rest, so only the last of them is dropped.
-    ends_run = F.substring(code, position, 1) != F.substring(code, position + 1, 1)
+    ends_run = ~char.eqNullSafe(F.lead(char).over(so_far))
     keys = F.array(
-        _edit_key(position.cast("string"), rest),
-        _edit_key(F.when(ends_run, shortened), rest),
-        _edit_key(F.when(position == 1, whole), code),
+        F.xxhash64(position, rest),
+        F.when(ends_run, F.xxhash64(F.lit(shortened), rest)),
+        F.when(position == 0, F.xxhash64(F.lit(whole), F.bit_xor(in_place).over(throughout))),
     )
-    return (
-        codes.select("sku", F.explode(F.sequence(F.lit(1), F.length(code))).alias("position"))
-        .select("sku", F.inline(keys))
-        .where(F.col("edit").isNotNull())
-    )
-
-
-def _edit_key(edit: Column, rest: Column) -> Column:
-    return F.struct(*named(edit=edit, rest=rest))
+    characters = codes.select("code", F.posexplode(F.split("sku", "")))
+    return characters.withColumn("keys", keys).select("code", F.explode("keys").alias("key")).dropna()
