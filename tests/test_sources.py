@@ -87,6 +87,42 @@ def test_cells_take_their_declared_type_or_become_null(spark, column, cases):
     ] == [expected for _, expected in cases]
 
 
+def test_a_boolean_cell_is_neither_a_number_nor_a_date(spark):
+    rows = [[RawCell(f't="b"><v>{stored}</v>')] * len(SALES_HEADERS) for stored in (1, 0)]
+    decoded = DecodedWorkbooks(uploads(spark, workbook({"Sales": [SALES_HEADERS, *rows]}))).rows(SALES)
+    assert rows_of(decoded, "sku", "sale_ts", "qty", "amount", "customer_id") == [
+        (shown, None, None, None, None) for shown in ("FALSE", "TRUE")
+    ]
+
+
+def test_a_long_sheet_is_landed_whole_or_not_at_all(spark):
+    # The damage in the last row is made up for the test.
+    rows = [PRODUCT_HEADERS, *([f"A{number}"] for number in range(25_000))]
+    contents = (workbook({"Product": sheet}) for sheet in (rows, [*rows, [RawCell("><unclosed>")]]))
+    decoded = DecodedWorkbooks(uploads(spark, *contents).coalesce(1), [PRODUCT])
+    assert rows_of(decoded.rows(PRODUCT).groupBy("workbook_id").count()) == [(0, 25_000)]
+    assert rows_of(decoded.verdicts(), "verdict", "product_rows") == [("ok", 25_000), ("unreadable", None)]
+
+
+def test_further_columns_are_kept_as_text_under_free_names(spark):
+    further = workbook({"Sales": [SALES_HEADERS], "Product": [[*PRODUCT_HEADERS, "SKU", "SIZE", "Note"], [*ITEM, 7, "x"]]})
+    _, listed = DecodedWorkbooks(uploads(spark, GOOD, further), further_columns=True).combined()
+    assert listed.columns == ["row_id", *PRODUCT.names, "Note", "SIZE_", "SKU_"]
+    assert [row[1:] for row in rows_of(listed)] == [(*ITEM, None, None, None), (*ITEM, None, "x", "7")]
+
+
+def test_files_that_spark_would_hide_are_read_too(spark, tmp_path, capsys):
+    folder = tmp_path / "100% shop"
+    (folder / "_folder").mkdir(parents=True)
+    files = {"_march 5%.xlsx": GOOD, ".april.xlsx": GOOD, "_empty.xlsx": b"", "may.xlsx": GOOD}
+    for name, content in (files | {"_SUCCESS": b""}).items():
+        (folder / name).write_bytes(content)
+    found = read_folder(spark, str(folder))
+    assert rows_of(found) == sorted((f"file:{folder}/{name}", name, content) for name, content in files.items())
+    found.explain()
+    assert "LocalTableScan" not in capsys.readouterr().out
+
+
 def test_serials_counted_from_1904_give_the_same_dates(spark):
     content = workbook({"Sales": [SALES_HEADERS, ["O1", 43830], ["O2", "2024-01-01"], ["O3"]]}, from_1904=True)
     found = rows_of(DecodedWorkbooks(uploads(spark, content)).rows(SALES), "sale_ts")

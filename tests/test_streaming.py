@@ -76,12 +76,12 @@ def test_each_distinct_workbook_is_landed_once(spark, tmp_path):
     WorkbookIntake(spark, target).catch_up_with_folder(str(folder))
 
     shutil.copy(folder / "m.xlsx", folder / "a.xlsx")
-    upload("b.xlsx", 7)
+    upload("_b.xlsx", 7)
     (folder / "z.xlsx").touch()
     intake = WorkbookIntake(spark, target)
     assert [(Path(path).name, *rest) for path, *rest in rows_of(intake.catch_up_with_folder(str(folder)))] == [
+        ("_b.xlsx", 1, True, 2, 14, 5),
         ("a.xlsx", 3, True, 2, 2, 5),
-        ("b.xlsx", 1, True, 2, 14, 5),
         ("x.xlsx", 1, False, 0, 0, 0),
         ("y.xlsx", 2, False, 0, 0, 0),
     ]

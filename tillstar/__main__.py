@@ -19,13 +19,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("target", help="folder that holds the tables")
     parser.add_argument("--as-of", type=date.fromisoformat, default=REPORTING_DATE, help="reporting date")
     parser.add_argument("--run-id", default=new_run_id(), help="give a stopped run's id to resume it")
+    parser.add_argument("--all-columns", action="store_true", help="also keep undeclared columns, as text")
     parser.add_argument("--export", action="store_true", help="also append the tables to the SQL warehouse")
     options = parser.parse_args(arguments)
 
     spark = build_session()
     warehouse = Warehouse.from_session(spark) if options.export else None
     logging.getLogger("tillstar").info("starting run %s", options.run_id)
-    written = load_workbooks(spark, options.folder, options.target, options.as_of, options.run_id)
+    written = load_workbooks(
+        spark, options.folder, options.target, options.as_of, options.run_id, further_columns=options.all_columns
+    )
     if warehouse:
         StarLoad(spark, options.target, run_id=options.run_id).export(warehouse)
     print(json.dumps(written))

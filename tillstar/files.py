@@ -1,16 +1,24 @@
 """Folder operations on whatever file system the Spark session can reach."""
 
 from contextlib import closing
+from urllib.parse import quote
 
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 HADOOP_PATH = "org.apache.hadoop.fs.Path"
 
 
+def locate_in_task(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a `SharedPath.uri`, for code in a task, which cannot call the JVM."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe=":/@"))
+
+
 class SharedPath:
     """A path on a Hadoop-compatible file system."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, HADOOP_PATH)(location)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -21,7 +29,10 @@ class SharedPath:
         """The names inside this folder; none if it does not exist."""
         if not self._system.exists(self._path):
             return []
-        return [entry.getPath().getName() for entry in self._system.listStatus(self._path)]
+        # The names cross from the JVM in one call, however many they are.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return f",{listed[1:-1]}".split(f",{self.uri()}/")[1:]
 
     def size(self) -> int:
         """The bytes in this file or below this folder."""

@@ -83,15 +83,16 @@ def load_workbooks(
     run_id: str | None = None,
     identify: Identify = by_path,
     sheets: tuple[Sheet, Sheet] = (SALES, PRODUCT),
+    further_columns: bool = False,
 ) -> RowsWritten:
     """Turn a folder of workbooks into the six tables under `target`, and return the rows written to each.
 
     The workbooks are read as one Sales and one Product sheet. Files that are unusable for either sheet contribute
-    nothing, and are listed with the reason in `<target>/rejected_uploads`. To carry further columns into the tables,
-    pass `sheets` that are `extended` by them.
+    nothing, and are listed with the reason in `<target>/rejected_uploads`. With `further_columns`, all undeclared
+    columns are carried into the tables as text; to give some a type, pass `sheets` that are `extended` by them.
     """
     load = StarLoad(spark, target, as_of, run_id or new_run_id())
-    workbooks = DecodedWorkbooks(read_folder(spark, folder, identify), sheets)
+    workbooks = DecodedWorkbooks(read_folder(spark, folder, identify), sheets, further_columns=further_columns)
     written = load.load_all(*map(materialize, workbooks.combined()))
     if set_aside := load.table(REJECTED_UPLOADS).append(workbooks.rejects(), load.run_id):
         log.warning("set aside %d unusable workbooks", set_aside)

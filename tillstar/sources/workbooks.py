@@ -3,34 +3,45 @@
 A table of uploads has the columns `workbook_id`, `file_name` and `content`. The id may have any type that sorts.
 """
 
+import re
 from collections.abc import Callable, Iterator, Sequence
-from urllib.parse import unquote
+from functools import partial
+from itertools import batched
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from tillstar.files import SharedPath, locate_in_task
 from tillstar.functions import named
 from tillstar.functions.parsing import if_matches, serial_timestamp, text_timestamp, whole_number
 from tillstar.functions.rules import first_match
 from tillstar.operators.ordering import numbered
-from tillstar.operators.relational import literal_table, lookup
-from tillstar.schemas import PRODUCT, SALES, Sheet
+from tillstar.operators.relational import lookup
+from tillstar.schemas import PRODUCT, SALES, SchemaError, Sheet
 from tillstar.scratch import materialize
 from tillstar.sources import ANY_FILE_AGE
-from tillstar.sources.xlsx import NO_CELL, READ_ERRORS, Workbook
+from tillstar.sources.xlsx import MAX_SHEET_COLUMNS, MAX_SHEET_ROWS, NO_CELL, READ_ERRORS, Workbook
 
 FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-DECODED = "sheet string, problem string, row_count bigint, sheet_row int, texts array<string>, numbers array<boolean>"
+DECODED = (
+    "sheet string, problem string, row_count bigint, sheet_row int, texts array<string>, numbers array<boolean>, "
+    "further map<string, string>"
+)
 
 # Why a sheet cannot be used, gravest first.
 PROBLEMS = UNREADABLE, MISSING_SHEET, MISSING_COLUMN = ("unreadable", "missing_sheet", "missing_column")
 
-MAX_SHEET_ROWS = 1_048_576
 PLAIN_NUMBER = r"-?[0-9]+(\.[0-9]+)?"
-BATCH_ROWS = 10_000
+BATCH_ROWS, WAITING_BATCHES = 10_000, 100
+
+# Checksums, job markers and copies under way, which are no uploads.
+HADOOP_OWN_FILE = re.compile(r"\..*\.crc|_SUCCESS|.*\._COPYING_")
+# Columns that the load adds to a sheet's own.
+ADDED_COLUMNS = ("row_id", "export_date", "sku", "days_since_last_sale", "fsn_status", "rejected_column", "load")
 
 Identify = Callable[[Column], Column]
 
@@ -43,23 +54,43 @@ def by_path(path: Column) -> Column:
 def read_folder(spark: SparkSession, folder: str, identify: Identify = by_path) -> DataFrame:
     """Every file in a folder as an upload. `identify` derives the `workbook_id` from a file's path."""
     files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)
-    return _as_uploads(files, identify).unionByName(empty_uploads(spark, folder, identify))
+    return _as_uploads(files, identify).unionByName(skipped_uploads(spark, folder, identify))
 
 
 def watch_folder(
     spark: SparkSession, folder: str, identify: Identify = by_path, files_per_batch: int = 10_000
 ) -> DataFrame:
-    """The files of a folder as a stream of uploads. Files without a single byte are left to `empty_uploads`."""
+    """The files of a folder as a stream of uploads. Empty and hidden files are left to `skipped_uploads`."""
     files = spark.readStream.format("binaryFile").schema(FILE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
     return _as_uploads(files.option("maxFileAge", ANY_FILE_AGE).load(folder), identify)
 
 
-def empty_uploads(spark: SparkSession, folder: str, identify: Identify = by_path) -> DataFrame:
-    """The files of length zero, which Spark lists but leaves out of every scan."""
-    files = spark.read.format("binaryFile").schema(FILE_SCHEMA).load(folder)
-    paths = [(unquote(uri).replace(":///", ":/", 1),) for uri in files.inputFiles()]
-    listed = _as_uploads(literal_table(spark, paths, "path string").withColumn("content", F.lit(b"")), identify)
-    return listed.join(_as_uploads(files, identify), "file_name", "left_anti")
+def skipped_uploads(spark: SparkSession, folder: str, identify: Identify = by_path) -> DataFrame:
+    """The files that Spark leaves out of every scan: those of length zero, and those named `_*` or `.*`.
+
+    One task lists the folder and passes on just these names; their bytes are read in parallel.
+    """
+    uri = SharedPath(spark, folder).uri()
+
+    def find(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, path = locate_in_task(uri)
+        if system.get_file_info(path).type == fs.FileType.Directory:
+            files = filter(_is_skipped, system.get_file_info(fs.FileSelector(path)))
+            yield pa.record_batch({"path": pa.array((f"{uri}/{file.base_name}" for file in files), pa.string())})
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for file in (file for batch in batches for file in batch["path"].to_pylist()):
+            system, path = locate_in_task(file)
+            with system.open_input_file(path) as stream:
+                yield pa.record_batch({"path": [file], "content": [stream.read()]})
+
+    paths = spark.range(1, numPartitions=1).mapInArrow(find, "path string").repartition("path")
+    return _as_uploads(paths.mapInArrow(read, "path string, content binary"), identify)
+
+
+def _is_skipped(file: fs.FileInfo) -> bool:
+    is_hadoop_file = HADOOP_OWN_FILE.fullmatch(file.base_name)
+    return file.is_file and not is_hadoop_file and (file.size == 0 or file.base_name.startswith(("_", ".")))
 
 
 def _as_uploads(files: DataFrame, identify: Identify) -> DataFrame:
@@ -73,20 +104,28 @@ def with_digest(uploads: DataFrame) -> DataFrame:
 
 
 class DecodedWorkbooks:
-    """The wanted sheets of some uploads. Every file is opened once, however many of the results are used."""
-
-    def __init__(self, uploads: DataFrame, sheets: Sequence[Sheet] = (SALES, PRODUCT), keep: Callable = materialize):
+    """The wanted sheets of some uploads. Every file is opened once, however many of the results are used.
+
+    With `further_columns`, `combined` also has the columns that the sheets do not declare.
+    """
+
+    def __init__(
+        self,
+        uploads: DataFrame,
+        sheets: Sequence[Sheet] = (SALES, PRODUCT),
+        keep: Callable = materialize,
+        further_columns: bool = False,
+    ):
         uploads = with_digest(uploads).select("workbook_id", "file_name", "digest", "content")
         schema = T.StructType([*uploads.drop("content").schema.toNullable(), *T.DataType.fromDDL(DECODED)])
-        arrow_schema = to_arrow_schema(schema)
-        self.sheets = sheets
-        self.records = keep(uploads.mapInArrow(lambda batches: _decode(batches, sheets, arrow_schema), schema))
+        decode = partial(_decode, sheets=sheets, schema=to_arrow_schema(schema), further_columns=further_columns)
+        self.sheets, self.further_columns = sheets, further_columns
+        self.records = keep(uploads.mapInArrow(decode, schema))
 
     def rows(self, sheet: Sheet) -> DataFrame:
         """The typed non-empty rows of one sheet, under `workbook_id` and `sheet_row`."""
-        values = [_typed(place, column.type).alias(column.name) for place, column in enumerate(sheet.columns)]
         cells = self.records.where((F.col("sheet") == sheet.title) & F.col("sheet_row").isNotNull())
-        return cells.select("workbook_id", "sheet_row", *values)
+        return cells.select("workbook_id", "sheet_row", *_declared(sheet))
 
     def verdicts(self) -> DataFrame:
         """Per upload its `digest`, its `verdict` ('ok' or a problem) and, if it is ok, each sheet's row count."""
@@ -107,10 +146,12 @@ class DecodedWorkbooks:
         """Each sheet as one landed table over the wholly usable uploads, with a `row_id` in file and row order."""
         usable = numbered(self.verdicts().where("verdict = 'ok'").select("workbook_id"), "file_number", ["workbook_id"])
         row_id = ((F.col("file_number") - 1) * MAX_SHEET_ROWS + F.col("sheet_row")).alias("row_id")
-        return [
-            lookup(self.rows(sheet), usable, "workbook_id", "inner").select(row_id, *sheet.names)
-            for sheet in self.sheets
-        ]
+        tables = []
+        for sheet in self.sheets:
+            records = lookup(self.records.where(F.col("sheet") == sheet.title), usable, "workbook_id", "inner")
+            further = _further(sheet, records.where("sheet_row is null")) if self.further_columns else []
+            tables.append(records.where("sheet_row is not null").select(row_id, *_declared(sheet), *further))
+        return tables
 
 
 def intake_verdicts(uploads: DataFrame) -> DataFrame:
@@ -121,6 +162,25 @@ def intake_verdicts(uploads: DataFrame) -> DataFrame:
     return lookup(verdicts, originals, "digest").withColumn("duplicate_of", duplicate_of).drop("digest", "original")
 
 
+def _declared(sheet: Sheet) -> list[Column]:
+    return [_typed(place, column.type).alias(column.name) for place, column in enumerate(sheet.columns)]
+
+
+def _further(sheet: Sheet, summaries: DataFrame) -> list[Column]:
+    """A text column for every undeclared header, named as that is, with '_' added until the name is free."""
+    headers = summaries.select(F.explode(F.map_keys("further"))).distinct().limit(MAX_SHEET_COLUMNS + 1).collect()
+    if len(headers) > MAX_SHEET_COLUMNS:
+        raise SchemaError(f"the {sheet.title} sheets have more different headers than one sheet could hold")
+    taken, columns = {*sheet.names, *ADDED_COLUMNS}, []
+    for (header,) in sorted(headers):
+        name = header
+        while name.lower() in taken:
+            name += "_"
+        taken.add(name.lower())
+        columns.append(F.try_element_at("further", F.lit(header)).alias(name))
+    return columns
+
+
 def _typed(place: int, kind: T.DataType) -> Column:
     text, is_number = F.col("texts")[place], F.col("numbers")[place]
     number = F.when(is_number, text).otherwise(if_matches(text, PLAIN_NUMBER))
@@ -135,39 +195,53 @@ def _typed(place: int, kind: T.DataType) -> Column:
             return text
 
 
-def _decode(batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _decode(
+    batches: Iterator[pa.RecordBatch], sheets: Sequence[Sheet], schema: pa.Schema, further_columns: bool
+) -> Iterator[pa.RecordBatch]:
     """For each upload and sheet, one record per row and one summary record, which has no `sheet_row`."""
-    records = []
+    waiting = []
     for upload in (upload for batch in batches for upload in batch.to_pylist()):
         try:
             workbook = Workbook(upload.pop("content"))
-            outcomes = [_read_sheet(workbook, sheet) for sheet in sheets]
+            records = (row for sheet in sheets for row in _sheet_records(workbook, sheet, upload, further_columns))
+            # Rows become Arrow columns as they are read, but are held back until the whole file has proved readable.
+            waiting += [pa.RecordBatch.from_pylist(rows, schema) for rows in batched(records, BATCH_ROWS)]
         except READ_ERRORS:
-            outcomes = [(UNREADABLE, [])] * len(sheets)
-        for sheet, (problem, rows) in zip(sheets, outcomes, strict=True):
-            records.append(upload | {"sheet": sheet.title, "problem": problem, "row_count": len(rows)})
-            records += ({"workbook_id": upload["workbook_id"], "sheet": sheet.title} | row for row in rows)
-        if len(records) >= BATCH_ROWS:
-            yield from pa.Table.from_pylist(records, schema).to_batches(BATCH_ROWS)
-            records = []
-    yield from pa.Table.from_pylist(records, schema).to_batches()
-
-
-def _read_sheet(workbook: Workbook, sheet: Sheet) -> tuple[str | None, list[dict]]:
-    """The problem with a sheet, or else its rows with their cells in the declared column order."""
+            summaries = [upload | {"sheet": sheet.title, "problem": UNREADABLE} for sheet in sheets]
+            waiting.append(pa.RecordBatch.from_pylist(summaries, schema))
+        if len(waiting) >= WAITING_BATCHES or sum(map(len, waiting)) >= BATCH_ROWS:
+            yield from pa.Table.from_batches(waiting).combine_chunks().to_batches(BATCH_ROWS)
+            waiting = []
+    yield from waiting
+
+
+def _sheet_records(workbook: Workbook, sheet: Sheet, upload: dict, further_columns: bool) -> Iterator[dict]:
+    """A sheet's rows with their cells in the declared column order, and then its summary or its problem."""
+    summary = upload | {"sheet": sheet.title, "row_count": 0}
     if not workbook.has_sheet(sheet.title):
-        return MISSING_SHEET, []
-    rows = {number: cells for number, cells in workbook.rows(sheet.title) if cells}
-    if not all(1 <= number <= MAX_SHEET_ROWS for number in rows):
-        return UNREADABLE, []
-    headers = {cell.text: place for place, cell in sorted(rows.pop(1, {}).items(), reverse=True)}
+        yield summary | {"problem": MISSING_SHEET}
+        return
+    rows = ((number, cells) for number, cells in workbook.rows(sheet.title) if cells)
+    first_number, first_cells = next(rows, (1, {}))
+    headers = {cell.text: place for place, cell in sorted(first_cells.items(), reverse=True) if first_number == 1}
     if any(column.required and column.header not in headers for column in sheet.columns):
-        return MISSING_COLUMN, []
-    places = [headers.get(column.header) for column in sheet.columns]
+        # Read on, because damage further down is the graver problem.
+        yield summary | {"problem": MISSING_COLUMN, "row_count": sum(1 for _ in rows)}
+        return
+
+    places = [headers.pop(column.header, None) for column in sheet.columns]
+    further = headers if further_columns else {}
     is_date = [isinstance(column.type, T.TimestampNTZType) for column in sheet.columns]
-    records = []
-    for number, cells in rows.items():
+    for number, cells in rows:
+        summary["row_count"] += 1
         wanted = zip((cells.get(place, NO_CELL) for place in places), is_date, strict=True)
         texts, numbers = zip(*(workbook.as_date(cell) if dated else cell for cell, dated in wanted), strict=True)
-        records.append({"sheet_row": number, "texts": texts, "numbers": numbers})
-    return None, records
+        yield {
+            "workbook_id": upload["workbook_id"],
+            "sheet": sheet.title,
+            "sheet_row": number,
+            "texts": texts,
+            "numbers": numbers,
+            "further": {header: cells[place].text for header, place in further.items() if place in cells},
+        }
+    yield summary | {"further": dict.fromkeys(further)}

@@ -20,6 +20,7 @@ READ_ERRORS = (
     RuntimeError,
     ValueError,
 )
+MAX_SHEET_ROWS, MAX_SHEET_COLUMNS = 1_048_576, 16_384
 COMPRESSIONS = (zipfile.ZIP_STORED, zipfile.ZIP_DEFLATED)
 
 # The 1900-system serial of the day from which some workbooks count instead.
@@ -67,7 +68,9 @@ class Workbook:
         """Each row's number and its cells by column number, without the empty and error cells."""
         number = 0
         for row in self._elements(self._sheets[title], "row"):
-            number = int(row.get("r", number + 1))
+            above, number = number, int(row.get("r", number + 1))
+            if not above < number <= MAX_SHEET_ROWS:
+                raise ValueError(f"row {number} cannot follow row {above}")
             column, cells = 0, {}
             for cell in row:
                 column = _column_number(cell.get("r", "")) or column + 1
@@ -81,6 +84,8 @@ class Workbook:
         match cell.get("t"):
             case "e":
                 return None
+            case "b" if stored:
+                return "FALSE" if stored in ("0", "false") else "TRUE"
             case "s" if stored:
                 return self._strings[int(stored)]
             case "inlineStr" if "is" in content:

@@ -8,7 +8,7 @@ from tillstar.functions.totals import total, total_money
 from tillstar.schemas import SALES
 from tillstar.scratch import materialize
 from tillstar.sinks.tables import AppendTable
-from tillstar.sources.workbooks import DecodedWorkbooks, Identify, by_path, empty_uploads, watch_folder, with_digest
+from tillstar.sources.workbooks import DecodedWorkbooks, Identify, by_path, skipped_uploads, watch_folder, with_digest
 from tillstar.streaming.job import StreamJob
 
 
@@ -26,13 +26,13 @@ class WorkbookIntake(StreamJob):
         self.sales = AppendTable(spark, f"{target}/sales")
 
     def catch_up_with_folder(self, folder: str, identify: Identify = by_path) -> DataFrame:
-        """`catch_up` with a watched folder, and also record its empty files, which Spark's file source skips."""
-        empty = empty_uploads(self.spark, folder, identify)
+        """`catch_up` with a watched folder, including the empty and hidden files that Spark's file source skips."""
+        skipped = skipped_uploads(self.spark, folder, identify)
         if self.uploads.exists():
-            empty = empty.join(self.uploads.read(), "workbook_id", "left_anti")
-        empty = materialize(with_digest(empty))
-        self._land(empty, empty, name=None)
-        self.uploads.append(empty.drop("content"))
+            skipped = skipped.join(self.uploads.read(), "workbook_id", "left_anti")
+        skipped = materialize(with_digest(skipped))
+        self._land(skipped, skipped, name=None)
+        self.uploads.append(skipped.drop("content"))
         return self.catch_up(watch_folder(self.spark, folder, identify))
 
     def store(self, batch: DataFrame, name: str) -> None:
