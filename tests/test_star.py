@@ -64,7 +64,27 @@ def test_an_interrupted_run_resumes_and_a_new_run_appends(spark, sheets, tmp_pat
     assert dict(
         rows_of(load.control_totals(), "table_name", "row_count")
     ) == {name: 2 * rows for name, rows in ONE_RUN.items()}
-    assert [load.export(Warehouse.embedded(spark)) for _ in range(2)] == [ONE_RUN, {}]
+    assert [load.export(Warehouse.embedded(spark)) for _ in range(2)] == [ONE_RUN | {"sku_monthly_demand": 2}, {}]
+
+
+def test_further_columns_survive_whatever_they_are_named(spark, sheets, tmp_path):
+    names = ["repair", "has_conflict", "recovered_sku", "further", "_valid"]
+    load, (sold, listed) = StarLoad(spark, str(tmp_path)), sheets
+    load.load_all(sold, listed.withColumns({name: F.lit(name) for name in names}))
+    for table in ("products", "stock_fns"):
+        assert rows_of(load.table(table).read(), *names) == [tuple(names)]
+
+
+def test_new_and_stray_months_change_no_column_of_the_export(spark, sheets, tmp_path, caplog):
+    sold, listed = sheets
+    stray = sales(spark, "order_id sale_ts qty", ("O0", "1900-01-01", 5), sku="A1-S", row_id=9)
+    usual, odd = StarLoad(spark, str(tmp_path)), StarLoad(spark, str(tmp_path))
+    usual.load_all(sold, listed)
+    odd.load_all(sold.unionByName(stray, allowMissingColumns=True), listed)
+    assert "from 1900-01 to 2023-12 make 1488 month columns" in caplog.text
+    before, after = usual.warehouse_tables(), odd.warehouse_tables()
+    assert all(after[name].dtypes == rows.dtypes for name, rows in before.items())
+    assert rows_of(after["sku_monthly_demand"], "month", "qty") == [("1900-01", 5), ("2023-11", 3), ("2023-12", 3)]
 
 
 def test_a_failed_check_writes_nothing(spark, sheets, tmp_path):
@@ -88,18 +108,19 @@ def test_the_command_line_loads_a_folder_of_workbooks(spark, tmp_path, capsys):
         sale = [order_id, "2023-06-01", "Pending", "A1-S", 1, "XTS", 5, 1, "Retail", address]
         return workbook({"Sales": [SALES_HEADERS, sale], **sheets})
 
-    folder, catalogue = tmp_path / "uploads", [PRODUCT_HEADERS, ["a1-s", "A1", "Top", "Red", "S", 4]]
+    folder, catalogue = tmp_path / "uploads", [[*PRODUCT_HEADERS, "Shelf No."], ["a1-s", "A1", "Top", "Red", "S", 4, 7]]
     folder.mkdir()
     (folder / "a.xlsx").write_bytes(shop("O0", "Lacks, A, Sheet"))
     (folder / "b.xlsx").write_bytes(shop("O1", "Brook, North, Land", Product=catalogue))
     (folder / "c.xlsx").write_bytes(shop("O2", "Dale, South, Land", Product=catalogue))
-    main([str(folder), str(tmp_path / "star"), "--as-of", "2023-07-15"])
+    main([str(folder), str(tmp_path / "star"), "--as-of", "2023-07-15", "--all-columns"])
 
     load = StarLoad(spark, str(tmp_path / "star"))
     assert json.loads(capsys.readouterr().out).keys() == TABLES.keys()
     assert rows_of(load.table("customer").read(), "city", "segment_name") == [("Brook", "Lost Customers")]
     assert rows_of(load.table("sales").read(), "order_id") == [("O1",), ("O2",)]
     assert rows_of(load.table("stock_fns").read(), "days_since_last_sale", "fsn_status") == [(44, "Slow-moving")] * 2
+    assert rows_of(load.table("products").read(), "`Shelf No.`") == [("7",)] * 2
     assert rows_of(load.table("rejected_uploads").read(), "file_name", "reason") == [("a.xlsx", "missing_sheet")]
 
 

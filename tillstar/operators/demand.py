@@ -1,5 +1,7 @@
 """Monthly demand per SKU and its variability classes (XYZ)."""
 
+import logging
+import re
 from dataclasses import dataclass
 from fractions import Fraction
 
@@ -13,6 +15,12 @@ from tillstar.functions.totals import exact, total
 from tillstar.operators.relational import union_all
 from tillstar.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
+MONTH_COLUMN = re.compile(r"\d{4}-\d{2}")
+# A longer series most likely comes from a mistyped date.
+USUAL_MONTHS = 240
+
 # The highest coefficient of variation of the steady classes; anything above is 'Z'.
 XYZ_LIMITS = {"X": Fraction(1, 2), "Y": Fraction(1)}
 
@@ -53,7 +61,7 @@ class MonthlyDemand:
         """One row per SKU and month, 0 where nothing sold."""
         return (
             self._per_sku(by_month=self._by_month())
-            .withColumn("month", F.explode(F.lit(self.months).cast("array<string>")))
+            .withColumn("month", F.explode(self._month_list()))
             .select("sku", "month", _quantity(F.col("month")).alias("qty"))
         )
 
@@ -70,10 +78,17 @@ class MonthlyDemand:
         moments = self._per_sku(by_month=self._by_month(), total_qty=total(qty), spread=spread)
         std = F.sqrt(F.try_divide(F.col("spread").cast("double"), F.lit(count * (count - 1))))
         statistics = _textbook_statistics(count) if textbook_mean else _dashboard_statistics(count)
-        months = [_quantity(F.lit(month)).alias(month) for month in self.months] if with_months else []
-        return moments.withColumn("std", std).select(
-            "sku", *months, F.lit(count).alias("n_months"), "total_qty", "std", *named(**statistics)
-        )
+        classes = moments.withColumns({"n_months": F.lit(count), "std": std}).withColumns(statistics)
+        figures = ("n_months", "total_qty", "std", *statistics)
+        if not with_months:
+            return classes.select("sku", *figures)
+        if count > USUAL_MONTHS:
+            log.warning("orders from %s to %s make %d month columns", self.months[0], self.months[-1], count)
+        series = classes.withColumn("series", F.transform(self._month_list(), _quantity))
+        return series.selectExpr("sku", *(f"series[{at}] AS `{month}`" for at, month in enumerate(self.months)), *figures)
+
+    def _month_list(self) -> Column:
+        return F.split(F.lit(" ".join(self.months)), " ")
 
     def _in_series(self) -> Column:
         return F.col("month") >= F.lit(min(self.months, default=None))
@@ -131,6 +146,18 @@ def _dashboard_statistics(count: int) -> dict[str, Column]:
     }
 
 
+def month_columns(table: DataFrame) -> list[str]:
+    return list(filter(MONTH_COLUMN.fullmatch, table.columns))
+
+
+def without_month_columns(table: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """A variability table as two of fixed schema: its figures, and (`sku`, `month`, `qty`) for the months with demand."""
+    months = month_columns(table)
+    entries = ", ".join(f"'{month}', `{month}`" for month in months)
+    demand = table.select("sku", F.explode(F.expr(f"map({entries})").cast("map<string, bigint>")).alias("month", "qty"))
+    return table.drop(*months), demand.where("qty != 0")
+
+
 def yearly_pivot(orders: DataFrame) -> DataFrame:
     """Dated orders as one row per SKU and year, with the quantities of January to December as `m01` to `m12`."""
     months = [total(F.when(F.month("sale_ts") == month, F.col("qty"))).alias(f"m{month:02d}") for month in range(1, 13)]

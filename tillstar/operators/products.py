@@ -12,10 +12,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import named
+from tillstar.functions import named, quoted
 from tillstar.functions.rules import first_match
 from tillstar.functions.text import is_blank, normal_code, or_empty
 from tillstar.operators.relational import fill_blanks, lookup, overall, stacked
+from tillstar.schemas import PRODUCT, ROW_ID
 from tillstar.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -213,10 +214,13 @@ def clean_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     """The product dimension: every row of the sheet filled, repaired and normalised. Run `check_attributes` first.
 
     The valid sizes are those written in the sheet, so one that is only ever seen in lower case becomes 'FREE'.
+    Further columns pass through in a struct, where no working column can replace them.
     """
-    products = fill_blanks(products)
-    repaired = repair_codes(impute_attributes(size_from_sku(products)), sales)
-    return normalize_products(repaired, valid_sizes=products).drop("has_conflict", "repair")
+    declared = [name for name in products.columns if name in (ROW_ID.name, *PRODUCT.names)]
+    further = [quoted(name) for name in products.columns if name not in declared]
+    sheet = fill_blanks(products).select(*declared, F.struct(*further).alias("further"))
+    cleaned = normalize_products(repair_codes(impute_attributes(size_from_sku(sheet)), sales), valid_sizes=sheet)
+    return cleaned.select(*declared, "further.*").select(*map(quoted, products.columns))
 
 
 def usable_products(products: DataFrame, sales: DataFrame) -> DataFrame:

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.clustering.segments import customer_segments
-from tillstar.functions import named, quoted
+from tillstar.functions import named
 from tillstar.functions.dates import REPORTING_DATE
 from tillstar.functions.totals import total
 from tillstar.operators.customers import customer_dimension
-from tillstar.operators.demand import MonthlyDemand
+from tillstar.operators.demand import MONTH_COLUMN, MonthlyDemand, without_month_columns
 from tillstar.operators.inventory import fsn_classes
 from tillstar.operators.orders import (
     CUSTOMER_DETAILS,
@@ -42,7 +42,7 @@ TABLES = {
     "products": ("sku_code", "stock"),
     "sales": ("order_id", "qty"),
     "stock_fns": ("sku", "days_since_last_sale"),
-    "sku_analysis_xyz": ("sku", r"\d{4}-\d{2}"),
+    "sku_analysis_xyz": ("sku", MONTH_COLUMN),
     "dim_TypeOfStatus": ("status", None),
 }
 
@@ -129,10 +129,15 @@ class StarLoad:
         """The rows, distinct keys and control total of each table, measured on what is stored."""
         return union_all(self._control_totals(name) for name in TABLES)
 
+    def warehouse_tables(self) -> dict[str, DataFrame]:
+        """This run's rows with the warehouse's types. Months are rows of a seventh table, so a new one adds no column."""
+        tables = {name: self.table(name).read_load(self.run_id) for name in TABLES}
+        tables["sku_analysis_xyz"], tables["sku_monthly_demand"] = without_month_columns(tables["sku_analysis_xyz"])
+        return {name: conform_or_fail(rows) for name, rows in tables.items()}
+
     def export(self, warehouse: Warehouse) -> RowsWritten:
-        """Append this run's rows, with the warehouse's types, to those of its tables that do not have them yet."""
-        conformed = {name: conform_or_fail(self.table(name).read_load(self.run_id)) for name in TABLES}
-        written = {name: warehouse.append(rows, name, self.run_id) for name, rows in conformed.items()}
+        """Append the `warehouse_tables` to those of the warehouse that do not have this run yet."""
+        written = {name: warehouse.append(rows, name, self.run_id) for name, rows in self.warehouse_tables().items()}
         return {name: rows for name, rows in written.items() if rows is not None}
 
     def _load_checked_products(self, products: DataFrame, sales: DataFrame) -> RowsWritten:
@@ -152,8 +157,9 @@ class StarLoad:
     def _control_totals(self, name: str) -> DataFrame:
         rows = self.table(name).read()
         key, control = TABLES[name]
-        sums = [total(quoted(column)) for column in rows.columns if control and re.fullmatch(control, column)]
-        control_total = F.aggregate(F.array(*sums).cast("array<bigint>"), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        columns = ", ".join(f"`{column}`" for column in rows.columns if control and re.fullmatch(control, column))
+        values = F.array_compact(F.expr(f"array({columns})").cast("array<bigint>"))
+        control_total = total(F.aggregate(values, F.lit(0).cast("bigint"), lambda a, b: a + b))
         return rows.agg(
             *named(
                 table_name=F.lit(name),
