@@ -1,12 +1,24 @@
-"""Replays and interruptions. That merging equals a full rebuild is covered by the comparisons with SQL."""
+"""Replays, interruptions and odd batches."""
 
 from datetime import datetime
 
 import pytest
 
+from tests.awkward import awkward_tables, write_tables
 from tests.builders import frame, products, rows_of, sales
-from tillstar.plans.incremental import SHEET, CustomerHistory, DemandStore, ProductStore, RfmStore, merge_in_turn
+from tillstar.operators.relational import union_all
+from tillstar.plans.incremental import (
+    SHEET,
+    CustomerHistory,
+    DemandStore,
+    OrderTable,
+    ProductStore,
+    RfmStore,
+    merge_backlog,
+    merge_in_turn,
+)
 from tillstar.plans.intake import ExportLoad
+from tillstar.sources.landed import Landed
 
 COLUMNS = "order_id sale_ts qty address"
 
@@ -68,7 +80,7 @@ def test_a_late_row_splits_the_version_it_falls_into(spark, sheet, export, tmp_p
     interrupted(monkeypatch, history.versions, lambda: history.merge(export, "week"))
     for name in ("resent", "week"):
         history.merge(export, name)
-        assert rows_of(history.versions.read(), "version", "address", "valid_from", "valid_to") == [
+        assert rows_of(history.read(), "version", "address", "valid_from", "valid_to") == [
             (1, "home", datetime(2023, 10, 1), datetime(2023, 10, 20)),
             (2, "away", datetime(2023, 10, 20), datetime(2023, 11, 5)),
             (3, "home", datetime(2023, 11, 5), None),
@@ -93,6 +105,53 @@ def test_blank_cells_erase_nothing_and_rows_without_a_code_are_set_aside(spark,
         assert rows_of(store.quarantine.read(), "color") == [("Blue",)]
 
 
+@pytest.mark.parametrize(
+    ("kind", "contents"),
+    [
+        (OrderTable, lambda store: [store.read().drop("change", "replaced")]),
+        (DemandStore, lambda store: [store.demand.read().where("order_count > 0")]),
+        (ProductStore, lambda store: [store.read(), store.quarantine.read()]),
+        (CustomerHistory, lambda store: [store.read()]),
+        (RfmStore, lambda store: [store.customers.read()]),
+    ],
+    ids=lambda value: value.__name__.strip("<>"),
+)
+def test_overlapping_batches_out_of_order_equal_a_full_rebuild(spark, tmp_path, kind, contents):
+    landed = Landed(spark, write_tables(tmp_path, awkward_tables(seed=3), files=1))
+    prefix = "product" if kind is ProductStore else "sales"
+    sheet, exports = landed.table(f"{prefix}_raw"), landed.table(f"{prefix}_updates")
+    rebuilt, merged = (kind(spark, str(tmp_path / name)) for name in ("rebuilt", "merged"))
+    rebuilt.merge(union_all([sheet, exports]), "everything")
+    merged.merge(sheet, SHEET)
+    for part in ("row_id % 3 != 0", "row_id % 3 != 1"):
+        merge_backlog(merged, exports.where(part))
+    assert list(map(rows_of, contents(merged))) == list(map(rows_of, contents(rebuilt)))
+
+
+def test_parts_of_an_export_with_equal_dates_and_sizes_are_not_taken_for_replays(spark, sheet, tmp_path):
+    export = frame(spark, "sales_updates", "order_id", *zip("WXYZ"), export_date="2024-01-08")
+    orders = OrderTable(spark, str(tmp_path))
+    for row_id in (1, 2, 1):
+        merge_in_turn(orders, sheet, export.where(export.row_id == row_id))
+        merge_backlog(orders, export.where(export.row_id == row_id + 2))
+    assert len(orders.updates()) == 5
+    assert rows_of(orders.read().where("change = 'inserted'"), "order_id") == list(zip("WXYZ"))
+
+
+def test_a_correction_can_shorten_a_history_whose_sightings_are_never_shuffled(spark, sheet, tmp_path, capsys):
+    moment = {"customer_id": 1, "sale_ts": "2023-10-20", "export_date": "2024-01-08"}
+    export = frame(spark, "sales_updates", "address", ("home",), ("away",), **moment)
+    history = CustomerHistory(spark, str(tmp_path))
+    history.merge(sheet, SHEET)
+    for address, versions in (("away", 3), ("home", 1)):
+        merge_backlog(history, export.where(export.address == address))
+        assert history.read().count() == versions
+
+    history.sightings_of(export).explain()
+    above_the_scan, scan = capsys.readouterr().out.split("FileScan")
+    assert "Bucketed: true" in scan and "Exchange" not in above_the_scan
+
+
 def test_exports_are_appended_once_and_logged_across_runs(spark, export, tmp_path):
     next_week = frame(
         spark, "sales_updates", "row_id currency", (8, ""), (9, "XTS"), order_id="O3", export_date="2024-01-15"

@@ -41,8 +41,12 @@ def customer_places(sales: DataFrame) -> DataFrame:
 
 
 def customer_sightings(sales: DataFrame) -> DataFrame:
-    """The type and address seen for a customer at each moment. Of simultaneous rows the first to arrive counts."""
-    details = F.struct(or_empty("customer_type").alias("customer_type"), "address")
+    """The type and address seen for a customer at each moment. Of simultaneous rows the first to arrive counts.
+
+    The row's place in the feed is kept, so sightings from several batches can be reduced again in the same way.
+    """
+    arrival = [name for name in ("export_date", "row_id") if name in sales.columns]
+    details = F.struct(or_empty("customer_type").alias("customer_type"), "address", *arrival)
     return (
         with_customer(sales)
         .where(F.col("sale_ts").isNotNull() & ~is_blank("address"))

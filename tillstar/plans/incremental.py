@@ -1,7 +1,8 @@
 """Stored tables that weekly exports bring up to date. A merge writes only the rows that it changes.
 
 Every `merge` takes a name for its batch of rows. Merging a name again changes nothing, and a merge that was
-interrupted is completed by running it again.
+interrupted is completed by running it again. After the sheet, export rows may come in any batches, in any order and
+any number of times; the result is that of a full rebuild.
 """
 
 from collections.abc import Iterable, Iterator
@@ -11,7 +12,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions import named
+from tillstar.functions import named, quoted
 from tillstar.functions.rules import first_match
 from tillstar.functions.text import is_blank
 from tillstar.functions.totals import MONEY, total
@@ -22,7 +23,7 @@ from tillstar.operators.orders import distinct_deliveries, precedence
 from tillstar.operators.relational import fill_blanks, lookup
 from tillstar.session import concurrently
 from tillstar.sinks.keyed import KeyedTable
-from tillstar.sinks.tables import AppendTable, SnapshotTable
+from tillstar.sinks.tables import AppendTable, BucketedTable, SnapshotTable
 
 # The batch name of the starting sheet.
 SHEET = "sheet"
@@ -32,10 +33,16 @@ class Mergeable(Protocol):
     def merge(self, rows: DataFrame, name: str) -> None: ...
 
 
+def _content_digest(rows: DataFrame) -> Column:
+    """An aggregate that tells batches apart by their rows, whatever their order."""
+    hashes = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns)))).cast("decimal(20,0)")
+    return F.hex(F.pmod(F.sum(hashes), F.lit(2**62)).cast("bigint"))
+
+
 def each_export(exports: DataFrame) -> Iterator[tuple[DataFrame, str]]:
-    """The rows and name of every export, oldest first."""
-    for (day,) in sorted(exports.select("export_date").distinct().collect()):
-        yield exports.where(F.col("export_date") == day), day.isoformat()
+    """The rows and name of every export, oldest first. A further part of an export gets another name."""
+    for day, digest in sorted(exports.groupBy("export_date").agg(_content_digest(exports)).collect()):
+        yield exports.where(F.col("export_date") == day), f"{day}_{digest}"
 
 
 def merge_in_turn(table: Mergeable, sheet: DataFrame, exports: DataFrame) -> None:
@@ -47,9 +54,9 @@ def merge_in_turn(table: Mergeable, sheet: DataFrame, exports: DataFrame) -> Non
 
 def merge_backlog(table: Mergeable, exports: DataFrame) -> None:
     """Merge several exports in one go. Rows that were merged before under another name change nothing."""
-    first, last, count = exports.agg(F.min("export_date"), F.max("export_date"), F.count("*")).first()
-    if count:
-        table.merge(exports, f"{first}_{last}_{count}")
+    first, last, digest = exports.agg(F.min("export_date"), F.max("export_date"), _content_digest(exports)).first()
+    if digest:
+        table.merge(exports, f"{first}_{last}_{digest}")
 
 
 def with_export_date(rows: DataFrame) -> DataFrame:
@@ -57,7 +64,7 @@ def with_export_date(rows: DataFrame) -> DataFrame:
     return rows if "export_date" in rows.columns else rows.withColumn("export_date", F.lit(None).cast("date"))
 
 
-def _plus_stored(columns: Iterable[str]) -> dict[str, Column]:
+def plus_stored(columns: Iterable[str]) -> dict[str, Column]:
     """The new sums after `group_with_stored`."""
     return {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in columns}
 
@@ -107,7 +114,7 @@ class OrderTotals(KeyedTable):
             signed = {column: amount * F.col("sign") for column, amount in amounts.items()}
             movements = orders.movements(name).select(*named(**keys, **signed))
             sums = self.group_with_stored(movements, **{column: total(column) for column in amounts})
-            self.upsert(sums.withColumns(_plus_stored(amounts)), name)
+            self.upsert(sums.withColumns(plus_stored(amounts)), name)
 
 
 class DemandStore:
@@ -137,37 +144,59 @@ class ProductStore:
     """One row per normalised code with its last known values, and a quarantine for rows without a code."""
 
     ATTRIBUTES = ("design_no", "category", "color", "size")
+    VALUES = (*ATTRIBUTES, "stock")
 
     def __init__(self, spark: SparkSession, target: str):
-        attributes = ", ".join(f"{name} string" for name in self.ATTRIBUTES)
+        values = ", ".join([*(f"{name} string" for name in self.ATTRIBUTES), "stock int"])
+        origins = ", ".join(f"{name} struct<export_date date, row_id bigint>" for name in self.VALUES)
+        history = f"last_export date, is_new boolean, set_by struct<{origins}>"
         self.spark = spark
-        self.products = KeyedTable(
-            spark, f"{target}/products", "sku string", f"{attributes}, stock int, last_export date, is_new boolean"
+        self.products = KeyedTable(spark, f"{target}/products", "sku string", f"{values}, {history}")
+        self.quarantine = KeyedTable(
+            spark, f"{target}/quarantine", "export_date date, row_id bigint", f"sku_code string, {values}"
         )
-        self.quarantine = AppendTable(spark, f"{target}/quarantine")
 
     def merge(self, rows: DataFrame, name: str) -> None:
-        """Apply one sheet or export in `row_id` order. A blank cell never erases a known value."""
-        rows = with_export_date(rows)
+        """Apply rows as if in order of export and `row_id`. A blank cell never erases a known value.
+
+        Each value remembers the row it was `set_by`, so an older row that comes late or again cannot replace it.
+        """
+        rows, origin = with_export_date(rows), F.struct("export_date", "row_id")
         known = {column: ~is_blank(column) for column in self.ATTRIBUTES} | {"stock": F.col("stock").isNotNull()}
-        latest = {column: F.max_by(column, F.when(is_known, F.col("row_id"))) for column, is_known in known.items()}
+        latest = {
+            column: F.max(F.when(is_known, F.struct(*named(origin=origin, value=column))))
+            for column, is_known in known.items()
+        }
         changes = self.products.group_with_stored(
-            with_normal_sku(rows, "sku_code"), **latest, last_export=F.max("export_date")
+            with_normal_sku(rows, "sku_code").withColumn("is_new", F.isnotnull("export_date")),
+            **latest,
+            last_export=F.max("export_date"),
+            is_new=F.min("is_new"),
         )
-        merged = {column: F.coalesce(column, F.col("stored")[column]) for column in (*known, "last_export")}
-        merged["is_new"] = F.coalesce("stored.is_new", F.col("last_export").isNotNull())
+        newest = {
+            column: F.greatest(column, F.struct(*named(origin=f"stored.set_by.{column}", value=f"stored.{column}")))
+            for column in known
+        }
+        merged = {column: entry["value"] for column, entry in newest.items()} | {
+            "set_by": F.struct(*named(**{column: entry["origin"] for column, entry in newest.items()})),
+            "last_export": F.greatest("last_export", "stored.last_export"),
+            "is_new": F.least("is_new", "stored.is_new"),
+        }
         concurrently(
             self.spark,
             partial(self.products.upsert, fill_blanks(changes.withColumns(merged)), name),
-            partial(self.quarantine.append, rows.where(is_blank("sku_code")), name),
+            partial(self.quarantine.upsert, distinct_deliveries(rows.where(is_blank("sku_code"))), name),
         )
 
+    def read(self) -> DataFrame:
+        return self.products.read().drop("set_by")
+
 
 class CustomerHistory:
-    """Dated `versions` of each customer's type and address, and the `sightings` needed to fit late rows in between."""
+    """Dated versions of each customer's type and address, and the `sightings` needed to fit late rows in between."""
 
     def __init__(self, spark: SparkSession, target: str):
-        self.sightings = AppendTable(spark, f"{target}/sightings")
+        self.sightings = BucketedTable(spark, f"{target}/sightings", "customer_id")
         self.versions = KeyedTable(
             spark,
             f"{target}/versions",
@@ -176,19 +205,21 @@ class CustomerHistory:
         )
 
     def merge(self, rows: DataFrame, name: str) -> None:
-        """Add the moments not seen before, and redo the history of just those customers.
-
-        A further sighting can add versions but never remove one, so replacing versions by number leaves none behind.
-        """
-        seen = customer_sightings(rows)
-        if self.sightings.exists():
-            seen = seen.join(self._sightings_of(rows), ["customer_id", "sale_ts"], "left_anti")
-        self.sightings.append(seen, name)
+        """Add the batch's sightings, and redo the history of just its customers."""
+        self.sightings.append(customer_sightings(with_export_date(rows)), name)
         for load in self.versions.behind(self.sightings):
-            self.versions.upsert(customer_versions(self._sightings_of(self.sightings.read_load(load))), load)
+            self.versions.upsert(customer_versions(self.sightings_of(self.sightings.read_load(load))), load)
+
+    def sightings_of(self, customers: DataFrame) -> DataFrame:
+        """One row per moment of these customers, fetched and reduced within the buckets."""
+        wanted = customers.select("customer_id").distinct().hint("shuffle_hash")
+        return customer_sightings(self.sightings.read().join(wanted, "customer_id", "left_semi"))
 
-    def _sightings_of(self, rows: DataFrame) -> DataFrame:
-        return lookup(self.sightings.read(), rows.select("customer_id").distinct(), "customer_id", "left_semi")
+    def read(self) -> DataFrame:
+        """The versions up to each customer's open one. Higher numbers are left over from a longer, corrected history."""
+        versions = self.versions.read()
+        current = versions.where("valid_to is null").groupBy("customer_id").agg(F.min("version").alias("current"))
+        return lookup(versions, current, "customer_id").where("version <= current").drop("current")
 
 
 class RfmStore:
@@ -196,28 +227,40 @@ class RfmStore:
 
     def __init__(self, spark: SparkSession, target: str):
         measures = f"last_sale_ts timestamp_ntz, frequency bigint, monetary {MONEY}, is_new boolean"
+        self.lines = AppendTable(spark, f"{target}/lines")
         self.orders = KeyedTable(spark, f"{target}/orders", "customer_id bigint, order_id string", measures)
         self.customers = KeyedTable(spark, f"{target}/customers", "customer_id bigint", measures)
 
     def merge(self, rows: DataFrame, name: str) -> None:
-        """Add one sheet or export. Every row adds its amount, but an order seen before is not counted again."""
-        is_export = "export_date" in rows.columns
-        rows = fill_blanks(with_customer(rows).select("row_id", "customer_id", "order_id", "sale_ts", "amount"))
-        orders = self.orders.group_with_stored(
-            distinct_deliveries(rows) if is_export else rows, last_sale_ts=F.max("sale_ts"), monetary=total("amount")
-        )
-        first_seen = F.col("stored").isNull().cast("int")
-        self.orders.upsert(orders.withColumns({"frequency": first_seen, "is_new": F.lit(is_export)}), name)
+        """Add the rows not yet in `lines`. Each adds its amount, but an order seen before is not counted again."""
+        is_new = F.isnotnull("export_date").alias("is_new")
+        rows = with_export_date(rows).select("row_id", is_new, "customer_id", "order_id", "sale_ts", "amount")
+        self.lines.append(distinct_deliveries(self._unseen(fill_blanks(with_customer(rows)))), name)
+        for load in self.orders.behind(self.lines):
+            self._add_to_orders(load)
         for load in self.customers.behind(self.orders):
             self._add_to_customers(load)
 
+    def _unseen(self, rows: DataFrame) -> DataFrame:
+        if not self.lines.exists():
+            return rows
+        # Row ids rise with time and files are sorted by them, so this bound skips nearly all stored rows unread.
+        lowest = rows.agg(F.min("row_id")).first()[0]
+        return rows.join(self.lines.read().where(F.col("row_id") >= F.lit(lowest)), ["row_id", "is_new"], "left_anti")
+
+    def _add_to_orders(self, load: str) -> None:
+        orders = self.orders.group_with_stored(
+            self.lines.read_load(load), last_sale_ts=F.max("sale_ts"), monetary=total("amount"), is_new=F.min("is_new")
+        )
+        self.orders.upsert(orders.withColumn("frequency", F.col("stored").isNull().cast("int")), load)
+
     def _add_to_customers(self, load: str) -> None:
         sums = {name: total(name) for name in ("frequency", "monetary")}
         added = self.customers.group_with_stored(
-            self.orders.read_load(load), **sums, last_sale_ts=F.max("last_sale_ts"), is_new=F.max("is_new")
+            self.orders.read_load(load), **sums, last_sale_ts=F.max("last_sale_ts"), is_new=F.min("is_new")
         )
-        updated = _plus_stored(sums) | {
+        updated = plus_stored(sums) | {
             "last_sale_ts": F.greatest("last_sale_ts", "stored.last_sale_ts"),
-            "is_new": F.coalesce("stored.is_new", "is_new"),
+            "is_new": F.least("stored.is_new", "is_new"),
         }
         self.customers.upsert(added.withColumns(updated), load)

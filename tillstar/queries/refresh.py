@@ -38,7 +38,7 @@ def product_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product table after merging each week's catalogue changes and stock counts."""
     landed, store = Landed(spark, data_dir), ProductStore(spark, new_folder(spark, "products"))
     merge_in_turn(store, landed.products, landed.product_updates)
-    return store.products.read()
+    return store.read()
 
 
 _LAST_KNOWN = ", ".join(
@@ -57,7 +57,7 @@ def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     landed, history = Landed(spark, data_dir), CustomerHistory(spark, new_folder(spark, "customer-history"))
     history.merge(landed.sales, SHEET)
     merge_backlog(history, landed.sales_updates)
-    return history.versions.read()
+    return history.read()
 
 
 CUSTOMER_HISTORY_SQL = f"""{sql.WITH},

@@ -3,8 +3,7 @@
 import math
 import re
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +16,7 @@ from tillstar.sinks.tables import StoredTable
 
 COMPACTED = re.compile(r"compacted-(?P<buckets>\d+)-\w+")
 BUCKET_BYTES = 256 * 2**20
+CHANGED_SHARE = 0.25
 MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
 
 # All key columns as one struct, which is never null and whose null fields compare as equal.
@@ -26,9 +26,10 @@ KEY = "_key"
 class KeyedTable(StoredTable):
     """A table with one row per key. A load holds only the rows that changed, and the newest row of a key counts.
 
-    An update writes as much as it changes, however large the table. After `compact_after` of them the current rows are
-    written out whole, and reads start from there. A large table is compacted at once and into Spark buckets, so that
-    later updates are shuffled to it instead of it to them. `keys` and `values` are definitions such as "sku string".
+    An update writes as much as it changes, however large the table. Every `compact_after` updates, if they
+    have come to a quarter of the table's bytes, the current rows are written out whole and reads start from there. A
+    large table is compacted at once and into Spark buckets, so that later updates are shuffled to it instead of it to
+    them. `keys` and `values` are definitions such as "sku string".
     """
 
     def __init__(
@@ -61,7 +62,9 @@ class KeyedTable(StoredTable):
         """Insert or replace one row per key. Returns their number, or None for a repeated name."""
         written = self._publish(rows.select(*self.schema.names).to(self.schema), name, self.keys)
         oldest, *later = self._live_folders()
-        if len(later) >= self.compact_after or (not _buckets_of(oldest) and self._buckets_for([oldest])):
+        is_due = later and len(later) % self.compact_after == 0
+        has_drifted = is_due and self._size(later) >= CHANGED_SHARE * self._size([oldest])
+        if has_drifted or (not _buckets_of(oldest) and self._buckets_for([oldest])):
             self._compact()
         return written
 
@@ -101,16 +104,19 @@ class KeyedTable(StoredTable):
         oldest = self._read(folders[:1]) if folders else literal_table(self.spark, [], self.definition)
         oldest = oldest.withColumn(KEY, key)
         if folders and (buckets := _buckets_of(folders[0])):
-            oldest = self._read_buckets(folders[0], oldest.schema, buckets)
+            oldest = self._read_buckets(folders[0], oldest.schema, KEY, buckets)
         parts = [oldest.withColumns({"stored": stored, "_load": F.lit(0)})]
         if folders[1:]:
             load = F.substring_index(F.substring_index("_metadata.file_path", "/load=", -1), "-", 1).cast("int")
             parts.append(self._read(folders[1:]).withColumns({KEY: key, "stored": stored, "_load": load}))
         return [part.drop(*self.values) for part in parts]
 
+    def _size(self, folders: Sequence[str]) -> int:
+        return sum(SharedPath(self.spark, folder).size() for folder in folders)
+
     def _buckets_for(self, folders: Sequence[str]) -> int:
         """How many buckets these loads would fill, or 0 if too few to be worth it."""
-        buckets = math.ceil(sum(SharedPath(self.spark, folder).size() for folder in folders) / self.bucket_bytes)
+        buckets = math.ceil(self._size(folders) / self.bucket_bytes)
         return min(buckets, MAX_BUCKETS) if buckets >= MIN_BUCKETS else 0
 
     def _compact(self) -> None:
@@ -124,22 +130,6 @@ class KeyedTable(StoredTable):
                 location = SharedPath(self.spark, staging).uri()
                 keyed.write.bucketBy(buckets, KEY).saveAsTable(entry, "parquet", path=location)
 
-    def _read_buckets(self, folder: str, schema: T.StructType, buckets: int) -> DataFrame:
-        with self._catalog_entry() as entry:
-            layout = f"USING parquet CLUSTERED BY ({KEY}) INTO {buckets} BUCKETS LOCATION :folder"
-            location = {"folder": SharedPath(self.spark, folder).uri()}
-            self.spark.sql(f"CREATE TABLE {entry} ({schema.toNullable().toDDL()}) {layout}", location)
-            return self.spark.table(entry)
-
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files."""
-        entry = f"tillstar_{uuid.uuid4().hex}"
-        try:
-            yield entry
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
-
 
 def _buckets_of(folder: str) -> int:
     compacted = COMPACTED.search(folder.rpartition("/")[2])

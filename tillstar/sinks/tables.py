@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 
 LOAD_NAME = re.compile(r"[\w.-]+")
 LOAD_FOLDER = re.compile(rf"load=\d+-({LOAD_NAME.pattern})")
-SCHEMA_FILE = "_schema.json"
+SCHEMA_FILE, BUCKETS_FILE = "_schema.json", "_buckets"
 
 Audit = Callable[[DataFrame], None]
 
@@ -103,6 +103,22 @@ class StoredTable:
         folder = f"{self.path}/load={len(self.loads()) + 1:08d}-{name}"
         SharedPath(self.spark, staging).rename(SharedPath(self.spark, folder))
 
+    def _read_buckets(self, folder: str, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+        layout = f"USING parquet OPTIONS (recursiveFileLookup true) CLUSTERED BY ({key}) INTO {buckets} BUCKETS"
+        with self._catalog_entry() as entry:
+            location = {"folder": SharedPath(self.spark, folder).uri()}
+            self.spark.sql(f"CREATE TABLE {entry} ({schema.toNullable().toDDL()}) {layout} LOCATION :folder", location)
+            return self.spark.table(entry)
+
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files."""
+        entry = f"tillstar_{uuid.uuid4().hex}"
+        try:
+            yield entry
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
 
 class AppendTable(StoredTable):
     """A table made of the rows of all its loads. A load may bring new columns."""
@@ -132,6 +148,37 @@ class AppendTable(StoredTable):
         return self._read(folders[-1:]).limit(0).unionByName(rows, allowMissingColumns=True)
 
 
+class BucketedTable(StoredTable):
+    """A table made of the rows of all its loads, in Spark buckets by `key`, so that a join on that never shuffles it.
+
+    The number of buckets is that of the session's shuffle partitions at the first load.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, key: str):
+        super().__init__(spark, path)
+        self.key = key
+
+    def append(self, rows: DataFrame, name: str | None = None) -> None:
+        """Add the rows, unless the name is known."""
+        if (name := load_name(name)) in self.loads():
+            return
+        buckets = self._buckets() if self.exists() else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # One file per bucket, except that Spark shares the bucket of a hot key among tasks.
+        dealt = rows.withColumn("_bucket", F.pmod(F.hash(self.key), F.lit(buckets))).hint("rebalance", "_bucket")
+        with self._staged(name) as staging, self._catalog_entry() as entry:
+            writer = dealt.drop("_bucket").write.bucketBy(buckets, self.key)
+            writer.saveAsTable(entry, "parquet", path=SharedPath(self.spark, staging).uri())
+            SharedPath(self.spark, f"{staging}/{SCHEMA_FILE}").write_text(rows.schema.json())
+            SharedPath(self.spark, f"{staging}/{BUCKETS_FILE}").write_text(str(buckets))
+
+    def read(self) -> DataFrame:
+        schema = self._schema(next(iter(self.loads().values())))
+        return self._read_buckets(self.path, schema, self.key, self._buckets())
+
+    def _buckets(self) -> int:
+        return int(SharedPath(self.spark, f"{next(iter(self.loads().values()))}/{BUCKETS_FILE}").read_text())
+
+
 class SnapshotTable(StoredTable):
     """A table whose newest load is its whole content."""
 
