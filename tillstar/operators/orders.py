@@ -69,6 +69,15 @@ def precedence(rows: DataFrame, struct: str | None = None) -> Column:
     return F.struct(*named(**ranks, arrival=F.bitwise_not(column("row_id"))))
 
 
+def precedence_text() -> Column:
+    """`precedence` of rows with an `export_date`, as text that sorts the same way."""
+    days = F.unix_date(F.to_date("sale_ts"))
+    micros = (seconds_between(F.to_date("sale_ts").cast("timestamp_ntz"), "sale_ts") * 1_000_000).cast("bigint")
+    export = F.coalesce(-F.unix_date("export_date"), F.lit(2**31 - 1))
+    fields = (field.cast("bigint").bitwiseXOR(-(2**63)) for field in (days, micros, export, F.bitwise_not("row_id")))
+    return F.concat(*(F.lpad(F.hex(F.coalesce(field, F.lit(0))), 16, "0") for field in fields))
+
+
 def latest_orders(sales: DataFrame, *columns: str, keys: Sequence[str] = ("order_id",)) -> DataFrame:
     """The current row of each order, with null text as ''. Rows without an order number form one order.
 

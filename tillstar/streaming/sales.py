@@ -10,16 +10,16 @@ from tillstar.functions.dates import REPORTING_DATE, days_elapsed, midnight, mon
 from tillstar.functions.rules import NON_MOVING, first_match, has_status_type, movement_class
 from tillstar.functions.text import or_empty
 from tillstar.functions.totals import MONEY, total, total_money
-from tillstar.operators.catalogue import catalogue
+from tillstar.operators.catalogue import catalogue, with_normal_sku
 from tillstar.operators.customers import with_customer
 from tillstar.operators.inventory import last_sales
-from tillstar.operators.orders import CUSTOMER_DETAILS, precedence
-from tillstar.operators.relational import fill_blanks, lookup, union_all
-from tillstar.plans.incremental import SHEET, OrderTable, OrderTotals
+from tillstar.operators.orders import CUSTOMER_DETAILS, precedence, precedence_text
+from tillstar.operators.relational import fill_blanks, union_all
+from tillstar.plans.incremental import SHEET, plus_stored, with_export_date
 from tillstar.schemas import SALES
-from tillstar.sinks.keyed import KeyedTable
-from tillstar.sinks.tables import AppendTable
-from tillstar.streaming.job import AggregateJob, StreamJob, first_arrivals
+from tillstar.sinks.tables import SnapshotTable
+from tillstar.streaming.changes import signed_changes
+from tillstar.streaming.job import AggregateJob, first_arrivals
 
 
 class LatestOrders(AggregateJob):
@@ -92,103 +92,92 @@ class CustomerRfm(AggregateJob):
         return self.table.read().select("customer_id", *CUSTOMER_DETAILS, recency, "frequency", "monetary")
 
 
-class StatusTotals(StreamJob):
-    """Totals per month and current status. An order whose state changes leaves its old total and enters the new one."""
+class StatusTotals(AggregateJob):
+    """Totals per month and current status. An order whose state changes leaves its old total and enters the new one.
 
-    def __init__(self, spark: SparkSession, target: str):
-        super().__init__(spark, target)
-        self.orders = OrderTable(spark, f"{target}/orders")
-        self.totals = OrderTotals(
-            spark, f"{target}/totals", "month string, status string", f"order_count bigint, qty bigint, amount {MONEY}"
-        )
+    Orders live in Spark's state store, so a batch reads only its own orders and the small table of totals.
+    """
+
+    output_mode = "append"
+    keys = "month string, status string"
+    values = f"order_count bigint, qty bigint, amount {MONEY}"
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        rows = fill_blanks(with_export_date(stream))
+        state = F.struct(or_empty(month_key("sale_ts")).alias("month"), "status", "qty", "amount")
+        return signed_changes(rows, F.col("order_id"), precedence_text(), state)
 
     def store(self, batch: DataFrame, name: str) -> None:
-        self.orders.merge(batch, name)
-        self.totals.follow(
-            self.orders,
-            keys={"month": or_empty(month_key("sale_ts")), "status": F.col("status")},
-            amounts={"order_count": F.lit(1), "qty": F.col("qty"), "amount": F.col("amount")},
-        )
+        sign = F.col("sign")
+        sums = {"order_count": total(sign), "qty": total(sign * F.col("qty")), "amount": total(sign * F.col("amount"))}
+        # The batch is used twice below, but must advance the state only once.
+        changes = batch.groupBy("month", "status").agg(*named(**sums)).persist()
+        try:
+            totals = self.table.group_with_stored(changes, **{column: total(column) for column in sums})
+            super().store(totals.withColumns(plus_stored(sums)), name)
+        finally:
+            changes.unpersist()
 
     def result(self) -> DataFrame:
-        return self.totals.read().where(F.col("order_count") > 0)
+        return self.table.read().where(F.col("order_count") > 0)
 
 
-class SkuMovement(StreamJob):
+class SkuMovement(AggregateJob):
     """The last sale and movement class of every catalogue code, and whether a dead item has begun to sell again."""
 
+    keys = "sku string"
+    values = "last_sale_ts timestamp_ntz"
+
     def __init__(self, spark: SparkSession, target: str, as_of: date):
         super().__init__(spark, target)
         self.as_of = as_of
-        self.table = KeyedTable(
-            spark, f"{target}/last_sales", "sku string", "last_sale_ts timestamp_ntz, start_status string"
-        )
+        self.start = SnapshotTable(spark, f"{target}/start")
 
     def start_from(self, sales: DataFrame, products: DataFrame, start: date = REPORTING_DATE) -> None:
         """Store the catalogue with its sales history and its classes on the `start` date, unless that is done."""
         history = catalogue(products).join(last_sales(sales), "sku", "left")
-        self.table.upsert(
-            history.withColumn("start_status", movement_class(days_elapsed("last_sale_ts", start))), SHEET
-        )
+        status = movement_class(days_elapsed("last_sale_ts", start))
+        self.start.replace(history.withColumn("start_status", status), SHEET)
 
-    def store(self, batch: DataFrame, name: str) -> None:
-        sold = self.table.group_with_stored(last_sales(batch), last_sale_ts=F.max("last_sale_ts"))
-        is_later = ~F.greatest("last_sale_ts", "stored.last_sale_ts").eqNullSafe(F.col("stored.last_sale_ts"))
-        changes = sold.where(F.col("stored").isNotNull() & is_later)
-        self.table.upsert(changes.select("sku", "last_sale_ts", "stored.start_status"), name)
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_normal_sku(stream, "sku").groupBy("sku").agg(F.max("sale_ts").alias("last_sale_ts"))
 
     def result(self) -> DataFrame:
         return (
-            self.table.read()
+            self.start.read()
+            .join(self.table.read().withColumnRenamed("last_sale_ts", "streamed_ts"), "sku", "left")
+            .select("sku", F.greatest("last_sale_ts", "streamed_ts").alias("last_sale_ts"), "start_status")
             .withColumn("fsn_status", movement_class(days_elapsed("last_sale_ts", self.as_of)))
             .withColumn("revived", (F.col("start_status") == NON_MOVING) & (F.col("fsn_status") != NON_MOVING))
         )
 
 
-class OrderFulfilment(StreamJob):
+class OrderFulfilment(AggregateJob):
     """Each pending order's completion, and whether that came within `deadline_days`.
 
-    All completions are kept, because a late pending row can make an earlier one the match.
+    An order's state has all its distinct completion times, because a late pending row can make an earlier one the match.
     """
 
+    keys = "order_id string"
+    values = "pending_ts timestamp_ntz, completed_ts timestamp_ntz, outcome string"
+
     def __init__(self, spark: SparkSession, target: str, as_of: date = REPORTING_DATE, deadline_days: int = 14):
         super().__init__(spark, target)
         self.as_of = as_of
         self.deadline_days = deadline_days
-        self.completions = AppendTable(spark, f"{target}/completions")
-        self.outcomes = KeyedTable(
-            spark,
-            f"{target}/outcomes",
-            "order_id string",
-            "pending_ts timestamp_ntz, completed_ts timestamp_ntz, outcome string",
-        )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        times = {
-            f"{kind.lower()}_ts": F.when(has_status_type("status", kind), F.col("sale_ts"))
-            for kind in ("Pending", "Completed")
-        }
-        events = stream.where(F.col("order_id") != "").select("order_id", *named(**times))
-        return events.dropna(how="all", subset=list(times))
-
-    def store(self, batch: DataFrame, name: str) -> None:
-        self.completions.append(batch.select("order_id", "completed_ts").dropna().distinct(), name)
-        pending = (
-            self.outcomes.group_with_stored(batch, pending_ts=F.min("pending_ts"))
-            .select("order_id", F.least("pending_ts", "stored.pending_ts").alias("pending_ts"))
-            .dropna()
-        )
-        matches = (
-            lookup(self.completions.read(), pending, "order_id", "inner")
-            .where(F.col("completed_ts") >= F.col("pending_ts"))
-            .groupBy("order_id")
-            .agg(F.min("completed_ts").alias("completed_ts"))
+        pending, completed = (
+            F.when(has_status_type("status", kind), F.col("sale_ts")) for kind in ("Pending", "Completed")
         )
-        self.outcomes.upsert(self._with_outcome(pending.join(matches, "order_id", "left")), name)
+        events = stream.where((F.col("order_id") != "") & F.coalesce(pending, completed).isNotNull())
+        orders = events.groupBy("order_id").agg(*named(pending_ts=F.min(pending), completions=F.collect_set(completed)))
+        match = F.array_min(F.filter("completions", lambda moment: moment >= F.col("pending_ts")))
+        return self._with_outcome(orders.where("pending_ts is not null").withColumn("completed_ts", match))
 
     def result(self) -> DataFrame:
         """The outcomes, judged again so that open orders whose deadline has since passed show as unfulfilled."""
-        return self._with_outcome(self.outcomes.read())
+        return self._with_outcome(self.table.read())
 
     def _with_outcome(self, orders: DataFrame) -> DataFrame:
         deadline, completed = F.col("pending_ts") + F.make_dt_interval(F.lit(self.deadline_days)), F.col("completed_ts")
