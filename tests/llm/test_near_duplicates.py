@@ -40,15 +40,16 @@ def test_the_threshold_is_exact_and_odd_texts_have_their_sets(spark):
     assert by_id(NearDuplicates().groups(numbered_texts(spark, texts))) == expected
 
 
-@pytest.mark.parametrize("percent", [75, 90])
-def test_large_nodes_and_large_groups_are_split_without_losing_links(spark, percent):
+@pytest.mark.parametrize(("percent", "task_members"), [(75, 8), (75, 1000), (90, 30)])
+def test_large_nodes_and_large_groups_are_split_without_losing_links(spark, percent, task_members):
     template, original = prose("template", 40), prose("original", 150)
     texts = [f"{template} {prose(n, 25)}" for n in range(150)]
     texts += [f"{text} more" for text in texts[:20]]
     texts += [reworded(original, n, n % 8) for n in range(160)]
     for step in range(15):
         texts.append(reworded(texts[-1], ("chain", step), 1 + step % 3))
-    small = NearDuplicates(ChosenPathForest(percent / 100, recall=0.9999, leaf_size=8, max_depth=4), block_bytes=40_000)
+    forest = ChosenPathForest(percent / 100, recall=0.9999, leaf_size=8, max_depth=4, task_members=task_members)
+    small = NearDuplicates(forest, block_bytes=40_000)
     assert by_id(small.groups(numbered_texts(spark, texts))) == all_pairs_groups(texts, percent)
 
 

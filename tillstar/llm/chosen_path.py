@@ -3,7 +3,8 @@
 Sets walk down independent random trees. A node picks a few minwise hash functions and sends each member to one child
 per function, named by the member's token under it. Two sets of Jaccard similarity J share a token with probability J,
 so with 1 / threshold functions a similar pair stays together in one node on average while the others drift apart.
-Small nodes are compared exhaustively. A level of all trees is one round of Spark jobs, and no pair is ever a row.
+Small nodes are compared exhaustively, and no pair is ever a row. A node that fits a task is followed to its leaves
+there; larger ones branch in rounds of Spark jobs until they do.
 """
 
 import math
@@ -16,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.llm.arrays import GOLDEN, lists, mix, owners, unite
+from tillstar.llm.arrays import GOLDEN, lists, mix, owners, ranges, run_offsets, unite
 from tillstar.llm.documents import uniform
 from tillstar.operators.components import connected_components
 from tillstar.operators.relational import lookup, union_all
@@ -26,10 +27,10 @@ from tillstar.scratch import materialize, materialize_and_measure
 SIGNATURE_TOKENS = 128
 # Sets are candidates if their signatures agree to within this many standard errors of the threshold.
 STANDARD_ERRORS = 4
-# How many members, on average, show how alike a large node is.
-DENSITY_SAMPLE = 24
+# How many members, on average, show how alike a node is that does not fit a task.
+DENSITY_SAMPLE = 200
 
-LINKS = "a long, b long"
+LINKS, MEMBERS = "a long, b long", "set_id long, node long"
 
 
 @dataclass(frozen=True)
@@ -37,13 +38,15 @@ class ChosenPathForest:
     """As many trees as it takes to find a pair with probability `recall` in the worst case.
 
     That is a pair right at `threshold` whose nodes stay larger than `leaf_size` down to `max_depth`. A pair that
-    shares rare tokens meets in a small node at once and is all but certain to be found.
+    shares rare tokens meets in a small node at once and is all but certain to be found. No task is given a node of
+    more than `task_members`.
     """
 
     threshold: float = 0.75
     recall: float = 0.999
     leaf_size: int = 256
     max_depth: int = 8
+    task_members: int = 20_000
 
     @property
     def trees(self) -> int:
@@ -85,58 +88,93 @@ class ChosenPathForest:
         """
         members = sets.select("set_id", F.explode("roots").alias("node"))
         signatures = sets.select("set_id", "signature")
-        leaves, links = [], []
+        subtrees, links = [], []
         for depth in range(1, self.max_depth + 1):
             sizes = members.groupBy("node").agg(F.count("*").alias("size")).where("size > 1")
-            is_large = F.col("size") > self.leaf_size
-            sized = lookup(members, sizes, "node", "inner")
-            sized, measured = materialize_and_measure(sized, in_large_nodes=F.count_if(is_large))
-            leaves.append(sized.where(~is_large))
-            if not measured["in_large_nodes"]:
+            is_huge = F.col("size") > self.task_members
+            sized = lookup(members, sizes, "node", "inner").withColumn("depth", F.lit(depth))
+            sized, measured = materialize_and_measure(sized, in_huge_nodes=F.count_if(is_huge))
+            subtrees.append(sized.where(~is_huge))
+            if not measured["in_huge_nodes"]:
                 break
-            members = lookup(sized.where(is_large), _densities(sized.where(is_large), signatures), "node", "inner")
-            stops = (F.col("density") >= self.least_agreement) | F.lit(depth == self.max_depth)
+            members = lookup(sized.where(is_huge), _densities(sized.where(is_huge), signatures), "node", "inner")
+            stops = self._stops(F.col("density"), F.col("depth"))
             links.append(members.where(stops).select(*named(a="hub", b="set_id")).distinct())
-            going_on = lookup(members.where(~stops), signatures, "set_id", "inner")
-            members = going_on.select("set_id", F.explode(self._children()).alias("node"))
+            members = lookup(members.where(~stops), signatures, "set_id", "inner").mapInArrow(self._branch, MEMBERS)
 
-        member = F.struct("set_id", "signature")
-        leaves = lookup(union_all(leaves), signatures, "set_id", "inner").groupBy("node").agg(F.collect_list(member))
-        links.append(leaves.drop("node").mapInArrow(self._compare_leaves, LINKS))
+        nodes = lookup(union_all(subtrees), signatures, "set_id", "inner").groupBy("node", "depth")
+        nodes = nodes.agg(F.collect_list(F.struct("set_id", "signature")).alias("members"))
+        links.append(nodes.mapInArrow(self._finish_subtrees, LINKS))
         return connected_components(union_all(links)).toDF("set_id", "neighbourhood")
 
-    def _children(self) -> Column:
-        def child(branch: Column) -> Column:
-            chosen = F.pmod(F.xxhash64("node", branch), F.lit(SIGNATURE_TOKENS)).cast("int")
-            return F.xxhash64("node", branch, F.substring("signature", chosen + 1, 1))
+    def _stops[Number: (float, Column)](self, density: Number, depth: Number) -> bool | Column:
+        return (density >= self.least_agreement) | (depth == self.max_depth)
 
-        return F.transform(F.sequence(F.lit(1), F.floor(1 / self.threshold + uniform("node"))), child)
+    def _children(self, nodes: np.ndarray, signatures: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(member, child node) for members with these nodes and signatures. A node's hash makes its random choices."""
+        seeds = mix(nodes.view(np.uint64))
+        branches = (1 / self.threshold + seeds / 2.0**64).astype(np.int64)
+        members = owners(branches)
+        choices = mix(seeds[members] + ranges(np.ones_like(branches), branches).view(np.uint64) * GOLDEN)
+        return members, mix(choices + signatures[members, choices % SIGNATURE_TOKENS]).view(np.int64)
 
-    def _compare_leaves(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Compare all members of each leaf, except those already connected, and give at most one link per set."""
+    def _branch(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            members, leaf = batch[0].flatten(), owners(batch[0].value_lengths().to_numpy())
+            members, children = self._children(batch["node"].to_numpy(), _matrix(batch["signature"]))
+            yield pa.record_batch({"set_id": batch["set_id"].take(members), "node": children})
+
+    def _finish_subtrees(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Walk each node down to its leaves, and give at most one link per set that connects the candidates found."""
+        for batch in batches:
+            members, node_of = batch["members"].flatten(), owners(batch["members"].value_lengths().to_numpy())
             ids, firsts, sets = np.unique(members.field("set_id").to_numpy(), return_index=True, return_inverse=True)
-            signatures = np.frombuffer(b"".join(members.field("signature").take(firsts).to_pylist()), np.uint8)
-            signatures = signatures.reshape(-1, SIGNATURE_TOKENS)
-            roots, leaf, places, gap = np.arange(len(ids)), np.append(leaf, -1), np.arange(len(sets)), 1
-            while len(places := places[leaf[places] == leaf[places + gap]]):
-                a, b = sets[places], sets[places + gap]
-                a, b = np.compress(roots[a] != roots[b], [a, b], axis=1)
-                agreement = np.bitwise_count((signatures[a] == signatures[b]).view(np.uint64)).sum(axis=1)
-                is_candidate = agreement >= self.least_agreement * SIGNATURE_TOKENS
-                unite(roots, a[is_candidate], b[is_candidate])
-                gap += 1
-            yield pa.record_batch({"a": ids[roots], "b": ids}).filter(ids[roots] != ids)
+            signatures, groups = _matrix(members.field("signature").take(firsts)), np.arange(len(ids))
+            nodes, depths = (batch[name].to_numpy()[node_of] for name in ("node", "depth"))
+            while len(nodes):
+                nodes, depths, sets = np.take([nodes, depths, sets], np.argsort(nodes), axis=1)
+                offsets = run_offsets(nodes)
+                is_large = np.diff(offsets) > self.leaf_size
+                goes_on = np.repeat(is_large, np.diff(offsets))
+                self._compare_leaves(nodes[~goes_on], sets[~goes_on], signatures, groups)
+                for own in map(slice, offsets[:-1][is_large], offsets[1:][is_large]):
+                    if self._stops(_density(signatures[sets[own]]), depths[own.start]):
+                        unite(groups, np.full_like(sets[own], sets[own.start]), sets[own])
+                        goes_on[own] = False
+                parents, nodes = self._children(nodes[goes_on], signatures[sets[goes_on]])
+                depths, sets = depths[goes_on][parents] + 1, sets[goes_on][parents]
+            yield pa.record_batch({"a": ids[groups], "b": ids}).filter(ids[groups] != ids)
+
+    def _compare_leaves(self, leaves: np.ndarray, sets: np.ndarray, signatures: np.ndarray, groups: np.ndarray) -> None:
+        """Compare each member with the next of its leaf, then the next but one, and so on, unless already connected."""
+        sizes = np.diff(offsets := run_offsets(leaves))
+        places, following = np.arange(len(sets)), np.repeat(offsets[1:], sizes) - np.arange(len(sets)) - 1
+        for gap in range(1, sizes.max(initial=0)):
+            places = places[following[places] >= gap]
+            a, b = sets[places], sets[places + gap]
+            a, b = np.compress(groups[a] != groups[b], [a, b], axis=1)
+            agreement = np.bitwise_count((signatures[a] == signatures[b]).view(np.uint64)).sum(axis=1)
+            is_candidate = agreement >= self.least_agreement * SIGNATURE_TOKENS
+            unite(groups, a[is_candidate], b[is_candidate])
+
+
+def _matrix(signatures: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(signatures.to_pylist()), np.uint8).reshape(-1, SIGNATURE_TOKENS)
+
+
+def _density(signatures: np.ndarray) -> float:
+    """The mean agreement between two of the signatures, from the number of holders of each token."""
+    holders = np.bincount((signatures + 256 * np.arange(SIGNATURE_TOKENS, dtype=np.uint16)).ravel())
+    return holders @ (holders - 1) / max(1, signatures.size * (len(signatures) - 1))
 
 
 def _densities(members: DataFrame, signatures: DataFrame) -> DataFrame:
-    """(`node`, `hub`, `density`): one member, and the estimated mean similarity between members."""
+    """(`node`, `hub`, `density`): one member of each node, and the `_density` of a sample of them."""
+
+    @F.arrow_udf("double")
+    def density(samples: pa.Array) -> pa.Array:
+        return pa.array((_density(_matrix(sample.values)) for sample in samples), pa.float64())
+
     sample = members.where(uniform("node", "set_id") * F.col("size") < DENSITY_SAMPLE)
-    places = F.explode(F.sequence(F.lit(1), F.lit(SIGNATURE_TOKENS)))
-    tokens = lookup(signatures, sample, "set_id", "inner").withColumn("place", places)
-    holders = tokens.groupBy("node", "place", F.substring("signature", F.col("place"), 1)).count()
-    sampled = F.sum("count") / SIGNATURE_TOKENS
-    density = F.try_divide(F.sum(F.col("count") * (F.col("count") - 1)), SIGNATURE_TOKENS * sampled * (sampled - 1))
+    sampled = lookup(sample, signatures, "set_id", "inner").groupBy("node")
     hubs = members.groupBy("node").agg(F.min("set_id").alias("hub"))
-    return materialize(lookup(hubs, holders.groupBy("node").agg(density.alias("density")), "node").fillna(0, "density"))
+    return materialize(hubs.join(sampled.agg(density(F.collect_list("signature")).alias("density")), "node"))
