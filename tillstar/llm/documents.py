@@ -14,6 +14,8 @@ from tillstar.llm.texts import WORD_PATTERN
 from tillstar.operators.relational import lookup
 
 KEY = ("doc_id", "text_hash")
+# The size of the bitmap in `texts_of`, which has at most one row of 16 bytes per 64 bits.
+BITMAP_BITS = 1 << 27
 
 
 def keyed(docs: DataFrame, *columns: ColumnLike) -> DataFrame:
@@ -26,6 +28,19 @@ def with_facts(docs: DataFrame, facts: DataFrame, how: str, also_on: Sequence[st
     return lookup(keyed(docs, *also_on, F.struct("*").alias("row")), facts, [*KEY, *also_on], how)
 
 
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored table `wanted` with the `text` of each `KEY`.
+
+    A bitmap of the keys' hashes, which has a fixed size, keeps most other texts out of the shuffle. With hundreds of
+    millions of keys it fills up and lets more of them through, which the join then discards.
+    """
+    place = F.pmod(F.xxhash64(*KEY), F.lit(BITMAP_BITS))
+    word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
+    bitmap = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = keyed(docs, "text").select("*", word).join(F.broadcast(bitmap), "word").where(F.getbit("bits", bit) == 1)
+    return lookup(marked.select(*KEY, "text"), wanted, KEY, "inner")
+
+
 def restored(rows: DataFrame, /, **changed: ColumnLike) -> DataFrame:
     """The columns that travelled in `row`, with the `changed` ones replaced or added."""
     row = F.col("row")

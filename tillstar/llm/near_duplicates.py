@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.llm.arrays import list_sums, offsets_of, ranges, run_offsets, structs, unite
 from tillstar.llm.chosen_path import LINKS, ChosenPathForest
-from tillstar.llm.documents import KEY, key_order, keyed, with_facts
+from tillstar.llm.documents import KEY, key_order, keyed, texts_of, with_facts
 from tillstar.llm.texts import Words, per_text
 from tillstar.operators.components import connected_components
 from tillstar.operators.relational import lookup
@@ -68,7 +68,7 @@ class NearDuplicates:
         example = F.first(F.struct(*KEY, "roots", "signature")).alias("example")
         sets = materialize(rows.where("n_shingles > 0").groupBy("set_id").agg(example).select("set_id", "example.*"))
         candidates = self.forest.neighbourhoods(sets).join(sets.select("set_id", *KEY), "set_id")
-        texts = lookup(keyed(docs, "text"), materialize(candidates), KEY, "inner").drop(*KEY)
+        texts = texts_of(docs, materialize(candidates)).drop(*KEY)
         components = self._confirmed(materialize(texts.dropDuplicates(["set_id"])))
         group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group")
         return materialize(lookup(rows, components, "set_id").select(*KEY, "n_shingles", group))
@@ -86,7 +86,7 @@ class NearDuplicates:
 
         members = lookup(first_pass.where("blocks > 2").select(candidates.columns), components, "set_id")
         sizes = members.where("component is not null").groupBy("neighbourhood", "component").count()
-        largest = sizes.groupBy("neighbourhood").agg(F.max(F.struct("count", "component"))["component"].alias("largest"))
+        largest = sizes.groupBy("neighbourhood").agg(F.expr("max_by(component, (count, component)) AS largest"))
         is_settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
         second_pass, _ = self._in_blocks(lookup(members, largest, "neighbourhood").withColumn("is_settled", is_settled))
         return self._components(_in_tiles(second_pass, F.col("open_blocks")), known=components)
@@ -150,9 +150,9 @@ class NearDuplicates:
             others, needed = np.compress(np.minimum(shared[own], shared[others]) >= needed, [others, needed], axis=1)
             if len(others):
                 in_own_set[own_codes := codes[offsets[own] : offsets[own + 1]]] = True
-                common = list_sums(in_own_set[codes[ranges(offsets[others], shared[others])]], offsets_of(shared[others]))
+                is_common = in_own_set[codes[ranges(offsets[others], shared[others])]]
                 in_own_set[own_codes] = False
-                similar = label_of[others[common >= needed]]
+                similar = label_of[others[list_sums(is_common, offsets_of(shared[others])) >= needed]]
                 unite(roots, np.full(len(similar), label_of[own]), similar)
         return pa.table({"a": labels[roots], "b": labels}).filter(labels[roots] != labels)
 
