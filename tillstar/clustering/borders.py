@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tillstar.clustering.cells import Cells
 from tillstar.clustering.geometry import BoxTree, PointIndex, batches, squared_distance, squared_gap
 
-LANDMARK_WITNESSES = 3
+LANDMARK_WITNESSES, LANDMARK_CELLS = 3, 32
 
 # A detour must be shorter by more than a rounding error.
 CLEARLY = 1 - 1e-12
@@ -41,6 +41,10 @@ class Atlas:
             low[:, cell], high[:, cell], densest[:, cell] = summary
         return cls(BoxTree(cells.tree.child, low, high), densest[1:], densest[0])
 
+    def landmarks_near(self, point: np.ndarray) -> np.ndarray:
+        cells = self.tree.leaves_near(point, LANDMARK_CELLS)
+        return cells[squared_distance(self.landmarks[:, cells], point).argsort()[:LANDMARK_WITNESSES]]
+
 
 @dataclass(frozen=True)
 class Lookout:
@@ -54,13 +58,13 @@ class Lookout:
     def exposures(self, home: int) -> Iterator[tuple[float, int, np.ndarray]]:
         """For each cell that points are exposed to: the least length of a link there, the cell, and the points."""
         tree = self.atlas.tree
-        holds_home = tree.fold(np.arange(len(self.atlas.landmark_core)) == home, np.logical_or)
+        holding_home = tree.path_to(home)
         pending = [(0, np.arange(len(self.core)))]
         while pending:
             node, exposed = pending.pop()
             first, low, high = int(tree.child[node]), tree.low[:, node, None], tree.high[:, node, None]
             # A witness towards a box covers all the boxes inside it.
-            if not holds_home[node]:
+            if node not in holding_home:
                 exposed = self._past_landmarks(exposed, low, high)
             if first >= 0 and len(exposed):
                 pending += [(first, exposed), (first + 1, exposed)]
@@ -77,7 +81,7 @@ class Lookout:
         facing = centre.clip(low, high)
         front = squared_distance(points, facing).argmin()
         witnesses = [(points[:, front], self.core[front])]
-        for landmark in squared_distance(self.atlas.landmarks, (centre + facing) / 2).argsort()[:LANDMARK_WITNESSES]:
+        for landmark in self.atlas.landmarks_near((centre + facing) / 2):
             witnesses.append((self.atlas.landmarks[:, landmark], self.atlas.landmark_core[landmark]))
         for position, core in witnesses:
             exposed = self._past(exposed, position[:, None, None], core, low, high)

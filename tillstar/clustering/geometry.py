@@ -44,11 +44,13 @@ class BoxTree:
 
     def __init__(self, child: np.ndarray, leaf_low: np.ndarray, leaf_high: np.ndarray):
         self.child = child
-        self.levels = []
+        self.levels, self.parent = [], np.zeros_like(child)
         nodes = np.array([0])
         while len(nodes := nodes[child[nodes] >= 0]):
             self.levels.append(nodes)
             nodes = np.concatenate([child[nodes], child[nodes] + 1])
+            self.parent[nodes] = np.tile(self.levels[-1], 2)
+        self.leaf_nodes = np.flatnonzero(child < 0)[np.argsort(~child[child < 0])]
         self.low, self.high = self.fold(leaf_low, np.minimum), self.fold(leaf_high, np.maximum)
 
     def fold(self, leaf_values: np.ndarray, combine: Callable) -> np.ndarray:
@@ -73,6 +75,22 @@ class BoxTree:
             nodes = np.where(first > 0, first + (self.gap(points, first + 1) < self.gap(points, first)), nodes)
         return ~self.child[nodes]
 
+    def path_to(self, leaf: int) -> list[int]:
+        """The nodes that hold this leaf."""
+        path = [self.leaf_nodes[leaf]]
+        while path[-1]:
+            path.append(self.parent[path[-1]])
+        return path
+
+    def leaves_near(self, point: np.ndarray, count: int) -> np.ndarray:
+        """Up to `count` leaves close to one point, found by following only that many nodes of each level."""
+        nodes = self.leaf_nodes if len(self.leaf_nodes) <= count else np.array([0])
+        while (is_inner := self.child[nodes] >= 0).any():
+            first = self.child[nodes[is_inner]]
+            nodes = np.concatenate([nodes[~is_inner], first, first + 1])
+            nodes = nodes[self.gap(point, nodes).argsort()[:count]]
+        return ~self.child[nodes]
+
     def search(self, queries: np.ndarray, enters: Callable) -> tuple[np.ndarray, np.ndarray]:
         """All (query, leaf) pairs for which `enters(queries, nodes)` holds from the root down."""
         found = [np.empty((2, 0), dtype=np.int64)]
