@@ -1,12 +1,14 @@
 """What the physical plans must look like for the jobs to scale."""
 
 import re
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from tillstar.queries import cleaning, customers, inventory, reports
-from tillstar.scratch import CHECKPOINT_SETTING, shared_folder
+from tillstar.scratch import CHECKPOINT_SETTING, materialize, self_cleaning, shared_folder
 
 
 @pytest.fixture
@@ -47,6 +49,19 @@ def test_matching_and_filling_need_no_nested_loop_and_no_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas", plan_of(query))
 
 
+def test_a_step_removes_its_own_intermediates_and_no_others(spark):
+    tables = [materialize(spark.range(3))]
+
+    @self_cleaning
+    def doubled_twice(rows):
+        tables.append(materialize(rows.selectExpr("2 * id AS id")))
+        return tables[-1].selectExpr("2 * id AS id")
+
+    tables.append(doubled_twice(tables[0]))
+    assert sorted(tables[-1].collect()) == [(0,), (4,), (8,)]
+    assert [Path(urlparse(table.inputFiles()[0]).path).exists() for table in tables] == [True, False, True]
+
+
 def test_a_local_session_without_a_shared_folder_gets_one_of_its_own():
     # A stand-in for a local session.
     chosen = [None]

@@ -16,7 +16,7 @@ from tillstar.operators.components import connected_components
 from tillstar.operators.ordering import numbered
 from tillstar.operators.relational import lookup
 from tillstar.operators.rfm import Z_SCORES, Features, group_profiles
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, self_cleaning
 
 MIN_CLUSTER_SIZE = 10
 NOISE = -1
@@ -37,12 +37,13 @@ def number_clusters(customers: DataFrame, keys: Sequence[str] = ()) -> DataFrame
     return labelled.withColumn("cluster", F.coalesce(F.col("number") - 1, F.lit(NOISE)).cast("int")).drop("number")
 
 
+@self_cleaning
 def _clustered(features: Features, min_size: int, sizing: Sizing) -> DataFrame:
     """The customers with their `core` distance and `cluster`, which is an arbitrary id or null for noise."""
     cells, points = _cells_and_points(features, min_size, sizing)
     clusters = select_clusters(cells, points, reachability_links(cells, points), min_size)
     labels = points.join(clusters, "id").select(*Z_SCORES, "core", "cluster")
-    return materialize(lookup(features.customers, labels, Z_SCORES))
+    return lookup(features.customers, labels, Z_SCORES)
 
 
 def density_clusters(

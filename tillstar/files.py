@@ -55,5 +55,9 @@ class SharedPath:
         if self._system.exists(target._path) or not self._system.rename(self._path, target._path):
             raise OSError(f"could not rename {self.uri()} to {target.uri()}")
 
+    def remove(self) -> None:
+        self._system.delete(self._path, True)
+        self._system.cancelDeleteOnExit(self._path)
+
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._path)

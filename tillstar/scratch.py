@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
+from functools import wraps
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -10,6 +13,9 @@ from tillstar.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The intermediates written so far by the innermost running `self_cleaning` function.
+_step_folders: ContextVar[list[SharedPath]] = ContextVar("step_folders")
+
 
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run inside this process's JVM."""
@@ -48,7 +54,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    SharedPath(spark, folder).remove_at_exit()
+    written = SharedPath(spark, folder)
+    written.remove_at_exit()
+    _step_folders.get([]).append(written)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -57,3 +65,21 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     observation = Observation()
     stored = materialize(rows.observe(observation, *(measure.alias(name) for name, measure in measures.items())))
     return stored, observation.get
+
+
+def self_cleaning[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Materialize the function's result, and then remove the intermediates that it wrote on the way there."""
+
+    @wraps(step)
+    def run(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
+        outer = _step_folders.set(own := [])
+        try:
+            result = step(*arguments, **keywords)
+        finally:
+            _step_folders.reset(outer)
+        result = materialize(result)
+        for folder in own:
+            folder.remove()
+        return result
+
+    return run
