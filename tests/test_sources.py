@@ -105,7 +105,8 @@ def test_a_long_sheet_is_landed_whole_or_not_at_all(spark):
 
 
 def test_further_columns_are_kept_as_text_under_free_names(spark):
-    further = workbook({"Sales": [SALES_HEADERS], "Product": [[*PRODUCT_HEADERS, "SKU", "SIZE", "Note"], [*ITEM, 7, "x"]]})
+    wider_sheet = [[*PRODUCT_HEADERS, "SKU", "SIZE", "Note"], [*ITEM, 7, "x"]]
+    further = workbook({"Sales": [SALES_HEADERS], "Product": wider_sheet})
     _, listed = DecodedWorkbooks(uploads(spark, GOOD, further), further_columns=True).combined()
     assert listed.columns == ["row_id", *PRODUCT.names, "Note", "SIZE_", "SKU_"]
     assert [row[1:] for row in rows_of(listed)] == [(*ITEM, None, None, None), (*ITEM, None, "x", "7")]

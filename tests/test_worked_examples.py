@@ -48,8 +48,10 @@ EXPORTS = (
 
 @pytest.fixture(scope="module")
 def result(spark, tmp_path_factory):
-    tables = {"sales_raw": SALES, "product_raw": PRODUCTS, "sales_updates": EXPORTS}
-    tables = {name: [dict(zip(head.split(), row, strict=True)) for row in rows] for name, (head, *rows) in tables.items()}
+    tables = {
+        name: [dict(zip(columns.split(), row, strict=True)) for row in rows]
+        for name, (columns, *rows) in {"sales_raw": SALES, "product_raw": PRODUCTS, "sales_updates": EXPORTS}.items()
+    }
     folder = write_tables(tmp_path_factory.mktemp("shop"), tables)
     return lambda query, where="true": rows_of(query(spark, folder).where(where))
 

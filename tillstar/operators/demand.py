@@ -85,7 +85,8 @@ class MonthlyDemand:
         if count > USUAL_MONTHS:
             log.warning("orders from %s to %s make %d month columns", self.months[0], self.months[-1], count)
         series = classes.withColumn("series", F.transform(self._month_list(), _quantity))
-        return series.selectExpr("sku", *(f"series[{at}] AS `{month}`" for at, month in enumerate(self.months)), *figures)
+        months = (f"series[{place}] AS `{month}`" for place, month in enumerate(self.months))
+        return series.selectExpr("sku", *months, *figures)
 
     def _month_list(self) -> Column:
         return F.split(F.lit(" ".join(self.months)), " ")
@@ -151,7 +152,7 @@ def month_columns(table: DataFrame) -> list[str]:
 
 
 def without_month_columns(table: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A variability table as two of fixed schema: its figures, and (`sku`, `month`, `qty`) for the months with demand."""
+    """A variability table as two of fixed schema: its figures, and its non-zero (`sku`, `month`, `qty`)."""
     months = month_columns(table)
     entries = ", ".join(f"'{month}', `{month}`" for month in months)
     demand = table.select("sku", F.explode(F.expr(f"map({entries})").cast("map<string, bigint>")).alias("month", "qty"))

@@ -216,7 +216,7 @@ class CustomerHistory:
         return customer_sightings(self.sightings.read().join(wanted, "customer_id", "left_semi"))
 
     def read(self) -> DataFrame:
-        """The versions up to each customer's open one. Higher numbers are left over from a longer, corrected history."""
+        """The versions up to each customer's open one. Any higher ones are left over from before a correction."""
         versions = self.versions.read()
         current = versions.where("valid_to is null").groupBy("customer_id").agg(F.min("version").alias("current"))
         return lookup(versions, current, "customer_id").where("version <= current").drop("current")

@@ -130,7 +130,7 @@ class StarLoad:
         return union_all(self._control_totals(name) for name in TABLES)
 
     def warehouse_tables(self) -> dict[str, DataFrame]:
-        """This run's rows with the warehouse's types. Months are rows of a seventh table, so a new one adds no column."""
+        """This run's rows with the warehouse's types. Months are rows of a seventh table, so none adds a column."""
         tables = {name: self.table(name).read_load(self.run_id) for name in TABLES}
         tables["sku_analysis_xyz"], tables["sku_monthly_demand"] = without_month_columns(tables["sku_analysis_xyz"])
         return {name: conform_or_fail(rows) for name, rows in tables.items()}

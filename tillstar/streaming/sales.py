@@ -155,7 +155,7 @@ class SkuMovement(AggregateJob):
 class OrderFulfilment(AggregateJob):
     """Each pending order's completion, and whether that came within `deadline_days`.
 
-    An order's state has all its distinct completion times, because a late pending row can make an earlier one the match.
+    An order's state has all its distinct completion times, as a late pending row can make an earlier one the match.
     """
 
     keys = "order_id string"
