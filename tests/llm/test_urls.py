@@ -28,7 +28,7 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 @pytest.fixture(scope="module")
 def model(spark) -> UrlFilter:
     rows = labelled_urls(0, 900)
-    return UrlFilter.fit(table(spark, [*rows, *rows[:9], (None, True), ("x", None)], LABELLED), sample_rows=600, rounds=6)
+    return UrlFilter.fit(table(spark, [*rows, *rows[:9], (None, True), ("x", None)], LABELLED), sample_rows=600, trees=6)
 
 
 def test_held_out_urls_are_judged_right(spark, model):

@@ -24,7 +24,7 @@ def _text_at(value: Column, path: str) -> Column:
 
 @dataclass(frozen=True)
 class Turn:
-    """One turn of a fixed role: the non-empty `fields`, joined by blank lines. The first is required unless `optional`."""
+    """One turn of a fixed role: the non-empty `fields`, joined by blank lines. Unless `optional` it needs the first."""
 
     role: str
     fields: Sequence[str]

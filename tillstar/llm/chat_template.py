@@ -51,7 +51,7 @@ def format_turns(records: DataFrame) -> DataFrame:
 
     # The two result columns first hold the pieces and where each ends, so that no other column is touched.
     written = records.withColumn("formatted", F.flatten(F.transform("turns", pieces)))
-    measured = written.withColumn("loss_spans", _running_totals(F.transform("formatted", lambda piece: F.length(piece))))
+    measured = written.withColumn("loss_spans", _running_totals(F.transform("formatted", F.length)))
     spans = F.array_compact(F.transform("turns", span))
     return measured.withColumns({"formatted": F.array_join("formatted", ""), "loss_spans": spans})
 
@@ -83,7 +83,7 @@ def audit(formatted: DataFrame) -> DataFrame:
     lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
     trained = F.coalesce(trained_text(F.col("text"), F.col("loss_spans")), F.lit(""))
     facts = named(turns=F.size("turns"), lines=F.array_join(lines, ""), trained=trained, chars=F.length("text"))
-    in_order = read.select("conv_id", "part", *facts).repartition("conv_id").sortWithinPartitions("conv_id", "part", "lines")
+    by_conversation = read.select("conv_id", "part", *facts).repartition("conv_id")
     schema = to_arrow_schema(T.DataType.fromDDL(AUDIT))
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -92,7 +92,7 @@ def audit(formatted: DataFrame) -> DataFrame:
         for rows in batched(conversations, 10_000):
             yield pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
-    return in_order.mapInArrow(digest, AUDIT)
+    return by_conversation.sortWithinPartitions("conv_id", "part", "lines").mapInArrow(digest, AUDIT)
 
 
 def _digests(conv_id: int | None, parts: Iterator[dict]) -> tuple:

@@ -4,7 +4,7 @@ Sets walk down independent random trees. A node picks a few minwise hash functio
 per function, named by the member's token under it. Two sets of Jaccard similarity J share a token with probability J,
 so with 1 / threshold functions a similar pair stays together in one node on average while the others drift apart.
 Small nodes are compared exhaustively, and no pair is ever a row. A node that fits a task is followed to its leaves
-there; larger ones branch in rounds of Spark jobs until they do.
+there; larger ones branch in Spark, a level at a time, until they do.
 """
 
 import math

@@ -61,3 +61,8 @@ def word_count(text: ColumnLike) -> Column:
 def uniform(*values: ColumnLike) -> Column:
     """A number in [0, 1) that looks random but follows from the values, so that retries and reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*values), 11) / float(1 << 53)
+
+
+def thinning_rate(wanted: int, estimate: int) -> float:
+    """The share of about `estimate` values that is all but sure to leave `wanted`, and not many more."""
+    return 1.5 * (wanted + 20) / max(estimate, 1)

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.llm.arrays import lists, run_offsets, structs
-from tillstar.llm.documents import uniform
+from tillstar.llm.documents import thinning_rate, uniform
 from tillstar.llm.texts import per_text, utf8
 from tillstar.operators.relational import literal_table
 from tillstar.scratch import materialize_and_measure
@@ -139,7 +139,7 @@ class LanguageIdentifier:
 
 def _sample(usable: DataFrame, sizes: dict[str, int], sample_rows: int) -> DataFrame:
     """(`label`, `text`, `place`, `places`). Rows are thinned before the shuffle, so a window holds a few thousand."""
-    rates = [(lang, label, 1.5 * (sample_rows + 20) / max(size, 1)) for label, (lang, size) in enumerate(sizes.items())]
+    rates = [(lang, label, thinning_rate(sample_rows, size)) for label, (lang, size) in enumerate(sizes.items())]
     rates = F.broadcast(literal_table(usable.sparkSession, rates, "lang string, label int, rate double"))
     thinned = usable.join(rates, "lang").where(uniform("text") < F.col("rate")).select("label", "text").distinct()
     language = Window.partitionBy("label")

@@ -25,7 +25,7 @@ WIDE_SPACES = (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202
 WIDE_SPACE_ENDINGS = [int.from_bytes(chr(space).encode()[-2:]) for space in WIDE_SPACES]
 
 # A tokenizer whose tokens span words counts this differently in pieces, and is then given whole texts.
-PROBE = "It's one of the best, as well as the 2nd in New York.\nOf course,  no-one knew; él dijo: «sí» 100 times.\n\nEnd "
+PROBE = "It's one of the best, as well as in New York.\nOf course,  no-one knew; él dijo: «sí» 100 times.\n\nEnd "
 
 
 class _TokenizersFile:

@@ -1,8 +1,8 @@
-"""Judging URLs without fetching them: explicit rules first, and gradient-boosted trees on lexical features otherwise."""
+"""Judging URLs without fetching them: by explicit rules, and else by gradient-boosted trees on lexical features."""
 
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.llm.documents import restored
+from tillstar.llm.documents import restored, thinning_rate, uniform
 from tillstar.scratch import materialize, materialize_and_measure
 
 ALLOW, BLOCK = "allow", "block"
@@ -87,14 +87,16 @@ class UrlFilter:
     prior: float
 
     @classmethod
-    def fit(cls, labelled: DataFrame, sample_rows: int = 100_000, rounds: int = 20, depth: int = 4) -> "UrlFilter":
+    def fit(cls, labelled: DataFrame, sample_rows: int = 100_000, trees: int = 20, depth: int = 4) -> "UrlFilter":
         """Learn from `url` and boolean `blocked`, on at most `sample_rows` distinct rows that are chosen by hash.
 
         Rows with a null in either are ignored. Without examples of both kinds there is nothing to tell apart, and
         every URL scores the block rate, which is 0 for no rows.
         """
-        distinct = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna().distinct()
-        sample = distinct.orderBy(F.xxhash64("url"), "url", "label").limit(sample_rows).withColumns(url_parts())
+        usable = labelled.select("url", F.col("blocked").cast("double").alias("label")).dropna()
+        distinct = usable.agg(F.approx_count_distinct("url")).first()[0]
+        thinned = usable.where(uniform("url") < thinning_rate(sample_rows, distinct)).distinct()
+        sample = thinned.orderBy(uniform("url"), "url", "label").limit(sample_rows).withColumns(url_parts())
         sample, measured = materialize_and_measure(sample, rows=F.count("*"), rate=F.avg("label"))
         prior = measured["rate"] or 0.0
         rate = (F.sum("label") + PRIOR_URLS * prior) / (F.count("*") + PRIOR_URLS)
@@ -102,8 +104,8 @@ class UrlFilter:
         untrained = cls(None, materialize(suffixes), prior)
         if prior in (0, 1):
             return untrained
-        trees = GBTClassifier(maxIter=rounds, maxDepth=depth, seed=0).fit(untrained._with_features(sample))
-        return cls(trees, untrained.suffixes, prior)
+        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, seed=0)
+        return replace(untrained, trees=boosting.fit(untrained._with_features(sample)))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), block_above: float = 0.5) -> DataFrame:
         """Add `host`, `path`, `rule`, `verdict` and the trees' `block_score` for `url`, replacing such columns.
