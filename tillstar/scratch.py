@@ -2,9 +2,10 @@
 
 import tempfile
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
-from contextvars import ContextVar
 from functools import wraps
+from threading import get_ident
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -13,8 +14,8 @@ from tillstar.files import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-# The intermediates written so far by the innermost running `self_cleaning` function.
-_step_folders: ContextVar[list[SharedPath]] = ContextVar("step_folders")
+# By thread, the folders that each running `self_cleaning` function has written so far, the innermost last.
+_open_steps: dict[int, list[list[str]]] = defaultdict(list)
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -54,9 +55,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.parquet(folder)
-    written = SharedPath(spark, folder)
-    written.remove_at_exit()
-    _step_folders.get([]).append(written)
+    SharedPath(spark, folder).remove_at_exit()
+    if steps := _open_steps.get(get_ident()):
+        steps[-1].append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -72,14 +73,14 @@ def self_cleaning[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable
 
     @wraps(step)
     def run(*arguments: Arguments.args, **keywords: Arguments.kwargs) -> DataFrame:
-        outer = _step_folders.set(own := [])
+        _open_steps[get_ident()].append([])
         try:
             result = step(*arguments, **keywords)
         finally:
-            _step_folders.reset(outer)
+            own = _open_steps[get_ident()].pop()
         result = materialize(result)
         for folder in own:
-            folder.remove()
+            SharedPath(result.sparkSession, folder).remove()
         return result
 
     return run
