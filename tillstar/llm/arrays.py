@@ -58,6 +58,16 @@ def run_offsets(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_edge)
 
 
+def sort_order(keys: np.ndarray) -> np.ndarray:
+    """A stable argsort of unsigned 64-bit keys that mostly differ in their high bits.
+
+    Sorting values is several times faster than sorting positions, so these ride in the low bits for a first pass.
+    """
+    low_bits = (1 << len(keys).bit_length()) - 1
+    order = (np.sort(keys - (keys & low_bits) + np.arange(len(keys), dtype=np.uint64)) & low_bits).view(np.int64)
+    return order[np.argsort(keys[order], kind="stable")]
+
+
 def balanced_slices(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive slices that each weigh at most `limit`, or hold a single element."""
     offsets, start = offsets_of(weights), 0

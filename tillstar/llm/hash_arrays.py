@@ -9,12 +9,14 @@ import shutil
 import tempfile
 import uuid
 from dataclasses import dataclass, field
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 
-from tillstar.llm.arrays import lists, offsets_of, row_hashes, run_offsets
+from tillstar.llm.arrays import lists, offsets_of, owners, row_hashes, run_offsets, sort_order
 
 BUCKET_ENTRIES = 16
 
@@ -41,8 +43,11 @@ class HashArrays:
         """
         buckets = len(hashes) // BUCKET_ENTRIES + 1
         keys, bucket = hashes.astype(self.key_type), self._bucket_of(hashes, buckets)
-        order = np.argsort(bucket.view(np.uint64) << 32 | keys >> (8 * keys.itemsize - 32), kind="stable")
-        _, examples, codes = np.unique(row_hashes(values.T), return_index=True, return_inverse=True)
+        in_bucket = bucket.view(np.uint64) << 32 | keys
+        order = sort_order(in_bucket << (32 - buckets.bit_length()) if self.key_type is np.uint32 else hashes)
+        kinds = pc.dictionary_encode(row_hashes(values.T))
+        codes, examples = kinds.indices.to_numpy(), np.empty(len(kinds.dictionary), np.int64)
+        examples[codes] = np.arange(len(codes))
         arrays = {
             "directory": offsets_of(np.bincount(bucket, minlength=buckets)).astype(np.uint32),
             "keys": keys[order],
@@ -58,23 +63,17 @@ class HashArrays:
         system.move(attempt, path)
 
     def get(self, hashes: np.ndarray) -> np.ndarray:
-        """The row of values of each hash; zeros if it is absent."""
-        found = np.zeros((len(hashes), self.width), np.int64)
-        shard = shard_of(hashes, self.shards).astype(np.min_scalar_type(self.shards))
-        order = np.argsort(shard, kind="stable")
-        for asking in np.split(order, run_offsets(shard[order]))[1:-1]:
-            directory, keys, codes, values = self.arrays(int(shard[asking[0]]))
-            if not len(keys):
-                continue
-            wanted, bucket = hashes[asking].astype(self.key_type), self._bucket_of(hashes[asking], len(directory) - 1)
-            place, last = directory[bucket].astype(np.int64), directory[bucket + 1].astype(np.int64) - 1
-            # Binary search, all buckets in step, for the last key that is not above the wanted one.
-            for step in reversed(range(int((last - place).max()).bit_length())):
-                probe = np.maximum(np.minimum(place + (1 << step), last), place)
-                place = np.where(keys.take(probe, mode="clip") <= wanted, probe, place)
-            is_there = (place <= last) & (keys.take(place, mode="clip") == wanted)
-            found[asking[is_there]] = values[codes[place[is_there]]]
-        return found
+        """The row of values of each hash; zeros if it is absent. Each file is read in ascending order."""
+        order = sort_order(hashes)
+        runs = run_offsets(hashes[order])
+        distinct = hashes[order[runs[:-1]]]
+        shards = shard_of(distinct, self.shards)
+        found = np.zeros((len(distinct), self.width), np.int64)
+        for start, stop in pairwise(run_offsets(shards).tolist()):
+            found[start:stop] = self._search(int(shards[start]), distinct[start:stop])
+        places = np.empty_like(order)
+        places[order] = owners(np.diff(runs))
+        return found.take(places, axis=0)
 
     def arrays(self, shard: int) -> list[np.ndarray]:
         """A shard's directory, keys, codes and distinct value rows, as views of the mapped file."""
@@ -84,6 +83,20 @@ class HashArrays:
             self._mapped[shard] = [*index, values.reshape(-1, self.width)]
         return self._mapped[shard]
 
+    def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray | int:
+        """Binary search, all buckets in step, for the last key that is not above the wanted one."""
+        directory, keys, codes, values = self.arrays(shard)
+        if not len(keys):
+            return 0
+        wanted, bucket = hashes.astype(self.key_type), self._bucket_of(hashes, len(directory) - 1)
+        place, last = directory[bucket].astype(np.int64), directory[bucket + 1].astype(np.int64) - 1
+        is_filled = place <= last
+        for step in reversed(range(int((last - place).max()).bit_length())):
+            ahead = np.minimum(1 << step, last - place)
+            place += ahead * (keys.take(place + ahead, mode="clip") <= wanted)
+        is_there = is_filled & (keys.take(place, mode="clip") == wanted)
+        return values.take(codes.take(place, mode="clip"), axis=0) * is_there[:, None]
+
     def _bucket_of(self, hashes: np.ndarray, buckets: int) -> np.ndarray:
         return shard_of(hashes * self.shards, buckets)
 

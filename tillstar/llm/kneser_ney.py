@@ -10,7 +10,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -67,18 +66,23 @@ class KneserNey:
 
     def probabilities(self, grams: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Of each token given those before it, from the uniform distribution up through every order."""
-        probability, context = 1 / self.outcomes, self.root[None]
+        probability = 1 / self.outcomes
+        total, freed = self._as_context(self.root, 1)
         for order, (table, discounts) in enumerate(zip(self.counts.tables, self.discounts, strict=True), 1):
-            kinds = pc.dictionary_encode(row_hashes(grams[-order:]))
-            found = table.get(kinds.dictionary.to_numpy()).take(kinds.indices.to_numpy(), axis=0)
-            count, total = found[:, COUNT], context[:, FOLLOWER_SUM]
-            mass = count - discounts[np.minimum(count, 3)] + context[:, FOLLOWER_KINDS] @ discounts[1:] * probability
+            found = table.get(row_hashes(grams[-order:]))
+            mass = found[:, COUNT] - discounts.take(found[:, COUNT], mode="clip") + freed * probability
             probability = np.where(total > 0, mass / np.maximum(total, 1), probability)
-            # The n-gram that ends in one token is the context of the next.
-            context = np.roll(found, 1, axis=0)
-            context[offsets[:-1]] = table.get(row_hashes(np.full((order, 1), START)))
+            if order < len(grams):
+                # The n-gram that ends in one token is the context of the next, and after an end come only starts.
+                found[offsets[1:] - 1] = table.get(row_hashes(np.full((order, 1), START)))
+                total, freed = (np.roll(each, 1) for each in self._as_context(found.T, order + 1))
         return probability
 
+    def _as_context(self, statistics: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The summed counts of the n-grams of this order that begin with a context, and what discounting takes off."""
+        kinds = zip(statistics[FOLLOWER_KINDS], self.discounts[order - 1, 1:], strict=True)
+        return statistics[FOLLOWER_SUM], sum(followers * discount for followers, discount in kinds)
+
     def _score(self, texts: pa.Array) -> pa.StructArray:
         grams, counts, offsets = self.counts.ngrams(texts)
         score = np.add.reduceat(np.log10(self.probabilities(grams, offsets)), offsets[:-1])

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from tillstar.llm.arrays import offsets_of, ranges, row_hashes, run_offsets
+from tillstar.llm.arrays import offsets_of, ranges, row_hashes, run_offsets, sort_order
 from tillstar.llm.hash_arrays import HashArrays, shard_of
 from tillstar.llm.texts import Words, byte_batches
 from tillstar.scratch import materialize_and_measure
@@ -75,8 +75,7 @@ class NgramCounts:
         A text's tokens are its words and an end. Before its first word stand as many starts as are needed.
         """
         words, order = lower_words(texts), len(self.tables)
-        kinds = pc.dictionary_encode(words.hashes)
-        ids, counts = self.vocabulary.get(kinds.dictionary.to_numpy()).T.take(kinds.indices.to_numpy(), axis=1)
+        ids, counts = self.vocabulary.get(words.hashes).T
         offsets = offsets_of(words.counts + 1)
         grams, token_counts = np.full((order, offsets[-1]), END), np.full(offsets[-1], self.documents)
         is_word = ranges(offsets[:-1], words.counts)
@@ -118,7 +117,10 @@ class NgramCounts:
         table = self.tables[order - 1]
 
         def store(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-            hashes, grams, statistics = _summed(*np.split(_unpacked(blocks.drop_null(), order + table.width), [order]))
+            grams, statistics = np.split(_unpacked(blocks.drop_null(), order + table.width), [order])
+            hashes = row_hashes(grams)
+            places, statistics = _summed(hashes, statistics, sort_order(hashes))
+            hashes, grams = hashes[places], grams.take(places, axis=1)
             table.write(key[0].as_py(), hashes, statistics.T)
             if order == 1:
                 return _blocks([])
@@ -146,27 +148,31 @@ def _with_every_shard(rows: DataFrame, shards: int) -> GroupedData:
     return rows.unionByName(placeholders, allowMissingColumns=True).repartition(shards, "shard").groupBy("shard")
 
 
-def _summed(grams: np.ndarray, statistics: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct n-grams' hashes in ascending order, with the n-grams and their summed statistics."""
-    hashes = row_hashes(grams)
-    order = np.argsort(hashes)
+def _summed(hashes: np.ndarray, statistics: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One place for each run of equal hashes in the given order, and the run's summed statistics."""
     firsts = run_offsets(hashes[order])[:-1]
     sums = np.zeros((len(statistics), len(firsts)), np.int64)
     for place in np.flatnonzero(statistics.any(axis=1)):
-        sums[place] = np.add.reduceat(statistics[place, order], firsts)
-    return hashes[order[firsts]], grams.take(order[firsts], axis=1), sums
+        sums[place] = np.add.reduceat(statistics[place].take(order), firsts)
+    return order[firsts], sums
 
 
 def _dealt(grams: np.ndarray, statistics: np.ndarray, shards: int) -> pa.Table:
     """Sum equal n-grams and pack them into one block per shard, at about a quarter of the bytes that rows would take.
 
-    Ids and counts are mostly small, so they compress well once the bytes of equal significance lie together.
+    A block is sorted by first token, of which only the steps are kept. Those, like the other ids and the counts, are
+    mostly small, so they compress well once the bytes of equal significance lie together.
     """
-    hashes, *columns = _summed(grams, statistics)
-    shard, codec = shard_of(hashes, shards), pa.Codec("zstd")
-    edges, blocks = run_offsets(shard).tolist(), []
-    for start, stop in pairwise(edges):
-        part = np.concatenate([each[:, start:stop] for each in columns])
+    hashes = row_hashes(grams)
+    shard = shard_of(hashes, shards)
+    by_shard_and_token = (shard << 26 | np.minimum(grams[0], 2**26 - 1)).view(np.uint64)
+    bits = shards.bit_length() + 26
+    places, sums = _summed(hashes, statistics, sort_order(by_shard_and_token << (64 - bits) | hashes >> bits))
+    columns, shard = np.concatenate([grams.take(places, axis=1), sums]), shard[places]
+    codec, blocks = pa.Codec("zstd"), []
+    for start, stop in pairwise(run_offsets(shard).tolist()):
+        part = columns[:, start:stop].copy()
+        part[0, 1:] = np.diff(part[0])
         planes = np.ascontiguousarray(part.view(np.uint8).reshape(-1, 8).T)
         blocks.append((shard[start], stop - start, codec.compress(planes, asbytes=True)))
     return _blocks(blocks)
@@ -174,11 +180,12 @@ def _dealt(grams: np.ndarray, statistics: np.ndarray, shards: int) -> pa.Table:
 
 def _unpacked(blocks: pa.Table, width: int) -> np.ndarray:
     offsets, codec = offsets_of(blocks["rows"].to_numpy()).tolist(), pa.Codec("zstd")
-    columns = np.empty((width, offsets[-1], 8), np.uint8)
+    columns = np.empty((width, offsets[-1]), np.int64)
     for (start, stop), block in zip(pairwise(offsets), blocks["block"], strict=True):
         planes = np.frombuffer(codec.decompress(block.as_buffer(), 8 * width * (stop - start)), np.uint8)
-        columns[:, start:stop] = planes.reshape(8, width, -1).transpose(1, 2, 0)
-    return columns.view(np.int64)[..., 0]
+        columns[:, start:stop] = np.stack(planes.reshape(8, -1), axis=1).view(np.int64).reshape(width, -1)
+        columns[0, start:stop] = columns[0, start:stop].cumsum()
+    return columns
 
 
 def _blocks(blocks: Iterable[tuple[int, int, bytes]]) -> pa.Table:
