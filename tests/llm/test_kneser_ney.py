@@ -28,7 +28,7 @@ class TextbookModel:
             discounts = [0]
             if all(have[count] for count in (1, 2, 3, 4)):
                 y = have[1] / (have[1] + 2 * have[2])
-                discounts = [1 - 2 * y * have[2] / have[1], 2 - 3 * y * have[3] / have[2], 3 - 4 * y * have[4] / have[3]]
+                discounts = [k - (k + 1) * y * have[k + 1] / have[k] for k in (1, 2, 3)]
             self.discounts[n] = [0, *(discounts if min(discounts) > 0 else FALLBACK_DISCOUNTS)]
             for gram, count in counts.items():
                 self.totals[gram[:-1]] += count
@@ -45,7 +45,8 @@ class TextbookModel:
         return (own + self.freed[gram[:-1]] * lower) / total if total else lower
 
     def scores(self, text: str | None) -> list:
-        counts, outcomes = [self.tokens[gram[-1]] for gram in self.grams(text)], self.tokens.total() + len(self.tokens) + 1
+        counts = [self.tokens[gram[-1]] for gram in self.grams(text)]
+        outcomes = self.tokens.total() + len(self.tokens) + 1
         base = math.fsum(math.log10((count + 1) / outcomes) for count in counts)
         score = math.fsum(math.log10(self.probability(gram)) for gram in self.grams(text))
         return [len(counts), sum(map(bool, counts)), base, score]
@@ -65,7 +66,11 @@ def test_the_textbook_model_is_a_distribution():
 def test_scores_equal_the_textbook_model_over_many_shards(spark, tmp_path, order):
     training = [*(prose(n % 70, n, "abC") for n in range(90)), *ODD_TEXTS, "hot pair " * 2000]
     texts = [*training, *(prose(-n, n, "abCd") for n in range(30)), prose("long", 30_000, "ab")]
-    model = KneserNey.fit(numbered_texts(spark, training), order, str(tmp_path / "the model"), shard_entries=700)
+    folder = str(tmp_path / "the 100% model")
+    KneserNey.fit(numbered_texts(spark, training), order, folder, shard_size=700)
+    with pytest.raises(FileExistsError):
+        KneserNey.fit(numbered_texts(spark, []), order, folder)
+    model = KneserNey.load(spark, folder)
     textbook = TextbookModel(training, order)
     for doc_id, row in by_id(model.score(numbered_texts(spark, texts))).items():
         assert scores_of(row) == pytest.approx(textbook.scores(texts[doc_id]), rel=1e-9)

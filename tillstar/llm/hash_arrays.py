@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyarrow import fs
 
+from tillstar.files import locate_in_task
 from tillstar.llm.arrays import lists, offsets_of, owners, row_hashes, run_offsets, sort_order
 
 BUCKET_ENTRIES = 16
@@ -43,8 +44,8 @@ class HashArrays:
         """
         buckets = len(hashes) // BUCKET_ENTRIES + 1
         keys, bucket = hashes.astype(self.key_type), self._bucket_of(hashes, buckets)
-        in_bucket = bucket.view(np.uint64) << 32 | keys
-        order = sort_order(in_bucket << (32 - buckets.bit_length()) if self.key_type is np.uint32 else hashes)
+        by_bucket_and_key = (bucket.view(np.uint64) << 32 | keys) << (32 - buckets.bit_length())
+        order = sort_order(hashes if self.key_type is np.uint64 else by_bucket_and_key)
         kinds = pc.dictionary_encode(row_hashes(values.T))
         codes, examples = kinds.indices.to_numpy(), np.empty(len(kinds.dictionary), np.int64)
         examples[codes] = np.arange(len(codes))
@@ -101,7 +102,7 @@ class HashArrays:
         return shard_of(hashes * self.shards, buckets)
 
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
-        return fs.FileSystem.from_uri(f"{self.folder.replace('s3a://', 's3://')}/{shard}.arrow")
+        return locate_in_task(f"{self.folder}/{shard}.arrow")
 
     def _map(self, shard: int) -> pa.MemoryMappedFile:
         system, path = self._locate(shard)

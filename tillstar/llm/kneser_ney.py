@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import list_sums, row_hashes, structs
-from tillstar.llm.ngram_counts import COUNT, FOLLOWER_KINDS, FOLLOWER_SUM, START, NgramCounts
+from tillstar.llm.ngram_counts import COUNT, FOLLOWER_KINDS, FOLLOWER_SUM, START, NgramCounts, count_ngrams
 from tillstar.llm.texts import per_text
 from tillstar.scratch import temporary_folder
 
@@ -26,22 +26,29 @@ SCORES = {"n_tokens": "long", "n_known": "long", "base_score": "double", "score"
 
 @dataclass(frozen=True)
 class KneserNey:
-    """`discounts[k]` is what counts of 0, 1, 2 and 3 or more lose at order k + 1; `root` describes the empty context."""
+    """`discounts[k]` is what counts of 0, 1, 2 and 3 or more lose at order k + 1; `root` is the empty context."""
 
     counts: NgramCounts
     discounts: np.ndarray
     root: np.ndarray
 
     @classmethod
-    def fit(cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_entries: int = 750_000) -> "KneserNey":
-        """Count every n-gram of up to `order` tokens in the whole of every `text`.
+    def fit(cls, docs: DataFrame, order: int = 3, folder: str | None = None, shard_size: int = 750_000) -> "KneserNey":
+        """Count every n-gram of up to `order` tokens in the whole of every `text`, in shards of `shard_size` tokens.
 
         Tokens are the words with A-Z lower-cased, then an end. A null text counts as empty and has only the end; a
-        repeated row counts again. The arrays go to `folder`, which every executor must reach, or else to the shared
-        checkpoint folder until the application ends. A model of no rows gives every token probability 1.
+        repeated row counts again. A model of no rows gives every token probability 1. The model is kept in `folder`,
+        which must be new and within reach of every executor, or else in the shared folder until the application ends.
         """
         spark = docs.sparkSession
-        counts = NgramCounts.of(docs, order, folder or temporary_folder(spark, "language-model"), shard_entries)
+        folder = folder or temporary_folder(spark, "language-model")
+        count_ngrams(docs, order, folder, shard_size)
+        return cls.load(spark, folder)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "KneserNey":
+        """The model that `fit` left in this folder."""
+        counts = NgramCounts.stored_in(spark, folder)
         histograms, sums = _counts_of_counts(spark, counts)
         root = np.array([0, sums[0], *histograms[0, 1:3], histograms[0, 3:].sum()])
         return cls(counts, np.array([(0, *_discounts(histogram)) for histogram in histograms]), root)

@@ -5,17 +5,20 @@ count of its suffix and adds itself to the followers of its prefix, which gives
 Every sum is reduced map-side and dealt by the hash of the whole n-gram, so frequent words and contexts cause no skew.
 """
 
-import math
+import json
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from tillstar.files import SharedPath
+from tillstar.functions.totals import total
 from tillstar.llm.arrays import offsets_of, ranges, row_hashes, run_offsets, sort_order
 from tillstar.llm.hash_arrays import HashArrays, shard_of
 from tillstar.llm.texts import Words, byte_batches
@@ -28,53 +31,44 @@ UNKNOWN, START, END, FIRST_WORD = range(4)
 COUNT, FOLLOWER_SUM, FOLLOWER_KINDS = 0, 1, slice(2, 5)
 STATISTICS = 5
 
+MANIFEST = "counts.json"
 COUNTING_BYTES = 1 << 22
 BLOCKS = "shard long, rows long, block binary"
 
 
-def lower_words(texts: pa.Array) -> Words:
-    return Words(pc.ascii_lower(texts))
-
-
 @dataclass(frozen=True)
 class NgramCounts:
-    """`vocabulary` holds each word's id and count; `tables[k]` the statistics of the n-grams of k + 1 tokens."""
+    """The counts in `folder`, of a corpus with so many `documents`, `words` and `distinct_words`."""
 
-    vocabulary: HashArrays
-    tables: list[HashArrays]
+    folder: str
+    order: int
+    shard_size: int
     documents: int
     words: int
     distinct_words: int
 
     @classmethod
-    def of(cls, docs: DataFrame, order: int, folder: str, shard_entries: int) -> "NgramCounts":
-        texts = docs.select("text")
-        subtotals, is_end = texts.mapInArrow(_word_counts, "word long, count long"), F.isnull("word")
-        totals, sizes = materialize_and_measure(
-            subtotals.groupBy("word").agg(F.sum("count").alias("count")),
-            documents=F.sum(F.when(is_end, F.col("count"))),
-            words=F.sum(F.when(~is_end, F.col("count"))),
-            distinct_words=F.count("word"),
-        )
-        sizes = {name: size or 0 for name, size in sizes.items()}
-        word_shards, shards = (
-            math.ceil((entries + 1) / shard_entries)
-            for entries in (sizes["distinct_words"], sizes["words"] + sizes["documents"])
-        )
-        vocabulary = HashArrays(f"{folder}/words", word_shards, 2, np.uint64)
-        widths = [*[STATISTICS] * (order - 1), 1]
-        tables = [HashArrays(f"{folder}/order-{n}", shards, width) for n, width in enumerate(widths, 1)]
-        counts = cls(vocabulary, tables, **sizes)
-        counts._store_words(totals.where(~is_end))
-        counts._store_ngrams(texts)
-        return counts
+    def stored_in(cls, spark: SparkSession, folder: str) -> "NgramCounts":
+        manifest = json.loads(SharedPath(spark, f"{folder}/{MANIFEST}").read_text())
+        return cls(SharedPath(spark, folder).uri(), **manifest)
+
+    @cached_property
+    def vocabulary(self) -> HashArrays:
+        """Each word's id and count."""
+        return HashArrays(f"{self.folder}/words", self.distinct_words // self.shard_size + 1, 2, np.uint64)
+
+    @cached_property
+    def tables(self) -> list[HashArrays]:
+        """The statistics of the n-grams of one token, of two, and so on."""
+        shards, widths = (self.words + self.documents) // self.shard_size + 1, [*[STATISTICS] * (self.order - 1), 1]
+        return [HashArrays(f"{self.folder}/order-{order}", shards, width) for order, width in enumerate(widths, 1)]
 
     def ngrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The longest n-gram that ends in each token, a row per position; each token's count; and each text's offset.
 
         A text's tokens are its words and an end. Before its first word stand as many starts as are needed.
         """
-        words, order = lower_words(texts), len(self.tables)
+        words, order = Words(pc.ascii_lower(texts)), self.order
         ids, counts = self.vocabulary.get(words.hashes).T
         offsets = offsets_of(words.counts + 1)
         grams, token_counts = np.full((order, offsets[-1]), END), np.full(offsets[-1], self.documents)
@@ -85,58 +79,78 @@ class NgramCounts:
             grams[position, offsets[:-1]] = START
         return grams, token_counts, offsets
 
-    def _store_words(self, totals: DataFrame) -> None:
-        shards = self.vocabulary.shards
 
-        def store(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-            shard, rows = key[0].as_py(), rows.drop_null()
-            hashes, counts = rows["word"].to_numpy().view(np.uint64), rows["count"].to_numpy()
-            hashes, counts = np.sort(hashes), counts[np.argsort(hashes)]
-            ids = FIRST_WORD + shard + shards * np.argsort(np.argsort(-counts, kind="stable"))
-            self.vocabulary.write(shard, hashes, np.column_stack([ids, counts]))
+def count_ngrams(docs: DataFrame, order: int, folder: str, shard_size: int) -> None:
+    """Store the counts of all texts in a new folder. The manifest comes last, so unfinished counts cannot be opened."""
+    spark, texts = docs.sparkSession, docs.select("text")
+    if SharedPath(spark, folder).children():
+        raise FileExistsError(f"{folder} is not empty")
+    subtotals, is_end = texts.mapInArrow(_word_counts, "word long, count long"), F.isnull("word")
+    totals, sizes = materialize_and_measure(
+        subtotals.groupBy("word").agg(F.sum("count").alias("count")),
+        documents=total(F.when(is_end, F.col("count"))),
+        words=total(F.when(~is_end, F.col("count"))),
+        distinct_words=F.count("word"),
+    )
+    manifest = {"order": order, "shard_size": shard_size, **sizes}
+    counts = NgramCounts(SharedPath(spark, folder).uri(), **manifest)
+    _store_words(totals.where(~is_end), counts.vocabulary)
+    _store_ngrams(texts, counts)
+    SharedPath(spark, f"{folder}/{MANIFEST}").write_text(json.dumps(manifest))
+
+
+def _store_words(totals: DataFrame, vocabulary: HashArrays) -> None:
+    shards = vocabulary.shards
+
+    def store(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        shard, rows = key[0].as_py(), rows.drop_null().sort_by([("count", "descending"), ("word", "ascending")])
+        ids = FIRST_WORD + shard + shards * np.arange(len(rows))
+        vocabulary.write(shard, rows["word"].to_numpy().view(np.uint64), np.column_stack([ids, rows["count"]]))
+        return _blocks([])
+
+    shard = F.shiftright(F.shiftrightunsigned("word", 32) * shards, 32)
+    _with_every_shard(totals.withColumn("shard", shard), shards).applyInArrow(store, BLOCKS).count()
+
+
+def _store_ngrams(texts: DataFrame, counts: NgramCounts) -> None:
+    shards = counts.tables[0].shards
+
+    def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in byte_batches((batch[0] for batch in batches), COUNTING_BYTES):
+            grams = counts.ngrams(batch)[0]
+            yield from _dealt(grams, np.ones_like(grams[:1]), shards).to_batches()
+
+    blocks = texts.mapInArrow(count_longest, BLOCKS)
+    for order in range(counts.order, 0, -1):
+        blocks = _with_every_shard(blocks, shards).applyInArrow(_reducer(counts.tables[order - 1], order), BLOCKS)
+    blocks.count()
+
+
+def _reducer(table: HashArrays, order: int) -> Callable:
+    """A function that sums and stores one shard of this order, and deals out what it adds to the order below."""
+
+    def store(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
+        grams, statistics = np.split(_unpacked(blocks.drop_null(), order + table.width), [order])
+        hashes = row_hashes(grams)
+        places, statistics = _summed(hashes, statistics, sort_order(hashes))
+        table.write(key[0].as_py(), hashes[places], statistics.T)
+        if order == 1:
             return _blocks([])
 
-        shard = F.shiftright(F.shiftrightunsigned("word", 32) * shards, 32)
-        _with_every_shard(totals.withColumn("shard", shard), shards).applyInArrow(store, BLOCKS).count()
-
-    def _store_ngrams(self, texts: DataFrame) -> None:
-        shards = self.tables[0].shards
-
-        def count_longest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in byte_batches((batch[0] for batch in batches), COUNTING_BYTES):
-                grams = self.ngrams(batch)[0]
-                yield from _dealt(grams, np.ones_like(grams[:1]), shards).to_batches()
-
-        blocks = texts.mapInArrow(count_longest, BLOCKS)
-        for order in range(len(self.tables), 0, -1):
-            blocks = _with_every_shard(blocks, shards).applyInArrow(self._reducer(order), BLOCKS)
-        blocks.count()
-
-    def _reducer(self, order: int) -> Callable:
-        """A function that sums and stores one shard of this order, and deals out what it adds to the order below."""
-        table = self.tables[order - 1]
-
-        def store(key: tuple[pa.Scalar, ...], blocks: pa.Table) -> pa.Table:
-            grams, statistics = np.split(_unpacked(blocks.drop_null(), order + table.width), [order])
-            hashes = row_hashes(grams)
-            places, statistics = _summed(hashes, statistics, sort_order(hashes))
-            hashes, grams = hashes[places], grams.take(places, axis=1)
-            table.write(key[0].as_py(), hashes, statistics.T)
-            if order == 1:
-                return _blocks([])
-            counts, added = statistics[COUNT].copy(), np.zeros((STATISTICS, len(hashes)), np.int64)
-            added[COUNT] = counts > 0
-            to_suffixes = _dealt(grams[1:], added, table.shards)
-            added[COUNT], added[FOLLOWER_SUM], added[FOLLOWER_KINDS] = 0, counts, [counts == 1, counts == 2, counts > 2]
-            return pa.concat_tables([to_suffixes, _dealt(grams[:-1], added, table.shards)])
+        grams, counts = grams.take(places, axis=1), statistics[COUNT]
+        to_suffix, to_prefix = np.zeros((2, STATISTICS, len(counts)), np.int64)
+        to_suffix[COUNT] = counts > 0
+        to_prefix[FOLLOWER_SUM], to_prefix[FOLLOWER_KINDS] = counts, [counts == 1, counts == 2, counts > 2]
+        shorter = (grams[1:], to_suffix), (grams[:-1], to_prefix)
+        return pa.concat_tables(_dealt(*added, table.shards) for added in shorter)
 
-        return store
+    return store
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The count of each word hash in a batch, and under null the count of its ends."""
     for texts in byte_batches((batch[0] for batch in batches), COUNTING_BYTES):
-        hashes, counts = np.unique(lower_words(texts).hashes.view(np.int64), return_counts=True)
+        hashes, counts = np.unique(Words(pc.ascii_lower(texts)).hashes.view(np.int64), return_counts=True)
         words = pa.concat_arrays([pa.array(hashes), pa.nulls(1, pa.int64())])
         yield pa.record_batch({"word": words, "count": np.append(counts, len(texts))})
 
