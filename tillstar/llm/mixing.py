@@ -12,7 +12,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import named
 from tillstar.llm.documents import KEY, keyed, restored, with_facts, word_count
 from tillstar.operators.ordering import Ordered, numbered
 from tillstar.operators.relational import lookup, overall
@@ -33,7 +32,7 @@ class Mix:
     """A plan for reading `docs`, whose sizes are their numbers of words. Documents are taken whole."""
 
     docs: DataFrame
-    entries: DataFrame
+    sizes: DataFrame
     targets: DataFrame
     schedule: DataFrame
 
@@ -48,28 +47,26 @@ class Mix:
         wordless texts. Rows equal in id, text and source queue as one entry and are taken together. Ties are broken by
         source and id, so reruns agree. Further columns play no part, and an empty table gives an empty mix.
         """
-        sized = keyed(docs, "source", word_count("text").alias("size"))
-        entries = materialize(sized.groupBy(*ENTRY, "size").agg(F.count("*").alias("rows")))
-        words = F.col("size") * F.col("rows")
-        sizes = entries.groupBy("source").agg(F.sum(words).alias("source_size"))
-        sources = lookup(sizes, weights.select("source", "weight"), "source")
-        total = float(budget) * overall(entries, F.sum(words))
+        sizes = materialize(keyed(docs, "source", word_count("text").alias("size")))
+        sources = sizes.groupBy("source").agg(F.sum("size").alias("source_size"))
+        sources = lookup(sources, weights.select("source", "weight"), "source")
+        total = float(budget) * overall(sizes, F.sum("size"))
         targets = materialize(_targets(sources.withColumn("budget", total), max_epochs))
 
-        epochs = entries.where("size > 0").withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
-        shuffled = epochs.select(*ENTRY, "epoch", *named(words=words, draw=F.xxhash64(*KEY, "epoch", F.lit(seed))))
+        entries = sizes.where("size > 0").groupBy(*ENTRY).agg(F.sum("size").alias("words"))
+        epochs = entries.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(max_epochs))))
+        shuffled = epochs.withColumn("draw", F.xxhash64(*KEY, "epoch", F.lit(seed)))
         queued = Ordered.of(shuffled, ["source"], ["epoch", "draw", *KEY]).with_running_sums(served="words").rows
         wanted = lookup(queued, targets, "source").where(F.col("served") - F.col("words") < F.col("target"))
         timed = wanted.select(*ENTRY, "epoch", "words", "budget", (F.col("served") / F.col("weight")).alias("finish"))
         merged = Ordered.of(timed, [], ["finish", "source"]).with_running_sums(sent="words", position=F.lit(1)).rows
         schedule = merged.where(F.col("sent") <= F.col("budget")).select(*ENTRY, "epoch", "position")
-        return cls(docs, entries, targets.drop("budget"), schedule)
+        return cls(docs, sizes, targets.drop("budget"), schedule)
 
     def usage(self) -> DataFrame:
         """Per row: `doc_id`, `size`, its source's `source_size` and `target`, the words `taken`, and its `source`."""
         epochs = self.schedule.groupBy(*ENTRY).agg(F.count("*").alias("epochs"))
-        entries = lookup(lookup(self.entries, epochs, ENTRY), self.targets, "source")
-        rows = lookup(keyed(self.docs, "source"), entries, ENTRY)
+        rows = lookup(lookup(self.sizes, epochs, ENTRY), self.targets, "source")
         taken = F.col("size") * F.coalesce("epochs", F.lit(0))
         return rows.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "source")
 
