@@ -31,7 +31,8 @@ def test_every_layout_gives_the_same_canonical_turns(spark):
         "question": {"answer": "Hello", "question": "Hi"},
     }
     converted = by_id(canonical_turns(records(spark, list(shapes.values()))))
-    assert [(converted[n].layout, converted[n].turns) for n in range(len(shapes))] == [(name, EXCHANGE) for name in LAYOUTS]
+    assert [converted[n].layout for n in range(len(shapes))] == list(shapes) == list(LAYOUTS)
+    assert all(row.turns == EXCHANGE for row in converted.values())
 
 
 def test_optional_null_and_non_text_fields(spark):
@@ -46,8 +47,8 @@ def test_optional_null_and_non_text_fields(spark):
 
 def test_the_fingerprint_follows_the_paths_and_not_the_values(spark):
     shapes = [{"a": [{"b": 1}], "c": "x"}, {"c": None, "a": [{"b": "y"}, {"b": 2}]}, {"a": {"b": 1}, "c": "x"}]
-    catalogue = layout_catalogue(records(spark, shapes)).collect()
-    assert sorted((row.paths, row.records, row.layout) for row in catalogue) == [(["a.b", "c"], 1, None), (["a[].b", "c"], 2, None)]
+    catalogue = layout_catalogue(records(spark, shapes)).select("paths", "records", "layout")
+    assert sorted(catalogue.collect()) == [(["a.b", "c"], 1, None), (["a[].b", "c"], 2, None)]
     own = {"mine": [Turn("user", ["c"]), Turn("assistant", ["a.b"])]}
     converted = by_id(canonical_turns(records(spark, shapes), own))
     assert converted[0].fingerprint == converted[1].fingerprint != converted[2].fingerprint
@@ -72,13 +73,15 @@ def test_any_turns_survive_the_round_trip(spark):
     chance = random.Random(0)
 
     def jumble() -> str:
-        return "".join(chance.choices([*"<<||\\\\\n\r$+% é", TURN_START, TURN_END, "assistant"], k=chance.randint(0, 9)))
+        pieces = [*"<<||\\\\\n\r$+% é", TURN_START, TURN_END, "assistant"]
+        return "".join(chance.choices(pieces, k=chance.randint(0, 9)))
 
     chats = [[(chance.choice(["user", "assistant", jumble()]), jumble()) for _ in range(n % 5)] for n in range(600)]
     chats.append([("assistant", prose(1, 200_000)), ("user", "<" + "\\" * 50_000 + "|")])
     formatted = format_turns(literal_table(spark, [(n, 0, turns) for n, turns in enumerate(chats)], TURNS))
     text = F.col("formatted")
-    for n, row in by_id(formatted.select("conv_id", read_turns(text), trained_text(text, F.col("loss_spans")), text)).items():
+    read_back = formatted.select("conv_id", read_turns(text), trained_text(text, F.col("loss_spans")), text)
+    for n, row in by_id(read_back).items():
         assert row[1:3] == (chats[n], "".join(text for role, text in chats[n] if role == "assistant"))
         assert row.formatted.count("<|") == 2 * len(chats[n])
 
@@ -88,5 +91,6 @@ def test_the_audit_does_not_depend_on_how_a_conversation_is_cut_into_parts(spark
     rows = [(1, 0, turns), *((None, n, turns[n : n + 7]) for n in reversed(range(0, 60, 7))), (1, 1, None)]
     audited = by_id(audit(format_turns(literal_table(spark, rows, TURNS).repartition(4))))
     lines, trained = "".join(f"{role}\n{text}\n" for role, text in turns), "".join(text for _, text in turns[1::2])
-    assert audited[1][1:5] == (60, sha256(lines.encode()).hexdigest(), len(trained), sha256(trained.encode()).hexdigest())
+    of_lines, of_trained = (sha256(text.encode()).hexdigest() for text in (lines, trained))
+    assert audited[1][1:5] == (60, of_lines, len(trained), of_trained)
     assert audited[1][1:] == audited[None][1:]

@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered_texts, prose, table
 from tillstar.llm import contamination, queries
 from tillstar.llm.contamination import Decontaminator
@@ -78,9 +79,7 @@ def test_odd_rows_in_either_table(spark):
     verdicts = finder.verdicts(docs).collect()
     assert len(verdicts) == len(rows)
     assert sorted((row.doc_id or 0, row.n_items) for row in verdicts if row.contaminated) == [(0, 2), (20, 2), (20, 2)]
-    assert sorted(finder.filter(docs).collect(), key=repr) == sorted(
-        (row for row in docs.collect() if row.text != ITEM), key=repr
-    )
+    assert rows_of(finder.filter(docs)) == [row for row in rows_of(docs) if ITEM not in row]
 
 
 def test_empty_tables(spark):

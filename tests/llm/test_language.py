@@ -15,7 +15,8 @@ LETTERS = {"aa": "aeiklmn", "bb": "aeoprst", "cc": "iuäbdgh", "dd": "абвгд
 
 @pytest.fixture(scope="module")
 def model(spark) -> LanguageIdentifier:
-    rows = [(n, prose(n, 30, letters), lang) for lang, letters in LETTERS.items() for n in range(150 if lang < "d" else 2)]
+    examples = {"aa": 150, "bb": 150, "cc": 150, "dd": 2}
+    rows = [(n, prose(n, 30, LETTERS[lang]), lang) for lang, count in examples.items() for n in range(count)]
     return LanguageIdentifier.fit(table(spark, [*rows, *rows[:5], (1, None, "ee"), (2, "42", "ee"), (3, "text", None)]))
 
 

@@ -53,7 +53,8 @@ def test_every_prefix_holds_the_sources_in_proportion(spark):
     weights = table(spark, [("hot", 3.0), ("a", 1.0), ("Zed", 0.0), ("é", None)], "source string, weight double")
     mixed = Mix.of(table(spark, ROWS), weights, budget=0.4).documents().collect()
     assert [row.position for row in mixed] == list(range(1, len(mixed) + 1))
-    assert [row.doc_id for row in mixed if row.source == "a"] != sorted(row.doc_id for row in mixed if row.source == "a")
+    of_one_source = [row.doc_id for row in mixed if row.source == "a"]
+    assert of_one_source != sorted(of_one_source)
     sent = Counter()
     for row in mixed:
         sent[row.source] += len(words_of(row.text))

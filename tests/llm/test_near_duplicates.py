@@ -3,6 +3,7 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
+from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered_texts, prose, reworded, table, words_of
 from tillstar.llm import queries
 from tillstar.llm.chosen_path import ChosenPathForest
@@ -61,18 +62,15 @@ def test_more_recall_or_depth_takes_more_trees():
 
 def test_null_ids_repeated_rows_and_clashing_columns(spark):
     a, b, c = (prose(seed, 80) for seed in "abc")
-    rows = [(None, a), (7, f"{a} too"), (None, b), (None, f"{b} too"), (9, c, "en", "z"), (9, c, "en", "y"), (9, "other")]
-    docs = table(spark, [*rows, (11, None), (12, None), (12, None)])
+    rows = [(None, a), (7, f"{a} too"), (None, b), (None, f"{b} too"), (9, c, "en", "z"), (9, c, "en", "y")]
+    docs = table(spark, [*rows, (9, "other"), (11, None), (12, None), (12, None)])
     docs = docs.withColumns({name: F.lit("own") for name in ("row", "group", "count", "set_id", "kept")})
-    groups = NearDuplicates().groups(docs).select("doc_id", "component_id").collect()
-    assert sorted(map(tuple, groups), key=repr) == sorted(
-        [(None, 7), (7, 7), (None, None), (None, None), *[(9, 9)] * 3, (11, 11), (12, 12), (12, 12)], key=repr
-    )
+    groups = rows_of(NearDuplicates().groups(docs), "doc_id", "component_id")
+    assert groups == [(None, None), (None, None), (None, 7), (7, 7), *[(9, 9)] * 3, (11, 11), (12, 12), (12, 12)]
     kept = NearDuplicates().filter(docs)
     assert kept.columns == docs.columns
-    assert sorted((row.doc_id or 0, row.source, row.kept) for row in kept.collect()) == [
-        (doc_id, source, "own") for doc_id, source in [(0, "web"), (7, "web"), (9, "web"), (9, "y"), (11, "web"), (12, "web")]
-    ]
+    expected = [(None, "web"), (7, "web"), (9, "web"), (9, "y"), (11, "web"), (12, "web")]
+    assert rows_of(kept, "doc_id", "source", "kept") == [(*row, "own") for row in expected]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -2,6 +2,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered_texts, prose, table, words_of
 from tillstar.llm import queries
 from tillstar.llm.repeats import PARAGRAPH, RepeatedText
@@ -70,9 +71,7 @@ def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = table(spark, rows).withColumns({name: F.lit("own") for name in ("row", "cut", "spans", "start")})
     result = RepeatedText().remove(docs)
     assert result.columns == docs.columns
-    assert sorted(result.select("doc_id", "text", "cut").collect(), key=repr) == sorted(
-        table(spark, [(None, B), *rows[1:]]).select("doc_id", "text", F.lit("own").alias("cut")).collect(), key=repr
-    )
+    assert rows_of(result, "doc_id", "text", "cut") == [(*row, "own") for row in [(None, B), *sorted(rows[1:])]]
     assert RepeatedText().remove(table(spark, [])).count() == 0
 
 

@@ -10,7 +10,7 @@ from tests.llm.corpus import ODD_TEXTS, by_id, numbered_texts, prose, table
 from tillstar.llm import queries
 from tillstar.llm.token_counts import count_tokens
 
-FRAGMENTS = [" ", " ", " ", "\n", "\n", "\t", "\xa0", "\u3000", "\x85", "\x1c", "'s", "the", "É", "12", ".", "汉", "▁", "😀"]
+FRAGMENTS = [*"   \n\n\t\xa0\u3000\x85\x1c", "'s", "the", "É", "12", ".", "汉", "▁", "😀"]
 
 
 def tokenizer_file(name: str) -> str:

@@ -28,7 +28,8 @@ def labelled_urls(seed: int, count: int) -> list[tuple[str, bool]]:
 @pytest.fixture(scope="module")
 def model(spark) -> UrlFilter:
     rows = labelled_urls(0, 900)
-    return UrlFilter.fit(table(spark, [*rows, *rows[:9], (None, True), ("x", None)], LABELLED), sample_rows=600, trees=6)
+    labelled = table(spark, [*rows, *rows[:9], (None, True), ("x", None)], LABELLED)
+    return UrlFilter.fit(labelled, sample_rows=600, trees=6)
 
 
 def test_held_out_urls_are_judged_right(spark, model):
@@ -39,13 +40,15 @@ def test_held_out_urls_are_judged_right(spark, model):
 def test_features_by_hand(spark):
     url = "http://A-1.b.test/x/y%20z/?p=1&&q=😀#f&g"
     row = table(spark, [(url,)], "url string").withColumns(url_parts()).select(*named(**lexical_features())).first()
-    assert (row.host_length, row.host_depth, row.path_depth, row.host_marks, row.parameters, row.escapes) == (10, 2, 2, 1, 2, 1)
+    assert (row.host_length, row.host_depth, row.host_marks) == (10, 2, 1)
+    assert (row.path_depth, row.parameters, row.escapes) == (2, 2, 1)
     assert (row.length, row.digit_ratio) == (len(url), 4 / len(url))
     assert row.entropy == pytest.approx(-sum(n / len(url) * math.log2(n / len(url)) for n in Counter(url).values()))
 
 
 def test_the_longest_fitting_rule_decides(spark, model):
-    rules = [Rule(ALLOW, "test"), Rule(BLOCK, "shop.test", "/en/"), Rule(ALLOW, "www.shop.test", "/en/"), Rule(BLOCK, "test")]
+    rules = [Rule(ALLOW, "test"), Rule(BLOCK, "shop.test", "/en/"), Rule(ALLOW, "www.shop.test", "/en/")]
+    rules.append(Rule(BLOCK, "test"))
     long_path = "/" + "a" * 200_000
     expected = {
         "http://M.Shop.TEST/en/1?x#y": ("m.shop.test", "/en/1", "shop.test/en/", BLOCK),
@@ -60,7 +63,8 @@ def test_the_longest_fitting_rule_decides(spark, model):
         None: ("", "", None),
     }
     pages = table(spark, [(url,) for url in expected] * 2, "url string")
-    judged = model.judge(pages.withColumns({name: F.lit("own") for name in ("host", "features", "suffix")}), rules).collect()
+    pages = pages.withColumns({name: F.lit("own") for name in ("host", "features", "suffix")})
+    judged = model.judge(pages, rules).collect()
     assert len(judged) == 2 * len(expected)
     for row in judged:
         by_trees = BLOCK if row.block_score > 0.5 else ALLOW

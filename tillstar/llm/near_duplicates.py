@@ -21,7 +21,7 @@ from tillstar.llm.documents import KEY, key_order, keyed, texts_of, with_facts
 from tillstar.llm.texts import Words, per_text
 from tillstar.operators.components import connected_components
 from tillstar.operators.relational import lookup
-from tillstar.scratch import materialize, materialize_and_measure
+from tillstar.scratch import materialize, materialize_and_measure, self_cleaning
 
 SKETCH = "set_id long, n_shingles long, roots array<long>, signature binary"
 # What a document weighs in a block besides its text, which bounds the documents of a block.
@@ -62,6 +62,7 @@ class NearDuplicates:
         repeated = repeated.groupBy(*KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
         return single.select("row.*").union(repeated.select("row.*"))
 
+    @self_cleaning
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Per row: its key, `n_shingles` and `group`, which is null for an empty set."""
         rows = materialize(keyed(docs, per_text(self._sketch, SKETCH).alias("sketch")).select(*KEY, "sketch.*"))
@@ -71,7 +72,7 @@ class NearDuplicates:
         texts = texts_of(docs, materialize(candidates)).drop(*KEY)
         components = self._confirmed(materialize(texts.dropDuplicates(["set_id"])))
         group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group")
-        return materialize(lookup(rows, components, "set_id").select(*KEY, "n_shingles", group))
+        return lookup(rows, components, "set_id").select(*KEY, "n_shingles", group)
 
     def _confirmed(self, candidates: DataFrame) -> DataFrame:
         """(`set_id`, `component`) under the exact links within each neighbourhood.
