@@ -12,7 +12,7 @@ from tillstar.llm.contamination import Decontaminator
 from tillstar.llm.near_duplicates import NearDuplicates
 from tillstar.llm.quality import QualityRules
 from tillstar.llm.repeats import RepeatedText
-from tillstar.scratch import materialize
+from tillstar.scratch import self_cleaning
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -53,5 +53,5 @@ def run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Apply the stages to `documents`. Each result is written as Parquet to the shared folder and read again."""
     docs = queries.documents(spark, data_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, data_dir))
+        docs = self_cleaning(stage)(spark, docs, data_dir)
     return docs
