@@ -14,7 +14,7 @@ from tillstar.schemas import SchemaError
 from tillstar.sinks.keyed import KeyedTable
 from tillstar.sinks.tables import AppendTable, SnapshotTable
 from tillstar.sinks.types import conform_or_fail, conform_types
-from tillstar.sinks.warehouse import Warehouse, WarehouseError
+from tillstar.sinks.warehouse import Warehouse, WarehouseError, clickhouse_table
 
 
 def failing(rows):
@@ -115,6 +115,15 @@ def test_warehouse_types_follow_names_before_types(spark):
     ]
 
 
+def test_a_clickhouse_table_gets_the_warehouse_types_and_a_sort_key(spark):
+    schema = "`a``b` string, customer_id bigint, qty bigint, r_score int, amount decimal(9,2), flag boolean, day date"
+    assert clickhouse_table("sales", conform_or_fail(literal_table(spark, [], schema)).schema) == (
+        r"CREATE TABLE IF NOT EXISTS sales (`a\`b` String, `customer_id` Nullable(UInt32), `qty` Nullable(Int32), "
+        "`r_score` Nullable(Int8), `amount` Nullable(Float64), `flag` Nullable(UInt8), `day` Nullable(DateTime)) "
+        "ENGINE = MergeTree ORDER BY `customer_id` SETTINGS allow_nullable_key = 1"
+    )
+
+
 def test_values_out_of_range_are_quarantined_or_fail_the_job(spark, tmp_path):
     rows = sales(spark, "qty", (1,), (3_000_000_000,))
     landing = Landing(spark, str(tmp_path))

@@ -137,7 +137,8 @@ class StarLoad:
 
     def export(self, warehouse: Warehouse) -> RowsWritten:
         """Append the `warehouse_tables` to those of the warehouse that do not have this run yet."""
-        written = {name: warehouse.append(rows, name, self.run_id) for name, rows in self.warehouse_tables().items()}
+        tables = self.warehouse_tables()
+        written = {name: warehouse.append_conformed(rows, name, self.run_id) for name, rows in tables.items()}
         return {name: rows for name, rows in written.items() if rows is not None}
 
     def _load_checked_products(self, products: DataFrame, sales: DataFrame) -> RowsWritten:

@@ -1,6 +1,7 @@
 """Appending to an SQL warehouse over JDBC, in parallel and exactly once."""
 
 import logging
+import re
 import uuid
 from collections.abc import Mapping
 from contextlib import closing
@@ -9,10 +10,12 @@ from dataclasses import dataclass, field
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillstar.operators.relational import literal_table
 from tillstar.scratch import materialize_and_measure
 from tillstar.sinks.tables import load_name, sort_key
+from tillstar.sinks.types import clickhouse_types
 
 log = logging.getLogger(__name__)
 
@@ -21,13 +24,26 @@ DEFAULT_OPTIONS = {"numPartitions": "8", "batchsize": "10000", "preferTimestampN
 
 # The warehouse table that records which named loads have been appended.
 LEDGER = "tillstar_loads"
+LEDGER_SCHEMA = T.StructType([T.StructField("entry", T.StringType())])
 STAGING_ATTEMPTS = 3
+CLICKHOUSE_URLS = ("jdbc:clickhouse:", "jdbc:ch:")
 
 
 class WarehouseError(RuntimeError):
     """The warehouse is not configured, or does not hold what was sent to it."""
 
 
+def clickhouse_table(table: str, conformed: T.StructType) -> str:
+    """The statement that creates an absent table with the warehouse's own column types, sorted by its `sort_key`."""
+
+    def quote(name: str) -> str:
+        return "`" + re.sub(r"[`\\]", r"\\\g<0>", name) + "`"
+
+    columns = ", ".join(f"{quote(name)} {kind}" for name, kind in clickhouse_types(conformed).items())
+    layout = f"ENGINE = MergeTree ORDER BY {quote(sort_key(conformed))} SETTINGS allow_nullable_key = 1"
+    return f"CREATE TABLE IF NOT EXISTS {table} ({columns}) {layout}"
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """A database reached with Spark's JDBC options: `url`, `user`, `password` and so on.
@@ -57,6 +73,12 @@ class Warehouse:
         spark._jvm.System.setProperty("derby.stream.error.field", "java.lang.System.err")
         return cls(spark, {"url": "jdbc:derby:memory:tillstar;create=true"})
 
+    def append_conformed(self, rows: DataFrame, table: str, name: str | None = None) -> int | None:
+        """`append` for rows of `conform_or_fail`. Spark has no dialect for ClickHouse, so its tables are made here."""
+        if self.options["url"].startswith(CLICKHOUSE_URLS):
+            self._execute(*(clickhouse_table(*each) for each in ((table, rows.schema), (LEDGER, LEDGER_SCHEMA))))
+        return self.append(rows, table, name)
+
     def append(self, rows: DataFrame, table: str, name: str | None = None) -> int | None:
         """Add the rows, creating the table if it is absent. Returns their number, or None for a repeated name.
 
@@ -97,7 +119,7 @@ class Warehouse:
         return reader.load()
 
     def _is_recorded(self, entry: str) -> bool:
-        self._write(literal_table(self.spark, [], "entry string"), LEDGER)
+        self._write(literal_table(self.spark, [], LEDGER_SCHEMA.toDDL()), LEDGER)
         # Compared as bytes, and so by Spark, because some databases cannot compare long text.
         return not self.read(LEDGER).where(F.encode("entry", "UTF-8") == entry.encode()).isEmpty()
 
