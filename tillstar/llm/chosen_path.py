@@ -105,7 +105,7 @@ class ChosenPathForest:
         nodes = lookup(union_all(subtrees), signatures, "set_id", "inner").groupBy("node", "depth")
         nodes = nodes.agg(F.collect_list(F.struct("set_id", "signature")).alias("members"))
         links.append(nodes.mapInArrow(self._finish_subtrees, LINKS))
-        return connected_components(union_all(links)).toDF("set_id", "neighbourhood")
+        return connected_components(materialize(union_all(links))).toDF("set_id", "neighbourhood")
 
     def _stops[Number: (float, Column)](self, density: Number, depth: Number) -> bool | Column:
         return (density >= self.least_agreement) | (depth == self.max_depth)

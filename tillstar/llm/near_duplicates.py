@@ -110,7 +110,8 @@ class NearDuplicates:
         label = F.col("set_id") if known is None else F.coalesce("component", "set_id")
         tiles = tiled.select("neighbourhood", "low", "high", label.alias("label"), "text")
         links = tiles.groupBy("neighbourhood", "low", "high").applyInArrow(lambda tile: self._link(tile), LINKS)
-        links = links if known is None else links.union(known)
+        # Stored, so that a task does not need one Python worker for this step and another for the next.
+        links = materialize(links if known is None else links.union(known))
         return materialize(connected_components(links).toDF("set_id", "component"))
 
     def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
