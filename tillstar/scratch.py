@@ -68,6 +68,11 @@ def materialize_and_measure(rows: DataFrame, /, **measures: Column) -> tuple[Dat
     return stored, observation.get
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Free the disk that finished jobs' shuffles take up. Spark does so when their plans are garbage-collected."""
+    spark._jvm.System.gc()
+
+
 def self_cleaning[**Arguments](step: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
     """Materialize the function's result, and then remove the intermediates that it wrote on the way there."""
 
