@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.llm.arrays import balanced_slices, lists, offsets_of, owners, ranges, run_offsets, structs
-from tillstar.llm.documents import KEY, keyed, with_facts
+from tillstar.llm.documents import KEY, keyed, packed, sifted
 from tillstar.llm.texts import per_text, utf8
 from tillstar.operators.relational import lookup, union_all
 from tillstar.scratch import materialize, materialize_and_measure
@@ -78,7 +78,9 @@ class Decontaminator:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The clean rows with all their columns."""
-        return with_facts(docs, materialize(self.leaks(docs).select(*KEY).distinct()), "left_anti").select("row.*")
+        leaking = materialize(self.leaks(docs).select(*KEY).distinct())
+        doubtful, clean = sifted(packed(docs), leaking)
+        return clean.union(lookup(doubtful, leaking, KEY, "left_anti")).select("row.*")
 
     def _passages(self) -> DataFrame:
         passage_chars, min_chars = self.passage_chars, max(self.min_chars, 1)
@@ -94,7 +96,7 @@ class Decontaminator:
             return lists(structs(item_start=starts, passage=pa.array(passages, pa.string())), counts)
 
         passages = F.inline(per_text(cut, "array<struct<item_start long, passage string>>"))
-        return self.benchmark.select("item_id", passages).withColumn("passage_id", F.xxhash64("passage"))
+        return self.benchmark.select("item_id", passages).distinct().withColumn("passage_id", F.xxhash64("passage"))
 
     def _search(self, docs: DataFrame, block: pa.Table) -> DataFrame:
         lengths = pc.utf8_length(block["passage"]).to_numpy().astype(np.int64)

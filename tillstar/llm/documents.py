@@ -4,17 +4,14 @@ Facts about documents are worked out on narrow tables and joined back by `KEY`.
 rows whose id is null or used twice are still told apart, and do not meet in one task.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnLike, as_column
 from tillstar.llm.texts import WORD_PATTERN
-from tillstar.operators.relational import lookup
 
 KEY = ("doc_id", "text_hash")
-# The size of the bitmap in `texts_of`, which has at most one row of 16 bytes per 64 bits.
+# The size of the bitmap in `sifted`, which has at most one row of 16 bytes per 64 bits.
 BITMAP_BITS = 1 << 27
 
 
@@ -23,22 +20,23 @@ def keyed(docs: DataFrame, *columns: ColumnLike) -> DataFrame:
     return docs.select("doc_id", F.hash("text").alias("text_hash"), *columns)
 
 
-def with_facts(docs: DataFrame, facts: DataFrame, how: str, also_on: Sequence[str] = ()) -> DataFrame:
-    """Join documents to facts by `KEY`. The documents' own columns travel in the struct `row`, where none can clash."""
-    return lookup(keyed(docs, *also_on, F.struct("*").alias("row")), facts, [*KEY, *also_on], how)
+def packed(docs: DataFrame, *columns: ColumnLike) -> DataFrame:
+    """`keyed`, with all the documents' own columns in the struct `row`, where none can clash with a working column."""
+    return keyed(docs, *columns, F.struct("*").alias("row"))
 
 
-def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The stored table `wanted` with the `text` of each `KEY`.
+def sifted(rows: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows whose `KEY` may be in the stored table `listed`, and those whose key surely is not, without a shuffle.
 
-    A bitmap of the keys' hashes, which has a fixed size, keeps most other texts out of the shuffle. With hundreds of
-    millions of keys it fills up and lets more of them through, which the join then discards.
+    They are told apart by a bitmap of fixed size. With hundreds of millions of keys it fills up, and more rows fall in
+    the first part.
     """
     place = F.pmod(F.xxhash64(*KEY), F.lit(BITMAP_BITS))
     word, bit = F.shiftright(place, 6).alias("word"), (place % 64).cast("int")
-    bitmap = wanted.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
-    marked = keyed(docs, "text").select("*", word).join(F.broadcast(bitmap), "word").where(F.getbit("bits", bit) == 1)
-    return lookup(marked.select(*KEY, "text"), wanted, KEY, "inner")
+    bitmap = listed.groupBy(word).agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("bits"))
+    marked = rows.select("*", word).join(F.broadcast(bitmap), "word", "left")
+    is_marked = F.getbit("bits", bit).eqNullSafe(1)
+    return marked.where(is_marked).select(rows.columns), marked.where(~is_marked).select(rows.columns)
 
 
 def restored(rows: DataFrame, /, **changed: ColumnLike) -> DataFrame:

@@ -12,10 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.llm.documents import KEY, keyed, restored, with_facts, word_count
+from tillstar.llm.documents import KEY, keyed, packed, restored, word_count
 from tillstar.operators.ordering import Ordered, numbered
 from tillstar.operators.relational import lookup, overall
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, materialize_and_measure
 
 ENTRY = (*KEY, "source")
 
@@ -72,8 +72,13 @@ class Mix:
 
     def documents(self) -> DataFrame:
         """The taken rows in reading order, once per `epoch`, with their `position`. These replace such columns."""
-        taken = with_facts(self.docs, self.schedule, "inner", also_on=["source"])
-        return restored(taken, epoch="epoch", position="position").orderBy("position")
+        schedule, measured = materialize_and_measure(self.schedule, positions=F.count("*"))
+        taken = lookup(packed(self.docs, "source"), schedule, ENTRY, "inner")
+        # Positions have no gaps, so their ranges are known without the extra pass that `orderBy` makes to sample them.
+        parts = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        part = ((F.col("position") - 1) / max(measured["positions"], 1) * parts).cast("int")
+        rows = restored(taken, epoch="epoch", position="position")
+        return rows.repartitionById(parts, part).sortWithinPartitions("position")
 
 
 def _targets(sources: DataFrame, max_epochs: int) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.llm.arrays import list_sums, offsets_of, ranges, run_offsets, structs, unite
 from tillstar.llm.chosen_path import LINKS, ChosenPathForest
-from tillstar.llm.documents import KEY, key_order, keyed, texts_of, with_facts
+from tillstar.llm.documents import KEY, key_order, keyed, packed, sifted
 from tillstar.llm.texts import Words, per_text
 from tillstar.operators.components import connected_components
 from tillstar.operators.relational import lookup
@@ -55,12 +55,15 @@ class NearDuplicates:
     def filter(self, docs: DataFrame) -> DataFrame:
         """One row of each group, that with the lowest id, with all its columns. Of repeated rows one stays."""
         rows = self._grouped(docs).groupBy("group", *KEY).count()
-        first = F.min(F.struct(*key_order(), "count")).alias("first")
-        keepers = rows.where("group is not null").groupBy("group").agg(first).select("first.*").drop("unnamed")
-        keepers = materialize(keepers.unionByName(rows.where("group is null").drop("group")))
-        single, repeated = (with_facts(docs, keepers.where(f"count {sign} 1"), "inner") for sign in "=>")
-        repeated = repeated.groupBy(*KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
-        return single.select("row.*").union(repeated.select("row.*"))
+        firsts = rows.where("group is not null").groupBy("group").agg(F.min(F.struct(*key_order())).alias("first"))
+        stays = F.coalesce(F.struct(*key_order()) == F.col("first"), F.lit(True))
+        judged = lookup(rows, firsts, "group").withColumn("stays", stays)
+        affected = materialize(judged.where("not stays or count > 1").select(*KEY, "stays"))
+
+        doubtful, untouched = sifted(packed(docs), affected)
+        doubtful = lookup(doubtful, affected, KEY).where("stays is not false")
+        once_each = doubtful.groupBy(*KEY).agg(F.min_by("row", F.col("row").cast("string")).alias("row"))
+        return untouched.union(once_each).select("row.*")
 
     @self_cleaning
     def _grouped(self, docs: DataFrame) -> DataFrame:
@@ -68,8 +71,9 @@ class NearDuplicates:
         rows = materialize(keyed(docs, per_text(self._sketch, SKETCH).alias("sketch")).select(*KEY, "sketch.*"))
         example = F.first(F.struct(*KEY, "roots", "signature")).alias("example")
         sets = materialize(rows.where("n_shingles > 0").groupBy("set_id").agg(example).select("set_id", "example.*"))
-        candidates = self.forest.neighbourhoods(sets).join(sets.select("set_id", *KEY), "set_id")
-        texts = texts_of(docs, materialize(candidates)).drop(*KEY)
+        candidates = materialize(self.forest.neighbourhoods(sets).join(sets.select("set_id", *KEY), "set_id"))
+        likely_candidates, _ = sifted(keyed(docs, "text"), candidates)
+        texts = lookup(likely_candidates, candidates, KEY, "inner").drop(*KEY)
         components = self._confirmed(materialize(texts.dropDuplicates(["set_id"])))
         group = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_id")).alias("group")
         return lookup(rows, components, "set_id").select(*KEY, "n_shingles", group)

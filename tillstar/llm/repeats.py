@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import ColumnLike, as_column, named
 from tillstar.llm.arrays import lists, run_offsets, structs
-from tillstar.llm.documents import KEY, key_order, keyed, restored, with_facts
+from tillstar.llm.documents import KEY, key_order, keyed, packed, restored
 from tillstar.llm.texts import WHITE_SPACE, Words, per_text
 from tillstar.operators.relational import lookup
 from tillstar.scratch import materialize
@@ -76,7 +76,7 @@ class RepeatedText:
     def _cut(self, docs: DataFrame) -> DataFrame:
         # A document has no more spans than words.
         spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        with_spans = with_facts(docs, self.repeats(docs).groupBy(*KEY).agg(spans), "left")
+        with_spans = lookup(packed(docs), self.repeats(docs).groupBy(*KEY).agg(spans), KEY)
         return with_spans.withColumn("cut", _without(F.col("row.text"), F.col("spans")))
 
     def _units(self, texts: pa.Array) -> pa.ListArray:
