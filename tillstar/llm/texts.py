@@ -9,7 +9,7 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.arrays import GOLDEN, balanced_slices, mix, offsets_of, owners, ranges
@@ -21,6 +21,8 @@ WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 BATCH_BYTES = 1 << 19
 # What a row weighs besides its text, which bounds the rows of a batch of empty texts.
 ROW_BYTES = 64
+# Spark sends Python up to 64 MB at a time, and both sides hold on to several buffers of that size.
+TRANSFER_SETTING, TRANSFER_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 23
 
 LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 GOLDEN_INVERSE = np.uint64(pow(int(GOLDEN), -1, 1 << 64))
@@ -35,7 +37,12 @@ def byte_batches(columns: Iterable[pa.Array], batch_bytes: int = BATCH_BYTES) ->
 
 
 def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, batch_bytes: int = BATCH_BYTES) -> Column:
-    """The result of `function`, which gives one value for each text of a batch, on the column `text`."""
+    """The result of `function`, which gives one value for each text of a batch, on the column `text`.
+
+    Unless the session sets `TRANSFER_SETTING` itself, that is lowered to `TRANSFER_BYTES`.
+    """
+    settings = SparkSession.active().conf
+    settings.set(TRANSFER_SETTING, settings.get(TRANSFER_SETTING, str(TRANSFER_BYTES)))
 
     def apply(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         yield from map(function, byte_batches(columns, batch_bytes))
