@@ -1,4 +1,4 @@
-"""Sorted arrays of 64-bit hashes with whole-number values, written by tasks and memory-mapped by the tasks that read.
+"""Sorted arrays of 64-bit hashes with counts or ids as values, written by tasks and memory-mapped by readers.
 
 A hash picks its shard with its top 32 bits and a bucket of about 16 entries within it, so an entry need only store the
 low 32 bits; an absent hash is then mistaken for a present one about once in 300 million lookups, at any size. Values
@@ -53,7 +53,7 @@ class HashArrays:
             "directory": offsets_of(np.bincount(bucket, minlength=buckets)).astype(np.uint32),
             "keys": keys[order],
             "codes": codes.astype(np.min_scalar_type(len(examples)))[order],
-            "values": values[examples].astype(np.int64).ravel(),
+            "values": values[examples].astype(np.min_scalar_type(values.max(initial=0))).ravel(),
         }
         batch = pa.record_batch({name: lists(array, [len(array)]) for name, array in arrays.items()})
         system, path = self._locate(shard)

@@ -109,8 +109,8 @@ def _counts_of_counts(spark: SparkSession, counts: NgramCounts) -> tuple[np.ndar
         for shard in (shard for batch in batches for shard in batch["id"].to_pylist()):
             for place, table in enumerate(counts.tables):
                 *_, codes, values = table.arrays(shard)
-                grams = np.bincount(codes, minlength=len(values))
-                yield pa.record_batch({"place": np.full(len(values), place), "count": values[:, COUNT], "grams": grams})
+                count, grams = values[:, COUNT].astype(np.int64), np.bincount(codes, minlength=len(values))
+                yield pa.record_batch({"place": np.full(len(values), place), "count": count, "grams": grams})
 
     tallies = spark.range(counts.tables[0].shards).mapInArrow(tally, "place long, count long, grams long")
     totals = tallies.groupBy("place", F.least("count", F.lit(5))).agg(F.sum("grams"), F.expr("sum(grams * count)"))

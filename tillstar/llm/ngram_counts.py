@@ -22,10 +22,10 @@ from tillstar.functions.totals import total
 from tillstar.llm.arrays import offsets_of, ranges, row_hashes, run_offsets, sort_order
 from tillstar.llm.hash_arrays import HashArrays, shard_of
 from tillstar.llm.texts import Words, byte_batches
-from tillstar.scratch import materialize_and_measure
+from tillstar.scratch import materialize_and_measure, release_shuffles
 
-# Token ids that no word has. The words follow, the frequent ones first.
-UNKNOWN, START, END, FIRST_WORD = range(4)
+# Token ids. An unknown word has 0, and the known ones are numbered from the frequent to the rare.
+START, END, FIRST_WORD = 1, 2, 3
 # What is stored for an n-gram: its adjusted count and, as a context, the sum of its followers' adjusted counts and
 # how many of those are 1, 2 and 3 or more. The longest n-grams are no contexts and have only the count.
 COUNT, FOLLOWER_SUM, FOLLOWER_KINDS = 0, 1, slice(2, 5)
@@ -95,6 +95,7 @@ def count_ngrams(docs: DataFrame, order: int, folder: str, shard_size: int) -> N
     manifest = {"order": order, "shard_size": shard_size, **sizes}
     counts = NgramCounts(SharedPath(spark, folder).uri(), **manifest)
     _store_words(totals.where(~is_end), counts.vocabulary)
+    release_shuffles(spark)
     _store_ngrams(texts, counts)
     SharedPath(spark, f"{folder}/{MANIFEST}").write_text(json.dumps(manifest))
 
