@@ -1,5 +1,10 @@
 """The helpers that run inside tasks, against plain Python."""
 
+import pickle
+import subprocess
+import sys
+from types import SimpleNamespace
+
 import numpy as np
 import pyarrow as pa
 from hypothesis import given, settings
@@ -7,7 +12,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, words_of
 from tillstar.llm.arrays import unite
-from tillstar.llm.texts import ROW_BYTES, Words, byte_batches
+from tillstar.llm.texts import ROW_BYTES, Words, broadcast_model, byte_batches
 
 TEXTS = st.lists(st.text(" \n\t\r\x00\x1f\xa0aaaaab😀", max_size=60), min_size=1, max_size=6)
 
@@ -39,6 +44,14 @@ def test_batches_keep_every_text_and_stay_within_their_bytes():
     assert all(len(batch) == 1 or sum(len(text.encode()) + ROW_BYTES for text in batch) <= 1000 for batch in batches)
 
 
+def test_a_broadcast_model_opens_where_the_package_is_not_installed(tmp_path):
+    # A stand-in for a session, which pickles a broadcast the way Spark does.
+    session = SimpleNamespace(sparkContext=SimpleNamespace(broadcast=pickle.dumps))
+    sent = broadcast_model(session, Words(pa.array(["two words"])))
+    receive = "import pickle, sys; assert len(pickle.load(sys.stdin.buffer).hashes) == 2"
+    subprocess.run([sys.executable, "-I", "-c", receive], input=sent, cwd=tmp_path, check=True)
+
+
 @given(st.lists(st.tuples(st.integers(0, 19), st.integers(0, 19)), min_size=1))
 @settings(deadline=None)
 def test_united_items_share_their_lowest_item(links):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.llm.arrays import balanced_slices, lists, offsets_of, owners, ranges, run_offsets, structs
 from tillstar.llm.documents import KEY, keyed, packed, sifted
-from tillstar.llm.texts import per_text, utf8
+from tillstar.llm.texts import broadcast_model, per_text, utf8
 from tillstar.operators.relational import lookup, union_all
 from tillstar.scratch import materialize, materialize_and_measure
 
@@ -104,7 +104,7 @@ class Decontaminator:
         # A short passage needs shorter q-grams for the lemma to promise at least one.
         grams = np.minimum(self.gram_chars, lengths // (budgets + 1))
         indexes = [_Index(block.filter(grams == q), budgets[grams == q], q) for q in np.unique(grams).tolist()]
-        shared = docs.sparkSession.sparkContext.broadcast(indexes)
+        shared = broadcast_model(docs.sparkSession, indexes)
         matches = per_text(lambda texts: _best_matches(_Normalised(texts), shared.value), MATCHES)
         return keyed(docs, matches.alias("matches")).select(*KEY, F.inline("matches"))
 

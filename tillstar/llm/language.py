@@ -15,10 +15,9 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions import named
 from tillstar.llm.arrays import lists, run_offsets, structs
 from tillstar.llm.documents import thinning_rate, uniform
-from tillstar.llm.texts import per_text, utf8
+from tillstar.llm.texts import broadcast_model, per_text, utf8
 from tillstar.operators.relational import literal_table
 from tillstar.scratch import materialize_and_measure
 
@@ -86,7 +85,7 @@ class LanguageIdentifier:
         letter, is `und` and ambiguous, with score 0.
         """
         # At most 100 bits of 2**17 weights, or 52 MB.
-        shared = docs.sparkSession.sparkContext.broadcast(self)
+        shared = broadcast_model(docs.sparkSession, self)
         prediction = per_text(lambda texts: shared.value.decode(texts, least_lead), PREDICTION)
         fields = {name: F.col("lang_pred")[name] for name in ("lang_pred", "score", "runner_up", "ambiguous")}
         return docs.withColumn("lang_pred", prediction).withColumns(fields)
@@ -123,7 +122,7 @@ class LanguageIdentifier:
 
     def _reliability(self, sample: DataFrame) -> np.ndarray:
         """Each classifier's smoothed accuracy on each language, scaled to sum to 1 along a codeword."""
-        shared, bits = sample.sparkSession.sparkContext.broadcast(self), len(self.weights)
+        shared, bits = broadcast_model(sample.sparkSession, self), len(self.weights)
 
         def margins(texts: pa.Array) -> pa.Array:
             return lists(shared.value.margins(texts).ravel(), np.full(len(texts), bits))

@@ -3,12 +3,14 @@
 A word is a run of anything but the six ASCII white-space characters. No Python object is made per word.
 """
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator
 from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,6 +53,16 @@ def per_text(function: Callable[[pa.Array], pa.Array], result_type: str, batch_b
     return F.arrow_udf(apply, result_type).asNondeterministic()("text")
 
 
+def broadcast_model(spark: SparkSession, model: object) -> Broadcast:
+    """Broadcast an object of bounded size together with its class, so that executors need no copy of this package."""
+
+    class WithClass:
+        def __reduce__(self) -> tuple:
+            return pickle.loads, (cloudpickle.dumps(model),)
+
+    return spark.sparkContext.broadcast(WithClass())
+
+
 def utf8(texts: pa.Array, before: str = "", after: str = "") -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, each between `before` and `after`, and their offsets."""
     before, after, nothing = (pa.scalar(part, pa.large_string()) for part in (before, after, ""))
