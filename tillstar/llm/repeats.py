@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions import ColumnLike, as_column, named
+from tillstar.functions import named
 from tillstar.llm.arrays import lists, run_offsets, structs
 from tillstar.llm.documents import KEY, key_order, keyed, packed, restored
 from tillstar.llm.texts import WHITE_SPACE, Words, per_text
@@ -45,14 +45,14 @@ class RepeatedText:
     min_words: int = 8
     run_words: int = 32
     passage_words: int = 50
-    rank: ColumnLike | None = None
+    rank: str | None = None
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The document's key, `start` and `end` of every unit but the earliest of its kind.
 
         Only digests and offsets are shuffled. The earliest is found map-side, and Spark splits the join on hot digests.
         """
-        ranks = {} if self.rank is None else {"unranked": F.isnull(self.rank), "rank": as_column(self.rank)}
+        ranks = {} if self.rank is None else {"unranked": F.isnull(self.rank), "rank": F.col(self.rank)}
         units = keyed(docs, *named(**ranks, units=per_text(self._units, UNITS)))
         units = materialize(units.select(*KEY, *ranks, F.inline("units")))
         place = F.struct(*ranks, *key_order(), "start")
