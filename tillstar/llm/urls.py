@@ -104,8 +104,8 @@ class UrlFilter:
         untrained = cls(None, materialize(suffixes), prior)
         if prior in (0, 1):
             return untrained
-        boosting = GBTClassifier(maxIter=trees, maxDepth=depth, seed=0)
-        return replace(untrained, trees=boosting.fit(untrained._with_features(sample)))
+        examples = materialize(untrained._with_features(sample).select("label", "features"))
+        return replace(untrained, trees=GBTClassifier(maxIter=trees, maxDepth=depth, seed=0).fit(examples))
 
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = (), block_above: float = 0.5) -> DataFrame:
         """Add `host`, `path`, `rule`, `verdict` and the trees' `block_score` for `url`, replacing such columns.
