@@ -1,6 +1,6 @@
 """Matching sold SKUs with the catalogue. Codes match once both are stripped and upper-cased; blanks match nothing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
@@ -59,19 +59,24 @@ def typo_matches(sales: DataFrame, products: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("row_count"))
         .join(listed, "sku", "left_anti")
     )
-    listed_keys = _edit_keys(listed, shortened=MISSING, whole=EXTRA).withColumnRenamed("code", "candidate")
+    listed_keys = _edit_keys(listed, shortened=MISSING, whole=EXTRA).toDF("candidate", "key", "candidate_cut")
     pairs = _edit_keys(unknown, shortened=EXTRA, whole=MISSING).join(listed_keys, "key")
     found = (
         lookup(lookup(pairs, unknown, "code"), listed.toDF("suggestion", "candidate"), "candidate")
-        .where(F.levenshtein("sku", "suggestion", 1) == 1)
+        .where(_without("sku", "cut") == _without("suggestion", "candidate_cut"))
         .groupBy("code")
         .agg(*named(candidate_count=F.count("*"), suggested_sku=F.min("suggestion")))
     )
     return unknown.join(found, "code", "left").drop("code").fillna({"candidate_count": 0})
 
 
+def _without(code: str, position: str) -> Column:
+    """The code without its character at this position, or whole if that is null."""
+    return F.coalesce(F.overlay(code, F.lit(""), F.col(position) + 1, 1), code)
+
+
 def _edit_keys(codes: DataFrame, shortened: int, whole: int) -> DataFrame:
-    """(`code`, `key`), where a key stands for a kind of edit and what is left of the code after it.
+    """(`code`, `key`, `cut`). A key stands for a kind of edit and what is left of the code without position `cut`.
 
     A replaced character leaves the same rest at the same position on both sides. With a missing or an extra
     character, one side's shortened code is the other side's whole code. A text's hash is the exclusive or of hashes of
@@ -86,9 +91,13 @@ def _edit_keys(codes: DataFrame, shortened: int, whole: int) -> DataFrame:
     # Dropping any one of several equal neighbours leaves the same rest, so only the last of them is dropped.
     ends_run = ~char.eqNullSafe(F.lead(char).over(so_far))
     keys = F.array(
-        F.xxhash64(position, rest),
-        F.when(ends_run, F.xxhash64(F.lit(shortened), rest)),
-        F.when(position == 0, F.xxhash64(F.lit(whole), F.bit_xor(in_place).over(throughout))),
+        _edit_key(position, rest, position),
+        F.when(ends_run, _edit_key(F.lit(shortened), rest, position)),
+        F.when(position == 0, _edit_key(F.lit(whole), F.bit_xor(in_place).over(throughout), F.lit(None))),
     )
     characters = codes.select("code", F.posexplode(F.split("sku", "")))
-    return characters.withColumn("keys", keys).select("code", F.explode("keys").alias("key")).dropna()
+    return characters.withColumn("keys", keys).select("code", F.inline("keys")).dropna(subset="key")
+
+
+def _edit_key(edit: Column, rest: Column, cut: Column) -> Column:
+    return F.struct(*named(key=F.xxhash64(edit, rest), cut=cut))
