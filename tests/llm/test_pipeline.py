@@ -31,8 +31,7 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data_
     documents(spark, list((clean | planted).items())).write.parquet(f"{data_dir}/documents.parquet")
     mixed = corpus_pipeline.run(spark, data_dir).collect()
     texts = {row.doc_id: row.text for row in mixed}
-    assert 200 <= len(texts.pop(34).split()) <= 236
-    assert texts == clean
+    assert texts == clean | {34: f"{prose(34, 100)} {prose(-34, 100)}"}
     assert all(row.n_chars == len(row.text) for row in mixed)
     assert len(mixed) == pytest.approx(1.5 * 22, abs=2)
 

@@ -50,10 +50,21 @@ def test_every_passage_of_fifty_words_is_cut_from_inside_a_line(spark):
     texts = [f"{prose((n, 1), 30)} {passage} {prose((n, 2), 30)}" for n, passage in enumerate(passages * 2)]
     left = remaining(spark, texts)
     assert left[:60] == texts[:60]
-    for text, rest in zip(texts[60:], left[60:], strict=True):
-        words, kept = text.split(), rest.split()
-        assert kept[:30] == words[:30] and kept[-30:] == words[-30:]
-        assert len(kept) <= min(len(words) - 32, 60 + 2 * 18)
+    assert left[60:] == [f"{prose((n, 1), 30)} {prose((n, 2), 30)}" for n in range(60, 120)]
+
+
+def test_excerpts_of_one_text_are_cut_to_their_own_ends(spark):
+    chance, source = random.Random(1), prose("source", 400).split()
+    bounds = [(0, 50), (350, 400), *((first, first + chance.randint(50, 100)) for first in range(1, 300, 7))]
+    excerpts = ["  ".join(source[first:stop]).upper() for first, stop in bounds]
+    texts = [f"😀{n} {excerpt} İ{n}" for n, excerpt in enumerate(excerpts)]
+    left = remaining(spark, [" ".join(source), *texts, excerpts[5]])
+    assert left == [" ".join(source), *(f"😀{n} İ{n}" for n in range(len(texts))), ""]
+
+
+def test_a_passage_repeated_within_a_text_stays_once(spark):
+    passage = prose("twice", 70)
+    assert remaining(spark, [f"one {passage} two {passage} three"]) == [f"one {passage} two three"]
 
 
 def test_a_rank_column_decides_which_occurrence_stays(spark):

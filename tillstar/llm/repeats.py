@@ -2,10 +2,15 @@
 
 The units are lines or paragraphs. A passage pasted into the middle of a line shares no such unit with its source, so
 runs of words are units too. They start where the hash of a run is the least among its neighbours (Schleimer, Wilkerson
-and Aiken, "Winnowing", 2003), which picks the same runs in every copy of a passage, wherever it stands.
+and Aiken, "Winnowing", 2003), which picks the same runs in every copy of a passage, wherever it stands. The few
+words beyond the outermost runs are then compared with those around the earliest copy, to find the passage's true ends.
 """
 
+import re
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import islice
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -15,15 +20,19 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import named
 from tillstar.llm.arrays import lists, run_offsets, structs
-from tillstar.llm.documents import KEY, key_order, keyed, packed, restored
-from tillstar.llm.texts import WHITE_SPACE, Words, per_text
+from tillstar.llm.documents import KEY, key_order, keyed, packed, restored, sifted
+from tillstar.llm.texts import WHITE_SPACE, WORD_PATTERN, Words, per_text
 from tillstar.operators.relational import lookup
 from tillstar.scratch import materialize
 
 # The line breaks that must lie between two words for a new unit to begin.
 LINE, PARAGRAPH = 1, 2
 
-UNITS = "array<struct<digest long, start int, end int>>"
+WORD = re.compile(WORD_PATTERN)
+UNITS = "array<struct<digest long, start int, end int, is_run boolean>>"
+# An edge is the end of a run, or minus its start. Its margin is the checksums of the words beyond it, nearest first.
+MARGINS = "array<struct<edge int, margin array<long>>>"
+MARGINS_TYPE = pa.list_(pa.struct({"edge": pa.int32(), "margin": pa.list_(pa.int64())}))
 CUT = "text string, removed array<struct<start long, end long, words long>>"
 SPAN_TYPE = pa.struct(dict.fromkeys(["start", "end", "words"], pa.int64()))
 CUT_TYPE = pa.struct({"text": pa.string(), "removed": pa.list_(SPAN_TYPE)})
@@ -35,7 +44,8 @@ class RepeatedText:
 
     Earlier means lower `rank` if that column is given, then lower `doc_id` (null last for both), then lower offset. A
     line or paragraph of fewer than `min_words` recurs by chance and is no unit. Runs have `run_words`, and lie densely
-    enough that a repeated passage of `passage_words` is always cut, leaving at most their difference at either end.
+    enough that a repeated passage of `passage_words` is always cut. The cut reaches as far as the text agrees with the
+    earliest copy of its outermost runs.
 
     A null text stays null, and a text that is wholly repeated becomes ''. Rows equal in id and text are one document
     and get the same result. Further columns play no part, and an empty table gives no rows.
@@ -48,19 +58,19 @@ class RepeatedText:
     rank: str | None = None
 
     def repeats(self, docs: DataFrame) -> DataFrame:
-        """The document's key, `start` and `end` of every unit but the earliest of its kind.
+        """The document's key, `start`, `end` and `is_run` of every later unit, and the place of the `earliest`.
 
         Only digests and offsets are shuffled. The earliest is found map-side, and Spark splits the join on hot digests.
         """
         ranks = {} if self.rank is None else {"unranked": F.isnull(self.rank), "rank": F.col(self.rank)}
         units = keyed(docs, *named(**ranks, units=per_text(self._units, UNITS)))
         units = materialize(units.select(*KEY, *ranks, F.inline("units")))
-        place = F.struct(*ranks, *key_order(), "start")
+        place = F.struct(*ranks, *key_order(), "start", "end")
         recurring = units.groupBy("digest").count().where("count > 1").drop("count")
         units = materialize(lookup(units, recurring, "digest", "left_semi"))
         earliest = units.groupBy("digest").agg(F.min(place).alias("earliest"))
         is_earliest = F.struct(*KEY, "start") == F.struct(*(f"earliest.{field}" for field in (*KEY, "start")))
-        return lookup(units, earliest, "digest").where(~is_earliest).select(*KEY, "start", "end")
+        return lookup(units, earliest, "digest").where(~is_earliest).select(*KEY, "start", "end", "is_run", "earliest")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, the remaining `text`, and the `removed` spans of the original.
@@ -75,9 +85,32 @@ class RepeatedText:
 
     def _cut(self, docs: DataFrame) -> DataFrame:
         # A document has no more spans than words.
-        spans = F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans")
-        with_spans = lookup(packed(docs), self.repeats(docs).groupBy(*KEY).agg(spans), KEY)
-        return with_spans.withColumn("cut", _without(F.col("row.text"), F.col("spans")))
+        runs = F.sort_array(F.collect_set(F.when(F.col("is_run"), F.struct("start", "end", "earliest"))))
+        found = self.repeats(docs).groupBy(*KEY).agg(*named(spans=F.collect_set(F.struct("start", "end")), runs=runs))
+        found = materialize(found.select(*KEY, "spans", _outer_edges(F.col("runs")).alias("edges")))
+        cuts = materialize(lookup(found.drop("edges"), self._earliest_margins(docs, found), KEY))
+        with_cuts = lookup(packed(docs), cuts, KEY)
+        return with_cuts.withColumn("cut", _without(F.col("row.text"), F.col("spans"), F.col("margins")))
+
+    def _earliest_margins(self, docs: DataFrame, found: DataFrame) -> DataFrame:
+        """The document's key and `margins`: each of its `edges` with the margin that the earliest copy has there.
+
+        A text is fetched once, however many documents copy from it, and only if one does.
+        """
+        width = self.passage_words - self.run_words
+
+        @F.arrow_udf(MARGINS)
+        def margins_at(texts: pa.Array, edges: pa.Array) -> pa.Array:
+            pairs = zip(texts, edges, strict=True)
+            return pa.array((_margins(text.as_py(), own.as_py(), width) for text, own in pairs), MARGINS_TYPE)
+
+        asked = found.select(F.struct(*KEY).alias("later"), F.inline("edges"))
+        wanted = materialize(asked.groupBy(*KEY).agg(F.collect_set("edge").alias("edges")))
+        likely_sources, _ = sifted(keyed(docs, "text"), wanted)
+        answers = lookup(likely_sources, wanted, KEY, "inner").select(*KEY, F.inline(margins_at("text", "edges")))
+        answered = lookup(asked, materialize(answers.distinct()), (*KEY, "edge"), "inner")
+        margins = F.collect_list(F.struct(F.col("later_edge").alias("edge"), "margin")).alias("margins")
+        return answered.select("later.*", "later_edge", "margin").groupBy(*KEY).agg(margins)
 
     def _units(self, texts: pa.Array) -> pa.ListArray:
         # Arrow lower-cases each code point on its own, so offsets in code points are those of the original.
@@ -89,7 +122,8 @@ class RepeatedText:
         runs = self._chosen_runs(words)
         firsts = np.concatenate([edges[:-1][is_long], runs])
         stops = np.concatenate([edges[1:][is_long], runs + self.run_words])
-        firsts, stops = np.take([firsts, stops], np.argsort(firsts, kind="stable"), axis=1)
+        order = np.argsort(firsts, kind="stable")
+        firsts, stops, is_run = firsts[order], stops[order], order >= is_long.sum()
 
         rows = words.rows[firsts]
         further_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
@@ -97,7 +131,8 @@ class RepeatedText:
             (byte - np.searchsorted(further_bytes, byte)).astype(np.int32)
             for byte in (words.text_starts[rows], words.starts[firsts], words.ends[stops - 1])
         )
-        units = structs(digest=words.span_hashes(firsts, stops).view(np.int64), start=start - base, end=end - base)
+        digests = words.span_hashes(firsts, stops).view(np.int64)
+        units = structs(digest=digests, start=start - base, end=end - base, is_run=is_run)
         return lists(units, np.bincount(rows, minlength=len(texts)))
 
     def _chosen_runs(self, words: Words) -> np.ndarray:
@@ -111,24 +146,70 @@ class RepeatedText:
         return chosen[run_offsets(chosen)[:-1]]
 
 
-def _without(text: Column, spans: Column) -> Column:
+def _outer_edges(runs: Column) -> Column:
+    """Both ends of each chain of overlapping `runs` as a `later_edge`, with the key and `edge` of the earliest copy."""
+
+    def edges(chosen: Column, side: str, sign: int) -> Column:
+        def edge(run: Column) -> Column:
+            key = {field: run["earliest"][field] for field in KEY}
+            return F.struct(*named(later_edge=sign * run[side], **key, edge=sign * run["earliest"][side]))
+
+        return F.transform(chosen, edge)
+
+    firsts = F.filter(runs, lambda run, at: F.coalesce(F.get(runs, at - 1)["end"] < run["start"], F.lit(True)))
+    lasts = F.filter(runs, lambda run, at: F.coalesce(run["end"] < F.get(runs, at + 1)["start"], F.lit(True)))
+    both = F.concat(edges(firsts, "start", -1), edges(lasts, "end", 1))
+    return F.filter(both, lambda each: (each["later_edge"] != 0) & (each["edge"] != 0))
+
+
+def _words_beyond(text: str, edges: list[int]) -> Iterator[Iterator[tuple[int, int]]]:
+    """For each edge, the words that lead away from it, as their checksum and the distance to their far end."""
+    backwards = text[::-1]
+    for edge in edges:
+        words = WORD.finditer(text, edge) if edge > 0 else WORD.finditer(backwards, len(text) + edge)
+        yield ((crc32(word[0].casefold().encode()), word.end() - word.pos) for word in words)
+
+
+def _margins(text: str, edges: list[int], width: int) -> list[tuple[int, list[int]]]:
+    beyond = zip(edges, _words_beyond(text, edges), strict=True)
+    return [(edge, [checksum for checksum, _ in islice(words, width)]) for edge, words in beyond]
+
+
+def _agreeing_spans(text: str, margins: list[dict]) -> Iterator[tuple[int, int]]:
+    """The stretch beyond each edge in which the text has the words of the given margin, if there is any."""
+    edges = [each["edge"] for each in margins]
+    for edge, each, words in zip(edges, margins, _words_beyond(text, edges), strict=True):
+        reach = 0
+        for expected, (checksum, distance) in zip(each["margin"], words, strict=False):
+            if checksum != expected:
+                break
+            reach = distance
+        if reach:
+            yield (edge, edge + reach) if edge > 0 else (-edge - reach, -edge)
+
+
+def _without(text: Column, spans: Column, margins: Column) -> Column:
+    def cut_one(text: str, units: pa.StructArray, margins: list[dict] | None) -> dict:
+        hashed = zip(units.field("start").tolist(), units.field("end").tolist(), strict=True)
+        return _cut_text(text, [*hashed, *_agreeing_spans(text, margins or [])])
+
     @F.arrow_udf(CUT)
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
+    def cut(texts: pa.Array, spans: pa.Array, margins: pa.Array) -> pa.Array:
         is_cut = spans.is_valid()
-        pairs = zip(texts.filter(is_cut), spans.filter(is_cut), strict=True)
-        cuts = pa.array((_cut_text(text.as_py(), own.values) for text, own in pairs), CUT_TYPE)
+        rows = zip(texts.filter(is_cut), spans.filter(is_cut), margins.filter(is_cut), strict=True)
+        cuts = pa.array((cut_one(text.as_py(), own.values, near.as_py()) for text, own, near in rows), CUT_TYPE)
         counts = np.zeros(len(texts), np.int64)
         counts[is_cut.to_numpy(zero_copy_only=False)] = cuts.field("removed").value_lengths()
         remaining = pc.replace_with_mask(texts, is_cut, cuts.field("text").cast(texts.type))
         return structs(text=remaining, removed=lists(cuts.field("removed").flatten(), counts))
 
-    return cut.asNondeterministic()(text, spans)
+    return cut.asNondeterministic()(text, spans, margins)
 
 
-def _cut_text(text: str, units: pa.StructArray) -> dict:
+def _cut_text(text: str, units: list[tuple[int, int]]) -> dict:
     """Merge units that overlap or have only white space between them, and cut each with the space on one side."""
     spans: list[list[int]] = []
-    for start, end in zip(units.field("start").tolist(), units.field("end").tolist(), strict=True):
+    for start, end in sorted(units):
         if spans and not text[spans[-1][1] : start].strip(WHITE_SPACE):
             spans[-1][1] = max(spans[-1][1], end)
         else:
