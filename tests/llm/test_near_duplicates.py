@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.builders import rows_of
 from tests.llm.corpus import ODD_TEXTS, by_id, numbered_texts, prose, reworded, table, words_of
-from tillstar.llm import queries
+from tillstar.llm import near_duplicates, queries
 from tillstar.llm.chosen_path import ChosenPathForest
 from tillstar.llm.near_duplicates import NearDuplicates
 
@@ -54,6 +54,23 @@ def test_large_nodes_and_large_groups_are_split_without_losing_links(spark, perc
     assert by_id(small.groups(numbered_texts(spark, texts))) == all_pairs_groups(texts, percent)
 
 
+@pytest.mark.parametrize("with_bare_template", [False, True])
+def test_pages_on_one_template_cost_linear_work_and_lose_no_link(spark, monkeypatch, with_bare_template):
+    template = prose("template", 124)
+    texts = [f"{template} {prose(n, 21 + n % 24)}" for n in range(500)]
+    texts += [f"{text} more" for text in texts[:3]] + [template] * with_bare_template
+    in_tiles, tiled_rows = near_duplicates._in_tiles, []
+
+    def counting(members, open_blocks):
+        tiled_rows.append((tiles := in_tiles(members, open_blocks)).count())
+        return tiles
+
+    monkeypatch.setattr(near_duplicates, "_in_tiles", counting)
+    groups = NearDuplicates(block_bytes=40_000).groups(numbered_texts(spark, texts))
+    assert by_id(groups) == all_pairs_groups(texts)
+    assert len(tiled_rows) == 2 and sum(tiled_rows) < 5 * len(texts)
+
+
 def test_more_recall_or_depth_takes_more_trees():
     assert ChosenPathForest(max_depth=1).trees == 5
     assert ChosenPathForest(recall=0.9).trees < ChosenPathForest().trees < ChosenPathForest(max_depth=20).trees

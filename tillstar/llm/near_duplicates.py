@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.llm.arrays import list_sums, offsets_of, ranges, run_offsets, structs, unite
+from tillstar.llm.arrays import list_sums, lists, offsets_of, ranges, run_offsets, structs, unite
 from tillstar.llm.chosen_path import LINKS, ChosenPathForest
 from tillstar.llm.documents import KEY, key_order, keyed, packed, sifted
 from tillstar.llm.texts import Words, per_text
@@ -26,6 +26,8 @@ from tillstar.scratch import materialize, materialize_and_measure, self_cleaning
 SKETCH = "set_id long, n_shingles long, roots array<long>, signature binary"
 # What a document weighs in a block besides its text, which bounds the documents of a block.
 DOCUMENT_BYTES = 1000
+# Counting a neighbourhood's shingles costs about as much as comparing it with this many blocks.
+FEW_BLOCKS = 2
 
 
 @dataclass(frozen=True)
@@ -69,9 +71,9 @@ class NearDuplicates:
     def _grouped(self, docs: DataFrame) -> DataFrame:
         """Per row: its key, `n_shingles` and `group`, which is null for an empty set."""
         rows = materialize(keyed(docs, per_text(self._sketch, SKETCH).alias("sketch")).select(*KEY, "sketch.*"))
-        example = F.first(F.struct(*KEY, "roots", "signature")).alias("example")
+        example = F.first(F.struct(*KEY, "n_shingles", "roots", "signature")).alias("example")
         sets = materialize(rows.where("n_shingles > 0").groupBy("set_id").agg(example).select("set_id", "example.*"))
-        candidates = materialize(self.forest.neighbourhoods(sets).join(sets.select("set_id", *KEY), "set_id"))
+        candidates = materialize(self.forest.neighbourhoods(sets).join(sets.drop("roots", "signature"), "set_id"))
         likely_candidates, _ = sifted(keyed(docs, "text"), candidates)
         texts = lookup(likely_candidates, candidates, KEY, "inner").drop(*KEY)
         components = self._confirmed(materialize(texts.dropDuplicates(["set_id"])))
@@ -82,7 +84,8 @@ class NearDuplicates:
         """(`set_id`, `component`) under the exact links within each neighbourhood.
 
         A neighbourhood is cut into blocks, and each is compared with itself and the first. That is linear and settles
-        the members that join the largest component. Only the others must still meet every block.
+        the members that join the largest component: two settled members need no comparing. If many others remain,
+        counts of shared shingles narrow them down. Only the rest must still meet every block.
         """
         first_pass, most_blocks = self._in_blocks(candidates.withColumn("is_settled", F.lit(False)))
         components = self._components(_in_tiles(first_pass, open_blocks=F.lit(1)))
@@ -93,14 +96,64 @@ class NearDuplicates:
         sizes = members.where("component is not null").groupBy("neighbourhood", "component").count()
         largest = sizes.groupBy("neighbourhood").agg(F.expr("max_by(component, (count, component)) AS largest"))
         is_settled = F.coalesce(F.col("component") == F.col("largest"), F.lit(False))
-        second_pass, _ = self._in_blocks(lookup(members, largest, "neighbourhood").withColumn("is_settled", is_settled))
+        members = lookup(members, largest, "neighbourhood").withColumn("is_settled", is_settled)
+        states = self._narrowed(materialize(members.withColumn("weight", self._weight()).drop("text")), candidates)
+        second_pass, _ = self._in_blocks(lookup(candidates.select("set_id", "text"), states, "set_id", "inner"))
         return self._components(_in_tiles(second_pass, F.col("open_blocks")), known=components)
 
+    def _narrowed(self, members: DataFrame, texts: DataFrame) -> DataFrame:
+        """The members that can still have a link, with as many as possible marked `is_settled`. No link is lost.
+
+        Pages on one template are alike without being copies, so no component settles them. But an intersection holds
+        only shingles that a set shares with some other, and their number limits the size of its partners. A set with
+        too few for the neighbourhood's smallest set has no link. Those with too few for a set of their own size have
+        none among themselves, and are the settled ones wherever they outweigh the largest component.
+        """
+
+        def weight_of(condition: Column) -> Column:
+            return F.sum(F.when(condition, F.col("weight")).otherwise(0))
+
+        def could_match(size: str) -> Column:
+            above, below = self._threshold_ratio()
+            shared = F.col("n_shingles") - F.coalesce("private", F.lit(0))
+            return shared * (above + below) >= above * (F.col("n_shingles") + F.col(size))
+
+        is_settled, is_loner = F.col("is_settled"), ~could_match("n_shingles")
+        crowds = members.groupBy("neighbourhood").agg(*named(open=weight_of(~is_settled), smallest=F.min("n_shingles")))
+        crowds, measured = materialize_and_measure(crowds.where(F.col("open") > FEW_BLOCKS), crowds=F.count("*"))
+        if not measured["crowds"]:
+            return members
+
+        private = self._private_counts(lookup(texts, crowds, "neighbourhood", "left_semi"))
+        counted = lookup(lookup(members, crowds, "neighbourhood"), private, "set_id")
+        hopeful = materialize(counted.where(F.isnull("smallest") | could_match("smallest")))
+        choices = hopeful.groupBy("neighbourhood").agg((weight_of(is_loner) > weight_of(is_settled)).alias("by_counts"))
+        chosen = F.when(F.col("by_counts"), is_loner).otherwise(is_settled)
+        return materialize(lookup(hopeful, choices, "neighbourhood").withColumn("is_settled", chosen))
+
+    def _private_counts(self, members: DataFrame) -> DataFrame:
+        """(`set_id`, `private`): how many of its shingles no other member of the neighbourhood has, if any."""
+
+        def shingle_lists(texts: pa.Array) -> pa.ListArray:
+            shingles, offsets = self._shingle_sets(texts)
+            return lists(shingles.view(np.int64), np.diff(offsets))
+
+        sets = members.select("neighbourhood", "set_id", per_text(shingle_lists, "array<long>").alias("shingles"))
+        shingles = sets.select("neighbourhood", "set_id", F.explode("shingles").alias("shingle"))
+        holders = shingles.groupBy("neighbourhood", "shingle").agg(*named(holders=F.count("*"), set_id=F.min("set_id")))
+        return holders.where("holders = 1").groupBy("set_id").agg(F.count("*").alias("private"))
+
+    def _weight(self) -> Column:
+        """The share of a block that a member takes up."""
+        return F.least((F.octet_length("text") + DOCUMENT_BYTES) / self.block_bytes, F.lit(1))
+
+    def _threshold_ratio(self) -> tuple[int, int]:
+        return Fraction(str(self.forest.threshold)).limit_denominator().as_integer_ratio()
+
     def _in_blocks(self, members: DataFrame) -> tuple[DataFrame, int]:
         """Add each member's `block` out of `blocks`. The unsettled members fill the first `open_blocks`."""
-        weight = (F.octet_length("text") + DOCUMENT_BYTES) / self.block_bytes
         unsettled, settled = (
-            F.ceil(F.sum(F.when(F.col("is_settled") == state, F.least(weight, F.lit(1))).otherwise(0)))
+            F.ceil(F.sum(F.when(F.col("is_settled") == state, self._weight()).otherwise(0)))
             for state in (False, True)
         )
         counts = members.groupBy("neighbourhood").agg(*named(open_blocks=unsettled, blocks=unsettled + settled))
@@ -144,7 +197,7 @@ class NearDuplicates:
         is_shared = holders[codes] > 1
         sizes, shared, codes = np.diff(offsets), list_sums(is_shared, offsets), codes[is_shared]
         offsets, in_own_set = offsets_of(shared), np.zeros(len(holders), bool)
-        above, below = Fraction(str(self.forest.threshold)).limit_denominator().as_integer_ratio()
+        above, below = self._threshold_ratio()
         labels, label_of = np.unique(tile["label"].to_numpy(), return_inverse=True)
         roots = np.arange(len(labels))
 
