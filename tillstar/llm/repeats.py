@@ -23,7 +23,7 @@ from tillstar.llm.arrays import lists, run_offsets, structs
 from tillstar.llm.documents import KEY, key_order, keyed, packed, restored, sifted
 from tillstar.llm.texts import WHITE_SPACE, WORD_PATTERN, Words, per_text
 from tillstar.operators.relational import lookup
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, release_shuffles, self_cleaning
 
 # The line breaks that must lie between two words for a new unit to begin.
 LINE, PARAGRAPH = 1, 2
@@ -68,6 +68,7 @@ class RepeatedText:
         place = F.struct(*ranks, *key_order(), "start", "end")
         recurring = units.groupBy("digest").count().where("count > 1").drop("count")
         units = materialize(lookup(units, recurring, "digest", "left_semi"))
+        release_shuffles(docs.sparkSession)
         earliest = units.groupBy("digest").agg(F.min(place).alias("earliest"))
         is_earliest = F.struct(*KEY, "start") == F.struct(*(f"earliest.{field}" for field in (*KEY, "start")))
         return lookup(units, earliest, "digest").where(~is_earliest).select(*KEY, "start", "end", "is_run", "earliest")
@@ -84,13 +85,17 @@ class RepeatedText:
         return restored(self._cut(docs), text="cut.text")
 
     def _cut(self, docs: DataFrame) -> DataFrame:
-        # A document has no more spans than words.
+        with_cuts = lookup(packed(docs), self._planned_cuts(docs), KEY)
+        release_shuffles(docs.sparkSession)
+        return with_cuts.withColumn("cut", _without(F.col("row.text"), F.col("spans"), F.col("margins")))
+
+    @self_cleaning
+    def _planned_cuts(self, docs: DataFrame) -> DataFrame:
+        """The key, `spans` and `margins` of each document with a repeat. It has no more spans than words."""
         runs = F.sort_array(F.collect_set(F.when(F.col("is_run"), F.struct("start", "end", "earliest"))))
         found = self.repeats(docs).groupBy(*KEY).agg(*named(spans=F.collect_set(F.struct("start", "end")), runs=runs))
         found = materialize(found.select(*KEY, "spans", _outer_edges(F.col("runs")).alias("edges")))
-        cuts = materialize(lookup(found.drop("edges"), self._earliest_margins(docs, found), KEY))
-        with_cuts = lookup(packed(docs), cuts, KEY)
-        return with_cuts.withColumn("cut", _without(F.col("row.text"), F.col("spans"), F.col("margins")))
+        return lookup(found.drop("edges"), self._earliest_margins(docs, found), KEY)
 
     def _earliest_margins(self, docs: DataFrame, found: DataFrame) -> DataFrame:
         """The document's key and `margins`: each of its `edges` with the margin that the earliest copy has there.
