@@ -26,6 +26,19 @@ def least_edits(passage: str, text: str) -> int:
     return row.min()
 
 
+def least_window_edits(item: str, text: str, size: int = 50) -> int:
+    """The least of `least_edits` over all the item's windows, which is `size` if it has none."""
+    if len(item) < size:
+        return size
+    chars, steps = np.array(list(text)), np.arange(len(text) + 1)
+    windows = np.lib.stride_tricks.sliding_window_view(np.array(list(item)), size)
+    rows = np.zeros((len(windows), len(text) + 1), int)
+    for column in windows.T:
+        rows = np.hstack([rows[:, :1] + 1, np.minimum(rows[:, 1:] + 1, rows[:, :-1] + (chars != column[:, None]))])
+        rows = np.minimum.accumulate(rows - steps, axis=1) + steps
+    return rows.min()
+
+
 def mistyped(text: str, chance: random.Random, edits: int) -> str:
     """Made-up typing errors."""
     for _ in range(edits):
@@ -47,11 +60,35 @@ def test_the_filter_loses_no_match_and_invents_none(spark, monkeypatch, letters,
     finder = Decontaminator(benchmark(spark, items), min_chars=10, block_chars=block_chars)
     leaks = finder.leaks(numbered_texts(spark, texts)).collect()
     distances = {(d, i): least_edits(item, text) for d, text in enumerate(texts) for i, item in enumerate(items)}
-    expected = {pair: edits for pair, edits in distances.items() if edits <= len(items[pair[1]]) // 10}
+    whole = {pair: edits for pair, edits in distances.items() if edits <= len(items[pair[1]]) // 10}
+    windows = {(d, i): least_window_edits(items[i], texts[d]) for d, i in distances.keys() - whole.keys()}
+    expected = whole | {pair: edits for pair, edits in windows.items() if edits <= 5}
     assert {(leak.doc_id, leak.item_id): leak.edits for leak in leaks} == expected
-    assert 50 < len(expected) == len(leaks)
+    assert 50 < len(whole) < len(expected) == len(leaks)
     for leak in leaks:
-        assert least_edits(items[leak.item_id], texts[leak.doc_id][leak.start : leak.end]) == leak.edits
+        edits = least_edits if (leak.doc_id, leak.item_id) in whole else least_window_edits
+        assert edits(items[leak.item_id][leak.item_start :], texts[leak.doc_id][leak.start : leak.end]) == leak.edits
+
+
+@pytest.mark.parametrize("item", [ITEM, prose("long", 70)], ids=["one passage", "four passages"])
+def test_every_excerpt_of_thirteen_words_is_found_to_its_ends(spark, item):
+    words = item.split()
+    excerpts = [" ".join(words[first : first + 13]) for first in range(len(words) - 12)]
+    docs = numbered_texts(spark, [f"😀 ({excerpt}) {prose(excerpt, 20)}" for excerpt in excerpts])
+    verdicts = by_id(Decontaminator(benchmark(spark, [item])).verdicts(docs))
+    for n, excerpt in enumerate(excerpts):
+        assert verdicts[n].n_items == 1
+        exact = [leak for leak in verdicts[n].leaks if leak.edits == 0]
+        assert (exact[0].start, exact[-1].end, exact[0].item_start) == (3, 3 + len(excerpt), item.index(excerpt))
+
+
+def test_mistyped_windows_match_at_every_offset_as_by_the_full_table(spark):
+    chance, item = random.Random(0), prose("borders", 50)
+    texts = [mistyped(item[first : first + 50], chance, chance.randint(3, 8)) for first in range(len(item) - 49)]
+    leaks = Decontaminator(benchmark(spark, [item])).leaks(numbered_texts(spark, texts))
+    expected = {n: edits for n, text in enumerate(texts) if (edits := least_window_edits(item, text)) <= 5}
+    assert dict(leaks.groupBy("doc_id").min("edits").collect()) == expected
+    assert 100 < len(expected) < len(texts)
 
 
 def test_offsets_point_into_the_original_of_a_very_long_text(spark):
@@ -61,10 +98,13 @@ def test_offsets_point_into_the_original_of_a_very_long_text(spark):
 
 
 def test_part_of_a_long_item_is_found_but_no_match_spans_two_documents(spark):
-    long_item, half = prose("long", 400), len(ITEM) // 2
-    docs = numbered_texts(spark, [long_item[700:1000], ITEM[:half], ITEM[half:]]).orderBy("doc_id").coalesce(1)
-    verdicts = by_id(Decontaminator(benchmark(spark, [long_item, ITEM])).verdicts(docs))
-    assert [verdicts[n].n_items for n in range(3)] == [1, 0, 0]
+    long_item, brief, half = prose("long", 400), prose("brief", 30)[:80], len(ITEM) // 2
+    texts = [long_item[700:1000], ITEM[:half], ITEM[half:], brief[:40], brief[40:]]
+    docs = numbered_texts(spark, texts).orderBy("doc_id").coalesce(1)
+    verdicts = by_id(Decontaminator(benchmark(spark, [long_item, ITEM, brief])).verdicts(docs))
+    assert [verdicts[n].n_items for n in range(5)] == [1, 1, 1, 0, 0]
+    for n in (1, 2):
+        assert [(leak.end - leak.start, leak.edits) for leak in verdicts[n].leaks] == [(len(texts[n].strip()), 0)]
 
 
 def test_a_text_and_an_item_of_one_repeated_character(spark):

@@ -36,6 +36,15 @@ def test_each_stage_takes_effect_and_clean_documents_pass_unchanged(spark, data_
     assert len(mixed) == pytest.approx(1.5 * 22, abs=2)
 
 
+def test_an_item_is_still_found_after_its_middle_line_was_cut(spark, tmp_path):
+    head, middle, tail = (prose(part, 12) for part in ("head", "middle", "tail"))
+    item, folder = f"{head}\n{middle}\n{tail}", str(tmp_path)
+    table(spark, [(0, item)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
+    cut = corpus_pipeline.cut_repeated_text(spark, documents(spark, [(0, middle), (1, item), (2, PASSAGE)]), folder)
+    assert cut.where("doc_id = 1").first().text == f"{head}\n{tail}"
+    assert [row.doc_id for row in corpus_pipeline.drop_benchmark_leaks(spark, cut, folder).collect()] == [2]
+
+
 @pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_clashing_columns_and_empty_tables(spark, data_dir, name, stage):
     lone = (None, prose("lone", 80), None, None)

@@ -3,11 +3,12 @@
 By the q-gram lemma, a passage of m characters that occurs with k edits shares at least m + 1 - q(k + 1) of its q-grams
 with the text, all on k + 1 neighbouring diagonals. Shared q-grams are counted in overlapping bands of diagonals, and
 only the bands that reach the bound are aligned (Rasmussen, Stoye and Myers, "Efficient q-Gram Filters for Finding All
-Epsilon-Matches over a Given Length", 2006). The filter loses no match, and the texts are not shuffled.
+Epsilon-Matches over a Given Length", 2006). The same bound is applied to every window of an item, so an excerpt is
+found wherever it begins. The filter loses no match, and the texts are not shuffled.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.llm.arrays import balanced_slices, lists, offsets_of, owners, ranges, run_offsets, structs
+from tillstar.llm.arrays import balanced_slices, lists, offsets_of, owners, ranges, row_hashes, run_offsets, structs
 from tillstar.llm.documents import KEY, keyed, packed, sifted
 from tillstar.llm.texts import broadcast_model, per_text, utf8
 from tillstar.operators.relational import lookup, union_all
@@ -28,17 +29,19 @@ MULTIPLIER = np.uint32(2654435761)
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 11
 
-MATCHES = "array<struct<passage_id long, start long, end long, edits long>>"
+MATCHES = "array<struct<passage_id long, skipped long, start long, end long, edits long>>"
 
 
 @dataclass(frozen=True)
 class Decontaminator:
     """Searches whole texts for the items of a `benchmark` (`item_id`, `text`), ignoring case and spacing.
 
-    An item of at least twice `passage_chars` is cut into passages of that length or more, so that a part of it is
-    found too. A passage matches with up to `edit_percent` of its length in inserted, deleted or changed characters; an
-    item that matches as a whole always has a passage that does. Items that are null or shorter than `min_chars` prove
-    nothing and are not searched. The passages are broadcast in blocks of about `block_chars`, one scan for each.
+    An item leaks if any window of `window_chars` in it matches, at whatever offset, or if one of its passages does.
+    These are the whole item, or from twice `passage_chars` on its parts of that length or more. A window or passage
+    matches with up to `edit_percent` of its length in inserted, deleted or changed characters; an item that matches as
+    a whole always has a passage that does. The items are broadcast in blocks of about `block_chars`, one scan for each.
+
+    Items that are null or shorter than `min_chars` prove nothing and are not searched.
 
     Null and empty documents are clean, as are all documents under an empty benchmark. Repeated rows get the same
     result, null ids are reported as null, and further columns of either table play no part.
@@ -50,22 +53,27 @@ class Decontaminator:
     passage_chars: int = 100
     min_chars: int = 30
     block_chars: int = 2_000_000
+    window_chars: int = 50
 
     def leaks(self, docs: DataFrame) -> DataFrame:
         """The closest occurrence of each passage in each document, the first among equals.
 
-        Columns: the document's key, `item_id`, `item_start` (of the passage in the normalised item), `start` and `end`
+        Where a passage does not match as a whole, the closest window that begins in it stands in for it, widened as far
+        as the text agrees with the passage and its overhang, which is the rest of its last window.
+
+        Columns: the document's key, `item_id`, `item_start` (of the match in the normalised item), `start` and `end`
         (code points in the original text, from 0, end excluded) and `edits`.
         """
-        passages, measured = materialize_and_measure(self._passages(), chars=F.sum(F.length("passage")))
+        passages, measured = materialize_and_measure(self._passages(), chars=F.sum(F.length("with_overhang")))
         blocks = max(1, math.ceil((measured["chars"] or 0) / self.block_chars))
-        distinct = passages.select("passage_id", "passage").distinct()
+        distinct = passages.drop("item_id", "item_start").distinct()
         found = union_all(
             self._search(docs, distinct.where(F.pmod("passage_id", F.lit(blocks)) == block).toArrow())
             for block in range(blocks)
         )
         leaks = materialize(found).join(passages, "passage_id")
-        return leaks.select(*KEY, "item_id", "item_start", "start", "end", "edits").distinct()
+        item_start = (F.col("item_start") + F.col("skipped")).alias("item_start")
+        return leaks.select(*KEY, "item_id", item_start, "start", "end", "edits").distinct()
 
     def verdicts(self, docs: DataFrame) -> DataFrame:
         """Per row: `doc_id`, `contaminated`, `n_items` and `leaks`, which has at most one entry per passage."""
@@ -83,7 +91,7 @@ class Decontaminator:
         return clean.union(lookup(doubtful, leaking, KEY, "left_anti")).select("row.*")
 
     def _passages(self) -> DataFrame:
-        passage_chars, min_chars = self.passage_chars, max(self.min_chars, 1)
+        passage_chars, min_chars, overhang = self.passage_chars, max(self.min_chars, 1), self.window_chars - 1
 
         def cut(items: pa.Array) -> pa.Array:
             normal = _Normalised(items)
@@ -92,11 +100,15 @@ class Decontaminator:
             item, place = owners(counts), ranges(np.zeros_like(counts), counts)
             starts, stops = (lengths[item] * edge // counts[item] for edge in (place, place + 1))
             text, base = normal.chars.tobytes().decode("utf-32-le"), normal.offsets[item]
-            passages = [text[start:stop] for start, stop in zip(base + starts, base + stops, strict=True)]
-            return lists(structs(item_start=starts, passage=pa.array(passages, pa.string())), counts)
+            passages, with_overhang = (
+                pa.array([text[start:end] for start, end in zip(base + starts, base + ends, strict=True)], pa.string())
+                for ends in (stops, np.minimum(stops + overhang, lengths[item]))
+            )
+            return lists(structs(item_start=starts, passage=passages, with_overhang=with_overhang), counts)
 
-        passages = F.inline(per_text(cut, "array<struct<item_start long, passage string>>"))
-        return self.benchmark.select("item_id", passages).distinct().withColumn("passage_id", F.xxhash64("passage"))
+        passages = F.inline(per_text(cut, "array<struct<item_start long, passage string, with_overhang string>>"))
+        passage_id = F.xxhash64("passage", "with_overhang")
+        return self.benchmark.select("item_id", passages).distinct().withColumn("passage_id", passage_id)
 
     def _search(self, docs: DataFrame, block: pa.Table) -> DataFrame:
         lengths = pc.utf8_length(block["passage"]).to_numpy().astype(np.int64)
@@ -104,10 +116,18 @@ class Decontaminator:
         # A short passage needs shorter q-grams for the lemma to promise at least one.
         grams = np.minimum(self.gram_chars, lengths // (budgets + 1))
         indexes = [_Index(block.filter(grams == q), budgets[grams == q], q) for q in np.unique(grams).tolist()]
-        shared = broadcast_model(docs.sparkSession, indexes)
-        matches = per_text(lambda texts: _best_matches(_Normalised(texts), shared.value), MATCHES)
+        shared = broadcast_model(docs.sparkSession, (indexes, self._window_index(block)))
+        matches = per_text(lambda texts: _best_matches(_Normalised(texts), *shared.value), MATCHES)
         return keyed(docs, matches.alias("matches")).select(*KEY, F.inline("matches"))
 
+    def _window_index(self, block: pa.Table) -> "_WindowIndex | None":
+        block = pa.table({"passage_id": block["passage_id"], "passage": block["with_overhang"]})
+        block = block.filter(pc.greater_equal(pc.utf8_length(block["passage"]), self.window_chars))
+        budget = self.window_chars * self.edit_percent // 100
+        # Short enough for the lemma to promise q of them, as a single shared word would meet a lower bound.
+        q = min(self.gram_chars, (self.window_chars + 1) // (budget + 2))
+        return _WindowIndex(block, self.window_chars, budget, q) if len(block) else None
+
 
 def _code_points(texts: pa.Array, after: str = "") -> tuple[np.ndarray, np.ndarray]:
     chars = np.frombuffer(str(utf8(texts, after=after)[0], "utf-8").encode("utf-32-le"), "<u4")
@@ -151,13 +171,18 @@ class _Index:
         self.gram_places = (positions - self.offsets[passage])[order].astype(np.int32)
 
     def matches(self, texts: _Normalised) -> Iterator[np.ndarray]:
-        """Rows of (text, passage id, edits, end, start), with positions in `texts.chars`."""
-        for bands in self.bands(texts):
-            for start in range(0, len(bands), BANDS_AT_ONCE):
-                yield from self._align(texts, bands[start : start + BANDS_AT_ONCE])
+        """Rows of (text, passage id, edits, end, start, skipped), with positions in `texts.chars`.
+
+        `skipped` counts the passage's characters before the part that matches.
+        """
+        for bands, _ in self.bands(texts):
+            yield from self._align(texts, np.column_stack([bands, np.zeros(len(bands), np.int64)]), self.lengths)
 
-    def bands(self, texts: _Normalised) -> Iterator[np.ndarray]:
-        """Rows of (text, passage, lowest diagonal) for the bands that hold enough shared q-grams."""
+    def bands(self, texts: _Normalised) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Rows of (text, passage, lowest diagonal) for the bands that hold enough shared q-grams.
+
+        They come with a table that tells, for each band and place in its passage, whether that q-gram is shared.
+        """
         buckets = self._buckets(texts.chars)
         positions = np.flatnonzero(self.is_used[buckets])
         buckets = buckets[positions]
@@ -167,45 +192,53 @@ class _Index:
         shifts = 2 * self.reach * np.arange(1, len(texts.offsets) + 1)
         moved = positions + np.repeat(shifts[:-1], np.diff(np.searchsorted(positions, texts.offsets)))
         bins = (len(texts.chars) + shifts[-1]) // self.bin_width + 2
+        place_bits = self.reach.bit_length()
 
         for part in balanced_slices(counts, HITS_AT_ONCE):
             part = slice(part.start, np.searchsorted(positions, positions[part.stop - 1] + self.reach))
             grams = ranges(firsts[part], counts[part])
-            diagonals = np.repeat(moved[part], counts[part]) - self.gram_places[grams]
-            cells = np.sort(self.gram_passages[grams] * bins + diagonals // self.bin_width)
+            places = self.gram_places[grams]
+            diagonals = np.repeat(moved[part], counts[part]) - places
+            ordered = np.sort((self.gram_passages[grams] * bins + diagonals // self.bin_width) << place_bits | places)
+            cells = ordered >> place_bits
             runs = run_offsets(cells)
             cells, hits = cells[runs[:-1]], np.diff(runs)
             hits[:-1] += np.where(np.diff(cells) == 1, hits[1:], 0)
-            passages, lowest_bins = np.divmod(cells[hits >= self.needed[cells // bins]], bins)
-            lowest = lowest_bins * self.bin_width
-            rows = np.searchsorted(texts.offsets + shifts - self.reach, lowest, "right") - 1
-            yield np.column_stack([rows, passages, lowest - shifts[rows]])
-
-    def _align(self, texts: _Normalised, bands: np.ndarray) -> Iterator[np.ndarray]:
+            full = np.flatnonzero(hits >= self.needed[cells // bins])
+            for chosen in _batches(full):
+                passages, lowest_bins = np.divmod(cells[chosen], bins)
+                lowest = lowest_bins * self.bin_width
+                rows = np.searchsorted(texts.offsets + shifts - self.reach, lowest, "right") - 1
+                is_shared = np.zeros((len(chosen), self.reach), bool)
+                is_shared[owners(hits[chosen]), ordered[ranges(runs[chosen], hits[chosen])] % (1 << place_bits)] = True
+                yield np.column_stack([rows, passages, lowest - shifts[rows]]), is_shared
+
+    def _align(self, texts: _Normalised, bands: np.ndarray, lengths: np.ndarray) -> Iterator[np.ndarray]:
         """Banded edit distance with free ends in the text, one passage character at a time for all bands together.
 
+        A band's fourth number is how much of its passage is skipped, and `lengths` has how much of each is aligned.
         A match passes through the band's first bin and strays at most its budget from it. A cell holds
         `edits * width + the column where its path began`.
         """
         width = self.bin_width + 2 * self.most_edits
         columns = np.arange(width, dtype=np.int32)
         cells = np.tile(columns, (len(bands), 1))
-        for done in range(1, int(self.lengths.max()) + 1):
-            rows, passages, lowest = bands.T
+        for done in range(1, int(lengths.max()) + 1):
+            rows, passages, lowest, skipped = bands.T
             first, stop = texts.offsets[rows], texts.offsets[rows + 1] - 1
-            origin = lowest - self.most_edits
+            origin = lowest + skipped - self.most_edits
             at = (origin + done - 1)[:, None] + columns
-            wanted = self.chars[self.offsets[passages] + done - 1, None]
+            wanted = self.chars[self.offsets[passages] + skipped + done - 1, None]
             differs = (texts.chars.take(at, mode="clip") != wanted) | (at < first[:, None]) | (at >= stop[:, None])
             above, cells = cells, cells + differs * np.int32(width)
             np.minimum(cells[:, :-1], above[:, 1:] + width, out=cells[:, :-1])
             cells = np.minimum.accumulate(cells - columns * width, axis=1) + columns * width
 
             edits, began = np.divmod(cells.min(axis=1), width)
-            is_close, is_whole = edits <= self.budgets[passages], self.lengths[passages] == done
+            is_close, is_whole = edits <= self.budgets[passages], lengths[passages] == done
             if (is_close & is_whole).any():
                 ends, starts = np.minimum(origin + done + cells.argmin(axis=1), stop), np.maximum(origin + began, first)
-                yield np.column_stack([rows, self.ids[passages], edits, ends, starts])[is_close & is_whole]
+                yield np.column_stack([rows, self.ids[passages], edits, ends, starts, skipped])[is_close & is_whole]
             bands, cells = bands[is_close & ~is_whole], cells[is_close & ~is_whole]
             if not len(bands):
                 return
@@ -218,15 +251,67 @@ class _Index:
         return hashes >> (32 - self.bucket_bits)
 
 
-def _best_matches(texts: _Normalised, indexes: list[_Index]) -> pa.ListArray:
-    best = np.empty((0, 5), np.int64)
-    for matches in (found for index in indexes for found in index.matches(texts)):
+class _WindowIndex(_Index):
+    """Finds every window of `size` characters in some passages. Their q-grams are stored and looked up only once."""
+
+    def __init__(self, passages: pa.Table, size: int, budget: int, q: int):
+        super().__init__(passages.sort_by("passage_id"), np.full(len(passages), budget), q)
+        self.size = size
+        self.needed = np.full(len(passages), size + 1 - q * (budget + 1))
+
+    def excerpts(self, texts: _Normalised, found: np.ndarray) -> np.ndarray:
+        """The closest window, widened, for each text and passage that have no match in `found`."""
+        return self._widened(texts, _closest(self._windows(texts, row_hashes(found[:, :2].T))))
+
+    def _windows(self, texts: _Normalised, settled: np.ndarray) -> Iterator[np.ndarray]:
+        grams, sizes = self.size - self.q + 1, np.full(len(self.ids), self.size)
+        for bands, is_shared in self.bands(texts):
+            is_open = ~np.isin(row_hashes(np.stack([bands[:, 0], self.ids[bands[:, 1]]])), settled)
+            bands, totals = bands[is_open], np.pad(is_shared[is_open], ((0, 0), (1, 0))).cumsum(axis=1)
+            band, skipped = np.nonzero(totals[:, grams:] - totals[:, :-grams] >= self.needed[bands[:, 1], None])
+            windows = np.column_stack([bands[band], skipped])[skipped + self.size <= self.lengths[bands[band, 1]]]
+            for batch in _batches(windows):
+                yield from self._align(texts, batch, sizes)
+
+    def _widened(self, texts: _Normalised, matches: np.ndarray) -> np.ndarray:
+        rows, ids, edits, ends, starts, skipped = matches.T
+        passages = np.searchsorted(self.ids, ids)
+
+        def agreeing(in_text: np.ndarray, in_passage: np.ndarray, room: np.ndarray, step: int) -> np.ndarray:
+            counts, going = np.zeros_like(room), np.arange(len(room))
+            while len(going := going[counts[going] < room[going]]):
+                moved = step * counts[going]
+                going = going[texts.chars[in_text[going] + moved] == self.chars[in_passage[going] + moved]]
+                counts[going] += 1
+            return counts
+
+        first, rest = self.offsets[passages] + skipped, self.lengths[passages] - skipped - self.size
+        before = agreeing(starts - 1, first - 1, np.minimum(starts - texts.offsets[rows], skipped), -1)
+        after = agreeing(ends, first + self.size, np.minimum(texts.offsets[rows + 1] - 1 - ends, rest), 1)
+        return np.column_stack([rows, ids, edits, ends + after, starts - before, skipped - before])
+
+
+def _batches(bands: np.ndarray) -> Iterator[np.ndarray]:
+    return (bands[start : start + BANDS_AT_ONCE] for start in range(0, len(bands), BANDS_AT_ONCE))
+
+
+def _closest(found: Iterable[np.ndarray]) -> np.ndarray:
+    """For each text and passage, in that order, the first match among those with the fewest edits."""
+    best = np.empty((0, 6), np.int64)
+    for matches in found:
         best = np.concatenate([best, matches])
-        rows, passages, edits, ends, starts = best.T
-        best = best[np.lexsort([ends, starts, edits, passages, rows])]
+        rows, passages, edits, ends, starts, skipped = best.T
+        best = best[np.lexsort([skipped, ends, starts, edits, passages, rows])]
         best = best[np.diff(best[:, :2], axis=0, prepend=-1).any(axis=1)]
-    rows, passages, edits, ends, starts = best.T
+    return best
+
+
+def _best_matches(texts: _Normalised, indexes: list[_Index], windows: _WindowIndex | None) -> pa.ListArray:
+    best = _closest(found for index in indexes for found in index.matches(texts))
+    if windows is not None:
+        best = _closest([best, windows.excerpts(texts, best)])
+    rows, passages, edits, ends, starts, skipped = best.T
     base = texts.original_offsets[rows]
     start, end = texts.origins[starts] - base, texts.origins[ends - 1] + 1 - base
-    matches = structs(passage_id=passages, start=start, end=end, edits=edits)
+    matches = structs(passage_id=passages, skipped=skipped, start=start, end=end, edits=edits)
     return lists(matches, np.bincount(rows, minlength=len(texts.offsets) - 1))
