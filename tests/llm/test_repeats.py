@@ -35,6 +35,24 @@ def test_lines_equal_a_single_pass_over_the_corpus(spark):
     assert remaining(spark, texts) == expected
 
 
+def test_short_lines_are_cut_when_frequent_and_spared_when_rare(spark):
+    own = [prose(n, 12) + "\nThank you." * (n < 9) for n in range(10)]
+    texts = [f"Menu\n{text}\nAll rights reserved." for text in own]
+    assert remaining(spark, [*texts, "again\n" * 10]) == [texts[0], *own[1:], "again"]
+
+
+def test_repeated_rows_do_not_make_a_short_line_frequent(spark):
+    text = f"yes\n{A}\nyes"
+    assert [row.text for row in RepeatedText().remove(table(spark, [(1, text)] * 10)).collect()] == [text] * 10
+
+
+def test_long_lines_without_spaces_are_cut_at_their_second_copy(spark):
+    # Made-up lines.
+    lines = ["今天早上我们在河边的小路上散步了很久。", "วันนี้อากาศดีมากเราจึงไปเดินเล่น", prose(1, 20).replace(" ", "/")]
+    texts = ["\n".join([own, *lines, "谢谢"]) for own in (A, B)]
+    assert remaining(spark, texts) == [texts[0], f"{B}\n谢谢"]
+
+
 def test_case_and_spacing_are_ignored_and_offsets_count_code_points(spark):
     loud = A.upper().replace(" ", " \t ")
     assert remaining(spark, [A, f"İ😀 first\n{loud}\nlast"]) == [A, "İ😀 first\nlast"]

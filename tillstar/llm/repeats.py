@@ -19,17 +19,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions import named
-from tillstar.llm.arrays import lists, run_offsets, structs
+from tillstar.llm.arrays import lists, offsets_of, ranges, run_offsets, structs
 from tillstar.llm.documents import KEY, key_order, keyed, packed, restored, sifted
-from tillstar.llm.texts import WHITE_SPACE, WORD_PATTERN, Words, per_text
+from tillstar.llm.texts import UNSPACED_PATTERN, WHITE_SPACE, WORD_PATTERN, Words, per_text
 from tillstar.operators.relational import lookup
 from tillstar.scratch import materialize, release_shuffles, self_cleaning
 
 # The line breaks that must lie between two words for a new unit to begin.
 LINE, PARAGRAPH = 1, 2
+# Where spaces do not tell, so many characters make a word: in a script written without spaces, and at most in any.
+UNSPACED_WORD_CHARS, LONG_WORD_CHARS = 2, 10
 
 WORD = re.compile(WORD_PATTERN)
-UNITS = "array<struct<digest long, start int, end int, is_run boolean>>"
+UNITS = "array<struct<digest long, start int, end int, is_run boolean, is_short boolean>>"
 # An edge is the end of a run, or minus its start. Its margin is the checksums of the words beyond it, nearest first.
 MARGINS = "array<struct<edge int, margin array<long>>>"
 MARGINS_TYPE = pa.list_(pa.struct({"edge": pa.int32(), "margin": pa.list_(pa.int64())}))
@@ -43,9 +45,10 @@ class RepeatedText:
     """Removes every unit that occurred earlier, in the same document or another, ignoring case and spacing.
 
     Earlier means lower `rank` if that column is given, then lower `doc_id` (null last for both), then lower offset. A
-    line or paragraph of fewer than `min_words` recurs by chance and is no unit. Runs have `run_words`, and lie densely
-    enough that a repeated passage of `passage_words` is always cut. The cut reaches as far as the text agrees with the
-    earliest copy of its outermost runs.
+    line or paragraph of fewer than `min_words` can recur by chance, so it is cut only if it stands in the corpus
+    `boilerplate_copies` times or more. Text without spaces is measured by its characters. Runs have `run_words`, and
+    lie densely enough that a repeated passage of `passage_words` is always cut. The cut reaches as far as the text
+    agrees with the earliest copy of its outermost runs.
 
     A null text stays null, and a text that is wholly repeated becomes ''. Rows equal in id and text are one document
     and get the same result. Further columns play no part, and an empty table gives no rows.
@@ -56,6 +59,7 @@ class RepeatedText:
     run_words: int = 32
     passage_words: int = 50
     rank: str | None = None
+    boilerplate_copies: int = 10
 
     def repeats(self, docs: DataFrame) -> DataFrame:
         """The document's key, `start`, `end` and `is_run` of every later unit, and the place of the `earliest`.
@@ -66,8 +70,7 @@ class RepeatedText:
         units = keyed(docs, *named(**ranks, units=per_text(self._units, UNITS)))
         units = materialize(units.select(*KEY, *ranks, F.inline("units")))
         place = F.struct(*ranks, *key_order(), "start", "end")
-        recurring = units.groupBy("digest").count().where("count > 1").drop("count")
-        units = materialize(lookup(units, recurring, "digest", "left_semi"))
+        units = materialize(lookup(units.drop("is_short"), self._recurring(units), "digest", "left_semi"))
         release_shuffles(docs.sparkSession)
         earliest = units.groupBy("digest").agg(F.min(place).alias("earliest"))
         is_earliest = F.struct(*KEY, "start") == F.struct(*(f"earliest.{field}" for field in (*KEY, "start")))
@@ -84,6 +87,12 @@ class RepeatedText:
         """Every row with all its columns, and with the repeats cut from its `text`."""
         return restored(self._cut(docs), text="cut.text")
 
+    def _recurring(self, units: DataFrame) -> DataFrame:
+        """The digests that occur too often for chance. Repeated rows do not make a short line frequent."""
+        long = units.where("not is_short").groupBy("digest").count().where("count > 1")
+        short = units.where("is_short").select("digest", *KEY, "start").distinct().groupBy("digest").count()
+        return long.union(short.where(F.col("count") >= self.boilerplate_copies)).drop("count")
+
     def _cut(self, docs: DataFrame) -> DataFrame:
         with_cuts = lookup(packed(docs), self._planned_cuts(docs), KEY)
         release_shuffles(docs.sparkSession)
@@ -123,12 +132,12 @@ class RepeatedText:
         breaks = np.bincount(np.searchsorted(words.starts, np.flatnonzero(words.data == ord("\n"))))
         breaks[words.offsets] = self.unit
         edges = np.flatnonzero(breaks >= self.unit)
-        is_long = np.diff(edges) >= self.min_words
         runs = self._chosen_runs(words)
-        firsts = np.concatenate([edges[:-1][is_long], runs])
-        stops = np.concatenate([edges[1:][is_long], runs + self.run_words])
+        firsts = np.concatenate([edges[:-1], runs])
+        stops = np.concatenate([edges[1:], runs + self.run_words])
+        is_short = np.concatenate([self._are_short(words, edges), np.zeros(len(runs), bool)])
         order = np.argsort(firsts, kind="stable")
-        firsts, stops, is_run = firsts[order], stops[order], order >= is_long.sum()
+        firsts, stops, is_short, is_run = firsts[order], stops[order], is_short[order], order >= len(edges) - 1
 
         rows = words.rows[firsts]
         further_bytes = np.flatnonzero(words.data & 0xC0 == 0x80)
@@ -137,9 +146,21 @@ class RepeatedText:
             for byte in (words.text_starts[rows], words.starts[firsts], words.ends[stops - 1])
         )
         digests = words.span_hashes(firsts, stops).view(np.int64)
-        units = structs(digest=digests, start=start - base, end=end - base, is_run=is_run)
+        units = structs(digest=digests, start=start - base, end=end - base, is_run=is_run, is_short=is_short)
         return lists(units, np.bincount(rows, minlength=len(texts)))
 
+    def _are_short(self, words: Words, edges: np.ndarray) -> np.ndarray:
+        """Whether the line or paragraph between each two `edges` amounts to fewer than `min_words`."""
+        sizes = np.diff(edges)
+        few = np.flatnonzero(sizes < self.min_words)
+        starts = words.starts[edges[few]]
+        lengths = words.ends[edges[few + 1] - 1] - starts
+        buffers = map(pa.py_buffer, (offsets_of(lengths), words.data[ranges(starts, lengths)]))
+        lines = pa.LargeStringArray.from_buffers(len(few), *buffers)
+        unspaced = pc.count_substring_regex(lines, UNSPACED_PATTERN).to_numpy() // UNSPACED_WORD_CHARS
+        sizes[few] = np.maximum(sizes[few] + unspaced, pc.utf8_length(lines).to_numpy() // LONG_WORD_CHARS)
+        return sizes < self.min_words
+
     def _chosen_runs(self, words: Words) -> np.ndarray:
         """The first word of the run with the least hash in each stretch of `passage_words`."""
         firsts = np.arange(max(len(words.starts) - self.run_words + 1, 0))

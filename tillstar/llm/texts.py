@@ -18,6 +18,8 @@ from tillstar.llm.arrays import GOLDEN, balanced_slices, mix, offsets_of, owners
 
 WHITE_SPACE = " \t\n\v\f\r"
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
+# For Arrow: a character of a script that is written without spaces between its words.
+UNSPACED_PATTERN = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}]"
 
 # Small enough for a batch's working arrays to stay in the processor's caches.
 BATCH_BYTES = 1 << 19
