@@ -112,14 +112,32 @@ def test_a_text_and_an_item_of_one_repeated_character(spark):
     assert leaks.select("start", "end", "edits").collect() == [(0, 60, 0)]
 
 
+def test_short_items_match_exactly_and_at_word_boundaries(spark):
+    # Made-up questions and quotations.
+    items = ["Who wrote Hamlet", "法国的首都是哪里", "7 x 8"]
+    quoted = {
+        'Quiz: "WHO  wrote\nHamlet?"': ["WHO  wrote\nHamlet"],
+        "who wrote hamlets": [],
+        "who wrote hamlit": [],
+        "请问法国的首都是哪里呢": ["法国的首都是哪里"],
+        "17 x 8": [],
+        "7 x 80 or 7 X 8": ["7 X 8"],
+        "7 x 8": ["7 x 8"],
+    }
+    verdicts = by_id(Decontaminator(benchmark(spark, items)).verdicts(numbered_texts(spark, list(quoted))))
+    for n, (text, expected) in enumerate(quoted.items()):
+        assert [text[leak.start : leak.end] for leak in verdicts[n].leaks] == expected
+
+
 def test_odd_rows_in_either_table(spark):
     rows = [*enumerate(ODD_TEXTS), (None, ITEM), (None, "clean"), (20, ITEM), (20, ITEM), (20, "clean")]
     docs = table(spark, rows).withColumns({name: F.lit("own") for name in ("row", "text_hash", "leaks")})
     finder = Decontaminator(benchmark(spark, [None, "", "x", ITEM, ITEM]).withColumn("doc_id", F.lit(1)))
     verdicts = finder.verdicts(docs).collect()
     assert len(verdicts) == len(rows)
-    assert sorted((row.doc_id or 0, row.n_items) for row in verdicts if row.contaminated) == [(0, 2), (20, 2), (20, 2)]
-    assert rows_of(finder.filter(docs)) == [row for row in rows_of(docs) if ITEM not in row]
+    found = sorted((row.doc_id or 0, row.n_items) for row in verdicts if row.contaminated)
+    assert found == [(0, 2), (ODD_TEXTS.index("x"), 1), (20, 2), (20, 2)]
+    assert rows_of(finder.filter(docs)) == [row for row in rows_of(docs) if ITEM not in row and "x" not in row]
 
 
 def test_empty_tables(spark):

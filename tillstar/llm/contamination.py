@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import named
 from tillstar.llm.arrays import balanced_slices, lists, offsets_of, owners, ranges, row_hashes, run_offsets, structs
 from tillstar.llm.documents import KEY, keyed, packed, sifted
-from tillstar.llm.texts import broadcast_model, per_text, utf8
+from tillstar.llm.texts import UNSPACED_PATTERN, broadcast_model, per_text, utf8
 from tillstar.operators.relational import lookup, union_all
 from tillstar.scratch import materialize, materialize_and_measure
 
@@ -29,6 +29,7 @@ MULTIPLIER = np.uint32(2654435761)
 HITS_AT_ONCE = 1 << 20
 BANDS_AT_ONCE = 1 << 11
 
+PASSAGES = "array<struct<item_start long, passage string, with_overhang string, is_short boolean>>"
 MATCHES = "array<struct<passage_id long, skipped long, start long, end long, edits long>>"
 
 
@@ -41,7 +42,8 @@ class Decontaminator:
     matches with up to `edit_percent` of its length in inserted, deleted or changed characters; an item that matches as
     a whole always has a passage that does. The items are broadcast in blocks of about `block_chars`, one scan for each.
 
-    Items that are null or shorter than `min_chars` prove nothing and are not searched.
+    An item shorter than `min_chars` must match without edits, and neither begin nor end inside a word. In a script
+    written without spaces, a word may end at any character. Null and blank items match nothing.
 
     Null and empty documents are clean, as are all documents under an empty benchmark. Repeated rows get the same
     result, null ids are reported as null, and further columns of either table play no part.
@@ -91,12 +93,12 @@ class Decontaminator:
         return clean.union(lookup(doubtful, leaking, KEY, "left_anti")).select("row.*")
 
     def _passages(self) -> DataFrame:
-        passage_chars, min_chars, overhang = self.passage_chars, max(self.min_chars, 1), self.window_chars - 1
+        passage_chars, min_chars, overhang = self.passage_chars, self.min_chars, self.window_chars - 1
 
         def cut(items: pa.Array) -> pa.Array:
             normal = _Normalised(items)
             lengths = np.diff(normal.offsets) - 1
-            counts = np.where(lengths >= min_chars, np.maximum(lengths // passage_chars, 1), 0)
+            counts = np.where(lengths > 0, np.maximum(lengths // passage_chars, 1), 0)
             item, place = owners(counts), ranges(np.zeros_like(counts), counts)
             starts, stops = (lengths[item] * edge // counts[item] for edge in (place, place + 1))
             text, base = normal.chars.tobytes().decode("utf-32-le"), normal.offsets[item]
@@ -104,25 +106,30 @@ class Decontaminator:
                 pa.array([text[start:end] for start, end in zip(base + starts, base + ends, strict=True)], pa.string())
                 for ends in (stops, np.minimum(stops + overhang, lengths[item]))
             )
-            return lists(structs(item_start=starts, passage=passages, with_overhang=with_overhang), counts)
+            is_short = lengths[item] < min_chars
+            parts = structs(item_start=starts, passage=passages, with_overhang=with_overhang, is_short=is_short)
+            return lists(parts, counts)
 
-        passages = F.inline(per_text(cut, "array<struct<item_start long, passage string, with_overhang string>>"))
-        passage_id = F.xxhash64("passage", "with_overhang")
+        passages, passage_id = F.inline(per_text(cut, PASSAGES)), F.xxhash64("passage", "with_overhang", "is_short")
         return self.benchmark.select("item_id", passages).distinct().withColumn("passage_id", passage_id)
 
     def _search(self, docs: DataFrame, block: pa.Table) -> DataFrame:
-        lengths = pc.utf8_length(block["passage"]).to_numpy().astype(np.int64)
-        budgets = lengths * self.edit_percent // 100
+        lengths, is_short = pc.utf8_length(block["passage"]).to_numpy().astype(np.int64), block["is_short"].to_numpy()
+        budgets = np.where(is_short, 0, lengths * self.edit_percent // 100)
         # A short passage needs shorter q-grams for the lemma to promise at least one.
         grams = np.minimum(self.gram_chars, lengths // (budgets + 1))
-        indexes = [_Index(block.filter(grams == q), budgets[grams == q], q) for q in np.unique(grams).tolist()]
+        indexes = []
+        for q, short in sorted(set(zip(grams.tolist(), is_short.tolist(), strict=True))):
+            chosen = (grams == q) & (is_short == short)
+            indexes.append((_WholeWordIndex if short else _Index)(block.filter(chosen), budgets[chosen], q))
         shared = broadcast_model(docs.sparkSession, (indexes, self._window_index(block)))
         matches = per_text(lambda texts: _best_matches(_Normalised(texts), *shared.value), MATCHES)
         return keyed(docs, matches.alias("matches")).select(*KEY, F.inline("matches"))
 
     def _window_index(self, block: pa.Table) -> "_WindowIndex | None":
+        has_window = pc.greater_equal(pc.utf8_length(block["with_overhang"]), self.window_chars)
+        block = block.filter(pc.and_not(has_window, block["is_short"]))
         block = pa.table({"passage_id": block["passage_id"], "passage": block["with_overhang"]})
-        block = block.filter(pc.greater_equal(pc.utf8_length(block["passage"]), self.window_chars))
         budget = self.window_chars * self.edit_percent // 100
         # Short enough for the lemma to promise q of them, as a single shared word would meet a lower bound.
         q = min(self.gram_chars, (self.window_chars + 1) // (budget + 2))
@@ -251,6 +258,15 @@ class _Index:
         return hashes >> (32 - self.bucket_bits)
 
 
+class _WholeWordIndex(_Index):
+    """Finds passages that allow no edits, where they neither begin nor end inside a word."""
+
+    def matches(self, texts: _Normalised) -> Iterator[np.ndarray]:
+        for found in super().matches(texts):
+            ends, starts = found[:, 3], found[:, 4]
+            yield found[~(_splits_word(texts, starts) | _splits_word(texts, ends))]
+
+
 class _WindowIndex(_Index):
     """Finds every window of `size` characters in some passages. Their q-grams are stored and looked up only once."""
 
@@ -291,6 +307,13 @@ class _WindowIndex(_Index):
         return np.column_stack([rows, ids, edits, ends + after, starts - before, skipped - before])
 
 
+def _splits_word(texts: _Normalised, edges: np.ndarray) -> np.ndarray:
+    """Whether the characters before and at each edge belong to one word. Edge 0 wraps around to the final space."""
+    sides = pa.array(list(texts.chars[np.stack([edges - 1, edges])].tobytes().decode("utf-32-le")), pa.string())
+    is_letter, is_unspaced = (pc.match_substring_regex(sides, each) for each in (r"[\pL\pM\pN]", UNSPACED_PATTERN))
+    return pc.and_not(is_letter, is_unspaced).to_numpy(zero_copy_only=False).reshape(2, -1).all(axis=0)
+
+
 def _batches(bands: np.ndarray) -> Iterator[np.ndarray]:
     return (bands[start : start + BANDS_AT_ONCE] for start in range(0, len(bands), BANDS_AT_ONCE))
 
