@@ -96,6 +96,20 @@ def test_a_large_keyed_table_is_bucketed_and_then_never_shuffled(spark, tmp_path
     assert not spark.catalog.listTables()
 
 
+def test_a_table_of_just_over_one_bucket_is_not_shuffled_by_its_merges(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table = KeyedTable(spark, str(tmp_path), "key bigint", "value bigint", bucket_bytes=20_000)
+    table.upsert(spark.range(5000).selectExpr("id AS key", "-id AS value"), "start")
+    assert list(table.loads()) == ["start"]
+
+    met = table.group_with_stored(spark.range(4999, 5001).toDF("key"))
+    met.explain()
+    assert "Bucketed: true" in capsys.readouterr().out
+    assert rows_of(met, "key", "stored.value") == [(4999, -4999), (5000, None)]
+    assert table.updates() == ["start"]
+    assert rows_of(table.read()) == [(key, -key) for key in range(5000)]
+
+
 def test_warehouse_types_follow_names_before_types(spark):
     schema = (
         "qty bigint, customer_id bigint, frequency bigint, r_score int, ratio double, amount decimal(9,2), "

@@ -15,7 +15,8 @@ from tillstar.operators.relational import literal_table, union_all
 from tillstar.sinks.tables import StoredTable
 
 COMPACTED = re.compile(r"compacted-(?P<buckets>\d+)-\w+")
-BUCKET_BYTES = 256 * 2**20
+# Stored bytes. A task sorts a bucket in memory, where it is about ten times as large.
+BUCKET_BYTES = 16 * 2**20
 CHANGED_SHARE = 0.25
 MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
 
@@ -28,8 +29,8 @@ class KeyedTable(StoredTable):
 
     An update writes as much as it changes, however large the table. Every `compact_after` updates, if they
     have come to a quarter of the table's bytes, the current rows are written out whole and reads start from there. A
-    large table is compacted at once and into Spark buckets, so that later updates are shuffled to it instead of it to
-    them. `keys` and `values` are definitions such as "sku string".
+    table of more than `bucket_bytes` is compacted into Spark buckets as soon as further rows meet it, so that updates
+    are shuffled to it instead of it to them. `keys` and `values` are definitions such as "sku string".
     """
 
     def __init__(
@@ -64,7 +65,7 @@ class KeyedTable(StoredTable):
         oldest, *later = self._live_folders()
         is_due = later and len(later) % self.compact_after == 0
         has_drifted = is_due and self._size(later) >= CHANGED_SHARE * self._size([oldest])
-        if has_drifted or (not _buckets_of(oldest) and self._buckets_for([oldest])):
+        if has_drifted or (later and self._lacks_buckets()):
             self._compact()
         return written
 
@@ -80,7 +81,10 @@ class KeyedTable(StoredTable):
         """Aggregate incoming rows by key, and add the key's current values as `stored`, which is null for a new key.
 
         The stored rows of those keys join the incoming ones in one aggregation, which sees them as rows of nulls.
+        This is for the table's writer only, as it may compact the table first.
         """
+        if self._lacks_buckets():
+            self._compact()
         wanted = self._key_structs(rows.select(*self.keys).distinct())
         versions = [part.join(wanted, KEY, "left_semi") for part in self._versions()]
         newest = F.max_by("stored", "_load")
@@ -115,9 +119,12 @@ class KeyedTable(StoredTable):
         return sum(SharedPath(self.spark, folder).size() for folder in folders)
 
     def _buckets_for(self, folders: Sequence[str]) -> int:
-        """How many buckets these loads would fill, or 0 if too few to be worth it."""
+        """How many buckets to spread these loads over, or 0 if they would fit into one."""
         buckets = math.ceil(self._size(folders) / self.bucket_bytes)
-        return min(buckets, MAX_BUCKETS) if buckets >= MIN_BUCKETS else 0
+        return min(max(buckets, MIN_BUCKETS), MAX_BUCKETS) if buckets > 1 else 0
+
+    def _lacks_buckets(self) -> bool:
+        return any(not _buckets_of(oldest) and self._buckets_for([oldest]) for oldest in self._live_folders()[:1])
 
     def _compact(self) -> None:
         rows, buckets = self.read(), self._buckets_for(self._live_folders())
@@ -128,7 +135,7 @@ class KeyedTable(StoredTable):
             with self._catalog_entry() as entry:
                 keyed = rows.withColumn(KEY, F.struct(*self.keys)).repartition(buckets, KEY)
                 location = SharedPath(self.spark, staging).uri()
-                keyed.write.bucketBy(buckets, KEY).saveAsTable(entry, "parquet", path=location)
+                keyed.write.bucketBy(buckets, KEY).sortBy(KEY).saveAsTable(entry, "parquet", path=location)
 
 
 def _buckets_of(folder: str) -> int:
