@@ -1,5 +1,6 @@
 """Models are held against simple baselines on rows they never saw, and must not react to those rows."""
 
+import re
 from collections import Counter, defaultdict
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.builders import products, rows_of, sales
 from tests.comparing import run_sql
 from tillstar.functions.dates import midnight
-from tillstar.models import forecasts
+from tillstar.models import forecasts, recommendations
 from tillstar.models.cancellation import cancellation_backtest
 from tillstar.models.lapse import lapse_backtest
 from tillstar.models.recommendations import first_purchases, recommend_designs
@@ -143,6 +144,23 @@ def test_recommendations_skip_owned_designs_until_none_are_left(spark):
     } == {1: "", 2: "H", 3: "CEFGH", 4: "BDCEF"}
 
 
+def test_candidates_are_added_up_in_tasks_of_bounded_size(spark, monkeypatch, capsys):
+    lines = [(customer, f"D{(customer + step * step) % 12}") for customer in range(90) for step in range(4)]
+    rows = sales(spark, "customer_id sku", *lines, sale_ts="2023-01-01")
+    listed = products(spark, "sku_code design_no", *((f"D{number}",) * 2 for number in range(12)))
+    expected = rows_of(recommend_designs(rows, listed, CUTOFF))
+    assert len(expected) == 90 * 5
+
+    monkeypatch.setattr(recommendations, "TASK_CANDIDATES", 20)
+    monkeypatch.setattr(recommendations, "BROADCAST_RANKS", 3)
+    picks = recommend_designs(rows, listed, CUTOFF)
+    picks.explain()
+    plan = capsys.readouterr().out
+    tasks = re.findall(r"hashpartitioning\(customer_id\S+ rank\S+ (\d+)\), REPARTITION_BY_NUM", plan)
+    assert sum(map(int, tasks)) >= (len(lines) + len(expected)) / 20
+    assert rows_of(picks) == expected
+
+
 def test_later_rows_change_no_prediction(spark, sample_dir):
     rows = Landed(spark, sample_dir("sf0.01")).sales
     for table, cutoff, predict, columns in (

@@ -1,5 +1,6 @@
 """Designs to offer each customer next."""
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
@@ -13,7 +14,7 @@ from tillstar.operators.components import both_ends
 from tillstar.operators.customers import with_customer
 from tillstar.operators.ordering import Ordered, numbered
 from tillstar.operators.relational import lookup, overall, union_all
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, materialize_and_measure
 
 # Two designs go together if this many customers bought one right after the other...
 MIN_SUPPORT = 3
@@ -22,6 +23,11 @@ MIN_CONFIDENCE = 0.02
 # Imagined further buyers, who keep a rarely bought design from looking certain.
 PRIOR_BUYERS = 10
 
+# How many candidate rows one task adds up.
+TASK_CANDIDATES = 500_000
+# The designs up to this rank are sent to every task.
+BROADCAST_RANKS = 10_000
+
 
 def first_purchases(sales: DataFrame, products: DataFrame) -> DataFrame:
     """When, and on which row, each customer first bought each design."""
@@ -57,21 +63,37 @@ def recommend_designs(sales: DataFrame, products: DataFrame, cutoff: date, picks
         companions.select("customer_id", "rank", (F.col("confidence") / F.col("owned")).alias("affinity")),
         _popular_ranks(owned, picks),
     ]
-    unowned = (
-        union_all(candidates)
-        .groupBy("customer_id", "rank")
-        .agg(*named(affinity=total("affinity"), is_owned=F.max("is_owned")))
-        .where(F.col("is_owned").isNull())
-    )
     pick_no = F.row_number().over(Window.partitionBy("customer_id").orderBy(F.desc("score"), "rank"))
     return (
-        lookup(unowned, designs, "rank", "inner")
+        _unowned_designs(union_all(candidates), designs)
         .withColumn("score", F.round(F.col("share") + F.col("affinity"), 12))
         .select("customer_id", pick_no.alias("pick_no"), "design_no", "score")
         .where(F.col("pick_no") <= picks)
     )
 
 
+def _unowned_designs(candidates: DataFrame, designs: DataFrame) -> DataFrame:
+    """One row per customer and candidate that they do not own, with its summed `affinity` and its design.
+
+    Candidates are tiny when stored and hardly shrink when added up, so tasks are sized by rows instead of bytes. The
+    most popular designs are candidates for nearly everyone, and are joined without gathering their customers.
+    """
+    is_popular = F.col("rank") <= BROADCAST_RANKS
+    candidates, counts = materialize_and_measure(candidates, head=F.count_if(is_popular), tail=F.count_if(~is_popular))
+    cores = candidates.sparkSession.sparkContext.defaultParallelism
+
+    def unowned(rows: DataFrame, count: int) -> DataFrame:
+        return (
+            rows.repartition(max(cores, math.ceil(count / TASK_CANDIDATES)), "customer_id", "rank")
+            .groupBy("customer_id", "rank")
+            .agg(*named(affinity=total("affinity"), is_owned=F.max("is_owned")))
+            .where(F.col("is_owned").isNull())
+        )
+
+    head = unowned(candidates.where(is_popular), counts["head"]).join(F.broadcast(designs.where(is_popular)), "rank")
+    return union_all([head, lookup(unowned(candidates.where(~is_popular), counts["tail"]), designs, "rank", "inner")])
+
+
 def _by_popularity(bought: DataFrame) -> DataFrame:
     """Each design's `buyers`, `share` of all purchases and `rank`."""
     designs = bought.groupBy("design_no").agg(F.count("*").alias("buyers")).withColumn("descending", -F.col("buyers"))
