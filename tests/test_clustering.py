@@ -1,8 +1,10 @@
+import tracemalloc
 from collections import Counter
 from datetime import date
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tests.builders import rows_of, sales
 from tillstar.clustering import lineage, segments
-from tillstar.clustering.cells import Sizing
+from tillstar.clustering.cells import Sizing, stack_tables
 from tillstar.clustering.geometry import PointIndex
 from tillstar.clustering.kmeans import kmeans_segments
 from tillstar.clustering.outliers import outlier_scores
+from tillstar.clustering.selection import _merge_region
 from tillstar.clustering.summaries import summary_clusters
 from tillstar.functions.dates import month_number_of
 from tillstar.operators.relational import literal_table, union_all
@@ -103,6 +106,24 @@ def test_clusters_equal_exact_hdbscan(features, sizing):
     assert by_customer(segments.density_clusters(features, sizing=sizing), "cluster") == expected
 
 
+def test_merging_a_region_takes_little_memory_per_node():
+    count = 20_000
+    ids, ones = np.arange(count), np.ones(count)
+    nodes = {"id": ids, "size": ones.astype(int), "level": ones, "stability": 0 * ones, "best": 0 * ones}
+    lengths = np.where(ids[1:] == count // 2, 1000.0, 1 + ids[1:] / count)
+    links = {"a": ids[:-1], "b": ids[1:], "distance": lengths, "border": pa.nulls(count - 1, pa.int64())}
+    region = stack_tables(pa.table(nodes), pa.table(links))
+
+    tracemalloc.start()
+    try:
+        merged = _merge_region(region, 10)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert list(Counter(merged["cluster"].drop_null().to_pylist()).values()) == [count // 2] * 2
+    assert peak < 250 * count
+
+
 def test_cut_links_chains_of_dense_customers(features):
     found = rows_of(segments.density_cut(features, CUT_RADIUS, sizing=MANY_CELLS))
     expected = brute_force.dense_chains(z_scores(features), CUT_RADIUS, 10)

@@ -15,11 +15,13 @@ Each step records which `parent` a node went into and the preferred `cluster` it
 overrides an earlier one. The root is never finished, so it is never chosen.
 """
 
+from array import array
 from collections.abc import Iterator
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -74,25 +76,26 @@ def _level(distance: str) -> Column:
 
 
 def _merge_region(region: pa.Table, min_size: int) -> pa.Table:
-    """Merge a region's nodes along its links, shortest first. Parts that reach a border point stay linked to it."""
-    nodes = region.filter(region["id"].is_valid()).sort_by("id")
-    links = region.filter(region["a"].is_valid())
-    leaving = links.filter(links["border"].is_valid())
-    ids = nodes["id"].to_numpy()
-    on_border = np.isin(ids, leaving["border"].to_numpy()).tolist()
-
-    hierarchy = _Hierarchy(nodes, min_size)
-    postponed = []
-    for level, root, parts in _merges(links.filter(links["border"].is_null()), ids, on_border):
+    """Merge a region's nodes along its links, shortest first. Parts that reach a border point stay linked to it.
+
+    Whatever is kept per node or link is in flat arrays; as Python objects it would take several times the memory.
+    """
+    hierarchy = _Hierarchy(region, min_size)
+    ids = hierarchy.ids
+    leaving = region.select([*LINK, "border"]).filter(region["border"].is_valid())
+    on_border = memoryview(np.isin(ids, leaving["border"].to_numpy()))
+
+    postponed = array("d")
+    for level, root, parts in _merges(region, ids, on_border):
         if on_border[root]:
-            postponed += [(root, part, level) for part in parts if part != root]
+            postponed.extend(value for part in parts if part != root for value in (root, part, level))
         else:
             hierarchy.merge(level, root, parts)
 
     parent, cluster = hierarchy.memberships()
     survivors = np.unique(parent)
-    summaries = {name: np.array(getattr(hierarchy, name))[survivors] for name in SUMMARY}
-    a, b, distance = np.array(postponed).reshape(-1, 3).T
+    summaries = {name: np.asarray(getattr(hierarchy, name))[survivors] for name in SUMMARY}
+    a, b, distance = np.asarray(postponed).reshape(-1, 3).T
     return stack_tables(
         pa.table({"id": ids, "parent": ids[parent], "cluster": pa.array(ids[cluster], mask=cluster < 0)}),
         pa.table({"id": ids[survivors], **summaries}),
@@ -101,12 +104,14 @@ def _merge_region(region: pa.Table, min_size: int) -> pa.Table:
     )
 
 
-def _merges(links: pa.Table, ids: np.ndarray, on_border: list[bool]) -> Iterator[tuple[float, int, list[int]]]:
+def _merges(region: pa.Table, ids: np.ndarray, on_border: memoryview) -> Iterator[tuple[float, int, list[int]]]:
     """(level, new root, previous roots) for each set of parts that tied links join. Border points stay roots."""
-    links = links.sort_by("distance")
-    ends = (ids.searchsorted(links[end].to_numpy()).tolist() for end in ("a", "b"))
+    is_inside = pc.and_(region["a"].is_valid(), region["border"].is_null())
+    levels = region["distance"].filter(is_inside).to_numpy()
+    order = levels.argsort(kind="stable")
+    ends = (memoryview(ids.searchsorted(region[end].filter(is_inside).to_numpy())[order]) for end in ("a", "b"))
     sets = DisjointSets(len(ids))
-    for level, tied in groupby(zip(links["distance"].to_numpy().tolist(), *ends, strict=True), lambda link: link[0]):
+    for level, tied in groupby(zip(memoryview(levels[order]), *ends, strict=True), lambda link: link[0]):
         roots = [(sets.find(a), sets.find(b)) for _, a, b in tied]
         for a, b in roots:
             sets.join(*((a, b) if on_border[sets.find(a)] else (b, a)))
@@ -119,10 +124,14 @@ def _merges(links: pa.Table, ids: np.ndarray, on_border: list[bool]) -> Iterator
 class _Hierarchy:
     """The summaries of one region's parts, each kept under its root node, and the history of their merges."""
 
-    def __init__(self, nodes: pa.Table, min_size: int):
-        self.size, self.level, self.stability, self.best = (nodes[name].to_numpy().tolist() for name in SUMMARY)
+    def __init__(self, region: pa.Table, min_size: int):
+        is_node = region["id"].is_valid()
+        order = region["id"].filter(is_node).to_numpy().argsort(kind="stable")
+        self.ids, *summaries = (region[name].filter(is_node).to_numpy()[order] for name in ("id", *SUMMARY))
+        self.size, self.level, self.stability, self.best = map(memoryview, summaries)
         self.min_size = min_size
-        self.history: list[tuple[int, list[int], set[int]]] = []
+        # One entry per part of every merge, the root's own entry first.
+        self.roots, self.parts, self.was_preferred = array("i"), array("i"), array("b")
 
     def merge(self, level: float, root: int, parts: list[int]) -> None:
         large = [part for part in parts if self.size[part] >= self.min_size and self.level[part] < level]
@@ -135,14 +144,15 @@ class _Hierarchy:
             stability, best = 0.0, sum((max(self.stability[part], self.best[part]) for part in large), 0.0)
         self.size[root] = sum(self.size[part] for part in parts)
         self.level[root], self.stability[root], self.best[root] = level, stability, best
-        self.history.append((root, parts, preferred))
+        for part in sorted(parts, key=lambda part: part != root):
+            self.roots.append(root)
+            self.parts.append(part)
+            self.was_preferred.append(part in preferred)
 
     def memberships(self) -> tuple[np.ndarray, np.ndarray]:
         """Each node's final root, and the root of the largest preferred cluster around it or -1."""
-        parent, cluster = list(range(len(self.size))), [-1] * len(self.size)
-        for root, parts, preferred in reversed(self.history):
-            around = cluster[root]
-            for part in parts:
-                parent[part] = parent[root]
-                cluster[part] = part if around < 0 and part in preferred else around
-        return np.array(parent), np.array(cluster)
+        parent, cluster = memoryview(np.arange(len(self.ids))), memoryview(np.full(len(self.ids), -1))
+        for root, part, was_preferred in zip(*map(reversed, (self.roots, self.parts, self.was_preferred)), strict=True):
+            parent[part] = parent[root]
+            cluster[part] = part if cluster[root] < 0 and was_preferred else cluster[root]
+        return np.asarray(parent), np.asarray(cluster)

@@ -4,6 +4,8 @@ Each cell first settles the links that nothing outside it can replace. What rema
 contracted by Borůvka passes until one task can finish it.
 """
 
+from array import array
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -67,11 +69,11 @@ def _settle(links: pa.Table) -> pa.Table:
     on_border = np.isin(ids, leaving["border"].to_numpy())
 
     sets = DisjointSets(len(ids))
-    roots = []
-    for link in ends.reshape(2, -1).T.tolist():
+    roots = array("q")
+    for link in zip(*map(memoryview, ends.reshape(2, -1)), strict=True):
         a, b = map(sets.find, link)
-        roots.append((a, b) if on_border[a] else (b, a))
-        sets.join(*roots[-1])
+        roots.extend((a, b) if on_border[a] else (b, a))
+        sets.join(*roots[-2:])
     kept, absorbed = np.array(roots, dtype=np.int64).reshape(-1, 2).T
 
     edge = {name: inside[name] for name in EDGE}

@@ -100,7 +100,7 @@ def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
 def _label(links: pa.Table) -> pa.Table:
     ids, ends = np.unique([links["a"].to_numpy(), links["b"].to_numpy()], return_inverse=True)
     sets = DisjointSets(len(ids))
-    for a, b in ends.reshape(2, -1).T.tolist():
+    for a, b in zip(*map(memoryview, ends.reshape(2, -1)), strict=True):
         sets.join(*sorted((sets.find(a), sets.find(b))))
     return pa.table({"id": ids, "label": ids[sets.roots()]})
 
