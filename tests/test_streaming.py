@@ -4,11 +4,12 @@ end with the result of its batch statement."""
 import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables, write_tables
-from tests.builders import SALES_HEADERS, rows_of, workbook
+from tests.builders import SALES_HEADERS, arrow_table, rows_of, workbook
 from tests.comparing import assert_same_table, run_sql
 from tillstar.operators.relational import union_all
 from tillstar.queries import EXPORTS_REPORTING_DATE, streams
@@ -60,6 +61,20 @@ def test_a_restarted_stream_ends_with_the_batch_result(spark, landed, tmp_path,
     assert_same_table(new_job().catch_up(feed).toArrow(), run_sql(statement, landed.data_dir))
 
 
+def test_orders_share_a_bounded_number_of_states_and_still_move_one_by_one(spark, tmp_path):
+    folder = tmp_path / "sales_raw.parquet"
+    folder.mkdir()
+    job = sales.StatusTotals(spark, str(tmp_path / "totals"))
+    job.shards = 4
+    for status, day, numbers in (("Pending", "2023-05-02", range(200)), ("Shipped", "2023-06-01", range(150, 210))):
+        rows = [{"order_id": f"O{n}", "status": status, "sale_ts": day, "qty": 2, "amount": 3} for n in numbers]
+        pq.write_table(arrow_table("sales_raw", rows), folder / f"{status}.parquet")
+        run = job.writer(Landed(spark, str(tmp_path)).stream("sales_raw")).trigger(availableNow=True).start()
+        run.awaitTermination()
+        assert run.lastProgress.stateOperators[0].numRowsTotal == 4
+    assert rows_of(job.result()) == [("2023-05", "Pending", 150, 300, 450), ("2023-06", "Shipped", 60, 120, 180)]
+
+
 def test_each_distinct_workbook_is_landed_once(spark, tmp_path):
     def upload(name, qty):
         sale = ["O1", 45292, "Pending", "A", qty, "XTS", 2.5, 1, "Retail", "Land"]

@@ -1,8 +1,9 @@
 """Turning a stream of competing rows into signed changes, from which sums can be kept."""
 
+import json
+import zlib
 from collections.abc import Iterator
 
-import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -11,13 +12,18 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from tillstar.functions import named
 
+STATE_SHARDS = 16_384
 
-def signed_changes(stream: DataFrame, key: Column, rank: Column, value: Column) -> DataFrame:
+
+def signed_changes(
+    stream: DataFrame, key: Column, rank: Column, value: Column, shards: int = STATE_SHARDS
+) -> DataFrame:
     """Whenever a key gets a row of higher `rank`: the fields of its `value` with `sign` 1, and of the old with -1.
 
     `rank` is text without spaces, and `value` a struct. The leading row of each key is kept in Spark's state store.
+    Calling Python for a state costs far more than comparing a row, so the keys are hashed into `shards` states. A batch
+    rewrites only the shards that it changes. Their number must stay the same for as long as a checkpoint is used.
     """
-    columns = pd.Index(["new", "old"])
 
     def leading(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Only a batch's best row of each key is shuffled, so that a hot key does not flood one task."""
@@ -26,16 +32,22 @@ def signed_changes(stream: DataFrame, key: Column, rank: Column, value: Column)
             yield from best.rename_columns(["key", "entry"]).to_batches()
 
     def replace(_: tuple, offers: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = state.get[0] if state.exists else None
-        offered = max(max(rows["entry"].values) for rows in offers)
-        if held is None or offered > held:
-            state.update((offered,))
-            yield pd.DataFrame(np.array([[offered, held]], object), columns=columns, dtype=object)
-
-    entries = stream.select(*named(key=key, entry=F.concat_ws(" ", rank, F.to_json(value))))
-    by_key = entries.mapInArrow(leading, entries.schema.toNullable()).groupBy("key")
-    changes = by_key.applyInPandasWithState(
-        replace, "new string, old string", "entry string", "append", GroupStateTimeout.NoTimeout
+        held = json.loads(zlib.decompress(state.get[0])) if state.exists else {}
+        leaders = {}
+        for rows in offers:
+            for name, entry in zip(rows["key"].tolist(), rows["entry"].tolist(), strict=True):
+                if entry > (leaders.get(name) or held.get(name, "")):
+                    leaders[name] = entry
+        if leaders:
+            state.update((zlib.compress(json.dumps(held | leaders).encode(), level=1),))
+            yield pd.DataFrame({"new": list(leaders.values()), "old": list(map(held.get, leaders))}, dtype=object)
+
+    # As JSON, a key of any type is text, and null is a key like any other.
+    entries = stream.select(*named(key=F.to_json(F.array(key)), entry=F.concat_ws(" ", rank, F.to_json(value))))
+    shard = F.pmod(F.xxhash64("key"), F.lit(shards))
+    by_shard = entries.mapInArrow(leading, entries.schema.toNullable()).withColumn("shard", shard).groupBy("shard")
+    changes = by_shard.applyInPandasWithState(
+        replace, "new string, old string", "entries binary", "append", GroupStateTimeout.NoTimeout
     )
     signed = changes.select(F.explode(F.create_map(F.lit(1), "new", F.lit(-1), "old")).alias("sign", "entry")).dropna()
     fields = F.from_json(F.split("entry", " ", 2)[1], stream.select(value).schema[0].dataType)

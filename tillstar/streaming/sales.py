@@ -18,7 +18,7 @@ from tillstar.operators.relational import fill_blanks, union_all
 from tillstar.plans.incremental import SHEET, plus_stored, with_export_date
 from tillstar.schemas import SALES
 from tillstar.sinks.tables import SnapshotTable
-from tillstar.streaming.changes import signed_changes
+from tillstar.streaming.changes import STATE_SHARDS, signed_changes
 from tillstar.streaming.job import AggregateJob, first_arrivals
 
 
@@ -95,17 +95,19 @@ class CustomerRfm(AggregateJob):
 class StatusTotals(AggregateJob):
     """Totals per month and current status. An order whose state changes leaves its old total and enters the new one.
 
-    Orders live in Spark's state store, so a batch reads only its own orders and the small table of totals.
+    Orders live in Spark's state store, so a batch reads only the `shards` of its own orders and the small table of
+    totals. More shards make small batches cheaper, but their number cannot change once the job has run.
     """
 
     output_mode = "append"
+    shards = STATE_SHARDS
     keys = "month string, status string"
     values = f"order_count bigint, qty bigint, amount {MONEY}"
 
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = fill_blanks(with_export_date(stream))
         state = F.struct(or_empty(month_key("sale_ts")).alias("month"), "status", "qty", "amount")
-        return signed_changes(rows, F.col("order_id"), precedence_text(), state)
+        return signed_changes(rows, F.col("order_id"), precedence_text(), state, self.shards)
 
     def store(self, batch: DataFrame, name: str) -> None:
         sign = F.col("sign")
