@@ -2,12 +2,13 @@
 
 import io
 import zipfile
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from datetime import date, datetime
 from decimal import Decimal
 from xml.sax.saxutils import escape
 
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -56,6 +57,17 @@ def in_sheet_order(table: DataFrame, column: str) -> list:
     return [value for _, value in rows_of(table, "row_id", column)]
 
 
+def counting(table: DataFrame, rows_read: Accumulator) -> DataFrame:
+    """The same table, which adds its number of rows to `rows_read` on every pass over it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return table.mapInArrow(count, table.schema)
+
+
 class RawCell(str):
     """A cell's attributes and content as XML, such as `t="e"><v>#REF!</v>`."""
 

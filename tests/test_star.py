@@ -5,7 +5,7 @@ from dataclasses import replace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import PRODUCT_HEADERS, SALES_HEADERS, products, rows_of, sales, workbook
+from tests.builders import PRODUCT_HEADERS, SALES_HEADERS, counting, in_sheet_order, products, rows_of, sales, workbook
 from tillstar.__main__ import main
 from tillstar.operators.products import AttributeConflictError
 from tillstar.plans.mart import build_sales_mart
@@ -14,6 +14,7 @@ from tillstar.queries.clusters import rfm_cluster_profiles, rfm_density_clusters
 from tillstar.queries.customers import customer_dimension
 from tillstar.queries.loads import customer_table_load
 from tillstar.schemas import SchemaError
+from tillstar.sinks.tables import AppendTable
 from tillstar.sinks.warehouse import Warehouse
 
 ONE_RUN = {"customer": 2, "sales": 2, "products": 1, "stock_fns": 1, "sku_analysis_xyz": 1, "dim_TypeOfStatus": 12}
@@ -67,6 +68,45 @@ def test_an_interrupted_run_resumes_and_a_new_run_appends(spark, sheets, tmp_pat
     assert [load.export(Warehouse.embedded(spark)) for _ in range(2)] == [ONE_RUN | {"sku_monthly_demand": 2}, {}]
 
 
+def test_the_tables_share_their_passes_over_the_sheets_and_the_orders(spark, sheets, tmp_path, monkeypatch):
+    sales_read, products_read, orders_read = (spark.sparkContext.accumulator(0) for _ in range(3))
+    sold, listed = (sheet.drop("Ship No.", "Supplier Ref.") for sheet in sheets)
+    read_load = AppendTable.read_load
+
+    def read_and_count_orders(table, name):
+        rows = read_load(table, name)
+        return counting(rows, orders_read) if "order_id" in rows.columns else rows
+
+    monkeypatch.setattr(AppendTable, "read_load", read_and_count_orders)
+    load = StarLoad(spark, str(tmp_path))
+    assert load.load_all(counting(sold, sales_read), counting(listed, products_read)) == ONE_RUN
+    assert sales_read.value <= 4 * sold.count()
+    assert products_read.value <= 7 * listed.count()
+    assert orders_read.value == ONE_RUN["sales"]
+
+
+def test_shared_passes_see_superseded_repeated_and_empty_rows(spark, tmp_path, caplog):
+    sold = sales(
+        spark,
+        "order_id sale_ts sku currency",
+        ("O1", "2023-10-01", "A1-S", "XTS"),
+        ("O1", "2023-10-02", "B1-S", None),
+        ("O2", "2023-12-01", "B1-S", " "),
+        ("O3", "2023-12-22", "B1-S", None),
+        ("O4", None, "C1-S", None),
+        (None, None, None, None),
+    )
+    listed = products(spark, "sku_code design_no", (None, "A1"), ("B1-S", "B1"), ("C1-S", None), ("C1-S", None))
+    load = StarLoad(spark, str(tmp_path))
+    with caplog.at_level(logging.INFO, "tillstar"):
+        load.load_all(sold.union(sold), listed)
+    assert "removed 7 rows" in caplog.text
+    assert rows_of(load.table("sales").read(), "currency") == [("XTS",)] * 5
+    classed = load.table("stock_fns").read()
+    assert in_sheet_order(classed, "sku") == ["A1-S", "B1-S", "C1-S", "C1-S"]
+    assert in_sheet_order(classed, "days_since_last_sale") == [0, 10, 0, 0]
+
+
 def test_further_columns_survive_whatever_they_are_named(spark, sheets, tmp_path):
     names = ["repair", "has_conflict", "recovered_sku", "further", "_valid"]
     load, (sold, listed) = StarLoad(spark, str(tmp_path)), sheets

@@ -47,8 +47,9 @@ class MonthlyDemand:
     months: list[str]
 
     @classmethod
-    def of_orders(cls, orders: DataFrame, include_first_month: bool = False) -> "MonthlyDemand":
-        sums = {name: total(amount) for name, amount in demand_amounts().items()}
+    def of_orders(cls, orders: DataFrame, include_first_month: bool = False, **extras: Column) -> "MonthlyDemand":
+        """Total the orders. `extras` are further aggregates per SKU and month, taken in the same pass."""
+        sums = {name: total(amount) for name, amount in demand_amounts().items()} | extras
         totals, span = materialize_and_measure(orders.groupBy(*named(**demand_keys())).agg(*named(**sums)), **_span())
         return cls(totals, _months(include_first_month, **span))
 

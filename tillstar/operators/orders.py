@@ -28,12 +28,15 @@ def distinct_deliveries(exports: DataFrame) -> DataFrame:
     return exports.distinct()
 
 
-def currency_usage(sales: DataFrame, *keys: str) -> DataFrame:
-    """Per key, or overall: `rows_read`, `blank_rows`, `currency_count` and `only_currency`, if there is just one."""
+def currency_usage(sales: DataFrame, *keys: str, weight: str | None = None) -> DataFrame:
+    """Per key, or overall: `rows_read`, `blank_rows`, `currency_count` and `only_currency`, if there is just one.
+
+    For sales that are already tallied, `weight` names the column with the number of rows that each stands for.
+    """
     named_currency = F.when(~is_blank("currency"), F.col("currency"))
     return (
         sales.groupBy(*keys, "currency")
-        .count()
+        .agg((F.sum(weight) if weight else F.count("*")).alias("count"))
         .groupBy(*keys)
         .agg(
             *named(

@@ -17,7 +17,7 @@ from tillstar.functions.rules import first_match
 from tillstar.functions.text import is_blank, normal_code, or_empty
 from tillstar.operators.relational import fill_blanks, lookup, overall, stacked
 from tillstar.schemas import PRODUCT, ROW_ID
-from tillstar.scratch import materialize
+from tillstar.scratch import materialize, materialize_and_measure
 
 log = logging.getLogger(__name__)
 
@@ -123,11 +123,11 @@ def recovery_matches(products: DataFrame, sales: DataFrame) -> DataFrame:
         .groupBy("design_no")
         .agg(*named(empty_rows=F.count("*"), first_row_id=F.min("row_id")))
     )
+    designs, measured = materialize_and_measure(designs, lengths=F.collect_set(F.length("design_no")))
     fragments = (
         sales.select(or_empty("sku").alias("sku"))
         .distinct()
-        .withColumn("lengths", overall(designs, F.collect_set(F.length("design_no"))))
-        .select("sku", F.explode("lengths").alias("length"))
+        .withColumn("length", F.explode(F.lit(measured["lengths"]).cast("array<int>")))
         .where(F.col("length") <= F.length("sku"))
         .select("sku", F.explode(_distinct_substrings(F.col("sku"), F.col("length"))).alias("design_no"))
     )
@@ -183,13 +183,16 @@ def _with_unusable_flag(products: DataFrame, original: DataFrame) -> DataFrame:
     return lookup(products, repeated, "sku_code").withColumn("_unusable", unusable).drop("_copies")
 
 
-def repair_codes(products: DataFrame, sales: DataFrame) -> DataFrame:
+def repair_codes(products: DataFrame, sales: DataFrame, original: DataFrame | None = None) -> DataFrame:
     """Recover empty codes from sales, in sheet order, up to the first design where that fails.
 
     Such a failure is taken as a sign that the sheet's codes cannot be trusted: every code still empty and every
     repeated code in the table is then composed from its attributes. Without a failure repeated codes stay.
+
+    `original` is the same sheet before its attributes were filled. Looking for empty codes there spares running the
+    filling once more.
     """
-    matches = materialize(recovery_matches(products, sales))
+    matches = materialize(recovery_matches(products if original is None else original, sales))
     recovered = _with_unusable_flag(recover_codes(products, before_first_failure(matches)), products)
     return compose_codes(recovered, F.col("_unusable") & first_failure(matches).isNotNull()).drop("_unusable")
 
@@ -219,7 +222,8 @@ def clean_products(products: DataFrame, sales: DataFrame) -> DataFrame:
     declared = [name for name in products.columns if name in (ROW_ID.name, *PRODUCT.names)]
     further = [quoted(name) for name in products.columns if name not in declared]
     sheet = fill_blanks(products).select(*declared, F.struct(*further).alias("further"))
-    cleaned = normalize_products(repair_codes(impute_attributes(size_from_sku(sheet)), sales), valid_sizes=sheet)
+    repaired = repair_codes(impute_attributes(size_from_sku(sheet)), sales, original=sheet)
+    cleaned = normalize_products(repaired, valid_sizes=sheet)
     return cleaned.select(*declared, "further.*").select(*map(quoted, products.columns))
 
 

@@ -29,6 +29,7 @@ from tillstar.operators.products import check_attributes, clean_products
 from tillstar.operators.relational import union_all
 from tillstar.operators.rfm import dated_metrics, standardize
 from tillstar.schemas import PRODUCT, SALES
+from tillstar.scratch import materialize
 from tillstar.session import concurrently
 from tillstar.sinks.tables import AppendTable
 from tillstar.sinks.types import conform_or_fail
@@ -80,9 +81,7 @@ class StarLoad:
         check_attributes(products)
 
         def facts_and_stock_classes() -> RowsWritten:
-            written = self._all(partial(self.load_sales, sales), partial(self._load_checked_products, products, sales))
-            orders, cleaned = (self.table(name).read_load(self.run_id) for name in ("sales", "products"))
-            return written | self._all(partial(self.load_fsn, cleaned, orders), partial(self.load_xyz, orders))
+            return self._load_sales_and_products(sales, products) | self._load_stock_classes()
 
         return self._all(partial(self.load_customers, sales), facts_and_stock_classes, self.load_statuses)
 
@@ -100,11 +99,14 @@ class StarLoad:
         check_attributes(products)
         return self._load_checked_products(products, sales)
 
-    def load_sales(self, sales: DataFrame) -> RowsWritten:
-        """The latest row of each order, with blank currencies filled if there is only one."""
+    def load_sales(self, sales: DataFrame, tally: DataFrame | None = None) -> RowsWritten:
+        """The latest row of each order, with blank currencies filled if there is only one.
+
+        A `tally` with the `count` of these rows by `currency` and any further columns spares a pass over them.
+        """
         if self._is_finished("sales"):
             return {}
-        usage = currency_usage(sales).first()
+        usage = (currency_usage(sales) if tally is None else currency_usage(tally, weight="count")).first()
         if usage.currency_count > 1:
             log.warning("the sales use %d currencies, so blank ones are left blank", usage.currency_count)
         orders = with_default_currency(latest_orders(sales.drop(*CUSTOMER_DETAILS)), usage.only_currency)
@@ -115,8 +117,13 @@ class StarLoad:
     def load_fsn(self, cleaned_products: DataFrame, orders: DataFrame) -> RowsWritten:
         return self._store("stock_fns", lambda: fsn_classes(cleaned_products, orders, self.as_of))
 
-    def load_xyz(self, orders: DataFrame) -> RowsWritten:
-        return self._store("sku_analysis_xyz", lambda: MonthlyDemand.of_orders(orders).xyz_classes(with_months=True))
+    def load_xyz(self, orders: DataFrame, demand: MonthlyDemand | None = None) -> RowsWritten:
+        """Monthly quantities and variability classes, from the orders' `demand` if that is already totalled."""
+
+        def build() -> DataFrame:
+            return (demand or MonthlyDemand.of_orders(orders)).xyz_classes(with_months=True)
+
+        return self._store("sku_analysis_xyz", build)
 
     def load_statuses(self) -> RowsWritten:
         return self._store("dim_TypeOfStatus", lambda: status_dimension(self.spark))
@@ -141,6 +148,21 @@ class StarLoad:
         written = {name: warehouse.append_conformed(rows, name, self.run_id) for name, rows in tables.items()}
         return {name: rows for name, rows in written.items() if rows is not None}
 
+    def _load_sales_and_products(self, sales: DataFrame, products: DataFrame) -> RowsWritten:
+        if self._is_finished("sales") and self._is_finished("products"):
+            return {}
+        # One pass finds the currencies in use for the sales, and the sold SKUs for the products.
+        tally = materialize(sales.groupBy("sku", "currency").count())
+        return self._all(partial(self.load_sales, sales, tally), partial(self._load_checked_products, products, tally))
+
+    def _load_stock_classes(self) -> RowsWritten:
+        orders, cleaned = (self.table(name).read_load(self.run_id) for name in ("sales", "products"))
+        if self._is_finished("sku_analysis_xyz"):
+            return self.load_fsn(cleaned, orders)
+        # A SKU's last sale is the last of one of its months, so both tables share one pass over the orders.
+        demand = MonthlyDemand.of_orders(orders, sale_ts=F.max("sale_ts"))
+        return self._all(partial(self.load_fsn, cleaned, demand.totals), partial(self.load_xyz, orders, demand))
+
     def _load_checked_products(self, products: DataFrame, sales: DataFrame) -> RowsWritten:
         return self._store("products", lambda: clean_products(products, sales))
 
