@@ -49,6 +49,11 @@ def test_matching_and_filling_need_no_nested_loop_and_no_python(plan_of, query):
     assert not re.search("CartesianProduct|NestedLoop|EvalPython|InArrow|InPandas", plan_of(query))
 
 
+def test_the_cube_repeats_no_customer_for_its_subtotals(plan_of):
+    expansions = re.findall(r"^\(\d+\) Expand.*\n(Input .*)", plan_of(reports.product_attribute_cube), re.MULTILINE)
+    assert len(expansions) == 1 and "customer_id" not in expansions[0]
+
+
 def test_a_step_removes_its_own_intermediates_and_no_others(spark):
     tables = [materialize(spark.range(3))]
 
