@@ -5,7 +5,7 @@ from datetime import datetime
 import pytest
 
 from tests.awkward import awkward_tables, write_tables
-from tests.builders import frame, products, rows_of, sales
+from tests.builders import counting, frame, products, rows_of, sales
 from tillstar.operators.relational import union_all
 from tillstar.plans.incremental import (
     SHEET,
@@ -74,6 +74,51 @@ def test_customer_state_counts_an_interrupted_export_once(spark, sheet, export,
         assert rows_of(store.customers.read()) == [(1, datetime(2024, 1, 3), 4, 32, False)]
 
 
+@pytest.fixture
+def three_weeks(spark):
+    return frame(
+        spark,
+        "sales_updates",
+        "row_id export_date customer_id order_id amount",
+        (1, "2024-01-08", 1, "O1", 1),
+        (1, "2024-01-08", 1, "O1", 1),
+        (2, "2024-01-08", 1, None, 1),
+        (3, "2024-01-15", 2, "O1", None),
+        (4, "2024-01-15", None, "O5", 1),
+        (5, "2024-01-22", 1, "", 1),
+        (6, "2024-01-22", 1, "O2", 1),
+        (7, "2024-01-22", 2, "O5", 1),
+    )
+
+
+def test_a_series_of_exports_scans_the_stored_orders_once(spark, sheet, three_weeks, tmp_path, monkeypatch):
+    store, rows_read = RfmStore(spark, str(tmp_path)), spark.sparkContext.accumulator(0)
+    store.merge(sheet, SHEET)
+    read, stored = store.orders._read, store.orders.loads()[SHEET]
+
+    def read_and_count(folders):
+        return counting(read(folders), rows_read) if stored in folders else read(folders)
+
+    monkeypatch.setattr(store.orders, "_read", read_and_count)
+    for _ in range(2):
+        merge_in_turn(store, sheet, three_weeks)
+        assert rows_read.value == sheet.count()
+
+
+def test_each_export_of_an_interrupted_series_is_an_update_of_its_own(spark, sheet, three_weeks, tmp_path, monkeypatch):
+    store = RfmStore(spark, str(tmp_path))
+    store.merge(sheet, SHEET)
+    interrupted(monkeypatch, store.orders, lambda: merge_in_turn(store, sheet, three_weeks))
+    merge_in_turn(store, sheet, three_weeks)
+    updates = map(store.customers.read_load, store.customers.updates())
+    assert [rows_of(rows, "customer_id", "frequency", "monetary", "is_new") for rows in updates] == [
+        [(1, 3, 30, False)],
+        [(1, 4, 32, False)],
+        [(2, 1, 0, True)],
+        [(1, 4, 34, False), (2, 2, 1, True)],
+    ]
+
+
 def test_a_late_row_splits_the_version_it_falls_into(spark, sheet, export, tmp_path, monkeypatch):
     history = CustomerHistory(spark, str(tmp_path))
     history.merge(sheet, SHEET)

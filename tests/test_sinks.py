@@ -110,6 +110,17 @@ def test_a_table_of_just_over_one_bucket_is_not_shuffled_by_its_merges(spark, tm
     assert rows_of(table.read()) == [(key, -key) for key in range(5000)]
 
 
+def test_an_excerpt_stays_current_through_updates_and_a_compaction(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), "key string", "value int", compact_after=2)
+    table.upsert(literal_table(spark, [("a", 1), (None, 5), ("other", 9)], table.definition))
+    excerpt = table.excerpt(literal_table(spark, zip(["a", "b", None]), "key string"))
+    for expected in ({"a": 1, "b": None}, {"a": 2, None: 5}, {"a": 3, "b": 1, None: 6}):
+        met = table.group_with_stored(literal_table(spark, zip(expected), "key string"), excerpt)
+        assert dict(rows_of(met, "key", "stored.value")) == expected
+        table.upsert(met.withColumn("value", F.coalesce("stored.value", F.lit(0)) + 1))
+    assert len(table.loads()) == len(table.updates()) + 1
+
+
 def test_warehouse_types_follow_names_before_types(spark):
     schema = (
         "qty bigint, customer_id bigint, frequency bigint, r_score int, ratio double, amount decimal(9,2), "

rfm_refresh: scan the stored orders once for a series of exports

Symptom: Merging eight weekly exports, 2.2 million input rows with the sheet, read 20.8 million rows.
Evidence: To tell new orders from known ones, each export scanned all 1.18 million stored orders, 9.4 million rows in all, in up to six stages per export.
Fix: Fetch the stored orders that the waiting exports touch once. Each export is still applied in turn, against that excerpt and the updates before it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1007 -> 955 s, shuffle 2.63 -> 2.97 GB, spill 0.00 -> 0.00 GB, read 6.66 -> 3.13 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 3568 -> 3082 s, shuffle 17.89 -> 17.90 GB, spill 0.00 -> 0.00 GB, read 40.24 -> 18.72 GB, longest task 21 -> 14 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1016 -> 960 s, shuffle 2.59 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 6.91 -> 3.13 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -7,7 +7,7 @@ any number of times; the result is that of a full rebuild.
 
 from collections.abc import Iterable, Iterator
 from functools import partial
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from tillstar.operators.demand import MonthlyDemand, demand_amounts, demand_keys
 from tillstar.operators.orders import distinct_deliveries, precedence
 from tillstar.operators.relational import fill_blanks, lookup
 from tillstar.session import concurrently
-from tillstar.sinks.keyed import KeyedTable
+from tillstar.sinks.keyed import Excerpt, KeyedTable
 from tillstar.sinks.tables import AppendTable, BucketedTable, SnapshotTable
 
 # The batch name of the starting sheet.
@@ -33,6 +33,13 @@ class Mergeable(Protocol):
     def merge(self, rows: DataFrame, name: str) -> None: ...
 
 
+@runtime_checkable
+class MergeableInSeries(Protocol):
+    """A table that saves work when it is given a whole series of batches to merge in turn."""
+
+    def merge_each(self, batches: Iterable[tuple[DataFrame, str]]) -> None: ...
+
+
 def _content_digest(rows: DataFrame) -> Column:
     """An aggregate that tells batches apart by their rows, whatever their order."""
     hashes = F.xxhash64(F.to_json(F.struct(*map(quoted, rows.columns)))).cast("decimal(20,0)")
@@ -48,6 +55,9 @@ def each_export(exports: DataFrame) -> Iterator[tuple[DataFrame, str]]:
 def merge_in_turn(table: Mergeable, sheet: DataFrame, exports: DataFrame) -> None:
     """Start from the sheet and merge one export after the other, skipping whatever the table already holds."""
     table.merge(sheet, SHEET)
+    if isinstance(table, MergeableInSeries):
+        table.merge_each(each_export(exports))
+        return
     for rows, name in each_export(exports):
         table.merge(rows, name)
 
@@ -233,13 +243,23 @@ class RfmStore:
 
     def merge(self, rows: DataFrame, name: str) -> None:
         """Add the rows not yet in `lines`. Each adds its amount, but an order seen before is not counted again."""
+        self.merge_each([(rows, name)])
+
+    def merge_each(self, batches: Iterable[tuple[DataFrame, str]]) -> None:
+        """Merge named batches in turn. Each is an update of its own, but they share one scan of the stored orders."""
+        for rows, name in batches:
+            self._add_to_lines(rows, name)
+        loads = self.orders.behind(self.lines)
+        excerpt = self.orders.excerpt(self.lines.read_loads(loads)) if len(loads) > 1 else None
+        for load in loads:
+            self._add_to_orders(load, excerpt)
+        for load in self.customers.behind(self.orders):
+            self._add_to_customers(load)
+
+    def _add_to_lines(self, rows: DataFrame, name: str) -> None:
         is_new = F.isnotnull("export_date").alias("is_new")
         rows = with_export_date(rows).select("row_id", is_new, "customer_id", "order_id", "sale_ts", "amount")
         self.lines.append(distinct_deliveries(self._unseen(fill_blanks(with_customer(rows)))), name)
-        for load in self.orders.behind(self.lines):
-            self._add_to_orders(load)
-        for load in self.customers.behind(self.orders):
-            self._add_to_customers(load)
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
         if not self.lines.exists():
@@ -248,9 +268,10 @@ class RfmStore:
         lowest = rows.agg(F.min("row_id")).first()[0]
         return rows.join(self.lines.read().where(F.col("row_id") >= F.lit(lowest)), ["row_id", "is_new"], "left_anti")
 
-    def _add_to_orders(self, load: str) -> None:
+    def _add_to_orders(self, load: str, excerpt: Excerpt | None) -> None:
+        lines = self.lines.read_load(load)
         orders = self.orders.group_with_stored(
-            self.lines.read_load(load), last_sale_ts=F.max("sale_ts"), monetary=total("amount"), is_new=F.min("is_new")
+            lines, excerpt, last_sale_ts=F.max("sale_ts"), monetary=total("amount"), is_new=F.min("is_new")
         )
         self.orders.upsert(orders.withColumn("frequency", F.col("stored").isNull().cast("int")), load)
 

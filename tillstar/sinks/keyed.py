@@ -4,6 +4,7 @@ import math
 import re
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from pyspark.sql import types as T
 from tillstar.files import SharedPath
 from tillstar.functions import named
 from tillstar.operators.relational import literal_table, union_all
+from tillstar.scratch import materialize
 from tillstar.sinks.tables import StoredTable
 
 COMPACTED = re.compile(r"compacted-(?P<buckets>\d+)-\w+")
@@ -24,6 +26,14 @@ MIN_BUCKETS, MAX_BUCKETS = 16, 100_000
 KEY = "_key"
 
 
+@dataclass(frozen=True)
+class Excerpt:
+    """The stored `versions` of some keys of a table, and the `folders` that they were fetched from."""
+
+    versions: DataFrame
+    folders: Sequence[str]
+
+
 class KeyedTable(StoredTable):
     """A table with one row per key. A load holds only the rows that changed, and the newest row of a key counts.
 
@@ -77,18 +87,29 @@ class KeyedTable(StoredTable):
             current = union_all([current.join(self._key_structs(changed), KEY, "left_anti"), changed])
         return current.select(*self.keys, "stored.*")
 
-    def group_with_stored(self, rows: DataFrame, **aggregates: Column) -> DataFrame:
+    def excerpt(self, rows: DataFrame) -> Excerpt:
+        """Fetch what is stored for the keys of `rows`, so that a series of updates to them scans the table just once.
+
+        This is for the table's writer only, as it may compact the table first.
+        """
+        versions = union_all(self._versions_of(rows)).drop(KEY)
+        return Excerpt(materialize(versions), self._live_folders())
+
+    def group_with_stored(self, rows: DataFrame, excerpt: Excerpt | None = None, **aggregates: Column) -> DataFrame:
         """Aggregate incoming rows by key, and add the key's current values as `stored`, which is null for a new key.
 
         The stored rows of those keys join the incoming ones in one aggregation, which sees them as rows of nulls.
+        Given an `excerpt` that covers the keys, only it and the updates since are read, until the next compaction.
         This is for the table's writer only, as it may compact the table first.
         """
-        if self._lacks_buckets():
-            self._compact()
-        wanted = self._key_structs(rows.select(*self.keys).distinct())
-        versions = [part.join(wanted, KEY, "left_semi") for part in self._versions()]
-        newest = F.max_by("stored", "_load")
-        return union_all([rows, *versions]).groupBy(*self.keys).agg(*named(**aggregates, stored=newest))
+        columns = named(**aggregates, stored=F.max_by("stored", "_load"))
+        if excerpt is None or (folders := self._live_folders())[:1] != excerpt.folders[:1]:
+            return union_all([rows, *self._versions_of(rows)]).groupBy(*self.keys).agg(*columns)
+
+        versions = [excerpt.versions, *self._later_versions(folders[len(excerpt.folders) :])]
+        is_incoming = F.bool_or(F.isnull("_load")).alias("_is_incoming")
+        groups = union_all([rows, *versions]).groupBy(*self.keys).agg(*columns, is_incoming)
+        return groups.where("_is_incoming").drop("_is_incoming")
 
     def _schema(self, folder: str) -> T.StructType:
         return self.schema
@@ -101,6 +122,12 @@ class KeyedTable(StoredTable):
         start = max((index for index, name in enumerate(loads) if COMPACTED.fullmatch(name)), default=0)
         return list(loads.values())[start:]
 
+    def _versions_of(self, rows: DataFrame) -> list[DataFrame]:
+        if self._lacks_buckets():
+            self._compact()
+        wanted = self._key_structs(rows.select(*self.keys).distinct())
+        return [part.join(wanted, KEY, "left_semi") for part in self._versions()]
+
     def _versions(self) -> list[DataFrame]:
         """The oldest live load, which is usually most of the table, and then any later ones together."""
         folders = self._live_folders()
@@ -109,11 +136,16 @@ class KeyedTable(StoredTable):
         oldest = oldest.withColumn(KEY, key)
         if folders and (buckets := _buckets_of(folders[0])):
             oldest = self._read_buckets(folders[0], oldest.schema, KEY, buckets)
-        parts = [oldest.withColumns({"stored": stored, "_load": F.lit(0)})]
-        if folders[1:]:
-            load = F.substring_index(F.substring_index("_metadata.file_path", "/load=", -1), "-", 1).cast("int")
-            parts.append(self._read(folders[1:]).withColumns({KEY: key, "stored": stored, "_load": load}))
-        return [part.drop(*self.values) for part in parts]
+        oldest = oldest.withColumns({"stored": stored, "_load": F.lit(0)}).drop(*self.values)
+        return [oldest, *self._later_versions(folders[1:])]
+
+    def _later_versions(self, folders: Sequence[str]) -> list[DataFrame]:
+        """These updates together, if there are any."""
+        if not folders:
+            return []
+        key, stored = F.struct(*self.keys), F.struct(*self.values)
+        load = F.substring_index(F.substring_index("_metadata.file_path", "/load=", -1), "-", 1).cast("int")
+        return [self._read(folders).withColumns({KEY: key, "stored": stored, "_load": load}).drop(*self.values)]
 
     def _size(self, folders: Sequence[str]) -> int:
         return sum(SharedPath(self.spark, folder).size() for folder in folders)

@@ -62,6 +62,10 @@ class StoredTable:
     def read_load(self, name: str) -> DataFrame:
         return self._read([self.loads()[name]])
 
+    def read_loads(self, names: Sequence[str]) -> DataFrame:
+        folders = self.loads()
+        return self._read([folders[name] for name in names])
+
     def _read(self, folders: Sequence[str]) -> DataFrame:
         if not folders:
             raise FileNotFoundError(f"no table at {self.path}")
